@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.token_weights import news_model
 from tickertone.news import articles, crawl, scoring, summaries
 from tickertone.sources.datasets import read_table
@@ -50,6 +51,11 @@ def rank_news_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.class_ranking(_corpus(spark, data_dir), news_model(spark, data_dir))
 
 
+def score_news_pretrained(spark: SparkSession, data_dir: str, *, model_folder: str) -> DataFrame:
+    """The ranked class probabilities that a pretrained transformer gives every whole article."""
+    return scoring.class_ranking(_corpus(spark, data_dir), PretrainedModel(spark, model_folder))
+
+
 def score_long_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article scored in pieces of 512 tokens, showing where its tone changes."""
     return scoring.piecewise_scores(_corpus(spark, data_dir), news_model(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone import schemas
 from tickertone.defaults import RUN_DATE
 from tickertone.models.base import SentimentModel
+from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.token_weights import news_model, post_model
 from tickertone.news import crawl, scoring
 from tickertone.plans import corpus, daily, ingest, labelling, upkeep
@@ -104,6 +105,14 @@ def label_recent_posts(
     return labelling.label_recent(store, model, run_date, f"recent-{run_date}")
 
 
+def label_posts_pretrained(
+    spark: SparkSession, data_dir: str, *, model_folder: str, output: str | None = None
+) -> DataFrame:
+    """Append every raw row to the labelled table with a pretrained transformer's polarity."""
+    model = PretrainedModel(spark, model_folder, masks_text=True)
+    return labelling.label_all(_copied_store(spark, data_dir, output), model, "pretrained")
+
+
 def label_missing_posts(
     spark: SparkSession,
     data_dir: str,
