@@ -28,9 +28,9 @@ WEIGHTS = [
 _WORDS = [
     *["gain", "GAIN", "loss", "loss", "flat", "S&P500", "#s&p500", "ſ&p500", "S&amp;P500", "", "@"],
     *["@ann", "@Bob,", "@cy_1", "a@ann", "@@dee", "@gain\nloss", "httpd", "HTTP://loss", "😀"],
-    *["$ABC", "$abc$XY", "$$XY", "US$BN", "$100", "$TOOLONG", "é$Q", "$Q́", "x́$Q"],
-    *["(ABC)", "(XY)", "(abc)", "\N{KELVIN SIGN}", "İgain", "gain loss", "\t", "\r\n", "\\N"],
-    *["https://a.example/markets/x/1?q=1", "(https://a.example/markets/y/2 ", '"a,b"\\'],
+    *["$ABC", "$abc$XY", "$$XY", "US$BN", "$100", "$TOOLONG", "é$Q", "$Q\u0301", "x\u0301$Q"],
+    *["(ABC)", "(XY)", "(abc)", "\N{KELVIN SIGN}", "İgain", "gain\u00a0loss", "\t", "\r\n", "\\N"],
+    *["https://a.example/markets/x/1?q=1", "(https://a.example/markets/y/2\u2003", '"a,b"\\'],
 ]
 _NAMES = ["ann", "Ann", "bob", "cy_1", "dee", "ann ", "", None, "😀" * 50, "n" * 51]
 _LIKES = [None, -5, 0, 9, 10, 19, 20, 99, 100, 100, 500, 2**31 - 1]
@@ -160,7 +160,7 @@ _MARKUP = [
     *['<div class="arttext artTextual">', '<span class="artText">', '<div title="artSyn>">'],
     *["</div>", "</div>", "</DIV >", "<p>", "<br/>", '<img alt="a > b">', "<divider>", "1 < 2 "],
     *["<!-- </div> <a href=/markets/c> -->", "<script>x='<div class=artSyn>&amp;'</script>"],
-    *["Synopsis gain ", " loss\n\n flat ", "ERR-RTF", "&nbsp;", "&#x20AC;&amp;lt;", "​", "\x1c"],
+    *["Synopsis gain ", " loss\n\n flat ", "ERR-RTF", "&nbsp;", "&#x20AC;&amp;lt;", "\u200b", "\x1c"],
     *['<a href="/markets/x/1">', "<A\nHREF=/markets/y/2>", "<a href='/marketsX?a=1&amp;b=2' >"],
     *['<a href="/markets/x/1" download>', '<a href="/Markets/z">', "<a name=top>", "<abbr>", "</a>"],
     *['<a href="/markets/stocks/recos/9">', '<a href="https://a.example/markets/x/1">'],
@@ -199,8 +199,8 @@ def _crawls() -> list[tuple]:
 
 
 def _raw_articles(random: Random) -> list[tuple]:
-    blocks = [None, "", " 　\x1f", "​", "short", "Synopsis A  b \x85", "😀" * 9, "ERR-RTF"]
-    blocks += [" ERR-RTF ", " x\n\n y z \n", "Synopsisgain", "gain"]
+    blocks = [None, "", " \u3000\x1f", "\u200b", "short", "Synopsis A  b \x85", "😀" * 9, "ERR-RTF"]
+    blocks += [" ERR-RTF ", "\u2028x\n\n y\u00a0z \n", "Synopsisgain", "gain"]
     return [
         (
             result_id,

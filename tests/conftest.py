@@ -6,7 +6,7 @@ import pytest
 
 from tests import awkward
 from tests.support import write_tables
-from tickertone.session import start_session
+from tickertone.session import overriding, start_session
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +52,15 @@ def empty_dir(spark, tmp_path_factory):
 def data_dir(request):
     """Each of the sample tables, tables full of edge cases, and tables without rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small data spread over many tasks, as large data would be."""
+    spread = {
+        "spark.sql.shuffle.partitions": "23",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overriding(spark, spread):
+        yield

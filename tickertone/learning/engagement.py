@@ -38,11 +38,13 @@ def predict_engagement(stored: DataFrame, cutoff: date, min_likes: int = 20) ->
         mean_success=F.avg("success"),
     )
     earlier, later = posts.dropna(subset="success"), posts.where(F.col("success").isNull())
-    if history["mean_success"] is None:
-        return later.select("tweet_id", "engaged", F.lit(0.5).alias("p_engaged"))
+    lift = F.col("success") - F.lit(history["mean_success"])
 
-    lift = F.col("success") - history["mean_success"]
-    outcomes = earlier.withColumn("outcome", F.when(F.col("engaged"), "liked").otherwise("ignored"))
+    # Word weights look better than they are on the posts that they were learned from, so the
+    # earlier posts are shared out between them and the regression that weighs them.
+    for_wording = F.pmod(F.hash("tweet_id"), F.lit(3)) > 0
+    outcome = F.when(F.col("engaged"), "liked").otherwise("ignored")
+    outcomes = earlier.where(for_wording).withColumn("outcome", outcome)
     totals = earlier.groupBy("username").agg(F.sum(lift).alias("lift"), F.count("*").alias("n"))
     records, wording = run_together(
         stored.sparkSession,
@@ -62,15 +64,17 @@ def predict_engagement(stored: DataFrame, cutoff: date, min_likes: int = 20) ->
         known = lookup(wording.with_logits(rows, "tweet"), records, ["username"])
         return known.select("tweet_id", "engaged", features.alias("features"))
 
-    p_engaged = _fit_probability(with_features(earlier)).alias("p_engaged")
+    p_engaged = _fit_probability(with_features(earlier.where(~for_wording))).alias("p_engaged")
     return with_features(later).select("tweet_id", "engaged", p_engaged)
 
 
 def _fit_probability(examples: DataFrame) -> Column:
     """The fitted chance of `engaged` as an expression over the array `features`."""
     labelled = examples.select(array_to_vector(F.col("features")), F.col("engaged").cast("double"))
-    regression = LogisticRegression(regParam=1e-3, tol=1e-5)
-    fitted = regression.fit(checkpoint(labelled.toDF("features", "label")))
+    labelled, found = checkpoint_measuring(labelled.toDF("features", "label"), n=F.count("*"))
+    if not found["n"]:
+        return F.lit(0.5)
+    fitted = LogisticRegression(regParam=1e-3, tol=1e-5).fit(labelled)
     weights = fitted.coefficients.toArray().tolist()
     logit = fitted.intercept + sum(w * F.col("features")[index] for index, w in enumerate(weights))
     return 1 / (1 + F.exp(-logit))

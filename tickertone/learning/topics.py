@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,34 +15,36 @@ from tickertone.workspace import checkpoint, checkpoint_measuring
 VOCABULARY_SIZE = 2**15
 
 
-def cluster_topics(corpus: DataFrame, n_topics: int = 8, n_terms: int = 10, seed: int = 1) -> DataFrame:
+def cluster_topics(corpus: DataFrame, n_topics: int = 8, n_terms: int = 10) -> DataFrame:
     """(article_id, topic, topic_terms) for each current article that has a word in its body."""
-    terms = F.array_distinct(tokens(F.col("news"))).alias("terms")
     with_words = current_articles(corpus).where(F.col("news").rlike("[A-Za-z]"))
-    articles, found = checkpoint_measuring(with_words.select("article_id", terms), n=F.count("*"))
-    if not found["n"]:
-        return articles.select("article_id", F.lit(0).alias("topic"), F.lit("").alias("topic_terms"))
-
-    weighting = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="terms", outputCol="present", vocabSize=VOCABULARY_SIZE),
-            IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
-    vectors = weighting.fit(articles).transform(articles)
-    clusters = KMeans(k=n_topics, predictionCol="topic", maxIter=12, tol=0.01, seed=seed).fit(vectors)
-    assigned = clusters.transform(vectors).select("article_id", "topic", "terms")
+    terms = with_words.select("article_id", tokens(F.col("news")).alias("terms"))
+    articles, found = checkpoint_measuring(terms, n=F.count("*"))
+    assigned = _assign(articles, n_topics) if found["n"] else articles.withColumn("topic", F.lit(0))
+    assigned = checkpoint(assigned.withColumn("terms", F.array_distinct("terms")))
     # The descriptions are one short row per topic.
     descriptions = F.broadcast(_describe(assigned, n_terms))
     return assigned.join(descriptions, "topic").select("article_id", "topic", "topic_terms")
 
 
+def _assign(articles: DataFrame, n_topics: int) -> DataFrame:
+    """Add each article's `topic`, by the angle between TF-IDF vectors."""
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+        IDF(inputCol="counts", outputCol="weighted", minDocFreq=2),
+        VectorAssembler(inputCols=["weighted", "floor"], outputCol="features"),
+        KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", tol=1e-3, seed=1),
+    ]
+    # An article with only very rare or very common words would otherwise have no direction.
+    floored = articles.withColumn("floor", F.lit(1e-3))
+    return Pipeline(stages=stages).fit(floored).transform(floored).select(*articles.columns, "topic")
+
+
 def _describe(assigned: DataFrame, n_terms: int) -> DataFrame:
     """For each topic, the terms that many of its articles and few others use."""
-    uses = assigned.select("topic", F.explode("terms").alias("term")).groupBy("topic", "term").count()
+    uses = assigned.withColumn("term", F.explode("terms")).groupBy("topic", "term").count()
     exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
-    scored = uses.withColumn("score", exclusiveness * F.log1p("count"))
+    scored = uses.withColumn("score", exclusiveness**2 * F.log1p("count"))
     best = top_per_key(scored, ["topic"], [F.desc("score"), "term"], n_terms, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_terms"))

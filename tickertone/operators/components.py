@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.joins import lookup
-from tickertone.workspace import checkpoint, checkpoint_measuring
+from tickertone.workspace import checkpoint_measuring, written_copy
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if not state["n_unsettled"]:
             return smallest.select("node", F.col("smallest").alias("component"))
-        edges = checkpoint(_small_star(_large_star(edges, smallest)))
+        edges = written_copy(_small_star(_large_star(edges, smallest)))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.dedupe import first_per_key
 from tickertone.operators.joins import lookup
-from tickertone.workspace import checkpoint, checkpoint_measuring
+from tickertone.workspace import checkpoint, checkpoint_measuring, written_copy
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -40,13 +40,11 @@ def _chain_lengths(picked: DataFrame) -> DataFrame:
         doubled = lookup(jumps.where(~arrived), further, ["parent"], "inner").select(
             "node", "grandparent", F.col("hops") + F.col("further_hops")
         )
-        jumps, state = checkpoint_measuring(
-            jumps.where(arrived).union(doubled), n_arrived=F.count_if(arrived)
-        )
+        jumps = written_copy(jumps.where(arrived).union(doubled))
+        n_before, n_arrived = n_arrived, jumps.where(arrived).count()
         # Lengths leave no gaps, so a doubling that brings no node home leaves only loops.
-        if state["n_arrived"] == n_arrived:
+        if n_arrived == n_before:
             return jumps.where(arrived).select("node", "hops")
-        n_arrived = state["n_arrived"]
 
 
 def _shorter_ways(edges: DataFrame, hops: DataFrame) -> DataFrame:

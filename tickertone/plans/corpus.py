@@ -1,4 +1,4 @@
-"""The news jobs: fetching a crawl's pages, and building, exporting and importing the corpus."""
+"""The news jobs: building, exporting and importing the corpus."""
 
 import logging
 from dataclasses import dataclass
@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from tickertone.news import crawl
 from tickertone.news.articles import clean
-from tickertone.operators.numbering import number_rows
-from tickertone.sources import web
 from tickertone.sources.corpus_csv import HEADER, export_records, read_corpus, write_corpus
 from tickertone.sources.files import write_parquet
-from tickertone.sources.tables import AppendTable
-from tickertone.workspace import checkpoint, checkpoint_measuring, measures_of
+from tickertone.workspace import checkpoint, checkpoint_measuring
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +28,7 @@ def report_rejected(requests: DataFrame, path: str) -> int:
     counted = Observation()
     rejected = crawl.check_requests(requests).where(F.col("rejection").isNotNull())
     write_parquet(rejected.observe(counted, F.count("*").alias("n")), path)
-    n_rejected = measures_of(counted).get("n", 0)
+    n_rejected = counted.get["n"]
     log.info("%d crawl requests were rejected; the reasons are in %s", n_rejected, path)
     return n_rejected
 
@@ -43,20 +40,6 @@ def write_remaining(requests: DataFrame, pages: DataFrame, path: str) -> DataFra
     return requests.sparkSession.read.schema(remaining.schema).parquet(path)
 
 
-def land_pages(
-    addresses: DataFrame,
-    page_store: AppendTable,
-    batch: str,
-    transport: web.Transport = web.HttpTransport(),
-    politeness: web.Politeness = web.Politeness(),
-) -> DataFrame:
-    """Fetch each row's `url`, append the outcomes to the page store, and return them."""
-    if page_store.has_batch(batch):
-        return page_store.read_batch(batch)
-    numbered = number_rows(addresses, ["url"], "fetch_id", page_store.largest("fetch_id") + 1)
-    return page_store.append(web.fetch(numbered, transport, politeness), batch)
-
-
 def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCorpus:
     """Write the cleaned articles of all valid crawls as CSV into the new folder `path`.
 
@@ -72,7 +55,7 @@ def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCor
         stages, *[measure.alias(name) for name, measure in measures.items()]
     )
     write_corpus(crawl.corpus_rows(linked), path)
-    counts = dict.fromkeys(measures, 0) | measures_of(stages)
+    counts = dict(stages.get)
     counts["n_rejected_requests"] = report_rejected(requests, f"{path}/_rejected/requests")
     log.info("Built the corpus in %s: %s", path, counts)
     return WrittenCorpus(read_corpus(requests.sparkSession, path), counts)

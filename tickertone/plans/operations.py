@@ -1,0 +1,62 @@
+"""The jobs that a scheduler runs. Unlike the named queries, they add to the data folder itself."""
+
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickertone import schemas
+from tickertone.models.pretrained import PretrainedModel
+from tickertone.models.token_weights import post_model
+from tickertone.news.crawl import stage_counts
+from tickertone.plans.collect import crawl_sites, land_responses
+from tickertone.plans.daily import run_day
+from tickertone.plans.store import PostStore
+from tickertone.search.runs import retrieved_counts
+from tickertone.sources.datasets import read_table, table_path
+from tickertone.sources.tables import AppendTable
+from tickertone.sources.web import HttpTransport, Politeness
+
+
+def collect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str,
+    token_file: str,
+    requests_per_second: float = Politeness.requests_per_second,
+) -> DataFrame:
+    """Land the outstanding pages of every search run, and report what each run now has."""
+    transport = HttpTransport({"Authorization": f"Bearer {Path(token_file).read_text().strip()}"})
+    runs = read_table(spark, data_dir, "search_runs")
+    landed = AppendTable(spark, table_path(data_dir, "search_responses"), schemas.SEARCH_RESPONSES)
+    land_responses(runs, landed, transport, Politeness(requests_per_second), endpoint)
+    return retrieved_counts(runs, landed.read())
+
+
+def daily(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date,
+    run_name: str | None = None,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """Ingest a day's search responses and label all recent posts, resuming if it was stopped."""
+    if model_folder:
+        model = PretrainedModel(spark, model_folder, masks_text=True)
+    else:
+        model = post_model(spark, data_dir)
+    runs = read_table(spark, data_dir, "search_runs")
+    responses = read_table(spark, data_dir, "search_responses")
+    return run_day(runs, responses, PostStore(spark, data_dir), model, run_date, run_name).labelled
+
+
+def crawl(
+    spark: SparkSession, data_dir: str, *, requests_per_second: float = Politeness.requests_per_second
+) -> DataFrame:
+    """Fetch the pages that the crawl requests still lack, and report how far each crawl is."""
+    requests = read_table(spark, data_dir, "crawl_requests")
+    page_store = AppendTable(spark, table_path(data_dir, "page_store"), schemas.FETCHED_PAGES)
+    crawl_sites(requests, page_store, politeness=Politeness(requests_per_second))
+    return stage_counts(requests, page_store.read())

@@ -18,7 +18,7 @@ from tickertone.news import crawl, scoring
 from tickertone.plans import corpus, daily, ingest, labelling, upkeep
 from tickertone.plans.store import PostStore
 from tickertone.posts.stored import lookback_day
-from tickertone.sources.corpus_csv import write_corpus
+from tickertone.sources.corpus_csv import read_export_files, write_corpus
 from tickertone.sources.database import DatabaseTable, embedded_database
 from tickertone.sources.datasets import read_table, table_path
 from tickertone.workspace import output_folder
@@ -209,10 +209,16 @@ def recompress_corpus(
 
 
 def read_corpus_files(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, export: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """The articles of an exported CSV corpus. Malformed records go to `output`."""
-    files = read_table(spark, data_dir, "corpus_files")
+    """The articles of an exported CSV corpus. Malformed records go to `output`.
+
+    The files are those under the folder `export`, or else those that the data folder holds.
+    """
+    if export:
+        files = read_export_files(spark, export)
+    else:
+        files = read_table(spark, data_dir, "corpus_files")
     return corpus.import_files(files, output_folder(spark, output))
 
 
@@ -220,9 +226,10 @@ def score_csv_corpus(
     spark: SparkSession,
     data_dir: str,
     *,
+    export: str | None = None,
     model: SentimentModel | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The label and class probabilities of every article in an exported CSV corpus."""
-    articles = read_corpus_files(spark, data_dir, output=output).drop("synopsis")
+    articles = read_corpus_files(spark, data_dir, export=export, output=output).drop("synopsis")
     return scoring.with_scores(articles, model or news_model(spark, data_dir))

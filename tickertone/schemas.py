@@ -38,6 +38,9 @@ CRAWL_REQUESTS = """
     crawl_id BIGINT, site STRING, start_date STRING, end_date STRING, requested_at TIMESTAMP"""
 
 PAGE_STORE = "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, status INT, html STRING"
+# What the fetch job writes there: it also keeps the reason why a request got no answer.
+FETCHED_PAGES = f"{PAGE_STORE}, error STRING"
+
 RAW_ARTICLES = "result_id BIGINT, dt DATE, href STRING, blocks ARRAY<STRING>"
 ARTICLE = "dt DATE, href STRING, synopsis STRING, news STRING"
 NEWS_CORPUS = f"article_id BIGINT, {ARTICLE}"

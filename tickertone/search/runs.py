@@ -19,34 +19,21 @@ REQUESTED_FIELDS = (
 )
 
 
-def request_urls(
-    runs: DataFrame, responses: DataFrame, endpoint: str = ENDPOINT, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """The address of each run's first request, and of the follow-up to each page with a cursor.
-
-    A run searches the 24 hours before its start.
-    """
-    start = format_instant(F.timestamp_seconds(F.unix_seconds("run_at") - DAY_SECONDS))
-    runs = runs.select(
-        "run_id",
-        "all_results",
-        utc_day(F.col("run_at")).alias("run_date"),
-        start.alias("start_time"),
-        percent_encode(F.col("query_text")).alias("query"),
-    )
-    cursors = _next_requests(decode_pages(responses, [], [])).dropna().distinct()
-    follow_ups = lookup(cursors, runs.where("all_results"), ["run_id"], "inner")
-    firsts = runs.withColumn("page_no", F.lit(1))
-    url = F.concat_ws(
+def request_url(endpoint: str = ENDPOINT, page_size: int = PAGE_SIZE) -> Column:
+    """The address of a request, from its run's columns and its cursor `token`, if any."""
+    return F.concat_ws(
         "&",
-        F.concat(F.lit(f"{endpoint}?query="), "query"),
-        F.concat(F.lit("start_time="), "start_time"),
+        F.concat(F.lit(f"{endpoint}?query="), percent_encode(F.col("query_text"))),
+        F.concat(F.lit("start_time="), _start_time()),
         F.lit(f"max_results={page_size}"),
         F.concat(F.lit("pagination_token="), "token"),
         F.lit(REQUESTED_FIELDS),
     )
-    requests = follow_ups.unionByName(firsts, allowMissingColumns=True)
-    return requests.select(*PAGE_KEY, "run_date", "start_time", url.alias("url"))
+
+
+def _start_time() -> Column:
+    """A run searches the 24 hours before its start."""
+    return format_instant(F.timestamp_seconds(F.unix_seconds("run_at") - DAY_SECONDS))
 
 
 def _next_requests(pages: DataFrame) -> DataFrame:
@@ -56,6 +43,24 @@ def _next_requests(pages: DataFrame) -> DataFrame:
     )
 
 
+def follow_ups(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The run's columns, `page_no` and `token` for each cursor of a run that wants all pages."""
+    cursors = _next_requests(decode_pages(responses, [], [])).dropna().distinct()
+    return lookup(cursors, runs.where("all_results"), ["run_id"], "inner")
+
+
+def request_urls(runs: DataFrame, responses: DataFrame, endpoint: str = ENDPOINT) -> DataFrame:
+    """The time window and address of each run's first request and of all its follow-ups."""
+    firsts = runs.withColumn("page_no", F.lit(1))
+    requests = follow_ups(runs, responses).unionByName(firsts, allowMissingColumns=True)
+    return requests.select(
+        *PAGE_KEY,
+        utc_day(F.col("run_at")).alias("run_date"),
+        _start_time().alias("start_time"),
+        request_url(endpoint).alias("url"),
+    )
+
+
 def retrieved_counts(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """How many pages, posts and authors each run retrieved; zeros for a run with none."""
 

@@ -90,7 +90,8 @@ class DatabaseTable:
         parts = {f"clock_{index}": part for index, part in enumerate(clock)}
         columns = [name for name in self.schema.names if name != "created_at"]
         columns += [f"{part} AS {name}" for name, part in parts.items()]
-        rows = self._select(columns, f"WHERE created_at > '{after} 00:00:00'" if after else "")
+        where = f"WHERE created_at > TIMESTAMP('{after} 00:00:00')" if after else ""
+        rows = self._select(columns, where)
         return rows.withColumn("created_at", F.make_timestamp(*parts, F.lit("UTC"))).to(self.schema)
 
     def _append_missing(self, rows: DataFrame) -> int:
@@ -103,10 +104,10 @@ class DatabaseTable:
         staged = missing.withColumn("created_at", utc_clock(F.col("created_at")).cast("string"))
         key = self._quoted("id")
         with self._staging_table(staged) as stage:
-            repeated = f"SELECT {key} FROM {stage} GROUP BY {key} HAVING COUNT(*) > 1"
-            (held_back,) = self._numbers(f"SELECT COUNT(*) FROM ({repeated}) r")
+            repeated = f"(SELECT {key} FROM {stage} GROUP BY {key} HAVING COUNT(*) > 1) repeated"
+            (held_back,) = self._numbers(f"SELECT COUNT(*) FROM {repeated}")
             if held_back:
-                self._execute(f"DELETE FROM {stage} WHERE {key} IN (SELECT * FROM ({repeated}) r)")
+                self._execute(f"DELETE FROM {stage} WHERE {key} IN (SELECT {key} FROM {repeated})")
             columns = ", ".join(self.schema.names)
             values = ", ".join(self._staged_value(name) for name in self.schema.names)
             self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {stage}")
@@ -123,9 +124,10 @@ class DatabaseTable:
             self._execute(f"DROP TABLE {stage}")
 
     def _staged_value(self, name: str) -> str:
-        narrows = name == "created_at" or name in MAX_LENGTHS
-        column = self._quoted(name)
-        return f"CAST({column} AS {self._dialect.text_cast})" if narrows else column
+        short_text = f"CAST({self._quoted(name)} AS {self._dialect.text_cast})"
+        if name == "created_at":
+            return f"TIMESTAMP({short_text})"
+        return short_text if name in MAX_LENGTHS else self._quoted(name)
 
     def _quoted(self, name: str) -> str:
         return f"{self._dialect.quote}{name}{self._dialect.quote}"

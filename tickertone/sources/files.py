@@ -48,6 +48,4 @@ class Folder:
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet table; fail if the path exists."""
-    # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
-    writer = rows.write.option("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)

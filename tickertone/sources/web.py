@@ -5,10 +5,11 @@ import re
 import threading
 import time
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
@@ -16,10 +17,17 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from tickertone import schemas
-
-FETCHES = f"{schemas.PAGE_STORE}, error STRING"
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+_OUTCOME = pa.schema(
+    {
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "status": pa.int32(),
+        "body": pa.string(),
+        "error": pa.string(),
+    }
+)
 
 _HEADER_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _META_CHARSET = re.compile(r"<meta[^>]+" + _HEADER_CHARSET.pattern, re.IGNORECASE)
@@ -80,7 +88,7 @@ def decode_body(response: Response) -> str:
     declared = _HEADER_CHARSET.search(response.content_type) or _META_CHARSET.search(start)
     try:
         return body.decode(declared[1] if declared else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):
         return body.decode("utf-8", "replace")
 
 
@@ -101,32 +109,35 @@ class _Pacer:
             time.sleep(turn - now)
 
 
-def fetch(addresses: DataFrame, transport: Transport, politeness: Politeness) -> DataFrame:
-    """Request every row of (fetch_id, url, ...), giving page store rows and their `error`.
+def fetch(
+    requests: DataFrame, carried: Sequence[str], transport: Transport, politeness: Politeness
+) -> DataFrame:
+    """Request every row's `url`: the `carried` columns, `fetched_at`, `status`, `body`, `error`.
 
-    Addresses are spread evenly over the tasks, and each task keeps to its share of a host's
-    rate. Every action on the result sends the requests again, so write it once and read that.
+    Rows are spread evenly over the tasks, and each task keeps to its share of a host's rate.
+    Every action on the result sends the requests again, so write it once and read that.
     """
     interval = politeness.n_tasks / politeness.requests_per_second
-    types = [pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.int32(), *[pa.string()] * 2]
-    names = ["fetch_id", "url", "fetched_at", "status", "html", "error"]
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pacer = _Pacer(interval)
-
-        def fetch_one(request: dict[str, Any]) -> tuple:
-            try:
-                pacer.wait(urlsplit(request["url"]).hostname)
-                response = transport(request)
-                outcome = response.status, decode_body(response), None
-            except (OSError, HTTPException, ValueError) as error:
-                outcome = None, None, f"{type(error).__name__}: {error}"
-            return request["fetch_id"], request["url"], datetime.now(UTC), *outcome
-
+        attempt = partial(_attempt, transport=transport, pacer=_Pacer(interval))
         with ThreadPoolExecutor(politeness.connections_per_task) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    rows = pool.map(fetch_one, batch.slice(start, _PAGES_PER_BATCH).to_pylist())
-                    yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
+                    rows = batch.slice(start, _PAGES_PER_BATCH)
+                    outcomes = zip(*pool.map(attempt, rows.to_pylist()))
+                    columns = rows.select(carried).columns
+                    columns += map(pa.array, outcomes, _OUTCOME.types)
+                    yield pa.record_batch(columns, names=[*carried, *_OUTCOME.names])
 
-    return addresses.repartition(politeness.n_tasks, "fetch_id").mapInArrow(fetch_partition, FETCHES)
+    schema = StructType([*requests.select(*carried).schema, *from_arrow_schema(_OUTCOME)])
+    return requests.repartition(politeness.n_tasks, *carried).mapInArrow(fetch_partition, schema)
+
+
+def _attempt(request: Mapping[str, Any], transport: Transport, pacer: _Pacer) -> tuple:
+    try:
+        pacer.wait(urlsplit(request["url"]).hostname)
+        response = transport(request)
+    except (OSError, HTTPException, ValueError) as error:
+        return datetime.now(UTC), None, None, f"{type(error).__name__}: {error}"
+    return datetime.now(UTC), response.status, decode_body(response), None

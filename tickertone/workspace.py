@@ -42,6 +42,12 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def measures_of(observation: Observation) -> dict[str, Any]:
-    """What was observed; nothing if the optimizer found the rows empty and removed the step."""
-    return observation.get
+def written_copy(rows: DataFrame) -> DataFrame:
+    """Cut the lineage by writing the rows to the shared folder and reading them back.
+
+    Loops that join a result to itself need this. A checkpoint keeps the optimizer's estimate of
+    its size, which every such join squares until planning stalls; a table has its true size.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
