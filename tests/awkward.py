@@ -34,8 +34,8 @@ _WORDS = [
 ]
 _NAMES = ["ann", "Ann", "bob", "cy_1", "dee", "ann ", "", None, "😀" * 50, "n" * 51]
 _LIKES = [None, -5, 0, 9, 10, 19, 20, 99, 100, 100, 500, 2**31 - 1]
-_HREFS = [f"https://a.example{path}" for path in ("/markets/x/1", "/markets/y/2", "/markets//3")] + [
-    "https://a.example/markets/last",
+_HREFS = [
+    *[f"https://a.example/markets/{path}" for path in ("x/1", "y/2", "/3", "last")],
     "https://A.example/markets/x/1",
 ]
 
@@ -143,7 +143,7 @@ def _scans(random: Random) -> list[tuple]:
             seq,
             BIG_ID + random.randrange(300, 700),
             _moment(random),
-            random.choice([None, {"username": "ann", "verified": random.random() < scan_id % 3 / 30}]),
+            random.choice([None, ("ann", random.random() < scan_id % 3 / 30)]),
             _text(random),
             random.choice(["en", "en", "EN", None]),
             random.choice([None, None, None, BIG_ID + random.randrange(350, 450)]),
@@ -160,10 +160,11 @@ _MARKUP = [
     *['<div class="arttext artTextual">', '<span class="artText">', '<div title="artSyn>">'],
     *["</div>", "</div>", "</DIV >", "<p>", "<br/>", '<img alt="a > b">', "<divider>", "1 < 2 "],
     *["<!-- </div> <a href=/markets/c> -->", "<script>x='<div class=artSyn>&amp;'</script>"],
-    *["Synopsis gain ", " loss\n\n flat ", "ERR-RTF", "&nbsp;", "&#x20AC;&amp;lt;", "\u200b", "\x1c"],
+    *["Synopsis gain ", " loss\n\n flat ", "ERR-RTF", "&nbsp;", "&#x20AC;&amp;lt;", "\u200b"],
+    "\x1c",
     *['<a href="/markets/x/1">', "<A\nHREF=/markets/y/2>", "<a href='/marketsX?a=1&amp;b=2' >"],
-    *['<a href="/markets/x/1" download>', '<a href="/Markets/z">', "<a name=top>", "<abbr>", "</a>"],
-    *['<a href="/markets/stocks/recos/9">', '<a href="https://a.example/markets/x/1">'],
+    *['<a href="/markets/x/1" download>', '<a href="/Markets/z">', "<a name=top>", "<abbr>"],
+    *["</a>", '<a href="/markets/stocks/recos/9">', '<a href="https://a.example/markets/x/1">'],
 ]
 
 
@@ -231,7 +232,8 @@ def _files(random: Random) -> list[tuple]:
     fields += ['" "', "#", "😀", r"\N", "null", '"a\r\nb"', r'"\\\""']
 
     def record() -> str:
-        return ",".join([random.choice(days), *random.choices(fields, k=random.choice([2, 3, 3, 4]))])
+        day, n_fields = random.choice(days), random.choice([2, 3, 3, 4])
+        return ",".join([day, *random.choices(fields, k=n_fields)])
 
     def content() -> str:
         lines = ["Dt,href,Synopsis,News", *[record() for _ in range(random.randrange(12))]]

@@ -41,11 +41,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
+    return table.cast(pa.schema(zip(table.schema.names, types)))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

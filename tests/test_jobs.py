@@ -90,7 +90,9 @@ def test_ids_stay_unique_and_gap_free_across_runs(spark, awkward_dir, store):
         assert stored.read().select("id").distinct().count() == stored.read().count()
 
 
-@pytest.mark.parametrize("merge", [queries.upsert_post_engagement, queries.merge_articles_into_corpus])
+@pytest.mark.parametrize(
+    "merge", [queries.upsert_post_engagement, queries.merge_articles_into_corpus]
+)
 def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, merge):
     first = rows_of(merge(spark, awkward_dir, output=str(tmp_path)))
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
@@ -110,7 +112,8 @@ def test_an_existing_output_folder_is_never_overwritten(spark, awkward_dir, tmp_
 
 
 def test_the_corpus_job_reports_its_stages(spark, data_dir, tmp_path):
-    requests, pages = (read_table(spark, data_dir, name) for name in ("crawl_requests", "page_store"))
+    requests = read_table(spark, data_dir, "crawl_requests")
+    pages = read_table(spark, data_dir, "page_store")
     built = corpus.build_corpus(requests, pages, str(tmp_path / "corpus"))
     crawls = by_hand.Crawls(data_dir)
     assert built.counts == {

@@ -41,7 +41,8 @@ def with_later_rows_changed(stored, column, value):
 
 def test_every_later_post_gets_a_prediction(spark, data_dir):
     predictions = queries.train_post_classifier(spark, data_dir)
-    wanted = f"WITH {LABELLED} SELECT tweet_id, polarity FROM posts WHERE day {LATER} AND tweet >= ''"
+    wanted = f"""WITH {LABELLED} SELECT tweet_id, polarity FROM posts
+                 WHERE day {LATER} AND tweet IS NOT NULL"""
     assert_rows(predictions.select("tweet_id", "polarity"), rows_of(run_sql(data_dir, wanted)))
     assert_sound_probabilities(predictions.collect())
 
@@ -148,10 +149,12 @@ def test_distinct_estimates(spark, data_dir):
         rows = [row for back in range(n_days) for row in days.get(day - timedelta(back), [])]
         return pytest.approx(len({row[column] for row in rows} - {None}), rel=0.05, abs=2)
 
-    assert {row.day: row[1:] for row in reports.approx_daily_authors(spark, data_dir).collect()} == {
-        day: (len(rows), distinct("tweet_id", day, 1), *[distinct("username", day, n) for n in (1, 7)])
-        for day, rows in days.items()
-    }
+    found = reports.approx_daily_authors(spark, data_dir).collect()
+    assert sorted(row[:2] for row in found) == [(day, len(days[day])) for day in sorted(days)]
+    for row in found:
+        assert row.approx_posts == distinct("tweet_id", row.day, 1)
+        assert row.approx_authors == distinct("username", row.day, 1)
+        assert row.approx_authors_7d == distinct("username", row.day, 7)
 
 
 def test_quantile_estimates(spark, data_dir):

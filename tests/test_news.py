@@ -83,7 +83,16 @@ def test_blocks(spark, data_dir, crawls):
     assert_rows(queries.extract_article_blocks(spark, data_dir), expected)
 
 
-def test_links(spark, data_dir, crawls):
+def test_all_links(spark, data_dir, crawls):
+    expected = []
+    for fetch in crawls.fetches:
+        found = [anchor for anchor in by_hand.Page(fetch["html"]).anchors if "href" in anchor]
+        for number, anchor in enumerate(found, 1):
+            expected.append((fetch["fetch_id"], fetch["url"], number, anchor["href"], len(anchor)))
+    assert_rows(queries.extract_links(spark, data_dir), expected)
+
+
+def test_market_links(spark, data_dir, crawls):
     assert_rows(queries.collect_market_links(spark, data_dir), crawls.links)
 
 
@@ -142,7 +151,7 @@ def test_scores_of_exported_files(spark, data_dir, model):
 
 
 def test_every_article_gets_a_short_summary_in_its_own_words(spark, data_dir):
-    found = {row.article_id: row.summary for row in queries.summarize_news(spark, data_dir).collect()}
+    found = dict(queries.summarize_news(spark, data_dir).select("article_id", "summary").collect())
     corpus = stored_rows(data_dir, "news_corpus")
     assert len(found) == len(corpus)
     for article in corpus:
@@ -158,6 +167,7 @@ def test_a_summary_finds_the_point_at_the_end_of_a_long_article(spark):
     filler = " ".join(f"The {'x' * number} is there." for number in range(1, 300))
     point = "Copper smelters cut copper output."
     body = f"{filler} Copper is there. Smelters are there. The output is there. {point}"
-    rows = [(number, date(2024, 1, 1), "", None, "The day is there.") for number in range(1, 30)]
-    corpus = spark.createDataFrame([(0, date(2024, 1, 1), "", None, body), *rows], schemas.NEWS_CORPUS)
-    assert summaries.summarize(corpus, n_sentences=1).where("article_id = 0").first().summary == point
+    bodies = [body, *["The day is there."] * 29]
+    rows = [(number, date(2024, 1, 1), "", None, news) for number, news in enumerate(bodies)]
+    found = summaries.summarize(spark.createDataFrame(rows, schemas.NEWS_CORPUS), n_sentences=1)
+    assert found.where("article_id = 0").first().summary == point

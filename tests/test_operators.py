@@ -72,8 +72,9 @@ def test_ids_are_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_b
 
 def test_runs_are_joined_across_chunks(spark, many_partitions):
     random = Random(1)
+    turns = random.choices([None, 1, 2], k=90)
     histories = {
-        "busy": [v for v in random.choices([None, 1, 2], k=90) for _ in range(random.choice([1, 9]))],
+        "busy": [value for value in turns for _ in range(random.choice([1, 9]))],
         "steady": [1] * 300 + [2] + [1] * 200,
         **{f"quiet{number}": random.choices([None, 1], k=number) for number in range(1, 9)},
     }
@@ -97,7 +98,8 @@ def test_pagerank_with_hubs_loops_and_dead_ends(spark, links_per_task):
     edges = Counter(tuple(random.sample(range(80), 2)) for _ in range(90))
     edges.update([(0, n) for n in range(1, 100)] + [(n, 1) for n in range(40, 90)] * 5)
     edges.update([(200, 201), (201, 200), (1, 200)])
-    frame = spark.createDataFrame([(*e, w) for e, w in edges.items()], ["source", "target", "weight"])
+    rows = [(*edge, weight) for edge, weight in edges.items()]
+    frame = spark.createDataFrame(rows, ["source", "target", "weight"])
     found = pagerank(frame, links_per_task=links_per_task).collect()
     assert {row.node: row.rank for row in found} == pytest.approx(by_hand.pagerank(edges), rel=0.01)
     assert sum(row.rank for row in found) == pytest.approx(1)

@@ -56,7 +56,8 @@ def test_circles(spark, data_dir):
 
 
 def test_profiles_when_authors_span_many_chunks(spark, data_dir, many_partitions):
-    assert_matches_sql(reports.author_sentiment_profiles(spark, data_dir), data_dir, AUTHOR_PROFILES)
+    profiles = reports.author_sentiment_profiles(spark, data_dir)
+    assert_matches_sql(profiles, data_dir, AUTHOR_PROFILES)
 
 
 def test_history_when_authors_span_many_chunks(spark, data_dir, many_partitions):

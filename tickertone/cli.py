@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.learning import queries as learning
 from tickertone.news import queries as news
-from tickertone.plans import operations
 from tickertone.plans import queries as plans
+from tickertone.plans import scheduled
 from tickertone.posts import queries as posts
 from tickertone.reports import queries as reports
 from tickertone.search import queries as search
@@ -27,7 +27,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of (spark, data_dir), by name."""
     return {
         name: function
-        for module in (operations, plans, search, posts, news, reports, learning, streaming)
+        for module in (scheduled, plans, search, posts, news, reports, learning, streaming)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -27,11 +27,10 @@ def fit_temperature(
     best = 1.0
     if seen["varies"]:
         for _ in range(_PASSES):
-            trials = np.geomspace(lowest, highest, _TRIALS).tolist()
-            too_sharp = _too_sharp(margins, trials, len(model.labels))
-            lowest = max(too_sharp, default=lowest)
-            highest = min((t for t in trials if t >= lowest and t not in too_sharp), default=highest)
-        best = float(np.clip(np.sqrt(lowest * highest), lowest, highest))
+            trials = np.geomspace(lowest, highest, _TRIALS).clip(lowest, highest).tolist()
+            n_too_low = _count_too_low(margins, trials, len(model.labels))
+            lowest, highest = trials[max(n_too_low - 1, 0)], trials[min(n_too_low, _TRIALS - 1)]
+        best = (lowest + highest) / 2
 
     n_posts = F.sum("count")
 
@@ -62,8 +61,8 @@ def _odds(temperature: Column, n_labels: int) -> list[Column]:
     return [F.exp((F.col("margins")[index] - top) / temperature) for index in range(n_labels)]
 
 
-def _too_sharp(margins: DataFrame, trials: list[float], n_labels: int) -> set[float]:
-    """The trial temperatures at which the loss still falls as the temperature rises."""
+def _count_too_low(margins: DataFrame, trials: list[float], n_labels: int) -> int:
+    """At how many of the trial temperatures the loss still falls as the temperature rises."""
     odds = _odds(F.col("trial"), n_labels)
     slope = sum(value * F.col("margins")[index] for index, value in enumerate(odds)) / sum(odds)
     slopes = (
@@ -71,4 +70,4 @@ def _too_sharp(margins: DataFrame, trials: list[float], n_labels: int) -> set[fl
         .groupBy("trial")
         .agg(F.sum(F.col("count") * slope))
     )
-    return {trial for trial, total in slopes.collect() if total > 0}
+    return sum(total > 0 for _, total in slopes.collect())

@@ -40,9 +40,9 @@ def predict_engagement(stored: DataFrame, cutoff: date, min_likes: int = 20) ->
     earlier, later = posts.dropna(subset="success"), posts.where(F.col("success").isNull())
     lift = F.col("success") - F.lit(history["mean_success"])
 
-    # Word weights look better than they are on the posts that they were learned from, so the
-    # earlier posts are shared out between them and the regression that weighs them.
-    for_wording = F.pmod(F.hash("tweet_id"), F.lit(3)) > 0
+    # Word weights look better than they are on the posts that they were learned from, so half
+    # of the earlier posts go to them and the other half to the regression that weighs them.
+    for_wording = F.hash("tweet_id") >= 0
     outcome = F.when(F.col("engaged"), "liked").otherwise("ignored")
     outcomes = earlier.where(for_wording).withColumn("outcome", outcome)
     totals = earlier.groupBy("username").agg(F.sum(lift).alias("lift"), F.count("*").alias("n"))

@@ -71,10 +71,8 @@ def fit_classifier(
     chi_squared = sum((F.col(n) - n_texts * s) ** 2 / (n_texts * s) for n, s in shares.items())
     noise = len(labels) - 1
     trust = 1 - noise / F.col("chi_squared")
-    weights = [
-        (trust * F.log((F.col(name) / share + smoothing) / (n_texts + smoothing))).alias(f"w_{name}")
-        for name, share in shares.items()
-    ]
+    lifts = [(F.col(name) / shares[name] + smoothing) / (n_texts + smoothing) for name in labels]
+    weights = [(trust * F.log(lift)).alias(f"w_{name}") for name, lift in zip(labels, lifts)]
     telling = counts.withColumn("chi_squared", chi_squared).where(F.col("chi_squared") > noise)
     bias = [math.log(share) for share in _smoothed_shares(totals["texts"])]
     return TokenModel(telling.where(is_word).select("token", *weights), labels, masks_text, bias)

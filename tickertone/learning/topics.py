@@ -37,7 +37,8 @@ def _assign(articles: DataFrame, n_topics: int) -> DataFrame:
     ]
     # An article with only very rare or very common words would otherwise have no direction.
     floored = articles.withColumn("floor", F.lit(1e-3))
-    return Pipeline(stages=stages).fit(floored).transform(floored).select(*articles.columns, "topic")
+    model = Pipeline(stages=stages).fit(floored)
+    return model.transform(floored).select(*articles.columns, "topic")
 
 
 def _describe(assigned: DataFrame, n_terms: int) -> DataFrame:

@@ -41,7 +41,7 @@ class PretrainedModel(SentimentModel):
         names = json.loads((_local_copy(folder) / "config.json").read_text("utf-8"))["id2label"]
         super().__init__([names[str(index)].lower() for index in range(len(names))], masks_text)
         self._predict = predict_batch_udf(
-            partial(_Classifier, folder, max_tokens, tokens_per_batch),
+            partial(WindowedClassifier, folder, max_tokens, tokens_per_batch),
             return_type=ArrayType(DoubleType()),
             batch_size=_TEXTS_PER_CALL,
         ).asNondeterministic()
@@ -55,7 +55,7 @@ def _local_copy(folder: str) -> Path:
     return Path(SparkFiles.get(Path(folder).name) if urlsplit(folder).scheme else folder)
 
 
-class _Classifier:
+class WindowedClassifier:
     """The tokenizer and network inside one Python worker: texts in, log-probabilities out."""
 
     def __init__(self, folder: str, max_tokens: int, tokens_per_batch: int):

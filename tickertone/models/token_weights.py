@@ -1,6 +1,5 @@
 """A linear model: a label's logit is the sum of its weights over the text's tokens."""
 
-import string
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -10,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.arrow_text import batch_tokens
 from tickertone.functions.text import tokens
 from tickertone.models.base import SentimentModel
 from tickertone.operators.joins import lookup
@@ -22,11 +22,6 @@ NEWS_LABELS = ("positive", "negative", "neutral")
 # Largest vocabulary that is sent to every executor: about 20 MB.
 MAX_BROADCAST_TOKENS = 500_000
 
-# Maps ASCII letters to lower case and every other byte to a space.
-_FOLD_BYTES = bytes(
-    ord(chr(byte).lower() if chr(byte) in string.ascii_letters else " ") for byte in range(256)
-)
-
 
 class TokenModel(SentimentModel):
     """A model over `weights`, which has one row per `token` and a column `w_<label>` per label.
@@ -44,7 +39,8 @@ class TokenModel(SentimentModel):
         max_broadcast_tokens: int = MAX_BROADCAST_TOKENS,
     ):
         super().__init__(labels, masks_text)
-        self.weights = weights.select("token", *[f"w_{label}" for label in labels])
+        usable = weights.where(F.col("token") != "")
+        self.weights = usable.select("token", *[f"w_{label}" for label in labels])
         self.bias = tuple(bias or [0.0] * len(labels))
         self._max_broadcast_tokens = max_broadcast_tokens
 
@@ -96,13 +92,9 @@ class TokenModel(SentimentModel):
 def _sum_weights(
     texts: pa.Array, vocabulary: pa.Array, by_label: np.ndarray, bias: np.ndarray
 ) -> pa.Array:
-    validity, offsets, data = texts.buffers()
-    folded = pa.py_buffer(data.to_pybytes().translate(_FOLD_BYTES))
-    words = pc.ascii_split_whitespace(
-        pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, folded], -1, texts.offset)
-    )
-    positions = pc.index_in(words.flatten(), vocabulary)
-    owners = pc.list_parent_indices(words).filter(positions.is_valid()).to_numpy()
+    words, owners = batch_tokens(texts)
+    positions = pc.index_in(words, vocabulary)
+    owners = owners.filter(positions.is_valid()).to_numpy()
     known = positions.drop_null().to_numpy()
     sums = [np.bincount(owners, weights[known], len(texts)) for weights in by_label]
     logits = np.column_stack(sums) + bias

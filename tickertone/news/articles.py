@@ -78,7 +78,8 @@ def revisions(pages: DataFrame, model: SentimentModel) -> DataFrame:
         F.length("news").alias("length"),
         "label",
     )
-    texts = collapse_runs(checkpoint(summaries), ["url"], ["fetch_id"], ["digest", "length", "label"])
+    of_text = ["digest", "length", "label"]
+    texts = collapse_runs(checkpoint(summaries), ["url"], ["fetch_id"], of_text)
     return texts.where(F.col("run_no") > 1).select(
         "url",
         "first.fetch_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.markup import anchors
 from tickertone.functions.times import parse_date, utc_day
 from tickertone.news.articles import clean, with_blocks
+from tickertone.operators.columns import spread
 from tickertone.operators.dedupe import last_per_key
 from tickertone.operators.joins import lookup
 from tickertone.workspace import checkpoint
@@ -52,7 +53,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 def archive_days(requests: DataFrame) -> DataFrame:
     """(crawl_id, site, dt, serial, url) for every day of every valid crawl."""
     days = (
-        check_requests(requests)
+        check_requests(spread(requests, "crawl_id"))
         .where(F.col("rejection").isNull())
         .select("crawl_id", "site", F.explode(F.sequence("first_day", "last_day")).alias("dt"))
         .withColumn("serial", F.datediff("dt", F.lit(FIRST_DAY)) + FIRST_SERIAL)
@@ -61,6 +62,13 @@ def archive_days(requests: DataFrame) -> DataFrame:
     return days.withColumn("url", F.concat("site", F.lit(ARCHIVE_FOLDER), page))
 
 
+def page_links(pages: DataFrame) -> DataFrame:
+    """Every link of every fetch as written, numbered from 1, with its number of attributes."""
+    found = F.posexplode(anchors(F.col("html"))).alias("place", "anchor")
+    link_no = (F.col("place") + 1).alias("link_no")
+    return pages.select("fetch_id", "url", found).select("fetch_id", "url", link_no, "anchor.*")
+
+
 def _latest_fetches(pages: DataFrame) -> DataFrame:
     return last_per_key(pages, ["url"], ["fetch_id"]).drop("fetch_id")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.token_weights import news_model
 from tickertone.news import articles, crawl, scoring, summaries
+from tickertone.operators.columns import spread
 from tickertone.sources.datasets import read_table
 
 
@@ -20,6 +21,11 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_corpus")
 
 
+def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All links on all stored pages, for checking what the crawl's link rules keep and drop."""
+    return crawl.page_links(_pages(spark, data_dir))
+
+
 def collect_market_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links to markets articles on each crawled day's archive page."""
     return crawl.market_links(_requests(spark, data_dir), _pages(spark, data_dir))
@@ -53,7 +59,8 @@ def rank_news_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_news_pretrained(spark: SparkSession, data_dir: str, *, model_folder: str) -> DataFrame:
     """The ranked class probabilities that a pretrained transformer gives every whole article."""
-    return scoring.class_ranking(_corpus(spark, data_dir), PretrainedModel(spark, model_folder))
+    corpus = spread(_corpus(spark, data_dir), "article_id")
+    return scoring.class_ranking(corpus, PretrainedModel(spark, model_folder))
 
 
 def score_long_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,74 +1,88 @@
 """Extractive summaries: the sentences that best stand for the rest of their article."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.arrow_text import batch_tokens
 from tickertone.functions.text import collapse_space, is_blank, tokens
-from tickertone.workspace import checkpoint
 
 # This many of the commonest terms get a weight of their own and are broadcast. All others are
 # rare, and share the full weight of 1.
 COMMON_TERMS = 50_000
 
-_SENTENCE_BREAK = r"""(?<=[.!?]["'”’)]?) (?=["'“‘(]?[\p{Lu}\d])"""
+_SENTENCE_BREAK = r""" (?<=[.!?]["'”’)]? )(?=["'“‘(]?[\p{Lu}\d])"""
 
 
 def summarize(corpus: DataFrame, n_sentences: int = 2, max_length: int = 400) -> DataFrame:
     """(article_id, dt, href, summary) for every article; null where it has no text at all.
 
     A sentence scores by how often the rest of its article repeats its terms, with terms that are
-    common in the corpus counting for little, and gains a little for coming early. The best
-    `n_sentences` of the whole body are given in their own order, and a summary over `max_length`
-    ends in an ellipsis. An article without a body is summarized from its synopsis.
+    common in the corpus counting for little, and gains a little for coming early. Once one is
+    picked its terms count no more, so the next says something new. The picks from the whole body
+    are given in their own order, and a summary over `max_length` ends in an ellipsis. An article
+    without a body is summarized from its synopsis.
     """
     source = F.when(is_blank(F.col("news")), F.col("synopsis")).otherwise(F.col("news"))
-    texts = corpus.select("article_id", "dt", "href", source.alias("text"))
+    texts = corpus.select("article_id", "dt", "href", F.coalesce(source, F.lit("")).alias("text"))
+    weights = corpus.sparkSession.sparkContext.broadcast(_term_weights(texts))
 
-    # One shuffle of the texts serves every later step, as all of them group within an article.
-    split = F.posexplode_outer(F.split(collapse_space(F.col("text")), _SENTENCE_BREAK))
-    sentences = texts.repartition("article_id").select(
-        "article_id", "dt", "href", split.alias("place", "sentence")
-    )
-    chosen = _best_places(sentences, _term_weights(texts), n_sentences)
-    is_chosen = F.coalesce(F.array_contains("places", F.col("place")), F.col("place") == 0)
-    picked = F.collect_list(F.when(is_chosen, F.struct("place", "sentence")))
+    @F.arrow_udf("ARRAY<INT>")
+    def best_places(articles: pa.Array) -> pa.Array:
+        return _best_places(articles, weights.value, n_sentences)
+
+    picked = F.transform(F.array_distinct("places"), lambda place: F.get("sentences", place))
     summary = F.col("summary")
     shortened = F.regexp_replace(F.left(summary, F.lit(max_length)), r" \S*\z|.\z", "…")
+    fitted = F.when(F.length(summary) > max_length, shortened).when(summary != "", summary)
     return (
-        sentences.join(chosen.hint("merge"), "article_id", "left")
-        .groupBy("article_id", "dt", "href")
-        .agg(F.array_join(F.sort_array(picked)["sentence"], " ").alias("summary"))
-        .withColumn(
-            "summary", F.when(F.length(summary) > max_length, shortened).when(summary != "", summary)
-        )
+        texts.withColumn("sentences", F.split(collapse_space(F.col("text")), _SENTENCE_BREAK))
+        .withColumn("places", best_places("sentences"))
+        .withColumn("summary", F.array_join(picked, " "))
+        .select("article_id", "dt", "href", fitted.alias("summary"))
     )
 
 
-def _term_weights(texts: DataFrame) -> DataFrame:
+def _term_weights(texts: DataFrame) -> pa.Table:
     """Inverse document frequencies of the commonest terms, scaled to lie between 0 and 1."""
     n_texts = texts.count() + 1
     terms = texts.select(F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
     common = terms.groupBy("term").count().orderBy(F.desc("count"), "term").limit(COMMON_TERMS)
     weight = F.log(n_texts / F.col("count")) / F.log(F.lit(n_texts))
-    return checkpoint(common.select("term", weight.alias("weight")))
+    return common.select("term", weight.alias("weight")).toArrow()
 
 
-def _best_places(sentences: DataFrame, weights: DataFrame, n_sentences: int) -> DataFrame:
-    """The `places` of each article's best sentences."""
-    terms = sentences.select(
-        "article_id", "place", F.explode(F.array_distinct(tokens(F.col("sentence")))).alias("term")
-    )
-    n_sentences_with_term = F.count("*").over(Window.partitionBy("article_id", "term"))
-    salience = F.log(n_sentences_with_term) * F.coalesce("weight", F.lit(1.0))
-    earliness = 1 + 1 / (F.col("place") + 1)
-    best_first = Window.partitionBy("article_id").orderBy(F.desc("score"), "place")
-    return (
-        terms.join(F.broadcast(weights), "term", "left")
-        .withColumn("salience", salience)
-        .groupBy("article_id", "place")
-        .agg((earliness * F.sum("salience") / F.sqrt(F.count("*"))).alias("score"))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= n_sentences)
-        .groupBy("article_id")
-        .agg(F.collect_list("place").alias("places"))
+def _best_places(articles: pa.ListArray, weights: pa.Table, n_picks: int) -> pa.Array:
+    """For a batch of articles, each a list of sentences, the sorted places of the picked ones."""
+    article_of = pc.list_parent_indices(articles).to_numpy()
+    starts = np.searchsorted(article_of, np.arange(len(articles)))
+    place = np.arange(len(article_of)) - starts[article_of]
+
+    # A use is a term in a sentence; a theme is a term in an article.
+    sentence, term, weight = _term_uses(articles.flatten(), weights)
+    _, theme, repeats = np.unique(
+        article_of[sentence] * len(weight) + term, return_inverse=True, return_counts=True
     )
+    salience = np.log(repeats[theme] + 0.1) * weight[term]
+    scale = (1 + 1 / (place + 1)) / np.sqrt(1 + np.bincount(sentence, minlength=len(place)))
+
+    picks = []
+    for _ in range(n_picks):
+        scores = scale * np.bincount(sentence, salience, len(place))
+        best = np.lexsort((-scores, article_of))[starts]
+        salience[np.isin(theme, theme[np.isin(sentence, best)])] = 0
+        picks.append(place[best])
+    return pa.array(np.sort(np.column_stack(picks)).tolist(), pa.list_(pa.int32()))
+
+
+def _term_uses(sentences: pa.Array, weights: pa.Table) -> tuple[np.ndarray, ...]:
+    """The distinct (sentence, term) pairs as two arrays of indexes, and each term's weight."""
+    words, owners = batch_tokens(sentences)
+    is_word = pc.not_equal(words, "")
+    terms = words.filter(is_word).dictionary_encode()
+    n_terms = len(terms.dictionary)
+    uses = pc.unique(owners.filter(is_word).to_numpy() * n_terms + terms.indices.to_numpy())
+    weight = weights["weight"].take(pc.index_in(terms.dictionary, weights["term"])).fill_null(1.0)
+    return *np.divmod(uses.to_numpy(), n_terms), weight.to_numpy()

@@ -25,3 +25,12 @@ def with_offsets(rows: DataFrame, first: int, last: int) -> DataFrame:
 def at_offset(column: str, offset: int) -> Column:
     """After `with_offsets`, the aggregate that picks the value moved here by this offset."""
     return F.max(F.when(F.col("offset") == offset, F.col(column)))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that is small but costly per row.
+
+    An input that has enough partitions already is left as it is, so a large one is not shuffled.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores, *keys)

@@ -9,9 +9,9 @@ from tickertone.operators.joins import lookup
 from tickertone.session import overriding
 from tickertone.workspace import checkpoint, checkpoint_measuring
 
-_STEPS_PER_CHECKPOINT = 12
-_MIN_LINKS_PER_TASK = 20_000
 MAX_LINKS_PER_TASK = 2_000_000
+_MIN_LINKS_PER_TASK = 50_000
+_STEPS_PER_CHECKPOINT = 6
 
 
 def pagerank(
@@ -26,89 +26,90 @@ def pagerank(
     outgoing edges passes its rank to all nodes evenly.
 
     The iteration solves `mass = 1 + damping * inflow`, whose solution is the ranks up to a
-    factor, so no step needs a global sum. Masses only rise, and once no step adds more than the
-    tolerance to any node, no mass is short of its limit by more than that share.
+    factor, so no step needs a global sum. Masses only rise, and once a step adds no more than
+    some amount to any node, no mass is short of its limit by more than that share of it.
     """
     edges = checkpoint(edges)
     nodes, size = checkpoint_measuring(
         _nodes(edges, links_per_task),
-        n_links=F.coalesce(F.sum(F.col("in_degree") + 1), F.lit(0)),
+        n_links=F.sum(F.col("in_degree") + 1),
         has_hubs=F.bool_or(F.col("n_slices") > 1),
     )
-    spark = edges.sparkSession
-    # The links are shuffled once, and each step's sums arrive partitioned the same way.
-    # Adaptive execution would have nothing to improve and would plan every step again.
-    fixed_layout = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(_n_tasks(spark, size["n_links"], links_per_task)),
-    }
-    keys = ["node", "slice"] if size["has_hubs"] else ["node"]
+    keys = ["id", "slice"] if size["has_hubs"] else ["id"]
     links = checkpoint(_links(edges, nodes))
-    with overriding(spark, fixed_layout):
+    spark = edges.sparkSession
+    with overriding(spark, _loop_settings(spark, size["n_links"] or 0, links_per_task)):
         links = links.repartition(*keys).persist()
         try:
-            masses, total = _converge(nodes, links, keys, damping, tolerance)
+            masses, total = _converge(nodes, links, keys, damping, tolerance / (1 + tolerance))
         finally:
             links.unpersist()
-    ranks = masses.select("node", (F.col("mass") / F.lit(total)).alias("rank"))
-    return nodes.select("node", "in_degree").join(ranks, "node")
+    rank = (F.col("mass") / F.lit(total)).alias("rank")
+    return nodes.join(masses, "id").select("node", "in_degree", rank)
+
 
+def _loop_settings(spark: SparkSession, n_links: int, links_per_task: int) -> dict[str, str]:
+    """Make every step the same fixed plan.
 
-def _n_tasks(spark: SparkSession, n_links: int, links_per_task: int) -> int:
+    The links are then shuffled only once, each step's sums arrive partitioned as the links are,
+    and all steps run the same compiled code.
+    """
     busy_cores = min(spark.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_TASK)
-    return max(2, busy_cores, math.ceil(n_links / links_per_task))
+    n_tasks = max(2, busy_cores, math.ceil(n_links / links_per_task))
+    return {
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
 
 
 def _nodes(edges: DataFrame, links_per_task: int) -> DataFrame:
-    """Every node, with the number of slices that its outgoing edges need to fit in tasks."""
+    """Every node with an integer `id`, and the slices that its edges need to fit in tasks."""
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
         edges.select(F.col("target").alias("node")), allowMissingColumns=True
     )
-    return ends.groupBy("node").agg(
+    nodes = ends.groupBy("node").agg(
         F.count_if(F.col("weight").isNull()).alias("in_degree"),
         F.sum("weight").alias("out_weight"),
         (F.floor(F.count("weight") / links_per_task) + 1).cast("int").alias("n_slices"),
     )
+    return nodes.withColumn("id", F.monotonically_increasing_id())
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The share that each edge carries, and an empty loop that keeps each node in every step."""
-    shares = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
-        "node",
-        F.pmod(F.hash("target"), F.col("n_slices")).alias("slice"),
-        "target",
+    from_source = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+    targets = nodes.select("node", "id").toDF("target", "to")
+    shares = lookup(from_source, targets, ["target"]).select(
+        "id",
+        F.pmod(F.hash("to"), F.col("n_slices")).alias("slice"),
+        "to",
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    return shares.union(nodes.select("node", F.lit(0), "node", F.lit(0.0)))
+    return shares.union(nodes.select("id", F.lit(0), "id", F.lit(0.0)))
 
 
 def _converge(
-    nodes: DataFrame, links: DataFrame, keys: list[str], damping: float, tolerance: float
+    nodes: DataFrame, links: DataFrame, keys: list[str], damping: float, max_rise: float
 ) -> tuple[DataFrame, float | None]:
-    masses = nodes.select("node", "n_slices", F.lit(1.0).alias("mass"))
+    """The settled (id, mass) of every node, and the sum of the masses."""
+    is_loop = F.col("id") == F.col("to")
+    sums = [
+        (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
+        F.max(F.when(is_loop, F.col("mass"))).alias("mass_before"),
+        F.max(F.when(is_loop, F.col("n_slices"))).alias("n_slices"),
+    ]
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    n_rising = F.count_if(F.col("mass") - F.col("mass_before") > max_rise)
+
+    masses = nodes.select("id", "n_slices", F.lit(1.0).alias("mass"))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            masses = _step(masses, links, keys, damping)
-        masses, state = checkpoint_measuring(
-            masses,
-            n_rising=F.count_if(F.col("mass") - F.col("mass_before") > tolerance / (1 + tolerance)),
-            total=F.sum("mass"),
-        )
+            if "slice" in keys:
+                masses = masses.withColumn("slice", each_slice)
+            flows = links.join(masses.hint("shuffle_hash"), keys)
+            masses = flows.groupBy(F.col("to").alias("id")).agg(*sums)
+        masses, state = checkpoint_measuring(masses, n_rising=n_rising, total=F.sum("mass"))
         if not state["n_rising"]:
-            return masses, state["total"]
-
-
-def _step(masses: DataFrame, links: DataFrame, keys: list[str], damping: float) -> DataFrame:
-    if "slice" in keys:
-        masses = masses.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    own = F.col("node") == F.col("target")
-    return (
-        links.join(masses.hint("shuffle_hash"), keys)
-        .groupBy("target")
-        .agg(
-            (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
-            F.max(F.when(own, F.col("mass"))).alias("mass_before"),
-            F.max(F.when(own, F.col("n_slices"))).alias("n_slices"),
-        )
-        .withColumnRenamed("target", "node")
-    )
+            return masses.select("id", "mass"), state["total"]

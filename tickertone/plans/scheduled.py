@@ -53,7 +53,10 @@ def daily(
 
 
 def crawl(
-    spark: SparkSession, data_dir: str, *, requests_per_second: float = Politeness.requests_per_second
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests_per_second: float = Politeness.requests_per_second,
 ) -> DataFrame:
     """Fetch the pages that the crawl requests still lack, and report how far each crawl is."""
     requests = read_table(spark, data_dir, "crawl_requests")

@@ -28,14 +28,14 @@ def influence(stored: DataFrame) -> DataFrame:
 
 def circles(stored: DataFrame) -> DataFrame:
     """The groups that mutual mentions connect, each named after its first account."""
-    pair = [F.least("source", "target").alias("node"), F.greatest("source", "target").alias("other")]
     forwards = F.col("source") < F.col("target")
     partners = checkpoint(
         mentions(stored)
-        .groupBy(*pair)
+        .groupBy(F.least("source", "target"), F.greatest("source", "target"))
         .agg((F.bool_or(forwards) & F.bool_or(~forwards)).alias("mutual"))
         .where("mutual")
-        .select("node", F.col("other").alias("neighbour"))
+        .drop("mutual")
+        .toDF("node", "neighbour")
     )
     ends = partners.select(F.explode(F.array("node", "neighbour")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("n_partners"))

@@ -35,6 +35,11 @@ def rescore_labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.post_probabilities(labelled, post_model(spark, data_dir))
 
 
+def score_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored post's labels and probabilities as a JSON object, in order of rank."""
+    return stored.ranked_scores(_raw(spark, data_dir), post_model(spark, data_dir))
+
+
 def lookup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored original of every scraped retweet, with its author."""
     originals = _scraped(spark, data_dir).select(F.col("retweet_of").alias("tweet_id"))

@@ -161,9 +161,9 @@ def sentiment_digest(
     """
     tier = selection.tiers.tier()
     # Every match competes to be a post's first, but only one with a tier needs its text.
-    details = [F.when(tier.isNotNull(), F.col(name)).alias(name) for name in ("username", "content")]
+    texts = [F.when(tier.isNotNull(), F.col(name)).alias(name) for name in ("username", "content")]
     matches = matching_posts(scraped, search).select(
-        "scan_id", "tweet_id", "seq", "like_cnt", tier.alias("tier"), *details
+        "scan_id", "tweet_id", "seq", "like_cnt", tier.alias("tier"), *texts
     )
     firsts = first_per_key(matches, ["scan_id", "tweet_id"], ["seq"])
     tiered = checkpoint(firsts.where(F.col("tier").isNotNull()))

@@ -2,7 +2,8 @@
 
 from tickertone.models.sql import four_decimals, scored
 
-TIER = "CASE WHEN verified AND like_cnt >= 10 THEN 'primary' WHEN like_cnt >= 100 THEN 'reserve' END"
+TIER = """
+    CASE WHEN verified AND like_cnt >= 10 THEN 'primary' WHEN like_cnt >= 100 THEN 'reserve' END"""
 USABLE = "IN ('negative', 'neutral', 'positive')"
 
 # Common table expressions: each table with UTC times, and the last stored row of each post.

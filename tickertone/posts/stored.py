@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.engagement import is_engaged
-from tickertone.functions.scores import polarity_of, probability_columns, tone_of
+from tickertone.functions.scores import polarity_of, probability_columns, score_map, tone_of
 from tickertone.functions.text import count_masked_links, count_masked_mentions, mask
 from tickertone.functions.times import utc_midnight
 from tickertone.models.base import SentimentModel
@@ -74,6 +74,12 @@ def post_probabilities(stored: DataFrame, model: SentimentModel) -> DataFrame:
     return model.with_logits(stored, "tweet").select("id", "tweet_id", *columns)
 
 
+def ranked_scores(stored: DataFrame, model: SentimentModel) -> DataFrame:
+    """Every row's probabilities as one JSON object, with the most probable label first."""
+    scores = F.to_json(score_map(F.col("logits"), model.labels)).alias("scores")
+    return model.with_logits(stored, "tweet").select("id", "tweet_id", scores)
+
+
 def look_up(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The current row of each distinct `tweet_id` in `wanted`, with how often it was wanted."""
     ids = wanted.where(F.col("tweet_id").isNotNull())

@@ -65,8 +65,8 @@ def precision_and_recall(
 ) -> DataFrame:
     """The model's precision, recall and F1 for each label, against readers' judgements."""
     judged = judgements.where(F.col("label").isin(*POLARITIES))
-    predictions = model.with_label(corpus.where(F.col("news").isNotNull()), "news", "predicted")
-    cases = predictions.select("article_id", "predicted").join(judged, "article_id")
+    articles = corpus.where(F.col("news").isNotNull()).join(judged, "article_id")
+    cases = model.with_label(articles, "news", "predicted")
     pairs = _confusion(cases.withColumnRenamed("label", "truth"), "truth", "predicted", "n")
 
     is_true, is_predicted = F.col("truth") == F.col("label"), F.col("predicted") == F.col("label")

@@ -1,7 +1,4 @@
-"""The tone of the news, alone and beside that of the posts.
-
-Articles are scored before their repeats are merged, so only scores are shuffled, never texts.
-"""
+"""The tone of the news, alone and beside that of the posts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +14,10 @@ from tickertone.reports.trends import daily_counts, total_likes
 
 
 def article_tones(corpus: DataFrame, model: SentimentModel) -> DataFrame:
-    """The current articles that have a body, with the `tone` that the model gives it."""
+    """The current articles that have a body, with the `tone` that the model gives it.
+
+    Articles are scored before their few repeats are merged, so no text is shuffled.
+    """
     return current_articles(model.with_tone(corpus, "news")).where(F.col("tone").isNotNull())
 
 
@@ -77,13 +77,14 @@ def lead_lag(
 ) -> DataFrame:
     """The correlation of each day's posts with the news `lag_days` later, for each shift."""
     posts, news = _daily_series(labelled, corpus, model)
-    shifted = with_offsets(posts, -max_days, max_days).withColumn("day", F.date_add("day", "offset"))
     posts_vary, news_varies = (F.min(net) < F.max(net) for net in ("post_net", "news_net"))
     spread = F.stddev_pop("post_net") * F.stddev_pop("news_net")
     correlation = scores.without_noise(F.try_divide(F.covar_pop("post_net", "news_net"), spread))
     is_defined = (F.count("*") >= 3) & posts_vary & news_varies
     by_lag = (
-        shifted.join(news, "day")
+        with_offsets(posts, -max_days, max_days)
+        .withColumn("day", F.date_add("day", "offset"))
+        .join(news, "day")
         .groupBy(F.col("offset").alias("lag_days"))
         .agg(F.count("*").alias("n_days"), F.when(is_defined, correlation).alias("correlation"))
     )
@@ -105,6 +106,6 @@ def shared_articles(labelled: DataFrame, corpus: DataFrame, model: SentimentMode
             F.min("created_at").alias("first_shared_at"),
         )
     )
-    labels = model.with_label(corpus, "news", "news_label")
-    latest = last_per_key(labels, ["href"], ["article_id"]).select("href", "news_label")
-    return latest.join(reactions, "href")
+    linked = last_per_key(corpus, ["href"], ["article_id"]).join(reactions, "href")
+    scored = model.with_label(linked, "news", "news_label")
+    return scored.select("href", "news_label", *reactions.drop("href").columns)

@@ -29,7 +29,9 @@ def distinctive(labelled: DataFrame, n: int = 25, min_posts: int = 5) -> DataFra
     return ranked.select("polarity", "term_rank", "term", "n_with", "n_other", "ratio")
 
 
-def frequent_by_year(corpus: DataFrame, min_share: float = 0.0045, min_letters: int = 4) -> DataFrame:
+def frequent_by_year(
+    corpus: DataFrame, min_share: float = 0.0045, min_letters: int = 4
+) -> DataFrame:
     """The terms that make up at least `min_share` of a year's news.
 
     Tasks add up their own terms before the shuffle, which a natural vocabulary makes as cheap as

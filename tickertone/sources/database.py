@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -35,7 +36,9 @@ class _Dialect:
 # Derby measures VARCHAR in UTF-16 units, of which one character can take two.
 _DIALECTS = {
     "derby": _Dialect('"', "CLOB", "TIMESTAMP", "VARCHAR(32672)", "SECOND({0})", 2),
-    "mysql": _Dialect("`", "LONGTEXT", "DATETIME(6)", "CHAR", "SECOND({0})+MICROSECOND({0})/1e6", 1),
+    "mysql": _Dialect(
+        "`", "LONGTEXT", "DATETIME(6)", "CHAR", "SECOND({0}) + MICROSECOND({0}) / 1e6", 1
+    ),
 }
 
 
@@ -43,7 +46,12 @@ def embedded_database(spark: SparkSession, folder: str) -> str:
     """The URL of a Derby database in a local folder, which only this process can open."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError("Executors cannot reach an embedded database; give a JDBC URL")
-    return f"jdbc:derby:{urlsplit(folder).path};create=true"
+    home = Path(urlsplit(folder).path)
+    home.mkdir(parents=True, exist_ok=True)
+    # Derby would otherwise leave its log in the working directory.
+    jvm_properties = spark._jvm.System.getProperties()
+    jvm_properties.putIfAbsent("derby.stream.error.file", str(home / "derby.log"))
+    return f"jdbc:derby:{home / 'data'};create=true"
 
 
 class DatabaseTable:

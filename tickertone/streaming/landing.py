@@ -22,7 +22,9 @@ from tickertone.streaming.runner import (
 )
 
 
-def ingest_pages(responses: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> LiveTable:
+def ingest_pages(
+    responses: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> LiveTable:
     """Append each search page's posts to `<folder>/posts` once, however often it is delivered.
 
     A stream cannot wait for a run to end, so authors come from the post's own page and a failed
@@ -73,11 +75,9 @@ def keep_articles(
     schema = "url STRING, fetch_id BIGINT, synopsis STRING, news STRING, label STRING"
     table = KeyedTable(pages.sparkSession, path, schema, ["url"])
 
-    def newer_versions(batch: DataFrame) -> DataFrame:
-        # The table itself is the state: it has the fetch ids, and texts are stored only once.
-        stored = table.read().select("url", F.col("fetch_id").alias("stored_id"))
-        newest = last_per_key(versions(batch), ["url"], ["fetch_id"]).join(stored, "url", "left")
-        newer = newest.where(F.col("stored_id").isNull() | (F.col("fetch_id") > F.col("stored_id")))
-        return model.with_label(newer, "news", "label").withColumn("action", F.lit(UPDATED))
+    def labelled(newest: DataFrame) -> DataFrame:
+        return model.with_label(newest, "news", "label").withColumn("action", F.lit(UPDATED))
 
-    return start_merging(pages, table, newer_versions, trigger)
+    # The stream's state holds each address's newest version, so no batch has to read the table.
+    newest_versions = last_per_key(versions(pages), ["url"], ["fetch_id"])
+    return start_merging(newest_versions, table, labelled, trigger)

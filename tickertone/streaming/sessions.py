@@ -18,7 +18,7 @@ from tickertone.streaming.runner import (
     first_arrivals,
     start_merging,
 )
-from tickertone.workspace import checkpoint
+from tickertone.workspace import checkpoint_measuring
 
 _SESSIONS = "username STRING, first_at TIMESTAMP, last_at TIMESTAMP, n_posts BIGINT"
 
@@ -30,8 +30,11 @@ def author_sessions(
     table = KeyedTable(stored.sparkSession, path, _SESSIONS, ["username", "first_at"])
 
     def changed_sessions(posts: DataFrame) -> DataFrame:
-        slots = checkpoint(_slots(posts, gap_seconds))
-        touched = _within_reach(table.read(), slots, gap_seconds)
+        slots, batch = checkpoint_measuring(
+            _slots(posts, gap_seconds), reach=F.unix_seconds(F.min("first_at")) - gap_seconds
+        )
+        recent = table.read().where(F.col("last_at") >= F.timestamp_seconds(F.lit(batch["reach"])))
+        touched = _within_reach(recent, slots, gap_seconds)
         merged = _merge_intervals(slots.unionByName(touched), gap_seconds)
         # A stored session that now starts earlier, or was joined to another, loses its key.
         absorbed = touched.join(merged, table.keys, "left_anti")
