@@ -78,12 +78,15 @@ def test_unseen_posts_are_ingested_once(store, table):
 
 def test_missing_labels_are_added_once(spark, awkward_dir, store):
     model = post_model(spark, awkward_dir)
-    assert labelling.label_missing(store, model, "first").count() > 0
-    assert labelling.label_missing(store, model, "second").isEmpty()
+    assert labelling.label_missing(store, model).count() > 0
+    assert labelling.label_missing(store, model).isEmpty()
 
 
-def test_ids_stay_unique_and_gap_free_across_runs(spark, awkward_dir, store):
-    queries.replay_daily_runs(spark, awkward_dir, output=store.folder)
+def test_a_replay_resumes_and_keeps_ids_unique_and_gap_free(spark, awkward_dir, store):
+    first_day = [date(2024, 1, 28)]
+    queries.replay_daily_runs(spark, awkward_dir, run_dates=first_day, output=store.folder)
+    resumed = queries.replay_daily_runs(spark, awkward_dir, output=store.folder)
+    assert_matches_sql(resumed, awkward_dir, sql.REPLAY_REPORT)
     for stored in (store.raw, store.labelled):
         added = sorted(row.id for row in spark.read.parquet(stored.folder.path).collect())
         assert added == list(range(added[0], stored.largest("id") + 1))

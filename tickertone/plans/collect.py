@@ -1,7 +1,5 @@
 """The jobs that go out to the web: landing search responses, and landing a news site's pages."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tickertone.news.crawl import remaining_addresses
 from tickertone.operators.numbering import number_rows
 from tickertone.search.pages import PAGE_KEY
 from tickertone.search.runs import ENDPOINT, follow_ups, request_url, resume_points
-from tickertone.sources.tables import AppendTable
+from tickertone.sources.tables import AppendTable, new_batch_name
 from tickertone.sources.web import HttpTransport, Politeness, Transport, fetch
 
 
@@ -33,7 +31,7 @@ def land_responses(
             *PAGE_KEY, F.col("token").alias("request_token"), request_url(endpoint).alias("url")
         )
         answers = fetch(requests, [*PAGE_KEY, "request_token"], transport, politeness)
-        waiting = follow_ups(runs, responses.append(answers, uuid.uuid4().hex))
+        waiting = follow_ups(runs, responses.append(answers, new_batch_name()))
 
 
 def land_pages(
@@ -63,5 +61,4 @@ def crawl_sites(
     """
     for kind in ("archive", "article"):
         remaining = remaining_addresses(requests, page_store.read()).where(F.col("kind") == kind)
-        batch = f"{kind}-{uuid.uuid4().hex}"
-        land_pages(remaining.select("url"), page_store, batch, transport, politeness)
+        land_pages(remaining.select("url"), page_store, new_batch_name(), transport, politeness)

@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.news import crawl
 from tickertone.news.articles import clean
 from tickertone.sources.corpus_csv import HEADER, export_records, read_corpus, write_corpus
 from tickertone.sources.files import write_parquet
-from tickertone.workspace import checkpoint, checkpoint_measuring
+from tickertone.workspace import checkpoint, measured
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +25,9 @@ class WrittenCorpus:
 
 def report_rejected(requests: DataFrame, path: str) -> int:
     """Write the crawl requests that have no valid date range, with the reason; count them."""
-    counted = Observation()
     rejected = crawl.check_requests(requests).where(F.col("rejection").isNotNull())
-    write_parquet(rejected.observe(counted, F.count("*").alias("n")), path)
+    rejected, counted = measured(rejected, n=F.count("*"))
+    write_parquet(rejected, path)
     n_rejected = counted.get["n"]
     log.info("%d crawl requests were rejected; the reasons are in %s", n_rejected, path)
     return n_rejected
@@ -45,14 +45,11 @@ def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCor
 
     Rejected requests are reported in its subfolder `_rejected`, which CSV readers pass over.
     """
-    stages = Observation()
-    measures = {
-        "n_links": F.count("*"),
-        "n_fetched": F.count_if("has_page"),
-        "n_cleaned": F.count_if(F.array_size("blocks") > 0),
-    }
-    linked = crawl.linked_articles(requests, pages).observe(
-        stages, *[measure.alias(name) for name, measure in measures.items()]
+    linked, stages = measured(
+        crawl.linked_articles(requests, pages),
+        n_links=F.count("*"),
+        n_fetched=F.count_if("has_page"),
+        n_cleaned=F.count_if(F.array_size("blocks") > 0),
     )
     write_corpus(crawl.corpus_rows(linked), path)
     counts = dict(stages.get)
@@ -63,11 +60,12 @@ def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCor
 
 def export_cleaned(raw_articles: DataFrame, path: str) -> WrittenCorpus:
     """Clean extracted articles and write them as CSV into the new folder `path`."""
-    cleaned, counts = checkpoint_measuring(clean(raw_articles), n_cleaned=F.count("*"))
+    extracted, before = measured(raw_articles, n_extracted=F.count("*"))
+    cleaned, after = measured(clean(extracted), n_cleaned=F.count("*"))
     write_corpus(cleaned, path)
-    counts["n_extracted"] = raw_articles.count()
+    counts = before.get | after.get
     log.info("Wrote cleaned articles to %s: %s", path, counts)
-    return WrittenCorpus(cleaned, counts)
+    return WrittenCorpus(clean(raw_articles), counts)
 
 
 def compress_corpus(spark: SparkSession, source: str, target: str) -> DataFrame:

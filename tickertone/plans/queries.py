@@ -21,6 +21,7 @@ from tickertone.posts.stored import lookback_day
 from tickertone.sources.corpus_csv import read_export_files, write_corpus
 from tickertone.sources.database import DatabaseTable, embedded_database
 from tickertone.sources.datasets import read_table, table_path
+from tickertone.sources.tables import new_batch_name
 from tickertone.workspace import output_folder
 
 _REPLAYED_DATES = (RUN_DATE - timedelta(2), RUN_DATE - timedelta(1), RUN_DATE, RUN_DATE)
@@ -81,7 +82,8 @@ def ingest_posts(spark: SparkSession, data_dir: str, *, output: str | None = Non
 def ingest_new_posts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append only the posts that the raw table does not hold yet, and return them."""
     responses = read_table(spark, data_dir, "search_responses")
-    return ingest.ingest_unseen(responses, _copied_store(spark, data_dir, output), "unseen").rows
+    store = _copied_store(spark, data_dir, output)
+    return ingest.ingest_unseen(responses, store, new_batch_name()).rows
 
 
 def ingest_first_pages(
@@ -122,7 +124,7 @@ def label_missing_posts(
 ) -> DataFrame:
     """Catch up on every stored post that has no usable label, and return the new rows."""
     store, model = _copied_store(spark, data_dir, output), model or post_model(spark, data_dir)
-    return labelling.label_missing(store, model, "missing")
+    return labelling.label_missing(store, model)
 
 
 def upsert_post_engagement(

@@ -6,11 +6,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
+from tickertone.models.base import SentimentModel
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.token_weights import post_model
 from tickertone.news.crawl import stage_counts
 from tickertone.plans.collect import crawl_sites, land_responses
 from tickertone.plans.daily import run_day
+from tickertone.plans.labelling import label_missing
 from tickertone.plans.store import PostStore
 from tickertone.search.runs import retrieved_counts
 from tickertone.sources.datasets import read_table, table_path
@@ -43,15 +45,23 @@ def daily(
     model_folder: str | None = None,
 ) -> DataFrame:
     """Ingest a day's search responses and label all recent posts, resuming if it was stopped."""
-    if model_folder:
-        model = PretrainedModel(spark, model_folder, masks_text=True)
-    else:
-        model = post_model(spark, data_dir)
+    model = _post_model(spark, data_dir, model_folder)
     runs = read_table(spark, data_dir, "search_runs")
     responses = read_table(spark, data_dir, "search_responses")
     return run_day(runs, responses, PostStore(spark, data_dir), model, run_date, run_name).labelled
 
 
+def catch_up(spark: SparkSession, data_dir: str, *, model_folder: str | None = None) -> DataFrame:
+    """Label the posts, of any age, that failed or missed daily runs left without a label."""
+    return label_missing(PostStore(spark, data_dir), _post_model(spark, data_dir, model_folder))
+
+
+def _post_model(spark: SparkSession, data_dir: str, model_folder: str | None) -> SentimentModel:
+    if model_folder:
+        return PretrainedModel(spark, model_folder, masks_text=True)
+    return post_model(spark, data_dir)
+
+
 def crawl(
     spark: SparkSession,
     data_dir: str,

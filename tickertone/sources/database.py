@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickertone.functions.times import utc_clock
 from tickertone.schemas import MAX_LENGTHS
+from tickertone.workspace import is_single_process
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ _DIALECTS = {
 
 def embedded_database(spark: SparkSession, folder: str) -> str:
     """The URL of a Derby database in a local folder, which only this process can open."""
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_single_process(spark):
         raise ValueError("Executors cannot reach an embedded database; give a JDBC URL")
     home = Path(urlsplit(folder).path)
     home.mkdir(parents=True, exist_ok=True)

@@ -5,6 +5,7 @@ changed or removed, and one job at a time may write to a table.
 """
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ DELETED = "deleted"
 UNCHANGED = "unchanged"
 
 
+def new_batch_name() -> str:
+    """A name that no batch has, for jobs that tell from the stored rows what is left to do."""
+    return uuid.uuid4().hex
+
+
 class AppendTable:
     """A table that grows by named batches, created on opening if it is absent.
 

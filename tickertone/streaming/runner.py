@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.session import overriding
 from tickertone.sources.tables import AppendTable, KeyedTable
+from tickertone.workspace import is_single_process
 
 # Arguments of `DataStreamWriter.trigger`, such as {"processingTime": "5 minutes"}.
 Trigger = Mapping[str, Any]
@@ -53,9 +54,10 @@ def start_batches(
     has seen cannot part ways.
     """
     spark = stream.sparkSession
-    # Adaptive execution cannot merge state partitions, so their default follows the cluster.
-    n_cores = spark.sparkContext.defaultParallelism
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(n_cores)}
+    wanted = dict(_STATE_SETTINGS)
+    if is_single_process(spark):
+        # State partitions are never merged, and one machine has no use for 200 state stores.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with overriding(spark, unset):

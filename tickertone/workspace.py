@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _SETTING = "spark.checkpoint.dir"
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether Spark runs all its tasks inside this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -35,11 +40,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows, and take aggregates of them in the same pass."""
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates of them that the next action takes in passing."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
+
+
+def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows, and take aggregates of them in the same pass."""
+    rows, observation = measured(rows, **measures)
+    return checkpoint(rows), observation.get
 
 
 def written_copy(rows: DataFrame) -> DataFrame:
