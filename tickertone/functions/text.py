@@ -12,7 +12,7 @@ _UNICODE_SPACE = r"\p{Z}\t\n\x0B\f\r\x85"
 _SPACE = _UNICODE_SPACE + r"\x1C\x1D\x1E\x1F"
 
 # Each pattern starts with a literal and looks behind afterwards, which lets the matcher skip
-# ahead and halves the time of a scan.
+# ahead. A text without that literal is not matched at all. Each of the two halves a scan's time.
 _MENTION_PIECE = r"@(?<![^ ]@)[^ ]+"
 _LINK_PIECE = r"http(?<![^ ]http)[^ ]*"
 _CASHTAG = r"\$(?<!\w\$)([A-Za-z]{1,6})(?!\w)"
@@ -28,17 +28,27 @@ def mask(text: Column) -> Column:
     Of the pieces between plain spaces, `@something` becomes `@user` and anything that starts
     with `http` becomes `http`.
     """
-    return F.regexp_replace(F.regexp_replace(text, _MENTION_PIECE, "@user"), _LINK_PIECE, "http")
+    masked = text
+    for literal, piece, stand_in in (("@", _MENTION_PIECE, "@user"), ("http", _LINK_PIECE, "http")):
+        replaced = F.regexp_replace(masked, piece, stand_in)
+        masked = F.when(text.contains(literal), replaced).otherwise(masked)
+    return masked
+
+
+def _matches(text: Column, literal: str, pattern: str, group: int) -> Column:
+    """This group of every match of a pattern that needs the literal; null for a null text."""
+    found = F.regexp_extract_all(text, F.lit(pattern), group)
+    return F.when(text.contains(literal), found).when(text.isNotNull(), F.array())
 
 
 def count_masked_mentions(text: Column) -> Column:
     """How many pieces `mask` turns into `@user`."""
-    return F.regexp_count(text, F.lit(_MENTION_PIECE))
+    return F.array_size(_matches(text, "@", _MENTION_PIECE, 0))
 
 
 def count_masked_links(text: Column) -> Column:
     """How many pieces `mask` turns into `http`."""
-    return F.regexp_count(text, F.lit(_LINK_PIECE))
+    return F.array_size(_matches(text, "http", _LINK_PIECE, 0))
 
 
 def tokens(text: Column, min_letters: int = 1) -> Column:
@@ -70,7 +80,8 @@ def is_blank(text: Column) -> Column:
 
 def trim_space(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.regexp_replace(text, rf"\A[{_SPACE}]+|(?<![{_SPACE}])[{_SPACE}]++\z", "")
+    trailing = rf"[{_SPACE}](?<![{_SPACE}]{{2}})[{_SPACE}]*+\z"
+    return F.regexp_replace(text, rf"\A[{_SPACE}]+|{trailing}", "")
 
 
 def collapse_space(text: Column) -> Column:
@@ -81,7 +92,7 @@ def collapse_space(text: Column) -> Column:
 
 def cashtags(text: Column) -> Column:
     """The distinct tickers that a post writes as `$ABC`, in upper case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_CASHTAG)), ascii_upper))
+    return F.array_distinct(F.transform(_matches(text, "$", _CASHTAG, 1), ascii_upper))
 
 
 def named_tickers(text: Column) -> Column:
@@ -91,14 +102,12 @@ def named_tickers(text: Column) -> Column:
 
 def mentioned_names(text: Column) -> Column:
     """The distinct accounts that a post writes as `@name`, in lower case."""
-    names = F.regexp_extract_all(text, F.lit(_MENTIONED_NAME))
-    return F.array_distinct(F.transform(names, ascii_lower))
+    return F.array_distinct(F.transform(_matches(text, "@", _MENTIONED_NAME, 1), ascii_lower))
 
 
 def linked_addresses(text: Column) -> Column:
     """The distinct web addresses in a post, each without its query and fragment."""
-    address = F.lit(f"https?://[^?#{_UNICODE_SPACE}]*")
-    return F.array_distinct(F.regexp_extract_all(text, address, 0))
+    return F.array_distinct(_matches(text, "http", f"https?://[^?#{_UNICODE_SPACE}]*", 0))
 
 
 def percent_encode(text: Column) -> Column:

@@ -4,7 +4,6 @@ import json
 from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 from pyspark import SparkFiles
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tickertone.models.base import SentimentModel
+from tickertone.sources.files import local_path
 
 # Texts tokenized at once. The more there are, the better windows of like length can be grouped.
 _TEXTS_PER_CALL = 2_048
@@ -36,7 +36,7 @@ class PretrainedModel(SentimentModel):
         max_tokens: int = 512,
         tokens_per_batch: int = 16_384,
     ):
-        if urlsplit(folder).scheme:
+        if local_path(folder) is None:
             spark.sparkContext.addFile(folder, recursive=True)
         names = json.loads((_local_copy(folder) / "config.json").read_text("utf-8"))["id2label"]
         super().__init__([names[str(index)].lower() for index in range(len(names))], masks_text)
@@ -52,7 +52,7 @@ class PretrainedModel(SentimentModel):
 
 
 def _local_copy(folder: str) -> Path:
-    return Path(SparkFiles.get(Path(folder).name) if urlsplit(folder).scheme else folder)
+    return local_path(folder) or Path(SparkFiles.get(Path(folder).name))
 
 
 class WindowedClassifier:

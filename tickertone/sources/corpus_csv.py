@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.functions.times import parse_date
-from tickertone.operators.columns import with_column_once
+from tickertone.operators.columns import spread, with_column_once
 
 # Each corpus column and its name in the header line.
 HEADER = {"dt": "Dt", "href": "href", "synopsis": "Synopsis", "news": "News"}
@@ -56,10 +56,13 @@ def export_records(files: DataFrame) -> DataFrame:
     Each file's first record is its header and is skipped. Empty fields are null. A record that
     cannot be an article has a `problem` and keeps its text in `record`.
     """
-    split = files.where(F.col("file_name").endswith(".csv")).select(
-        "file_name", F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    records = (
+        spread(files.where(F.col("file_name").endswith(".csv")), "file_name")
+        .select("file_name", F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumn("is_last", F.col("record_no") == F.array_size("records") - 1)
+        .where(F.col("record_no") > 0)
     )
-    records = split.toDF("file_name", "record_no", "record").where(F.col("record_no") > 0)
 
     as_text = ", ".join(f"{name} STRING" for name in [*HEADER, "unfit"])
     options = {"escape": _DIALECT["escape"], "columnNameOfCorruptRecord": "unfit"}
@@ -67,7 +70,7 @@ def export_records(files: DataFrame) -> DataFrame:
 
     day = parse_date(F.col("fields.dt"))
     problem = (
-        F.when(F.col("record").rlike(_ENDS_INSIDE_QUOTES), "open_quote")
+        F.when(F.col("is_last") & F.col("record").rlike(_ENDS_INSIDE_QUOTES), "open_quote")
         .when(F.col("fields.unfit").isNotNull(), "field_count")
         .when(F.col("fields.dt").isNotNull() & day.isNull(), "bad_date")
     )

@@ -6,6 +6,7 @@ timestamps, which pass through the JVM's time zone and can shift by an hour.
 """
 
 import re
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -13,7 +14,6 @@ from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickertone.functions.times import utc_clock
 from tickertone.schemas import MAX_LENGTHS
+from tickertone.sources.files import local_path
 from tickertone.workspace import is_single_process
 
 
@@ -44,10 +45,10 @@ _DIALECTS = {
 
 
 def embedded_database(spark: SparkSession, folder: str) -> str:
-    """The URL of a Derby database in a local folder, which only this process can open."""
+    """The URL of a Derby database that only this process can open, in `folder` if that is local."""
     if not is_single_process(spark):
         raise ValueError("Executors cannot reach an embedded database; give a JDBC URL")
-    home = Path(urlsplit(folder).path)
+    home = local_path(folder) or Path(tempfile.mkdtemp(prefix="tickertone-"))
     home.mkdir(parents=True, exist_ok=True)
     # Derby would otherwise leave its log in the working directory.
     jvm_properties = spark._jvm.System.getProperties()

@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,12 @@ class Folder:
             raise OSError(f"Could not rename {pending} to {target}")
 
 
+def local_path(path: str) -> Path | None:
+    """Where a path lies on the machine's own file system; None if it names another."""
+    parts = urlsplit(path)
+    return Path(parts.path) if parts.scheme in ("", "file") else None
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet table; fail if the path exists."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
