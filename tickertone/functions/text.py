@@ -18,9 +18,6 @@ _LINK_PIECE = r"http(?<![^ ]http)[^ ]*"
 _CASHTAG = r"\$(?<!\w\$)([A-Za-z]{1,6})(?!\w)"
 _MENTIONED_NAME = r"@(?<!\w@)(\w+)"
 
-# The only characters outside ASCII whose lower case holds an ASCII letter.
-_LOWER_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
-
 
 def mask(text: Column) -> Column:
     """Hide who and what a post points at, as social sentiment models expect.
@@ -53,9 +50,7 @@ def count_masked_links(text: Column) -> Column:
 
 def tokens(text: Column, min_letters: int = 1) -> Column:
     """All maximal runs of at least so many ASCII letters, lower-cased, in order."""
-    for character in _LOWER_TO_ASCII:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[a-z]{{{min_letters},}}"), 0)
+    return F.regexp_extract_all(ascii_lower(text), F.lit(f"[a-z]{{{min_letters},}}"), 0)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -17,8 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Spark's default timestamp encoding has no statistics, so the lookback could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Only ASCII letters are ever case-folded here, and the ICU tables take seconds to load.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # A job has more generated classes than the default cache holds, and many that are alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
