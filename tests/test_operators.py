@@ -112,8 +112,9 @@ def test_components_of_a_shuffled_chain_a_star_and_pairs(spark):
     assert_rows(found, [(node, min(group)) for node, group in by_hand.components(edges).items()])
 
 
-def test_shortest_hops_recover_from_bad_guesses(spark):
-    chain = [(None, 0, 0), *[(node, node + 1, 1) for node in range(300)]]
+@pytest.mark.parametrize("n_guesses", [1, 7])
+def test_shortest_hops_recover_from_bad_guesses(spark, n_guesses):
+    chain = [(None, 0, 0), *[(node, node + 1, 1 + node % n_guesses) for node in range(300)]]
     shortcuts_and_loops = [(3, 200, 9), (11, 10, 0), (300, 300, 0), (500, 501, 0), (501, 500, 0)]
     edges = spark.createDataFrame(chain + shortcuts_and_loops, "parent INT, node INT, guess INT")
     expected = [(node, node + 1 if node < 200 else node - 195) for node in range(301)]

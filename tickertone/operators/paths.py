@@ -5,23 +5,24 @@ picks one incoming edge, pointer doubling measures all the picked chains in a lo
 of joins, and nodes that find a shorter way in pick again until none does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.dedupe import first_per_key
 from tickertone.operators.joins import lookup
+from tickertone.operators.sequences import with_chunks
 from tickertone.workspace import checkpoint, checkpoint_measuring, written_copy
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """(node, hops) for every node that can be reached over edges (parent, node, guess).
 
-    An edge with a null parent comes from the start. A node tries its edge with the smallest
-    `guess` first; a good guess saves time and never changes the result.
+    An edge with a null parent comes from the start. `guess` sorts the edges in the order in which
+    they are likely to be walked; a good guess saves time and never changes the result.
     """
     edges = checkpoint(edges.groupBy("parent", "node").agg(F.min("guess").alias("guess")))
     ranked = edges.withColumn("is_inner", F.col("parent").isNotNull())
-    picked = first_per_key(ranked, ["node"], ["is_inner", "guess"]).select("node", "parent")
+    picked = first_per_key(ranked, ["node"], ["is_inner", "guess"]).drop("is_inner")
     while True:
         picked = checkpoint(picked)
         hops = _chain_lengths(picked)
@@ -31,10 +32,22 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         picked = picked.join(better, "node", "left_anti").unionByName(better)
 
 
+def _first_jumps(picked: DataFrame) -> DataFrame:
+    """(node, parent, hops), jumping back over each stretch of edges that runs as guessed."""
+    along = Window.partitionBy("chunk").orderBy("guess", "node")
+    follows = (F.col("parent") == F.lag("node").over(along)).eqNullSafe(True)
+    marked = with_chunks(picked, ["guess", "node"]).withColumns(
+        {"follows": follows, "place": F.row_number().over(along).cast("bigint")}
+    )
+    head = F.last(F.when(~F.col("follows"), F.struct("parent", "place")), True).over(along)
+    hops = (F.col("place") - F.col("head.place") + 1).alias("hops")
+    return marked.withColumn("head", head).select("node", "head.parent", hops)
+
+
 def _chain_lengths(picked: DataFrame) -> DataFrame:
     """(node, hops) for the nodes whose picked edges lead back to the start."""
     arrived = F.col("parent").isNull()
-    jumps, n_arrived = picked.withColumn("hops", F.lit(1).cast("bigint")), None
+    jumps, n_arrived = written_copy(_first_jumps(picked)), None
     while True:
         further = jumps.toDF("parent", "grandparent", "further_hops")
         doubled = lookup(jumps.where(~arrived), further, ["parent"], "inner").select(
@@ -48,8 +61,8 @@ def _chain_lengths(picked: DataFrame) -> DataFrame:
 
 
 def _shorter_ways(edges: DataFrame, hops: DataFrame) -> DataFrame:
-    """(node, parent) for the nodes that have a better edge than the picked one."""
+    """The best edge of each node that has a better one than it picked."""
     offers = lookup(edges, hops.toDF("parent", "parent_hops"), ["parent"], "inner")
     best = first_per_key(offers, ["node"], ["parent_hops", "parent"]).join(hops, "node", "left")
     improves = F.col("hops").isNull() | (F.col("parent_hops") + 1 < F.col("hops"))
-    return best.where(improves).select("node", "parent")
+    return best.where(improves).select(*edges.columns)

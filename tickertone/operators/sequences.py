@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `chunk`, which cuts the rows along the order into parts that each fit in a task.
+
+    The cuts are sampled anew whenever the plan runs, so use the result in one place only.
+    """
+    return rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
+
+
 def with_chunk_runs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Add `chunk`, rising with the order, and `piece`, which numbers a key's runs in a chunk.
-
-    The chunks are sampled anew whenever the plan runs, so use the result in one place only.
-    """
-    chunked = rows.repartitionByRange(*keys, *order).withColumn("chunk", F.spark_partition_id())
+    """Add `chunk`, rising with the order, and `piece`, which numbers a key's runs in a chunk."""
+    chunked = with_chunks(rows, [*keys, *order])
     in_chunk = Window.partitionBy(*keys, "chunk").orderBy(*order)
     value = F.struct(*values)
     marked = chunked.withColumn("_starts", ~value.eqNullSafe(F.lag(value).over(in_chunk)))

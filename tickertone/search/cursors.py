@@ -71,7 +71,7 @@ def _follow_long_runs(pages: DataFrame) -> DataFrame:
     edges = pages.select(
         *PAGE_KEY, cursor("request_token").alias("parent"), cursor("next_token").alias("node")
     )
-    reached = shortest_hops(edges.dropna(subset="node").withColumnRenamed("page_no", "guess"))
+    reached = shortest_hops(edges.dropna(subset="node").withColumn("guess", F.struct(*PAGE_KEY)))
     used = edges.select(F.col("parent").alias("node"), F.lit(True).alias("used")).distinct()
     trails = lookup(lookup(edges, reached.toDF("parent", "hops"), ["parent"]), used, ["node"])
     return trails.select(
