@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickertone.news import crawl
 from tickertone.news.articles import clean
 from tickertone.sources.corpus_csv import HEADER, export_records, read_corpus, write_corpus
-from tickertone.sources.files import write_parquet
+from tickertone.sources.files import in_few_files, write_parquet
 from tickertone.workspace import checkpoint, measured
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ class WrittenCorpus:
 def report_rejected(requests: DataFrame, path: str) -> int:
     """Write the crawl requests that have no valid date range, with the reason; count them."""
     rejected = crawl.check_requests(requests).where(F.col("rejection").isNotNull())
-    rejected, counted = measured(rejected, n=F.count("*"))
+    rejected, counted = measured(in_few_files(rejected), n=F.count("*"))
     write_parquet(rejected, path)
     n_rejected = counted.get["n"]
     log.info("%d crawl requests were rejected; the reasons are in %s", n_rejected, path)
@@ -78,5 +78,5 @@ def import_files(files: DataFrame, quarantine: str) -> DataFrame:
     """The articles in exported CSV files. Malformed records go to the new folder `quarantine`."""
     records = checkpoint(export_records(files))
     is_good = F.col("problem").isNull()
-    write_parquet(records.where(~is_good).drop(*HEADER), quarantine)
+    write_parquet(in_few_files(records.where(~is_good).drop(*HEADER)), quarantine)
     return records.where(is_good).select("file_name", *HEADER)

@@ -33,6 +33,12 @@ class Folder:
         entries = self._system.listStatus(self._to_path(self.path))
         return [entry.getPath().getName() for entry in entries]
 
+    def newest(self, pattern: str) -> str | None:
+        """The path of the last changed entry that matches a glob pattern, if there is one."""
+        entries = self._system.globStatus(self._to_path(self.child(pattern)))
+        newest = max(entries or [], key=lambda entry: entry.getModificationTime(), default=None)
+        return newest and newest.getPath().toString()
+
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let `write` fill a hidden folder, then give that folder its name in one step.
 
@@ -54,6 +60,11 @@ def local_path(path: str) -> Path | None:
     return Path(parts.path) if parts.scheme in ("", "file") else None
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather rows that are rare in every task, such as rejected ones, before they are written."""
+    return rows.hint("rebalance")
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet table; fail if the path exists."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)

@@ -60,8 +60,14 @@ class AppendTable:
         return self.read_batch(batch)
 
     def largest(self, column: str) -> int:
-        """The largest stored value of an id column; 0 for an empty table."""
-        return self.read().agg(F.max(column)).first()[0] or 0
+        """The largest stored value of an id column; 0 for an empty table.
+
+        The newest batch gives a bound, by which Parquet statistics rule out older files unread.
+        """
+        newest = self.folder.newest("batch=*")
+        bound = newest and self._scan(newest).agg(F.max(column)).first()[0]
+        rows = self.read() if bound is None else self.read().where(F.col(column) >= bound)
+        return rows.agg(F.max(column)).first()[0] or 0
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

@@ -12,6 +12,7 @@ from tickertone.posts.stored import length_problem
 from tickertone.search.pages import PAGE_KEY, DecodedPages
 from tickertone.search.posts import with_first_page_author
 from tickertone.session import run_together
+from tickertone.sources.files import in_few_files
 from tickertone.sources.tables import UPDATED, AppendTable, KeyedTable
 from tickertone.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -48,8 +49,8 @@ def ingest_pages(
         run_together(
             spark,
             lambda: append_unseen(table, posts.where(fits)),
-            lambda: append_unseen(quarantine.rejected_posts, posts.where(~fits)),
-            lambda: append_unseen(quarantine.rejected_pages, pages.failed()),
+            lambda: append_unseen(quarantine.rejected_posts, in_few_files(posts.where(~fits))),
+            lambda: append_unseen(quarantine.rejected_pages, in_few_files(pages.failed())),
         )
 
     return start_batches(responses, table, store, trigger)

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from posixpath import normpath
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,11 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     its executors.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+    if named and (in_use is None or normpath(urlsplit(named).path) not in unquote(in_use)):
+        context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tickertone-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickertone-"))
     return context.getCheckpointDir()
 
 
