@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import assert_rows, final_plan, rows_of
 from tickertone.defaults import RUN_DATE
 from tickertone.news import crawl
 from tickertone.news import queries as news
+from tickertone.operators import joins
+from tickertone.plans import queries as plans
 from tickertone.posts import queries as posts
 from tickertone.posts.stored import is_recent
 from tickertone.reports import queries as reports
@@ -68,9 +70,30 @@ def test_row_by_row_work_enters_python_once_and_needs_no_shuffle(spark, sample_d
 
 
 def test_markup_and_scored_texts_are_never_shuffled(spark, sample_dir):
-    requests = read_table(spark, sample_dir, "crawl_requests")
-    linked = crawl.linked_articles(requests, read_table(spark, sample_dir, "page_store"))
-    kept = set(re.findall(r"partial_max_by\((\w+)#", final_plan(linked)))
-    assert kept == {"paths", "blocks", "has_page"}
-    daily = final_plan(reports.posts_versus_news_daily(spark, sample_dir))
-    assert set(re.findall(r"partial_max_by\((\w+)#", daily)) == {"created_at", "tone"}
+    def shuffled(result):
+        return set(re.findall(r"partial_max_by\((\w+)#", final_plan(result)))
+
+    tables = [read_table(spark, sample_dir, name) for name in ("crawl_requests", "page_store")]
+    assert shuffled(crawl.market_links(*tables)) == {"paths"}
+    assert shuffled(crawl.linked_articles(*tables)) == {"blocks", "has_page", "has_article"}
+    assert shuffled(reports.posts_versus_news_daily(spark, sample_dir)) == {"created_at", "tone"}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.daily_sentiment_run,
+        plans.label_missing_posts,
+        plans.build_news_corpus,
+        news.article_revisions,
+        posts.lookup_posts,
+        reports.top_posts_per_day,
+    ],
+)
+def test_results_are_the_same_when_nothing_may_be_broadcast(
+    spark, awkward_dir, query, many_partitions, monkeypatch
+):
+    expected = rows_of(query(spark, awkward_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    assert expected
+    assert_rows(query(spark, awkward_dir), expected)

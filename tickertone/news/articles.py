@@ -8,6 +8,7 @@ from tickertone.functions.text import collapse_space, is_blank, trim_space
 from tickertone.models.base import SentimentModel
 from tickertone.operators.columns import with_column_once
 from tickertone.operators.dedupe import last_per_key
+from tickertone.operators.joins import keep_ids
 from tickertone.operators.sequences import collapse_runs
 from tickertone.workspace import checkpoint
 
@@ -18,6 +19,9 @@ BLOCK_CLASSES = ("artText", "artSyn")
 SYNOPSIS_HEADING = "Synopsis"
 FAILED_BODY = "ERR-RTF"
 
+# Cleaning reads a summary and a body, and ignores any block after them.
+BLOCKS_USED = 2
+
 ARTICLE_KEY = ["dt", "href"]
 
 
@@ -68,10 +72,14 @@ def versions(pages: DataFrame) -> DataFrame:
 def revisions(pages: DataFrame, model: SentimentModel) -> DataFrame:
     """The versions whose text differs from the one before, with the label of both.
 
-    Texts are compared by their SHA-256 digests, so no text is shuffled.
+    Only addresses with several successful fetches are parsed, and their texts are compared by
+    SHA-256 digests.
     """
+    answered = pages.where(F.col("status") == 200).withColumn("url_hash", F.xxhash64("url"))
+    refetched = checkpoint(answered.groupBy("url_hash").count().where(F.col("count") > 1))
+    candidates = versions(keep_ids(answered, refetched, "url_hash"))
     both_texts = F.concat_ws(":", F.length("synopsis"), "synopsis", "news")
-    summaries = model.with_label(versions(pages), "news", "label").select(
+    summaries = model.with_label(candidates, "news", "label").select(
         "url",
         "fetch_id",
         F.unhex(F.sha2(both_texts, 256)).alias("digest"),

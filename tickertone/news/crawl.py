@@ -1,6 +1,6 @@
 """Walking a site's daily archive through the page store.
 
-Pages are reduced to their links or cleaned text where they lie, so markup is never shuffled.
+Pages are reduced to their links or text blocks where they lie, so markup is never shuffled.
 """
 
 from datetime import date
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.markup import anchors
 from tickertone.functions.times import parse_date, utc_day
-from tickertone.news.articles import clean, with_blocks
+from tickertone.news.articles import BLOCKS_USED, with_blocks
 from tickertone.operators.columns import spread
 from tickertone.operators.dedupe import last_per_key
-from tickertone.operators.joins import lookup
-from tickertone.workspace import checkpoint
+from tickertone.operators.joins import lookup, narrow_to
+from tickertone.workspace import checkpoint_measuring
 
 # The archive's first day with its serial number, the address of a day's page, and the parts of
 # a link that mark it as markets news or as a stock tip, which is left out.
@@ -69,10 +69,6 @@ def page_links(pages: DataFrame) -> DataFrame:
     return pages.select("fetch_id", "url", found).select("fetch_id", "url", link_no, "anchor.*")
 
 
-def _latest_fetches(pages: DataFrame) -> DataFrame:
-    return last_per_key(pages, ["url"], ["fetch_id"]).drop("fetch_id")
-
-
 def _with_has_page(pages: DataFrame) -> DataFrame:
     return pages.select("url", "fetch_id", "html", F.col("html").isNotNull().alias("has_page"))
 
@@ -93,9 +89,9 @@ def _days_with_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("anchors", anchors(F.col("html")))
         .select("url", "fetch_id", "has_page", stories["href"].alias("paths"))
     )
-    # Spark would take the days to be as few as the requests that they come from, and broadcast
-    # them.
-    return lookup(archive_days(requests).hint("merge"), _latest_fetches(listings), ["url"])
+    latest = last_per_key(listings, ["url"], ["fetch_id"]).drop("fetch_id")
+    # Without the hint, Spark would take the days to be as few as the requests and broadcast them.
+    return lookup(archive_days(requests).hint("merge"), latest, ["url"])
 
 
 def _links(days: DataFrame) -> DataFrame:
@@ -112,31 +108,36 @@ def market_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return _links(_days_with_links(requests, pages))
 
 
-def linked_articles(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every link, with `has_page` and the first two `blocks` of its latest fetch."""
-    fetches = with_blocks(_with_has_page(pages)).withColumn("blocks", F.slice("blocks", 1, 2))
-    latest = _latest_fetches(fetches).withColumnRenamed("url", "href")
-    return lookup(market_links(requests, pages), latest, ["href"])
+def _walk(requests: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The archive days, and their links with what the latest fetch of each one holds."""
+    days, found = checkpoint_measuring(
+        _days_with_links(requests, pages).drop("url", "serial"), n=F.sum(F.array_size("paths"))
+    )
+    links = _links(days)
+    fetches = _with_has_page(pages).withColumnRenamed("url", "href")
+    # A short crawl parses only its own pages, however large the page store has grown.
+    parsed = with_blocks(narrow_to(fetches, links, "href", found["n"] or 0)).withColumns(
+        {"has_article": F.array_size("blocks") > 0, "blocks": F.slice("blocks", 1, BLOCKS_USED)}
+    )
+    latest = last_per_key(parsed, ["href"], ["fetch_id"]).drop("fetch_id")
+    return days, lookup(links, latest, ["href"])
 
 
-def corpus_rows(linked: DataFrame) -> DataFrame:
-    """(dt, href, synopsis, news) for those `linked_articles` that have text."""
-    return clean(linked.select("dt", "href", "blocks"))
+def linked_articles(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every link, with `has_page`, `has_article` and the `blocks` that cleaning needs."""
+    return _walk(requests, pages)[1]
 
 
 def stage_counts(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """How many days, links, pages and articles each crawl has; zeros for a rejected crawl."""
-    days = checkpoint(_days_with_links(requests, pages).drop("url", "serial"))
+    days, links = _walk(requests, pages)
     day_counts = days.groupBy("crawl_id").agg(
         F.count("*").alias("n_days"), F.count_if("has_page").alias("n_archive_pages")
     )
-
-    has_article = (F.array_size("blocks") > 0).alias("has_article")
-    fetches = with_blocks(_with_has_page(pages)).select("url", "fetch_id", "has_page", has_article)
-    latest = _latest_fetches(fetches).withColumnRenamed("url", "href")
     times = F.col("count")
     link_counts = (
-        lookup(_links(days).groupBy("crawl_id", "href").count(), latest, ["href"])
+        links.groupBy("crawl_id", "href", "has_page", "has_article")
+        .count()
         .groupBy("crawl_id")
         .agg(
             F.sum(times).alias("n_links"),

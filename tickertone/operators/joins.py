@@ -44,6 +44,18 @@ def _filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int, how: s
     return lookup(rows, ids.distinct(), [key], how)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
+    """Spare costly work by dropping rows whose `key` is not wanted, if that needs no shuffle.
+
+    Only hashes of the keys are broadcast, and too many of them leave the rows as they are. So
+    some unwanted rows may stay, and an exact join has to follow.
+    """
+    if n_wanted > MAX_BROADCAST_IDS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Set aggregates of each group beside its rows, without a window's one task per group."""
     rows = checkpoint(rows)

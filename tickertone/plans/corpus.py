@@ -49,9 +49,9 @@ def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCor
         crawl.linked_articles(requests, pages),
         n_links=F.count("*"),
         n_fetched=F.count_if("has_page"),
-        n_cleaned=F.count_if(F.array_size("blocks") > 0),
+        n_cleaned=F.count_if("has_article"),
     )
-    write_corpus(crawl.corpus_rows(linked), path)
+    write_corpus(clean(linked), path)
     counts = dict(stages.get)
     counts["n_rejected_requests"] = report_rejected(requests, f"{path}/_rejected/requests")
     log.info("Built the corpus in %s: %s", path, counts)
