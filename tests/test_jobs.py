@@ -5,7 +5,6 @@ from datetime import date
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import by_hand
@@ -110,7 +109,7 @@ def test_an_existing_output_folder_is_never_overwritten(spark, awkward_dir, tmp_
     job(spark, awkward_dir, output=str(tmp_path / "out"))
     headers = {file.read_text().partition("\n")[0] for file in tmp_path.rglob("*.csv")}
     assert headers == {"Dt,href,Synopsis,News"}
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         job(spark, awkward_dir, output=str(tmp_path / "out"))
 
 

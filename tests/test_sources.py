@@ -3,8 +3,10 @@
 import codecs
 import time
 from datetime import date
+from io import BytesIO
 from itertools import product
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +40,13 @@ def test_a_batch_is_appended_by_name_once_or_not_at_all(spark, tmp_path):
         table.append(rows, "../elsewhere")
 
 
+def test_the_largest_id_need_not_be_in_the_newest_batch(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id BIGINT")
+    for batch, n_rows, largest in (("a", 3, 2), ("b", 9, 8), ("c", 5, 8), ("d", 0, 8)):
+        table.append(spark.range(n_rows), batch)
+        assert table.largest("id") == largest
+
+
 def test_stored_times_carry_statistics_for_filters_to_skip_by(spark, tmp_path):
     rows = spark.createDataFrame([(utc("2024-01-01"),)], "at TIMESTAMP").coalesce(1)
     AppendTable(spark, str(tmp_path), "at TIMESTAMP").append(rows, "one")
@@ -154,6 +163,20 @@ def test_a_host_is_asked_no_faster_than_its_rate(spark):
     assert len(moments) == 30 and moments[-1] - moments[0] >= (30 - 3) / 20
 
 
+def test_a_refusal_is_an_answer_and_headers_do_not_follow_redirects(monkeypatch):
+    # The token is made up for the test.
+    headers = {"Authorization": "Bearer not-a-token"}
+
+    def refuse(request, timeout):
+        assert (request.full_url, timeout) == ("https://a.example/b%C3%B6rse?q=a%26b", 5)
+        assert (request.headers, request.unredirected_hdrs) == ({}, headers)
+        raise HTTPError(request.full_url, 429, "", {"Content-Type": "text/plain"}, BytesIO(b"wait"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    answer = web.HttpTransport(headers, 5)({"url": "https://a.example/börse?q=a%26b"})
+    assert answer == (429, "text/plain", b"wait")
+
+
 def test_only_web_addresses_are_opened(spark):
     requests = spark.createDataFrame([("file:///etc/hostname",), ("http://[",)], "url STRING")
     answers = web.fetch(requests, ["url"], web.HttpTransport(), web.Politeness()).collect()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tickertone.models.base import SentimentModel
+from tickertone.operators.columns import spread
 from tickertone.sources.files import local_path
 
 # Texts tokenized at once. The more there are, the better windows of like length can be grouped.
@@ -46,6 +47,10 @@ class PretrainedModel(SentimentModel):
             batch_size=_TEXTS_PER_CALL,
         ).asNondeterministic()
 
+    def balanced(self, rows: DataFrame, key: str) -> DataFrame:
+        """Even a few hundred texts are worth sharing among all cores."""
+        return spread(rows, key)
+
     def _with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         logits = self._predict(F.coalesce(text, F.lit("")))
         return rows.withColumn(name, F.when(text.isNotNull(), logits))

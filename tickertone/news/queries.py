@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.token_weights import news_model
 from tickertone.news import articles, crawl, scoring, summaries
-from tickertone.operators.columns import spread
 from tickertone.sources.datasets import read_table
 
 
@@ -59,8 +58,8 @@ def rank_news_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_news_pretrained(spark: SparkSession, data_dir: str, *, model_folder: str) -> DataFrame:
     """The ranked class probabilities that a pretrained transformer gives every whole article."""
-    corpus = spread(_corpus(spark, data_dir), "article_id")
-    return scoring.class_ranking(corpus, PretrainedModel(spark, model_folder))
+    model = PretrainedModel(spark, model_folder)
+    return scoring.class_ranking(model.balanced(_corpus(spark, data_dir), "article_id"), model)
 
 
 def score_long_articles(spark: SparkSession, data_dir: str) -> DataFrame:

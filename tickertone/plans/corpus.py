@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickertone.news import crawl
 from tickertone.news.articles import clean
 from tickertone.sources.corpus_csv import HEADER, export_records, read_corpus, write_corpus
-from tickertone.sources.files import in_few_files, write_parquet
+from tickertone.sources.files import Folder, in_few_files, write_parquet
 from tickertone.workspace import checkpoint, measured
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,7 @@ def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCor
 
     Rejected requests are reported in its subfolder `_rejected`, which CSV readers pass over.
     """
+    Folder(requests.sparkSession, path).require_absent()
     linked, stages = measured(
         crawl.linked_articles(requests, pages),
         n_links=F.count("*"),

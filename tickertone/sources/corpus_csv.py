@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone import schemas
 from tickertone.functions.times import parse_date
 from tickertone.operators.columns import spread, with_column_once
+from tickertone.sources.files import Folder
 
 # Each corpus column and its name in the header line.
 HEADER = {"dt": "Dt", "href": "href", "synopsis": "Synopsis", "news": "News"}
@@ -25,6 +26,7 @@ def write_corpus(
     articles: DataFrame, path: str, header: bool = True, compression: str = "none"
 ) -> None:
     """Write the articles to a new folder; fail if it exists."""
+    Folder(articles.sparkSession, path).require_absent()
     writer = articles.select(*HEADER).toDF(*HEADER.values()).write.options(**_DIALECT)
     writer.csv(
         path,

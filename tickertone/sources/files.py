@@ -20,6 +20,11 @@ class Folder:
         """Make the folder if it is absent."""
         self._system.mkdirs(self._to_path(self.path))
 
+    def require_absent(self) -> None:
+        """Fail if the folder exists, as a job should before it starts on work for it."""
+        if self._system.exists(self._to_path(self.path)):
+            raise FileExistsError(f"{self.path} already exists")
+
     def child(self, name: str) -> str:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"

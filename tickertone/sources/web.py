@@ -52,7 +52,7 @@ Transport = Callable[[Mapping[str, Any]], Response]
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Plain GET requests over HTTP or HTTPS."""
+    """GET requests over HTTP or HTTPS. The headers may hold secrets, so redirects omit them."""
 
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 30.0
@@ -61,8 +61,10 @@ class HttpTransport:
         url = quote(request["url"], safe="%/:?#[]@!$&'()*+,;=")
         if urlsplit(url).scheme not in ("http", "https"):
             raise ValueError(f"Not a web address: {url}")
+        prepared = urllib.request.Request(url)
+        for name, value in self.headers.items():
+            prepared.add_unredirected_header(name, value)
         try:
-            prepared = urllib.request.Request(url, headers=dict(self.headers))
             answer = urllib.request.urlopen(prepared, timeout=self.timeout_seconds)
         except HTTPError as refusal:
             answer = refusal
