@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import utc_midnight
 from tickertone.learning.naive_bayes import fit_classifier
+from tickertone.models.token_weights import TokenModel
 from tickertone.operators.joins import lookup
 from tickertone.posts.stored import current_posts
 from tickertone.session import run_together
@@ -23,6 +24,28 @@ _PRIOR_POSTS = 2.0
 
 def predict_engagement(stored: DataFrame, cutoff: date, min_likes: int = 20) -> DataFrame:
     """(tweet_id, engaged, p_engaged) for the posts from `cutoff` on, learned from those before."""
+    posts = _with_lift(stored, cutoff, min_likes)
+    earlier, later = posts.where(F.col("lift").isNotNull()), posts.where(F.col("lift").isNull())
+
+    # Word weights look better than they are on the posts that they were learned from, so half
+    # of the earlier posts go to them and the other half to the regression that weighs them.
+    for_wording = F.hash("tweet_id") >= 0
+    outcome = F.when(F.col("engaged"), "liked").otherwise("ignored")
+    outcomes = earlier.where(for_wording).withColumn("outcome", outcome)
+    totals = earlier.groupBy("username").agg(F.sum("lift").alias("total"), F.count("*").alias("n"))
+    records, wording = run_together(
+        stored.sparkSession,
+        lambda: checkpoint(totals),
+        lambda: fit_classifier(outcomes, "tweet", "outcome", ["ignored", "liked"], masks_text=True),
+    )
+
+    examples = _with_features(earlier.where(~for_wording), records, wording)
+    p_engaged = _fit_probability(examples).alias("p_engaged")
+    return _with_features(later, records, wording).select("tweet_id", "engaged", p_engaged)
+
+
+def _with_lift(stored: DataFrame, cutoff: date, min_likes: int) -> DataFrame:
+    """The current posts. Those before the cutoff have `lift`, their log-likes above the mean."""
     is_earlier = F.col("created_at") < utc_midnight(cutoff)
     posts, history = checkpoint_measuring(
         current_posts(stored)
@@ -33,39 +56,24 @@ def predict_engagement(stored: DataFrame, cutoff: date, min_likes: int = 20) ->
             "verified",
             F.coalesce("tweet", F.lit("")).alias("tweet"),
             (F.col("like_cnt") >= min_likes).alias("engaged"),
-            F.when(is_earlier, F.log1p(F.greatest("like_cnt", F.lit(0)))).alias("success"),
+            F.when(is_earlier, F.log1p(F.greatest("like_cnt", F.lit(0)))).alias("log_likes"),
         ),
-        mean_success=F.avg("success"),
+        mean=F.avg("log_likes"),
     )
-    earlier, later = posts.dropna(subset="success"), posts.where(F.col("success").isNull())
-    lift = F.col("success") - F.lit(history["mean_success"])
+    return posts.withColumn("lift", F.col("log_likes") - F.lit(history["mean"]))
 
-    # Word weights look better than they are on the posts that they were learned from, so half
-    # of the earlier posts go to them and the other half to the regression that weighs them.
-    for_wording = F.hash("tweet_id") >= 0
-    outcome = F.when(F.col("engaged"), "liked").otherwise("ignored")
-    outcomes = earlier.where(for_wording).withColumn("outcome", outcome)
-    totals = earlier.groupBy("username").agg(F.sum(lift).alias("lift"), F.count("*").alias("n"))
-    records, wording = run_together(
-        stored.sparkSession,
-        lambda: checkpoint(totals),
-        lambda: fit_classifier(outcomes, "tweet", "outcome", ["ignored", "liked"], masks_text=True),
-    )
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        # A training post is taken out of its author's record, as a later post would be.
-        other_lift = F.col("lift") - F.coalesce(lift, F.lit(0.0))
-        n_others = F.col("n") - lift.isNotNull().cast("int")
-        features = F.array(
-            F.coalesce(other_lift / (n_others + _PRIOR_POSTS), F.lit(0.0)),
-            F.col("verified").eqNullSafe(True).cast("double"),
-            F.tanh(F.col("logits")[1] - F.col("logits")[0] - (wording.bias[1] - wording.bias[0])),
-        )
-        known = lookup(wording.with_logits(rows, "tweet"), records, ["username"])
-        return known.select("tweet_id", "engaged", features.alias("features"))
 
-    p_engaged = _fit_probability(with_features(earlier.where(~for_wording))).alias("p_engaged")
-    return with_features(later).select("tweet_id", "engaged", p_engaged)
+def _with_features(posts: DataFrame, records: DataFrame, wording: TokenModel) -> DataFrame:
+    # A training post is taken out of its author's record, which a later post is not part of either.
+    other_lift = F.col("total") - F.coalesce("lift", F.lit(0.0))
+    n_others = F.col("n") - F.col("lift").isNotNull().cast("int")
+    features = F.array(
+        F.coalesce(other_lift / (n_others + _PRIOR_POSTS), F.lit(0.0)),
+        F.col("verified").eqNullSafe(True).cast("double"),
+        F.tanh(F.col("logits")[1] - F.col("logits")[0] - (wording.bias[1] - wording.bias[0])),
+    )
+    known = lookup(wording.with_logits(posts, "tweet"), records, ["username"])
+    return known.select("tweet_id", "engaged", features.alias("features"))
 
 
 def _fit_probability(examples: DataFrame) -> Column:

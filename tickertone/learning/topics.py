@@ -45,7 +45,7 @@ def _describe(assigned: DataFrame, n_terms: int) -> DataFrame:
     """For each topic, the terms that many of its articles and few others use."""
     uses = assigned.withColumn("term", F.explode("terms")).groupBy("topic", "term").count()
     exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
-    scored = uses.withColumn("score", exclusiveness**2 * F.log1p("count"))
+    scored = uses.withColumn("score", exclusiveness**2 * F.col("count"))
     best = top_per_key(scored, ["topic"], [F.desc("score"), "term"], n_terms, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_terms"))

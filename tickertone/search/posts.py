@@ -38,10 +38,10 @@ def page_posts(pages: DataFrame) -> DataFrame:
     return post_entries(pages).select(*POST_PLACE, "fetched_at", author_id, *_post_columns())
 
 
-def with_first_run_author(pages: DataFrame) -> DataFrame:
-    """Every post once, with its author as the run first listed them, or nulls."""
+def with_first_run_author(posts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each of the `page_posts` once, with its author as its run first listed them, or nulls."""
     authors = first_authors(pages).select(*RUN_AUTHOR, "username", "verified")
-    return lookup(page_posts(pages), authors, RUN_AUTHOR).drop("auth_id", "fetched_at")
+    return lookup(posts, authors, RUN_AUTHOR).drop("auth_id", "fetched_at")
 
 
 def _authors_on_page() -> Column:
@@ -64,14 +64,14 @@ def with_each_page_author(pages: DataFrame) -> DataFrame:
     )
 
 
-def engaged_with_each_run_author(pages: DataFrame, min_likes: int) -> DataFrame:
-    """Engaged posts, once per time their run lists their author, and at least once.
+def engaged_with_each_run_author(posts: DataFrame, pages: DataFrame, min_likes: int) -> DataFrame:
+    """The engaged `page_posts`, once per time their run lists their author, and at least once.
 
     Equal listings are counted before the join and multiplied out after the filter, so a busy
     author's posts meet a few distinct listings, and only pairs that are wanted are ever made.
     """
     listings = author_entries(pages).groupBy(*RUN_AUTHOR, "username", "verified").count()
-    engaged = lookup(page_posts(pages), listings, RUN_AUTHOR).where(is_engaged(min_likes))
+    engaged = lookup(posts, listings, RUN_AUTHOR).where(is_engaged(min_likes))
     copies = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))
     unwanted = ["auth_id", "page_no", "pos", "fetched_at", "count", "copy"]
     return engaged.withColumn("copy", copies).drop(*unwanted)

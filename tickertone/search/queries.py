@@ -45,7 +45,8 @@ def author_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def engaged_search_posts(spark: SparkSession, data_dir: str, *, min_likes: int = 20) -> DataFrame:
     """Posts of faultless runs that have a verified author or at least 20 likes."""
     pages = DecodedPages.of(_responses(spark, data_dir))
-    return posts.engaged_with_each_run_author(pages.of_faultless_runs(), min_likes)
+    found = posts.page_posts(pages.of_faultless_runs())
+    return posts.engaged_with_each_run_author(found, pages.rows, min_likes)
 
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Post tables in a relational database, over JDBC.
 
 Executors write in parallel into a staging table, and one statement then moves the rows across,
-so readers never see half a load. Times travel as UTC clock readings and never as JDBC
-timestamps, which pass through the JVM's time zone and can shift by an hour.
+so a failed or repeated task never touches the real table. Times travel as UTC clock readings and
+never as JDBC timestamps, which pass through the JVM's time zone and can shift by an hour. The
+database's JDBC jar must be on the start-up class path of every Spark JVM.
 """
 
 import re
@@ -35,11 +36,23 @@ class _Dialect:
     units_per_character: int
 
 
-# Derby measures VARCHAR in UTF-16 units, of which one character can take two.
 _DIALECTS = {
-    "derby": _Dialect('"', "CLOB", "TIMESTAMP", "VARCHAR(32672)", "SECOND({0})", 2),
     "mysql": _Dialect(
-        "`", "LONGTEXT", "DATETIME(6)", "CHAR", "SECOND({0}) + MICROSECOND({0}) / 1e6", 1
+        quote="`",
+        text_type="LONGTEXT",
+        time_type="DATETIME(6)",
+        text_cast="CHAR",
+        seconds_of="SECOND({0}) + MICROSECOND({0}) / 1e6",
+        units_per_character=1,
+    ),
+    "derby": _Dialect(
+        quote='"',
+        text_type="CLOB",
+        time_type="TIMESTAMP",
+        text_cast="VARCHAR(32672)",
+        seconds_of="SECOND({0})",
+        # Derby measures VARCHAR in UTF-16 units, of which one character can take two.
+        units_per_character=2,
     ),
 }
 
@@ -83,7 +96,7 @@ class DatabaseTable:
         self._dialect = _DIALECTS[kind]
         self._properties = properties or {}
         self._connections = connections
-        if not self._exists():
+        if not self._exists(name):
             columns = ", ".join(f"{field.name} {self._column_type(field)}" for field in self.schema)
             self._execute(f"CREATE TABLE {name} ({columns}, PRIMARY KEY (id))")
 
@@ -127,11 +140,12 @@ class DatabaseTable:
     def _staging_table(self, rows: DataFrame) -> Iterator[str]:
         stage = f"{self.name}_load_{uuid.uuid4().hex[:16]}"
         writer = rows.write.options(numPartitions=self._connections, batchsize=10_000)
-        writer.jdbc(self._url, stage, properties=self._properties)
         try:
+            writer.jdbc(self._url, stage, properties=self._properties)
             yield stage
         finally:
-            self._execute(f"DROP TABLE {stage}")
+            if self._exists(stage):
+                self._execute(f"DROP TABLE {stage}")
 
     def _staged_value(self, name: str) -> str:
         short_text = f"CAST({self._quoted(name)} AS {self._dialect.text_cast})"
@@ -163,11 +177,11 @@ class DatabaseTable:
         # The optimizer drops a join against rows that it knows to be empty.
         return rows if n_rows else rows.limit(0)
 
-    def _exists(self) -> bool:
+    def _exists(self, name: str) -> bool:
         with self._connect() as connection:
             tables = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None)
             while tables.next():
-                if tables.getString("TABLE_NAME").lower() == self.name.lower():
+                if tables.getString("TABLE_NAME").lower() == name.lower():
                     return True
         return False
 
