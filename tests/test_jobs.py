@@ -69,6 +69,12 @@ def test_ingest_accounts_for_every_page_and_post(awkward_dir, store, table):
     assert ingested.rows.count() + len(problems) == n_posts
 
 
+def test_responses_may_land_as_json_lines(spark, awkward_dir, table, tmp_path):
+    table("search_responses").write.json(str(tmp_path / "day" / "hour"))
+    ingested = queries.ingest_posts(spark, awkward_dir, landed=str(tmp_path))
+    assert_matches_sql(ingested, awkward_dir, sql.INGESTED_POSTS)
+
+
 def test_unseen_posts_are_ingested_once(store, table):
     assert ingest.ingest_unseen(table("search_responses"), store, "first").rows.count() > 0
     assert ingest.ingest_unseen(table("search_responses"), store, "second").rows.isEmpty()

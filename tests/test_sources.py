@@ -10,6 +10,7 @@ from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ def test_a_batch_is_appended_by_name_once_or_not_at_all(spark, tmp_path):
     assert_rows(table.read(), [(5, "a")] * 2)
     with pytest.raises(ValueError, match="batch name"):
         table.append(rows, "../elsewhere")
+    with pytest.raises(AnalysisException, match="value"):
+        table.append(rows.drop("value"), "four")
 
 
 def test_the_largest_id_need_not_be_in_the_newest_batch(spark, tmp_path):

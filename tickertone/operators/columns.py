@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -13,6 +14,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, found by name and given its types. A missing one is an error."""
+    return rows.select(*schema.names).to(schema)
+
+
 def with_offsets(rows: DataFrame, first: int, last: int) -> DataFrame:
     """Repeat each row for every `offset` from `first` to `last`.
 

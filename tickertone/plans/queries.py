@@ -20,7 +20,7 @@ from tickertone.plans.store import PostStore
 from tickertone.posts.stored import lookback_day
 from tickertone.sources.corpus_csv import read_export_files, write_corpus
 from tickertone.sources.database import DatabaseTable, embedded_database
-from tickertone.sources.datasets import read_table, table_path
+from tickertone.sources.datasets import read_responses, read_table, table_path
 from tickertone.sources.tables import new_batch_name
 from tickertone.workspace import output_folder
 
@@ -73,9 +73,14 @@ def check_responses(spark: SparkSession, data_dir: str, *, output: str | None =
     return ingest.check_pages(responses, _empty_store(spark, output), "check")
 
 
-def ingest_posts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Append the posts of all faultless search runs to the raw table, and return them."""
-    responses = read_table(spark, data_dir, "search_responses")
+def ingest_posts(
+    spark: SparkSession, data_dir: str, *, landed: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Append the posts of all faultless search runs to the raw table, and return them.
+
+    `landed` names a folder of JSON lines to read in place of the stored responses.
+    """
+    responses = read_responses(spark, data_dir, landed)
     return ingest.ingest_runs(responses, _copied_store(spark, data_dir, output), "all-runs").rows
 
 

@@ -15,7 +15,7 @@ from tickertone.plans.daily import run_day
 from tickertone.plans.labelling import label_missing
 from tickertone.plans.store import PostStore
 from tickertone.search.runs import retrieved_counts
-from tickertone.sources.datasets import read_table, table_path
+from tickertone.sources.datasets import read_responses, read_table, table_path
 from tickertone.sources.tables import AppendTable
 from tickertone.sources.web import HttpTransport, Politeness
 
@@ -42,12 +42,17 @@ def daily(
     *,
     run_date: date,
     run_name: str | None = None,
+    landed: str | None = None,
     model_folder: str | None = None,
 ) -> DataFrame:
-    """Ingest a day's search responses and label all recent posts, resuming if it was stopped."""
+    """Ingest a day's search responses and label all recent posts, resuming if it was stopped.
+
+    `landed` names a folder of JSON lines to read in place of the stored responses, and
+    `model_folder` a pretrained model to use in place of the stored one.
+    """
     model = _post_model(spark, data_dir, model_folder)
     runs = read_table(spark, data_dir, "search_runs")
-    responses = read_table(spark, data_dir, "search_responses")
+    responses = read_responses(spark, data_dir, landed)
     return run_day(runs, responses, PostStore(spark, data_dir), model, run_date, run_name).labelled
 
 

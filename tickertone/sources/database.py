@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickertone.functions.times import utc_clock
+from tickertone.operators.columns import conformed
 from tickertone.schemas import MAX_LENGTHS
 from tickertone.sources.files import local_path
 from tickertone.workspace import is_single_process
@@ -102,7 +103,7 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add, by column name, the rows whose `id` is not stored yet. Ids must be distinct."""
-        while self._append_missing(rows.to(self.schema)):
+        while self._append_missing(conformed(rows, self.schema)):
             if not rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
                 raise ValueError(f"The rows for {self.name} repeat an id")
 

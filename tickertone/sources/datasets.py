@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_responses(spark: SparkSession, data_dir: str, landed: str | None = None) -> DataFrame:
+    """The stored search responses, or those that a collector left as JSON lines under `landed`."""
+    if landed is None:
+        return read_table(spark, data_dir, "search_responses")
+    reader = spark.read.schema(schemas.SEARCH_RESPONSES).option("timeZone", "UTC")
+    return reader.json(landed, mode="FAILFAST", recursiveFileLookup=True)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:

@@ -62,7 +62,9 @@ class Folder:
 def local_path(path: str) -> Path | None:
     """Where a path lies on the machine's own file system; None if it names another."""
     parts = urlsplit(path)
-    return Path(parts.path) if parts.scheme in ("", "file") else None
+    if parts.scheme == "file":
+        return Path(parts.path)
+    return None if parts.scheme else Path(path)
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:

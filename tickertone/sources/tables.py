@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.operators.columns import conformed
 from tickertone.operators.dedupe import last_per_key
 from tickertone.sources.files import Folder, write_parquet
 
@@ -55,7 +56,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Append the rows by column name, unless the batch is stored; return what it stored."""
         if not self.has_batch(batch):
-            ordered = rows.to(self.schema)
+            ordered = conformed(rows, self.schema)
             self.folder.publish(self._entry(batch), lambda path: write_parquet(ordered, path))
         return self.read_batch(batch)
 
@@ -157,5 +158,5 @@ class KeyedTable:
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
-        ordered = rows.to(self._stored_schema)
+        ordered = conformed(rows, self._stored_schema)
         self.folder.publish(f"{kind}-{version}", lambda path: write_parquet(ordered, path))
