@@ -75,7 +75,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for the SQL."""
     found, wanted = _without_zones(result.toArrow()), _without_zones(run_sql(data_dir, sql))
     assert found.schema == wanted.schema, f"{found.schema}\n!=\n{wanted.schema}"
-    assert_rows(found, rows_of(wanted))
+    try:
+        assert_rows(found, rows_of(wanted))
+    except AssertionError as difference:
+        difference.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def final_plan(result: DataFrame) -> str:

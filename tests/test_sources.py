@@ -95,6 +95,14 @@ def test_a_written_corpus_can_be_imported_as_an_export(spark, tmp_path):
     assert_rows(records.select(*corpus_csv.HEADER), rows)
 
 
+def test_one_very_large_export_file_is_read_whole(spark):
+    records = F.repeat(F.lit('2012-01-01,a,"b\\"\n",c\n'), 200_000)
+    content = F.concat(F.lit("Dt,href,Synopsis,News\n"), records, F.lit(',,,"never closed'))
+    files = spark.range(1).select(F.lit("a.csv").alias("file_name"), content.alias("content"))
+    problems = corpus_csv.export_records(files).groupBy("problem", "synopsis").count()
+    assert_rows(problems, [(None, 'b"\n', 200_000), ("open_quote", None, 1)])
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """Opens a table in a JVM whose zone skips an hour in March and repeats one in November."""

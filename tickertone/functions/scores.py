@@ -61,7 +61,8 @@ def ranked_classes(logits: Column, labels: Sequence[str]) -> Column:
 def score_map(logits: Column, labels: Sequence[str]) -> Column:
     """A map from label to probability, with its entries in order of rank."""
     ranked = ranked_classes(logits, labels)
-    return F.map_from_arrays(ranked["label"], ranked["probability"])
+    entries = F.transform(ranked, lambda entry: F.struct(entry["label"], entry["probability"]))
+    return F.map_from_entries(entries)
 
 
 def tone_of(polarity: Column) -> Column:

@@ -61,8 +61,8 @@ def export_records(files: DataFrame) -> DataFrame:
     records = (
         spread(files.where(F.col("file_name").endswith(".csv")), "file_name")
         .select("file_name", F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
-        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("is_last", F.col("record_no") == F.array_size("records") - 1)
+        .withColumn("last_no", F.array_size("records") - 1)
+        .select("file_name", "last_no", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
 
@@ -71,8 +71,9 @@ def export_records(files: DataFrame) -> DataFrame:
     records = with_column_once(records, "fields", F.from_csv("record", as_text, options))
 
     day = parse_date(F.col("fields.dt"))
+    is_last = F.col("record_no") == F.col("last_no")
     problem = (
-        F.when(F.col("is_last") & F.col("record").rlike(_ENDS_INSIDE_QUOTES), "open_quote")
+        F.when(is_last & F.col("record").rlike(_ENDS_INSIDE_QUOTES), "open_quote")
         .when(F.col("fields.unfit").isNotNull(), "field_count")
         .when(F.col("fields.dt").isNotNull() & day.isNull(), "bad_date")
     )
