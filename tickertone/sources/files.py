@@ -33,16 +33,11 @@ class Folder:
         """Whether the entry exists."""
         return self._system.exists(self._to_path(self.child(name)))
 
-    def names(self) -> list[str]:
-        """The names of all entries."""
-        entries = self._system.listStatus(self._to_path(self.path))
-        return [entry.getPath().getName() for entry in entries]
-
-    def newest(self, pattern: str) -> str | None:
-        """The path of the last changed entry that matches a glob pattern, if there is one."""
-        entries = self._system.globStatus(self._to_path(self.child(pattern)))
-        newest = max(entries or [], key=lambda entry: entry.getModificationTime(), default=None)
-        return newest and newest.getPath().toString()
+    def names(self, prefix: str) -> list[str]:
+        """The names of the entries that start with the prefix, from the oldest to the newest."""
+        entries = self._system.globStatus(self._to_path(self.child(f"{prefix}*"))) or []
+        by_age = sorted(entries, key=lambda entry: entry.getModificationTime())
+        return [entry.getPath().getName() for entry in by_age]
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let `write` fill a hidden folder, then give that folder its name in one step.

@@ -65,9 +65,10 @@ class AppendTable:
 
         The newest batch gives a bound, by which Parquet statistics rule out older files unread.
         """
-        newest = self.folder.newest("batch=*")
-        bound = newest and self._scan(newest).agg(F.max(column)).first()[0]
-        rows = self.read() if bound is None else self.read().where(F.col(column) >= bound)
+        rows, batches = self.read(), self.folder.names("batch=")
+        if batches:
+            (bound,) = self._scan(self.folder.child(batches[-1])).agg(F.max(column)).first()
+            rows = rows if bound is None else rows.where(F.col(column) >= bound)
         return rows.agg(F.max(column)).first()[0] or 0
 
     def _scan(self, *paths: str) -> DataFrame:
@@ -106,57 +107,68 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the last finished merge; None before the first."""
-        return max(self._versions("snapshot") + self._versions("changes"), default=None)
+        return _last_version(self._parts())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current().select(*self.columns)
+        return self._combine(self._parts()).select(*self.columns)
 
     def read_with_action(self) -> DataFrame:
         """The current rows, each with the `action` that the last merge took on it."""
-        action = F.when(F.col("version") == F.lit(self.version()), F.col("action"))
-        return self._current().select(*self.columns, action.otherwise(UNCHANGED).alias("action"))
+        parts = self._parts()
+        is_fresh = F.col("version") == F.lit(_last_version(parts))
+        action = F.when(is_fresh, F.col("action")).otherwise(UNCHANGED).alias("action")
+        return self._combine(parts).select(*self.columns, action)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply changes, at most one per key, all at once or not at all.
 
         A row whose `action` is `deleted` removes its key; any other row becomes the key's row.
         """
-        last = self.version()
+        parts = self._parts()
+        last = _last_version(parts)
         if version is None:
-            version = 0 if last is None else last + 1
-        elif last is not None and version <= last:
+            version = last + 1 if parts else 0
+        elif parts and version <= last:
             raise ValueError(f"{self.folder.path} is already at version {last}")
         changes = changes.withColumn("version", F.lit(version))
-        if last is None:
-            self._publish("snapshot", version, changes.where(F.col("action") != DELETED))
+        if not parts:
+            self._publish(f"snapshot-{version}", changes.where(F.col("action") != DELETED))
             return
-        self._publish("changes", version, changes)
-        if version - max(self._versions("snapshot")) >= self._snapshot_every:
-            self._publish("snapshot", version, self._current())
-
-    def _current(self) -> DataFrame:
-        snapshots = self._versions("snapshot")
-        if not snapshots:
+        self._publish(f"changes-to-{parts[0]}-{version}", changes)
+        if len(parts) >= self._snapshot_every:
+            self._publish(f"snapshot-{version}", self._combine(self._parts()))
+
+    def _parts(self) -> list[str]:
+        """The names of the last snapshot and of the changes to it, in order."""
+        snapshot = max(self.folder.names("snapshot-"), key=_version_of, default=None)
+        if snapshot is None:
+            return []
+        return [snapshot, *sorted(self.folder.names(f"changes-to-{snapshot}-"), key=_version_of)]
+
+    def _combine(self, parts: list[str]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)
-        snapshot = self._scan("snapshot", [max(snapshots)])
-        later = [version for version in self._versions("changes") if version > max(snapshots)]
+        snapshot, later = self._scan(parts[:1]), parts[1:]
         if not later:
             return snapshot
-        changes = self._scan("changes", later)
+        changes = self._scan(later)
         untouched = snapshot.join(changes, self.keys, "left_anti")
         if len(later) > 1:
             changes = last_per_key(changes, self.keys, ["version"])
         return untouched.unionByName(changes.where(F.col("action") != DELETED))
 
-    def _versions(self, kind: str) -> list[int]:
-        entries = (name.partition("-") for name in self.folder.names())
-        return [int(number) for prefix, _, number in entries if prefix == kind]
-
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        paths = [self.folder.child(f"{kind}-{version}") for version in versions]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self.folder.child, parts))
 
-    def _publish(self, kind: str, version: int, rows: DataFrame) -> None:
+    def _publish(self, name: str, rows: DataFrame) -> None:
         ordered = conformed(rows, self._stored_schema)
-        self.folder.publish(f"{kind}-{version}", lambda path: write_parquet(ordered, path))
+        self.folder.publish(name, lambda path: write_parquet(ordered, path))
+
+
+def _version_of(part: str) -> int:
+    return int(part.rpartition("-")[2])
+
+
+def _last_version(parts: list[str]) -> int | None:
+    return _version_of(parts[-1]) if parts else None
