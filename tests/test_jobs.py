@@ -54,7 +54,14 @@ def test_a_stopped_daily_run_resumes_at_labelling(spark, awkward_dir, store, tab
         assert_rows(store.labelled.read(), rows_of(table("polar_tweets").union(run.labelled)))
 
 
-def test_ingest_accounts_for_every_page_and_post(awkward_dir, store, table):
+def test_a_restarted_ingest_accounts_for_all_that_landed(awkward_dir, store, table, monkeypatch):
+    def stop(*_arguments):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(store.raw, "append", stop)
+        ingest.ingest_runs(table("search_responses").where("run_id < 30"), store, "batch")
+
     ingested = ingest.ingest_runs(table("search_responses"), store, "batch")
     pages = run_sql(awkward_dir, sql.PAGE_VERDICTS).to_pylist()
     failed = [page for page in pages if page["n_posts"] is None]

@@ -12,7 +12,7 @@ _UNICODE_SPACE = r"\p{Z}\t\n\x0B\f\r\x85"
 _SPACE = _UNICODE_SPACE + r"\x1C\x1D\x1E\x1F"
 
 # Each pattern starts with a literal and looks behind afterwards, which lets the matcher skip
-# ahead. A text without that literal is not matched at all. Each of the two halves a scan's time.
+# ahead. A text that lacks the literal does not reach the matcher at all.
 _MENTION_PIECE = r"@(?<![^ ]@)[^ ]+"
 _LINK_PIECE = r"http(?<![^ ]http)[^ ]*"
 _CASHTAG = r"\$(?<!\w\$)([A-Za-z]{1,6})(?!\w)"

@@ -70,7 +70,7 @@ def replay_daily_runs(
 def check_responses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give every landed search response a verdict, and quarantine those that failed."""
     responses = read_table(spark, data_dir, "search_responses")
-    return ingest.check_pages(responses, _empty_store(spark, output), "check")
+    return ingest.check_pages(responses, _empty_store(spark, output))
 
 
 def ingest_posts(

@@ -7,7 +7,7 @@ changed or removed, and one job at a time may write to a table.
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,11 @@ class AppendTable:
             self.folder.publish(self._entry(batch), lambda path: write_parquet(ordered, path))
         return self.read_batch(batch)
 
+    def unseen(self, rows: DataFrame, keys: list[str], among: Column | None = None) -> DataFrame:
+        """The rows whose keys are not stored. `among` can rule out stored rows beforehand."""
+        stored = self.read() if among is None else self.read().where(among)
+        return rows.join(stored, keys, "left_anti")
+
     def largest(self, column: str) -> int:
         """The largest stored value of an id column; 0 for an empty table.
 

@@ -12,7 +12,6 @@ from tickertone.posts.stored import length_problem
 from tickertone.search.pages import PAGE_KEY, DecodedPages
 from tickertone.search.posts import with_first_page_author
 from tickertone.session import run_together
-from tickertone.sources.files import in_few_files
 from tickertone.sources.tables import UPDATED, AppendTable, KeyedTable
 from tickertone.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -33,24 +32,20 @@ def ingest_pages(
     """
     spark = responses.sparkSession
     table = AppendTable(spark, f"{folder}/posts", schemas.PAGE_POSTS)
-    quarantine = PostStore(spark, folder)
+    rejects = PostStore(spark, folder)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         pages = DecodedPages.of(batch)
         first_run, last_run = pages.rows.agg(F.min("run_id"), F.max("run_id")).first()
         in_these_runs = F.col("run_id").between(F.lit(first_run), F.lit(last_run))
-
-        def append_unseen(target: AppendTable, rows: DataFrame) -> None:
-            seen = target.read().where(in_these_runs).select(*PAGE_KEY)
-            target.append(rows.join(seen, PAGE_KEY, "left_anti"), f"stream-{batch_no}")
-
         posts = with_first_page_author(pages.rows).withColumn("problem", length_problem())
         fits = F.col("problem").isNull()
+        unseen = table.unseen(posts.where(fits), PAGE_KEY, in_these_runs)
         run_together(
             spark,
-            lambda: append_unseen(table, posts.where(fits)),
-            lambda: append_unseen(quarantine.rejected_posts, in_few_files(posts.where(~fits))),
-            lambda: append_unseen(quarantine.rejected_pages, in_few_files(pages.failed())),
+            lambda: table.append(unseen, f"stream-{batch_no}"),
+            lambda: rejects.quarantine_posts(posts.where(~fits), in_these_runs),
+            lambda: rejects.quarantine_pages(pages.failed(), in_these_runs),
         )
 
     return start_batches(responses, table, store, trigger)
