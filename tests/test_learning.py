@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, run_sql, stored_rows
+from tests.awkward import WEIGHTS
+from tests.support import assert_rows, rows_of, run_sql, stored_rows, utc, write_tables
 from tickertone.defaults import TRAINING_CUTOFF
 from tickertone.functions.times import utc_midnight
 from tickertone.learning import classifiers, engagement, queries
@@ -108,6 +109,36 @@ def test_temperature_has_the_least_loss(spark, data_dir):
     assert (fit.loss_before, fit.loss_after) == pytest.approx((loss(1), loss(fit.temperature)))
 
 
+@pytest.mark.parametrize(
+    ("tweet", "temperature"),
+    [("unknown words", 1.0), ("gain", 0.1), ("loss " * 2_000, 100.0)],
+    ids=["constant loss", "always right", "always wrong"],
+)
+def test_temperature_at_its_limits(spark, tmp_path, tweet, temperature):
+    posts = [(1, 1, utc("2024-01-01"), tweet, "positive", 0, 0, None, None)]
+    data_dir = write_tables(tmp_path, polar_tweets=posts, model_weights=WEIGHTS)
+    fit = queries.calibrate_post_model(spark, data_dir).first()
+    assert fit.temperature == pytest.approx(temperature)
+    assert 0 <= fit.loss_after <= fit.loss_before < float("inf")
+
+
+@pytest.mark.parametrize(("likes", "chance"), [(0, 0), (50, 1)])
+def test_engagement_when_all_earlier_posts_fared_alike(spark, tmp_path, likes, chance):
+    posts = [
+        (day, day, utc(f"2024-01-{day:02}"), None, None, 0, likes, "ann", None)
+        for day in range(1, 18)
+    ]
+    found = queries.predict_post_engagement(spark, write_tables(tmp_path, raw_tweets=posts))
+    assert [row.p_engaged for row in found.collect()] == pytest.approx([chance] * 2, abs=0.01)
+
+
+@pytest.mark.parametrize("n_articles", [1, 20])
+def test_articles_with_one_text_form_one_topic(spark, tmp_path, n_articles):
+    corpus = [(n, TRAINING_CUTOFF, str(n), None, "Oil, oil.") for n in range(n_articles)]
+    found = queries.cluster_news_topics(spark, write_tables(tmp_path, news_corpus=corpus))
+    assert_rows(found, [(article_id, 0, "oil") for article_id in range(n_articles)])
+
+
 def test_learned_weights_work_as_a_model(spark, sample_dir, tmp_path):
     queries.fit_token_weights(spark, sample_dir, name="mine", output=str(tmp_path))
     posts = read_table(spark, sample_dir, "polar_tweets")

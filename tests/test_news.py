@@ -171,3 +171,9 @@ def test_a_summary_finds_the_point_at_the_end_of_a_long_article(spark):
     rows = [(number, date(2024, 1, 1), "", None, news) for number, news in enumerate(bodies)]
     found = summaries.summarize(spark.createDataFrame(rows, schemas.NEWS_CORPUS), n_sentences=1)
     assert found.where("article_id = 0").first().summary == point
+
+
+def test_a_corpus_without_any_words_is_summarized(spark):
+    rows = [(n, date(2024, 1, 1), "", None, news) for n, news in enumerate([None, "指数 1. 2."])]
+    found = summaries.summarize(spark.createDataFrame(rows, schemas.NEWS_CORPUS))
+    assert_rows(found.select("article_id", "summary"), [(0, None), (1, "指数 1.")])
