@@ -3,6 +3,7 @@
 import codecs
 import time
 from datetime import date
+from encodings.aliases import aliases
 from io import BytesIO
 from itertools import product
 from types import SimpleNamespace
@@ -157,6 +158,13 @@ def test_the_database_refuses_repeated_ids(database, posts):
         ('text/html; Charset="ISO-8859-1"', b"\xf6", "ö"),
         ("text/html", b"<meta charset=cp1252>\x80", "<meta charset=cp1252>€"),
         ("text/html; charset=latin-1", codecs.BOM_UTF8 + "ö".encode(), "ö"),
+        ("text/html; charset=ISO-8859-1", b"\x93up\x94 \x80", "“up” €"),
+        ("text/html; charset=latin-1", "ö😀".encode("utf-16"), "ö😀"),
+        ("", codecs.BOM_UTF16_BE + "ö".encode("utf-16-be"), "ö"),
+        ("", "<meta charset=utf-16>ö".encode(), "<meta charset=utf-16>ö"),
+        ("text/html; charset=none", b"<meta charset=latin-1>\xf6", "<meta charset=latin-1>ö"),
+        ("text/html; charset=base64", "ö".encode(), "ö"),
+        ("text/html; charset=utf-7", b"+2AA-", "\N{REPLACEMENT CHARACTER}"),
         ("text/html; charset=unheard-of", b"\xff", "\N{REPLACEMENT CHARACTER}"),
     ],
 )
@@ -164,6 +172,46 @@ def test_bodies_are_decoded_as_declared(content_type, body, text):
     assert web.decode_body(web.Response(200, content_type, body)) == text
 
 
+def test_no_declared_charset_can_fail_the_fetch(spark):
+    def site(request):
+        # Deliberately corrupt: half a surrogate pair in two notations, then every byte.
+        body = b"+2AA- \\ud800" + bytes(range(256))
+        return web.Response(200, f"text/html; charset={request['charset']}", body)
+
+    charsets = sorted({*aliases.values(), "raw_unicode_escape", "idna", "punycode", "undefined"})
+    rows = [("https://a.example", charset) for charset in charsets]
+    requests = spark.createDataFrame(rows, "url STRING, charset STRING")
+    answers = web.fetch(requests, ["charset"], site, web.Politeness(10_000, n_tasks=2))
+    assert_rows(answers.where("body != ''").select("charset"), zip(charsets))
+
+
+def test_only_passing_faults_are_retried_and_the_pauses_grow(spark):
+    moments = {}
+
+    def site(request):
+        asked_at = moments.setdefault(request["url"], [])
+        asked_at.append(time.monotonic())
+        status = request["script"][len(asked_at) - 1]
+        if status is None:
+            raise TimeoutError("no answer")
+        return web.Response(status, "", repr(asked_at[-1] - asked_at[0]).encode())
+
+    scripts = [[200], [404], [429, None, 200], [503, 503, 502], [500, None, None]]
+    rows = [(f"https://a.example/{number}", script) for number, script in enumerate(scripts)]
+    requests = spark.createDataFrame(rows, "url STRING, script ARRAY<INT>")
+    politeness = web.Politeness(1_000, n_tasks=2, retries=2, backoff_seconds=0.1)
+    answers = sorted(web.fetch(requests, ["url"], site, politeness).collect())
+    assert [answer.status for answer in answers] == [script[-1] for script in scripts]
+    assert [answer.error for answer in answers] == [None] * 4 + ["TimeoutError: no answer"]
+    assert float(answers[2].body) >= 0.1 + 0.2
+
+
+@pytest.mark.parametrize("setting", [{"requests_per_second": -1}, {"n_tasks": 0}, {"retries": -1}])
+def test_impossible_politeness_is_refused(setting):
+    with pytest.raises(ValueError):
+        web.Politeness(**setting)
+
+
 def test_a_host_is_asked_no_faster_than_its_rate(spark):
     def clock(_request):
         return web.Response(200, "", repr(time.time()).encode())

@@ -7,6 +7,7 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -33,6 +34,16 @@ _HEADER_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE
 _META_CHARSET = re.compile(r"<meta[^>]+" + _HEADER_CHARSET.pattern, re.IGNORECASE)
 # HTML requires a page to declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1_024
+_BYTE_ORDER_MARKS = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+# Pages that declare these charsets use the wider ones in practice, and browsers read them so.
+_WIDER_CHARSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030"}
+
+# Statuses after which the same request may succeed: timeouts, rate limits and server faults.
+_PASSING_FAULTS = frozenset({408, 429, 500, 502, 503, 504})
 
 # Pages that a task holds in memory before it hands them on.
 _PAGES_PER_BATCH = 256
@@ -74,24 +85,60 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class Politeness:
-    """How hard the job as a whole may press any one host, and how its work is spread."""
+    """How hard the job as a whole may press any one host, and how its work is spread.
+
+    A request that gets no answer, or meets a passing fault, is sent up to `retries` more times.
+    Its task first leaves that host alone for `backoff_seconds`, and twice as long each next time.
+    """
 
     requests_per_second: float = 10.0
     n_tasks: int = 8
     connections_per_task: int = 8
+    retries: int = 0
+    backoff_seconds: float = 2.0
+
+    def __post_init__(self) -> None:
+        if min(self.requests_per_second, self.n_tasks, self.connections_per_task) <= 0:
+            raise ValueError(f"The rate, tasks and connections must be positive: {self}")
+        if min(self.retries, self.backoff_seconds) < 0:
+            raise ValueError(f"Retries and their backoff cannot be negative: {self}")
 
 
 def decode_body(response: Response) -> str:
-    """The body in the charset that its header or else its markup declares, by default UTF-8."""
-    body = response.body
-    if body.startswith(codecs.BOM_UTF8):
-        return body.decode("utf-8-sig", "replace")
-    start = body[:_DECLARATION_BYTES].decode("ascii", "replace")
-    declared = _HEADER_CHARSET.search(response.content_type) or _META_CHARSET.search(start)
+    """The body as valid Unicode, whatever its bytes and whichever charset it claims.
+
+    A byte order mark decides the charset; failing that the header, the markup, and then UTF-8.
+    """
     try:
-        return body.decode(declared[1] if declared else "utf-8", "replace")
+        text = response.body.decode(_charset(response), "replace")
     except (LookupError, UnicodeError):
-        return body.decode("utf-8", "replace")
+        text = response.body.decode("utf-8", "replace")
+    # Some decoders let half a surrogate pair through, which no string column can hold.
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _charset(response: Response) -> str:
+    for mark, charset in _BYTE_ORDER_MARKS.items():
+        if response.body.startswith(mark):
+            return charset
+    if in_header := _declared(_HEADER_CHARSET, response.content_type):
+        return in_header
+    start = response.body[:_DECLARATION_BYTES].decode("ascii", "replace")
+    in_markup = _declared(_META_CHARSET, start)
+    # Markup whose declaration could be read as ASCII is not in UTF-16 or UTF-32.
+    return in_markup if in_markup and not in_markup.startswith("utf-") else "utf-8"
+
+
+def _declared(declaration: re.Pattern, text: str) -> str | None:
+    """The charset that the text declares, unless there is none or it is unknown."""
+    found = declaration.search(text)
+    if not found:
+        return None
+    try:
+        name = codecs.lookup(found[1]).name
+    except LookupError:
+        return None
+    return _WIDER_CHARSETS.get(name, name)
 
 
 class _Pacer:
@@ -110,6 +157,12 @@ class _Pacer:
         if turn > now:
             time.sleep(turn - now)
 
+    def hold(self, host: str | None, seconds: float) -> None:
+        """Give out no new turn at the host for this long."""
+        with self._lock:
+            until = time.monotonic() + seconds
+            self._next_turn[host] = max(until, self._next_turn.get(host, until))
+
 
 def fetch(
     requests: DataFrame, carried: Sequence[str], transport: Transport, politeness: Politeness
@@ -122,12 +175,12 @@ def fetch(
     interval = politeness.n_tasks / politeness.requests_per_second
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attempt = partial(_attempt, transport=transport, pacer=_Pacer(interval))
+        ask = partial(_outcome, transport=transport, pacer=_Pacer(interval), politeness=politeness)
         with ThreadPoolExecutor(politeness.connections_per_task) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                     rows = batch.slice(start, _PAGES_PER_BATCH)
-                    outcomes = zip(*pool.map(attempt, rows.to_pylist()))
+                    outcomes = zip(*pool.map(ask, rows.to_pylist()))
                     columns = rows.select(carried).columns
                     columns += map(pa.array, outcomes, _OUTCOME.types)
                     yield pa.record_batch(columns, names=[*carried, *_OUTCOME.names])
@@ -136,10 +189,26 @@ def fetch(
     return requests.repartition(politeness.n_tasks, *carried).mapInArrow(fetch_partition, schema)
 
 
-def _attempt(request: Mapping[str, Any], transport: Transport, pacer: _Pacer) -> tuple:
+def _outcome(
+    request: Mapping[str, Any], transport: Transport, pacer: _Pacer, politeness: Politeness
+) -> tuple:
     try:
-        pacer.wait(urlsplit(request["url"]).hostname)
-        response = transport(request)
+        response = _last_answer(request, transport, pacer, politeness)
     except (OSError, HTTPException, ValueError) as error:
         return datetime.now(UTC), None, None, f"{type(error).__name__}: {error}"
     return datetime.now(UTC), response.status, decode_body(response), None
+
+
+def _last_answer(
+    request: Mapping[str, Any], transport: Transport, pacer: _Pacer, politeness: Politeness
+) -> Response:
+    host = urlsplit(request["url"]).hostname
+    for retry in range(politeness.retries):
+        pacer.wait(host)
+        with suppress(OSError, HTTPException):
+            response = transport(request)
+            if response.status not in _PASSING_FAULTS:
+                return response
+        pacer.hold(host, politeness.backoff_seconds * 2**retry)
+    pacer.wait(host)
+    return transport(request)
