@@ -183,6 +183,27 @@ def test_a_crawl_lands_pages_and_retries_only_failures(spark, tmp_path):
     assert_rows(built.rows.select("dt", "news"), [(date(2012, 1, day), "Börse") for day in (1, 2)])
 
 
+def test_a_stopped_crawl_keeps_what_it_has_landed(spark, tmp_path, monkeypatch):
+    def site(_request):
+        return Response(200, "text/html", b"<p>No news today")
+
+    def append_and_stop(rows, batch):
+        AppendTable.append(pages, rows, batch)
+        raise InterruptedError("stopped")
+
+    request = (1, "https://a.example", "2012-01-01", "2012-01-30", utc("2024-01-30"))
+    requests = spark.createDataFrame([request], schemas.CRAWL_REQUESTS)
+    pages = AppendTable(spark, str(tmp_path), schemas.FETCHED_PAGES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(pages, "append", append_and_stop)
+        collect.crawl_sites(requests, pages, site, UNHURRIED, pages_per_landing=10)
+    assert 0 < pages.read().count() < 30
+
+    collect.crawl_sites(requests, pages, site, UNHURRIED, pages_per_landing=10)
+    assert_rows(pages.read().select("fetch_id"), zip(range(1, 31)))
+    assert pages.read().select("url").distinct().count() == 30
+
+
 def test_the_daily_command_starts_its_own_tables(spark, table, tmp_path):
     for name in ("search_runs", "search_responses", "model_weights"):
         table(name).write.parquet(table_path(str(tmp_path), name))

@@ -1,5 +1,7 @@
 """The jobs that go out to the web: landing search responses, and landing a news site's pages."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from tickertone.search.pages import PAGE_KEY
 from tickertone.search.runs import ENDPOINT, follow_ups, request_url, resume_points
 from tickertone.sources.tables import AppendTable, new_batch_name
 from tickertone.sources.web import HttpTransport, Politeness, Transport, fetch
+from tickertone.workspace import checkpoint_measuring
+
+# At the default rate, this many requests to one host take about a quarter of an hour.
+PAGES_PER_LANDING = 10_000
 
 
 def land_responses(
@@ -54,11 +60,20 @@ def crawl_sites(
     page_store: AppendTable,
     transport: Transport = HttpTransport(),
     politeness: Politeness = Politeness(),
+    pages_per_landing: int = PAGES_PER_LANDING,
 ) -> None:
     """Fetch the archive pages that the crawls lack, then the articles that those link to.
 
+    Pages are stored about `pages_per_landing` at a time, so a stop loses only those in hand.
     Only addresses without a good latest fetch are requested, so a second call retries failures.
     """
+    if pages_per_landing < 1:
+        raise ValueError(f"A landing takes at least one page, not {pages_per_landing}")
     for kind in ("archive", "article"):
         remaining = remaining_addresses(requests, page_store.read()).where(F.col("kind") == kind)
-        land_pages(remaining.select("url"), page_store, new_batch_name(), transport, politeness)
+        addresses, found = checkpoint_measuring(remaining.select("url"), n=F.count("*"))
+        n_landings = math.ceil(found["n"] / pages_per_landing)
+        for landing in range(n_landings):
+            # Dealt out by hash, so that every landing keeps all hosts busy.
+            share = addresses.where(F.pmod(F.xxhash64("url"), F.lit(n_landings)) == landing)
+            land_pages(share, page_store, new_batch_name(), transport, politeness)

@@ -10,7 +10,7 @@ from tickertone.models.base import SentimentModel
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.token_weights import post_model
 from tickertone.news.crawl import stage_counts
-from tickertone.plans.collect import crawl_sites, land_responses
+from tickertone.plans.collect import PAGES_PER_LANDING, crawl_sites, land_responses
 from tickertone.plans.daily import run_day
 from tickertone.plans.labelling import label_missing
 from tickertone.plans.store import PostStore
@@ -19,6 +19,9 @@ from tickertone.sources.datasets import read_responses, read_table, table_path
 from tickertone.sources.tables import AppendTable
 from tickertone.sources.web import HttpTransport, Politeness
 
+# One failed page rejects its whole search run, so passing faults are worth waiting out.
+_RETRIES = 3
+
 
 def collect(
     spark: SparkSession,
@@ -27,12 +30,15 @@ def collect(
     endpoint: str,
     token_file: str,
     requests_per_second: float = Politeness.requests_per_second,
+    tasks: int = Politeness.n_tasks,
+    retries: int = _RETRIES,
 ) -> DataFrame:
     """Land the outstanding pages of every search run, and report what each run now has."""
     transport = HttpTransport({"Authorization": f"Bearer {Path(token_file).read_text().strip()}"})
     runs = read_table(spark, data_dir, "search_runs")
     landed = AppendTable(spark, table_path(data_dir, "search_responses"), schemas.SEARCH_RESPONSES)
-    land_responses(runs, landed, transport, Politeness(requests_per_second), endpoint)
+    politeness = Politeness(requests_per_second, tasks, retries=retries)
+    land_responses(runs, landed, transport, politeness, endpoint)
     return retrieved_counts(runs, landed.read())
 
 
@@ -72,9 +78,13 @@ def crawl(
     data_dir: str,
     *,
     requests_per_second: float = Politeness.requests_per_second,
+    tasks: int = Politeness.n_tasks,
+    retries: int = _RETRIES,
+    pages_per_landing: int = PAGES_PER_LANDING,
 ) -> DataFrame:
     """Fetch the pages that the crawl requests still lack, and report how far each crawl is."""
     requests = read_table(spark, data_dir, "crawl_requests")
     page_store = AppendTable(spark, table_path(data_dir, "page_store"), schemas.FETCHED_PAGES)
-    crawl_sites(requests, page_store, politeness=Politeness(requests_per_second))
+    politeness = Politeness(requests_per_second, tasks, retries=retries)
+    crawl_sites(requests, page_store, HttpTransport(), politeness, pages_per_landing)
     return stage_counts(requests, page_store.read())
