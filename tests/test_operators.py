@@ -44,6 +44,15 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert "1000, Partial" in plan.split("Exchange")[1]
 
 
+def test_a_large_top_is_limited_per_task_first(spark, many_partitions):
+    rows = hot_rows(spark, 60_000).select("id", "key")
+    top = top_per_key(rows, ["key"], [F.desc("id")], 1_001, "rank")
+    hot = [(row, 0, rank) for rank, row in enumerate(range(59_997, -1, -3)[:1_001], 1)]
+    assert_rows(top, hot + [(row, row, 1) for row in range(60_000) if row % 3])
+    first_shuffle = final_plan(top).split("Exchange")[-1].splitlines()[0]
+    assert "_task" in first_shuffle
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_lookup_lets_spark_split_a_hot_key(spark, how):
     tiny_thresholds = {

@@ -13,6 +13,9 @@ from tickertone.workspace import checkpoint
 # and the partition's number above them.
 _PLACE_BITS = 33
 
+# Names the largest rank limit that Spark applies before a window's shuffle.
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
@@ -38,8 +41,15 @@ def top_per_key(
 ) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in the column `rank`.
 
-    For `n` up to 1,000 Spark applies the limit in every task before the shuffle, so a hot key
-    sends `n` rows per task to its window and not all its rows.
+    A hot key sends `n` rows per task to its window and not all its rows. For a small `n` Spark
+    sees to that itself; for a larger one, each task's rows are first ranked among themselves.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= n)
+
+    def first_rows(candidates: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= n)
+
+    if n > int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING)):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = first_rows(by_task, *keys, "_task").drop("_task", rank)
+    return first_rows(rows, *keys)
