@@ -1,5 +1,7 @@
 """A stream's table does not depend on arrival order, batch sizes, restarts or replays."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 from tickertone.plans.sql import PAGE_VERDICTS
 from tickertone.plans.store import PostStore
+from tickertone.sources.datasets import read_table
 from tickertone.sources.files import Folder
 from tickertone.streaming import queries, sql
 
@@ -67,6 +70,26 @@ def test_final_table(run_in_deliveries, awkward_dir, query, expected):
     assert_matches_sql(run_in_deliveries(query), awkward_dir, expected)
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    live = str(tmp_path / "live")
+    posts, stored = read_table(spark, awkward_dir, "raw_tweets"), PostStore(spark, live).raw
+    stored.append(posts.where("id % 2 = 0"), "early")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(queries.stream_influential_posts, spark, live, every="1 second")
+        while not spark.streams.active:
+            assert not running.done(), running.result()
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            stored.append(posts.where("id % 2 != 0"), "late")
+            stream.processAllAvailable()
+            assert stream.isActive
+        finally:
+            stream.stop()
+    assert_matches_sql(running.result(), awkward_dir, sql.INFLUENTIAL_LIST)
+
+
 def test_newest_article_versions(run_in_deliveries, awkward_dir):
     model = by_hand.Model(awkward_dir, "finance", by_hand.NEWS_LABELS)
     newest = {version[0]: version for version in by_hand.Crawls(awkward_dir).versions()}

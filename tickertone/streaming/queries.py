@@ -1,7 +1,8 @@
 """Named streams over a data folder.
 
 Each works off the files that have landed and returns its table, which is kept under `output`.
-Called again with the same `output`, it goes on with the files that have landed since.
+Called again with the same `output`, it goes on with the files that have landed since. Given
+an interval in `every`, such as "5 minutes", it keeps looking for files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,69 +10,78 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.models.token_weights import news_model, post_model
 from tickertone.sources.datasets import stream_table
 from tickertone.streaming import counts, landing, sessions, watchlists
+from tickertone.streaming.runner import trigger_for
 from tickertone.workspace import output_folder
 
 
 def stream_ingest_posts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Store the posts of each search page exactly once as responses land."""
     responses = stream_table(spark, data_dir, "search_responses")
-    return landing.ingest_pages(responses, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return landing.ingest_pages(responses, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_label_posts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Label each raw row exactly once as it is stored."""
     stored, model = stream_table(spark, data_dir, "raw_tweets"), post_model(spark, data_dir)
-    return landing.label_posts(stored, model, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return landing.label_posts(stored, model, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_news_articles(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the newest good version of each article, cleaned and labelled, as pages land."""
     pages, model = stream_table(spark, data_dir, "page_store"), news_model(spark, data_dir)
-    return landing.keep_articles(pages, model, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return landing.keep_articles(pages, model, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_five_minute_sentiment(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a sentiment count for every five minutes that ignores the copies left by reruns."""
     labelled = stream_table(spark, data_dir, "polar_tweets")
-    return counts.windowed_sentiment(labelled, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return counts.windowed_sentiment(labelled, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_trailing_day_cashtags(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the number of posts naming each ticker over 24 hours, for a window every six hours."""
     stored = stream_table(spark, data_dir, "raw_tweets")
-    return counts.trailing_cashtags(stored, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return counts.trailing_cashtags(stored, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_influential_posts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the list of posts that are influential by their newest counts."""
     stored = stream_table(spark, data_dir, "raw_tweets")
-    return watchlists.influential_posts(stored, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return watchlists.influential_posts(stored, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_label_backlog(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the list of stored posts that are still waiting for a label."""
     stored = stream_table(spark, data_dir, "raw_tweets")
     labelled = stream_table(spark, data_dir, "polar_tweets")
-    return watchlists.label_backlog(stored, labelled, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return watchlists.label_backlog(stored, labelled, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_author_sessions(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each author's bursts of activity, to spot accounts that flood the topic."""
     stored = stream_table(spark, data_dir, "raw_tweets")
-    return sessions.author_sessions(stored, output_folder(spark, output)).finish()
+    folder = output_folder(spark, output)
+    return sessions.author_sessions(stored, folder, trigger=trigger_for(every)).finish()

@@ -29,6 +29,11 @@ _STATE_SETTINGS = {
 }
 
 
+def trigger_for(every: str | None) -> Trigger:
+    """Look for new input at an interval such as "5 minutes", or without one, just catch up."""
+    return {"processingTime": every} if every else UNTIL_CAUGHT_UP
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table and the running stream that keeps it up to date."""
