@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.joins import lookup
-from tickertone.workspace import checkpoint_measuring, written_copy
+from tickertone.workspace import Scratch, checkpoint_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(
         F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low")
     )
-    while True:
-        smallest, state = checkpoint_measuring(
-            _smallest_neighbours(edges), n_unsettled=F.count_if("unsettled")
-        )
-        if not state["n_unsettled"]:
-            return smallest.select("node", F.col("smallest").alias("component"))
-        edges = written_copy(_small_star(_large_star(edges, smallest)))
+    with Scratch(edges.sparkSession) as scratch:
+        while True:
+            smallest, state = checkpoint_measuring(
+                _smallest_neighbours(edges), n_unsettled=F.count_if("unsettled")
+            )
+            if not state["n_unsettled"]:
+                return smallest.select("node", F.col("smallest").alias("component"))
+            edges = scratch.table(_small_star(_large_star(edges, smallest)))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.operators.dedupe import first_per_key
 from tickertone.operators.joins import lookup
 from tickertone.operators.sequences import with_chunks
-from tickertone.workspace import checkpoint, checkpoint_measuring, written_copy
+from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -47,17 +47,18 @@ def _first_jumps(picked: DataFrame) -> DataFrame:
 def _chain_lengths(picked: DataFrame) -> DataFrame:
     """(node, hops) for the nodes whose picked edges lead back to the start."""
     arrived = F.col("parent").isNull()
-    jumps, n_arrived = written_copy(_first_jumps(picked)), None
-    while True:
-        further = jumps.toDF("parent", "grandparent", "further_hops")
-        doubled = lookup(jumps.where(~arrived), further, ["parent"], "inner").select(
-            "node", "grandparent", F.col("hops") + F.col("further_hops")
-        )
-        jumps = written_copy(jumps.where(arrived).union(doubled))
-        n_before, n_arrived = n_arrived, jumps.where(arrived).count()
-        # Lengths leave no gaps, so a doubling that brings no node home leaves only loops.
-        if n_arrived == n_before:
-            return jumps.where(arrived).select("node", "hops")
+    with Scratch(picked.sparkSession) as scratch:
+        jumps, n_arrived = scratch.table(_first_jumps(picked)), None
+        while True:
+            further = jumps.toDF("parent", "grandparent", "further_hops")
+            doubled = lookup(jumps.where(~arrived), further, ["parent"], "inner").select(
+                "node", "grandparent", F.col("hops") + F.col("further_hops")
+            )
+            jumps = scratch.table(jumps.where(arrived).union(doubled))
+            n_before, n_arrived = n_arrived, jumps.where(arrived).count()
+            # Lengths leave no gaps, so a doubling that brings no node home leaves only loops.
+            if n_arrived == n_before:
+                return checkpoint(jumps.where(arrived).select("node", "hops"))
 
 
 def _shorter_ways(edges: DataFrame, hops: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from posixpath import normpath
-from typing import Any
+from typing import Any, Self
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickertone.session import overriding
+
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -57,12 +60,30 @@ def checkpoint_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return checkpoint(rows), observation.get
 
 
-def written_copy(rows: DataFrame) -> DataFrame:
-    """Cut the lineage by writing the rows to the shared folder and reading them back.
+class Scratch:
+    """A new folder for a job's intermediate tables, removed when the `with` block ends.
 
-    Loops that join a result to itself need this. A checkpoint keeps the optimizer's estimate of
-    its size, which every such join squares until planning stalls; a table has its true size.
+    Whatever outlives the block has to be checkpointed or written inside it.
     """
-    path = output_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Cut the lineage by writing the rows, and free the shuffle files that led to them.
+
+        Loops that join a result to itself need this. A checkpoint keeps the optimizer's estimate
+        of its size, which every such join squares until planning stalls; a table has its true size.
+        """
+        path = f"{self._path}/{uuid.uuid4().hex}"
+        with overriding(self._spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
