@@ -158,8 +158,11 @@ def fit_toxicity_model(sentences: DataFrame, training: Training = Training()) ->
     Each round takes the best word of every toxic sentence, at first its cue, and the clean words
     that have scored highest so far. Landmarks are drawn from both, and the machine is refitted.
     """
-    sample = _sample(checkpoint(sentences), "sentence", training.max_sentences).toArrow()
-    sample = sample.sort_by("sentence")
+    sample = _sample(checkpoint(sentences), "sentence", training.max_sentences)
+    return _fitted(sample.toArrow().sort_by("sentence"), training)
+
+
+def _fitted(sample: pa.Table, training: Training) -> ToxicityModel:
     clean, toxic = (sample.filter(pc.field("label") == label) for label in (0, 1))
     clean_words = sorted(set(_words_of(clean["sentence"].combine_chunks())[0]))
     vocabulary, uses, owners = _words_of(toxic["sentence"].combine_chunks())
