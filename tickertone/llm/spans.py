@@ -43,7 +43,8 @@ def _as_lists(spans: np.ndarray) -> pa.RecordBatch:
 
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each document's `spans`, which may be none, and their total length as `n_removed`."""
-    joined = rows.join(spans, "doc_id", "left")
+    # Spans compress so well that Spark would take the table for small and broadcast it.
+    joined = rows.join(spans.hint("merge"), "doc_id", "left")
     filled = joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
     total = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return filled.withColumn("n_removed", total)
