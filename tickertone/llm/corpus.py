@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.operators.joins import drop_ids
 from tickertone.sources.datasets import table_path
+from tickertone.workspace import checkpoint_measuring
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,8 +78,8 @@ class Corpus:
 
     def without(self, unwanted: DataFrame) -> DataFrame:
         """The documents, with all their columns, whose `doc_id` is not in the other table."""
-        others = as_rows(self.documents).join(unwanted.select("doc_id"), "doc_id", "left_anti")
-        return others.select("row.*")
+        ids, found = checkpoint_measuring(unwanted.select("doc_id"), n=F.count("*"))
+        return drop_ids(as_rows(self.documents), ids, "doc_id", found["n"]).select("row.*")
 
 
 def as_rows(documents: DataFrame) -> DataFrame:
