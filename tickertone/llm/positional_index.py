@@ -38,9 +38,12 @@ def terms(text: Column) -> Column:
 
 
 def postings(texts: DataFrame) -> DataFrame:
-    """(term, doc_id, position) for every term of (doc_id, text), sorted by term in each shard."""
+    """(term, doc_id, position) for every term of (doc_id, text).
+
+    Each shard lists its postings term by term. Ordering terms by a hash allows a radix sort.
+    """
     listed = texts.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "term"))
-    return listed.select("term", "doc_id", "position").sortWithinPartitions("term")
+    return listed.select("term", "doc_id", "position").sortWithinPartitions(F.hash("term"))
 
 
 @dataclass(frozen=True)
