@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.corpus import binary_labels
 from tickertone.llm.document_statistics import STATISTICS, as_lists, as_matrix, document_statistics
-from tickertone.workspace import checkpoint
+from tickertone.workspace import checkpoint, checkpoint_measuring
 
 _N_FOLDS = 4
 _ROWS_AT_A_TIME = 4096
+_LEAST_SPREAD = 0.01
+
+# A partition's sums take a few megabytes, so it should stand for many more bytes of rows.
+_ROWS_PER_PARTITION = 50_000
 
 # Ridge scores are pooled into this many bins for each unit, over the range [-1, 2].
 _BINS_PER_UNIT = 500
@@ -99,12 +103,15 @@ def classify_quality(
 def fit_quality_model(labelled: DataFrame, settings: KernelRidge = KernelRidge()) -> QualityModel:
     """Fit on every row of (statistics, label). Copies of a text fall into one fold."""
     fold = F.pmod(F.xxhash64("statistics"), F.lit(_N_FOLDS)).alias("fold")
-    labelled = checkpoint(labelled.select("statistics", "label", fold))
-    spreads = labelled.agg(*[F.stddev_pop(F.col("statistics")[i]) for i in range(len(STATISTICS))])
-    scales = np.array([max(spread or 0.0, 0.01) for spread in spreads.first()])
+    spreads = {name: F.stddev_pop(F.col("statistics")[i]) for i, name in enumerate(STATISTICS)}
+    labelled, found = checkpoint_measuring(
+        labelled.select("statistics", "label", fold), n_rows=F.count("*"), **spreads
+    )
+    scales = np.array([max(found[name] or 0.0, _LEAST_SPREAD) for name in STATISTICS])
     features = FourierFeatures.drawn(scales, settings)
 
-    equations = _normal_equations(labelled, features)
+    n_partitions = 1 + found["n_rows"] // _ROWS_PER_PARTITION
+    equations = _normal_equations(labelled.coalesce(n_partitions), features)
     total = equations.sum(axis=0)
     without_fold = np.array([_solved(total - part, settings.penalty) for part in equations])
     knots, probabilities = isotonic_fit(*_score_histogram(labelled, features, without_fold))
