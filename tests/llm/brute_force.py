@@ -92,7 +92,8 @@ def rule_statistics(texts: Texts) -> list[tuple]:
         n_symbols = sum((text or "").count(symbol) for symbol in "#*$%&|<>")
         failed = len(found) < 50 or 100 * n_repeat > 50 * len(found)
         n_dup_lines = len(lines) - len(set(lines))
-        rows.append((doc_id, len(found), len("".join(found)), n_symbols, n_dup_lines, n_repeat, failed))
+        counts = len(found), len("".join(found)), n_symbols, n_dup_lines, n_repeat
+        rows.append((doc_id, *counts, failed))
     return rows
 
 
