@@ -100,7 +100,8 @@ def contamination_in(
 def _words_covered(matches: DataFrame) -> DataFrame:
     """(doc_id, n_hit): each match adds the words beyond those that earlier ones reached."""
     end = F.max(F.col("start") + F.col("length")).alias("end")
-    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy("doc_id").orderBy("start")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     added = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
     longest = matches.groupBy("doc_id", "start").agg(end).withColumn("added", added)
     return longest.groupBy("doc_id").agg(F.sum("added").alias("n_hit"))

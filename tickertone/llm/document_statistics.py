@@ -74,6 +74,7 @@ def _measured(block: TextBlock) -> np.ndarray:
         return mean(1 - 1 / multiplicities(hashes + scrambled(texts)[owners]), owners)
 
     hashes, owners = block.hashes(words.starts, words.lengths), np.repeat(texts, words.counts)
+    in_one_text = owners[1:] == owners[:-1]
     n_phrases = np.maximum(words.counts - _PHRASE_WORDS + 1, 0)
     phrases = rolling_hashes(hashes, _PHRASE_WORDS, _BASE)[ranges(words.firsts, n_phrases)]
 
@@ -96,7 +97,7 @@ def _measured(block: TextBlock) -> np.ndarray:
             np.log1p(mean(words.lengths, owners)),
             np.log1p(words.counts / n_lines),
             repeated(hashes, owners),
-            mean((hashes[1:] == hashes[:-1])[inner := owners[1:] == owners[:-1]], owners[1:][inner]),
+            mean((hashes[1:] == hashes[:-1])[in_one_text], owners[1:][in_one_text]),
             repeated(phrases, np.repeat(texts, n_phrases)),
             repeated(block.hashes(line_starts, line_bytes), line_owners),
             mean(words.lengths > _LONG_WORD_BYTES, owners),

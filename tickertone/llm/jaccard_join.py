@@ -189,7 +189,8 @@ def _unconnected_pairs(postings: DataFrame, stars: DataFrame, scratch: Scratch)
         F.max_by("star", F.struct("count", "star")).alias("largest"), F.count("*").alias("n_stars")
     )
     listed = scratch.table(lookup(labelled, mixed.where("n_stars > 1"), ["signature"], "inner"))
-    pairs = lookup(listed.where("star != largest"), _as_other(listed, "star"), ["signature"], "inner")
+    outsiders = listed.where("star != largest")
+    pairs = lookup(outsiders, _as_other(listed, "star"), ["signature"], "inner")
     return pairs.where("other.star = largest OR other.star < star")
 
 

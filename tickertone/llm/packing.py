@@ -88,7 +88,8 @@ def place_pieces(
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
     n_shards = max(1, math.ceil(size["n"] / pieces_per_shard))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).alias("shard")
-    lengths = pieces.select(F.col("doc_id").cast("long"), F.col("piece").cast("int"), "length", shard)
+    keys = F.col("doc_id").cast("long"), F.col("piece").cast("int")
+    lengths = pieces.select(*keys, "length", shard)
     places = lengths.groupBy("shard").applyInArrow(
         lambda table: _packed_shard(table, capacity, n_shards),
         "doc_id LONG, piece INT, sequence_id LONG, offset LONG",

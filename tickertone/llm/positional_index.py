@@ -68,13 +68,15 @@ class PositionalIndex:
             raise ValueError("The slop cannot be negative")
         slots, size = checkpoint_measuring(
             phrases.select(
-                "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+                "phrase_id",
+                F.size("terms").alias("length"),
+                F.posexplode("terms").alias("offset", "term"),
             ),
             n_bytes=F.sum(F.octet_length("term") + _BYTES_PER_ROW),
         )
         is_small = (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
 
-        def join_terms(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        def join_terms(rows: DataFrame, table: DataFrame, key: str, how="inner") -> DataFrame:
             if is_small:
                 return rows.join(F.broadcast(table), key, how)
             return lookup(rows, table, [key], how)

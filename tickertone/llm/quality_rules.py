@@ -103,7 +103,7 @@ def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         F.sort_array(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))),
         lambda lines: F.struct(
             F.size(lines).alias("n_lines"),
-            F.size(F.filter(lines, lambda line, i: line == F.get(lines, i - 1))).alias("n_dup_lines"),
+            _n_equal_to_previous(lines).alias("n_dup_lines"),
         ),
     )
     measured = documents.select(
@@ -119,6 +119,10 @@ def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     return measured.withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
 
 
+def _n_equal_to_previous(items: Column) -> Column:
+    return F.size(F.filter(items, lambda item, i: item == F.get(items, i - 1)))
+
+
 def _n_repeated_words(found: Column) -> Column:
     """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
     n_windows = F.greatest(F.size(found) - (REPEAT_WORDS - 1), F.lit(0))
@@ -158,7 +162,8 @@ def fit_cutoffs(statistics: DataFrame, labels: DataFrame, risk: Risk = Risk()) -
     The holdout is every labelled document that does not fail outright. A rule has a row only where
     a safe cutoff does more good than harm; of equally good ones, the most lenient is taken.
     """
-    holdout = statistics.where(~F.col("base_failed")).join(binary_labels(labels, "quality"), "doc_id")
+    passable = statistics.where(~F.col("base_failed"))
+    holdout = passable.join(binary_labels(labels, "quality"), "doc_id")
     steps = F.create_map(*[part for rule in RULES for part in (F.lit(rule), _grid_step(rule))])
     histogram = checkpoint(
         holdout.select("stratum", "label", F.explode(steps).alias("rule", "step"))
@@ -183,8 +188,8 @@ def fit_cutoffs(statistics: DataFrame, labels: DataFrame, risk: Risk = Risk()) -
     safe = choices.join(strata, "stratum").where("good_rejected <= n_allowed AND gain > 0")
     cutoff = F.pow(2.0, F.col("step") / _STEPS_PER_DOUBLING).alias("cutoff")
     choice = F.struct("step", cutoff, "n_good", "n_allowed", "good_rejected", "bad_rejected")
-    best = safe.groupBy("stratum", "rule").agg(F.max_by(choice, F.struct("gain", "step")).alias("best"))
-    return best.select("stratum", "rule", "best.*")
+    best = F.max_by(choice, F.struct("gain", "step")).alias("best")
+    return safe.groupBy("stratum", "rule").agg(best).select("stratum", "rule", "best.*")
 
 
 def most_failures(n_trials: Column, rate: float, error: float) -> Column:

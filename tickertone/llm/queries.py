@@ -75,7 +75,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 13-word passages of benchmark items."""
-    found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    documents = read(spark, data_dir, "documents")
+    found = find_contamination(documents, read(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("ARRAY<STRING>")), ",")
     return found.select(
         "doc_id",
@@ -90,13 +91,15 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from a sample of the labels outside a held-out fifth."""
-    scores = classify_toxicity(read(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+    documents = read(spark, data_dir, "documents")
+    scores = classify_toxicity(documents, _training_labels(spark, data_dir))
     return _predictions(scores, MIN_TOXICITY)
 
 
 def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by `URL_RULES` or else by its host's reputation."""
-    return filter_urls(read(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, RULES_SCHEMA))
+    rules = spark.createDataFrame(URL_RULES, RULES_SCHEMA)
+    return filter_urls(read(spark, data_dir, "pages"), rules)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +107,9 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read(spark, data_dir, "documents"))
 
 
-def best_fit_packing(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
+def best_fit_packing(
+    spark: SparkSession, data_dir: str, *, tokenizer: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     pieces = cut_pieces(read(spark, data_dir, "documents"), tokenizer)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

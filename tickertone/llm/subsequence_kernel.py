@@ -24,7 +24,8 @@ def _spelled(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(indexes, symbols) for sets of words of equal length. Each word is a column of symbols."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-    letters = np.where(points - ord("a") < _N_ASCII, points - ord("a"), _N_ASCII + points % _N_SHARED)
+    is_ascii = points - ord("a") < _N_ASCII
+    letters = np.where(is_ascii, points - ord("a"), _N_ASCII + points % _N_SHARED)
     starts = np.cumsum(lengths) - lengths
     for length in np.unique(lengths):
         alike, n = np.flatnonzero(lengths == length), 1 + _CELLS_AT_A_TIME // (length + 2) ** 2

@@ -105,4 +105,5 @@ def _settle_repeats(windows: np.ndarray) -> np.ndarray:
 
 def _repeats(windows: np.ndarray, width: int) -> np.ndarray:
     later = windows.compress(windows["settled"])
-    return records_of(SPAN, doc_id=later["doc_id"], start=later["start"], end=later["start"] + width)
+    starts = later["start"]
+    return records_of(SPAN, doc_id=later["doc_id"], start=starts, end=starts + width)

@@ -271,7 +271,8 @@ def _repeated_windows(anchors: np.ndarray, shape: _WindowShape) -> np.ndarray:
     repeats = covered.copy()
     for place in range(shape.reach + 1):
         rows, n_before = np.flatnonzero(covered[:, place]), shape.reach - place
-        classes = before.classes(rows, n_before) << 32 | after.classes(rows, shape.length - n_before)
+        n_after = shape.length - n_before
+        classes = before.classes(rows, n_before) << 32 | after.classes(rows, n_after)
         _, earliest = np.unique(classes, return_index=True)
         repeats[rows[earliest], place] = False
     return repeats

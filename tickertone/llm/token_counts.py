@@ -119,7 +119,7 @@ class ChunkMaps:
         return cls(states, exits, emitted)
 
     def prefix_scan(self) -> tuple[np.ndarray, np.ndarray]:
-        """(exit slot, tokens so far) after each chunk, by the doubling scan of Hillis and Steele."""
+        """(exit slot, tokens so far) after each chunk, by Hillis and Steele's doubling scan."""
         exits, emitted, span = self.exits.copy(), self.emitted.copy(), 1
         while span < len(exits):
             middle = exits[:-span].copy()

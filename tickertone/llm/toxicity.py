@@ -223,7 +223,8 @@ def _words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     letters = pc.replace_substring_regex(lowered, r"\P{L}+", "")
     vocabulary, lengths = decoded(letters), pc.utf8_length(letters).to_numpy()
 
-    odd = [(vocabulary[uses[i]], owners[i]) for i in np.flatnonzero(lengths[uses] > _MAX_WORD_LETTERS)]
+    overlong = np.flatnonzero(lengths[uses] > _MAX_WORD_LETTERS)
+    odd = [(vocabulary[uses[i]], owners[i]) for i in overlong]
     singles = np.flatnonzero((lengths == 1)[uses])
     edges = np.flatnonzero(run_starts(singles - np.arange(len(singles)), owners[singles]))
     for first, n in zip(singles[edges].tolist(), np.diff(edges, append=len(singles)).tolist()):

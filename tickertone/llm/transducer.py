@@ -73,7 +73,7 @@ class MergeTable:
         made = {left + right: rank for rank, (left, right) in enumerate(pairs)}
         if any(made.get(part, -1) >= rank for rank, pair in enumerate(pairs) for part in pair):
             raise ValueError("A merge uses a token that only a later merge makes")
-        self._ids = {suffix.sub(_WORD_END, token): number for token, number in model["vocab"].items()}
+        self._ids = {suffix.sub(_WORD_END, token): n for token, n in model["vocab"].items()}
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self._first_to_begin_with: dict[tuple[str, str], int] = {}
         for rank, (left, right) in enumerate(pairs):

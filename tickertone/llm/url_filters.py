@@ -87,13 +87,16 @@ def host_reputation(
     same as letting it vanish and scaling at the end.
     """
     with Scratch(edges.sparkSession) as scratch:
-        both_ways = edges.where("source != target").select("source", "target").distinct().selectExpr(
+        pairs = edges.where("source != target").select("source", "target").distinct()
+        both_ways = pairs.selectExpr(
             "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
         )
         both_ways = scratch.table(both_ways)
         keys = ["is_trust", "host"]
         moves = scratch.table(lookup(both_ways, both_ways.groupBy(*keys).count(), keys))
-        restarts = seeds.selectExpr("stack(2, true, trust, false, distrust) AS (is_trust, mass)", "host")
+        restarts = seeds.selectExpr(
+            "stack(2, true, trust, false, distrust) AS (is_trust, mass)", "host"
+        )
         masses = restarts = scratch.table(restarts.where("mass > 0").select(*keys, "mass"))
         for step in range(1, propagation.n_steps + 1):
             flows = lookup(moves, masses, keys, "inner").select(
@@ -110,8 +113,9 @@ def host_reputation(
                 F.sum(F.when(~F.col("is_trust"), F.col("mass")).otherwise(0.0)).alias("distrust"),
             )
         )
-        means = scores.agg(F.avg("trust").alias("trust"), F.avg("distrust").alias("distrust"))
-        scaled = {n: F.round(F.col(n) / (mean or 1.0), 9) for n, mean in means.first().asDict().items()}
+        names = "trust", "distrust"
+        means = scores.agg(*map(F.avg, names)).first()
+        scaled = {name: F.round(F.col(name) / (mean or 1.0), 9) for name, mean in zip(names, means)}
         return checkpoint(scores.withColumns(scaled))
 
 
