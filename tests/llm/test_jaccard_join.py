@@ -79,6 +79,12 @@ def test_similar_sets_share_a_signature_with_room_for_each_other(percent, n_toke
             assert any(rooms[a][s] >= sizes[b] and rooms[b][s] >= sizes[a] for s in shared)
 
 
+def test_tokens_that_occur_nowhere_else_use_up_the_prefix():
+    tokens = np.arange(1, 83, dtype=np.uint64)
+    _, _, rooms = PrefixScheme().signatures(np.array([100]), np.array([82]), tokens, np.ones(82))
+    assert sorted(rooms) == [80, 82, 84]
+
+
 def test_combinations_shorten_the_lists_of_frequent_tokens():
     random, scheme, sizes = Random(1), PrefixScheme(), np.full(300, 100)
     universe = [random.getrandbits(64) for _ in range(1000)]

@@ -66,8 +66,8 @@ class PrefixScheme:
         completes = np.empty(len(order), bool)
         completes[order] = np.arange(len(order)) - part_start >= k[order] - 1
         n_completed = np.cumsum(completes) - completes
-        n_missed = n_completed - n_completed[(np.cumsum(counts) - counts)[listing]]
-        size = sizes[owners][listing]
+        n_completed -= n_completed[(np.cumsum(counts) - counts)[listing]]
+        size, n_missed = sizes[owners][listing], (sizes - n_listed)[owners][listing] + n_completed
         in_prefix = completes & (size - n_missed >= self.min_overlap(size))
 
         last, signatures = _combinations(tokens[order], k[order], part_start, in_prefix[order])
