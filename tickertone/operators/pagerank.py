@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.joins import lookup
-from tickertone.session import overriding
-from tickertone.workspace import checkpoint, checkpoint_measuring
+from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring
 
 MAX_LINKS_PER_TASK = 2_000_000
 _MIN_LINKS_PER_TASK = 50_000
@@ -36,32 +35,33 @@ def pagerank(
         has_hubs=F.bool_or(F.col("n_slices") > 1),
     )
     keys = ["id", "slice"] if size["has_hubs"] else ["id"]
-    links = checkpoint(_links(edges, nodes))
     spark = edges.sparkSession
-    with overriding(spark, _loop_settings(spark, size["n_links"] or 0, links_per_task)):
-        links = links.repartition(*keys).persist()
+    looping = _loop_session(spark, size["n_links"] or 0, links_per_task)
+    with Scratch(spark) as outside, Scratch(looping) as inside:
+        starts = inside.table(nodes.select("id", "n_slices"))
+        links = inside.table(_links(edges, nodes)).repartition(*keys).persist()
         try:
-            masses, total = _converge(nodes, links, keys, damping, tolerance / (1 + tolerance))
+            masses, total = _converge(starts, links, keys, damping, tolerance / (1 + tolerance))
         finally:
             links.unpersist()
-    rank = (F.col("mass") / F.lit(total)).alias("rank")
-    return nodes.join(masses, "id").select("node", "in_degree", rank)
+        rank = (F.col("mass") / F.lit(total)).alias("rank")
+        return checkpoint(nodes.join(outside.table(masses), "id").select("node", "in_degree", rank))
 
 
-def _loop_settings(spark: SparkSession, n_links: int, links_per_task: int) -> dict[str, str]:
-    """Make every step the same fixed plan.
+def _loop_session(spark: SparkSession, n_links: int, links_per_task: int) -> SparkSession:
+    """A session of the loop's own, in which every step has the same fixed plan.
 
     The links are then shuffled only once, each step's sums arrive partitioned as the links are,
     and all steps run the same compiled code.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_TASK)
     n_tasks = max(2, busy_cores, math.ceil(n_links / links_per_task))
-    return {
-        "spark.sql.shuffle.partitions": str(n_tasks),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-    }
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
+    session.conf.set("spark.sql.constraintPropagation.enabled", False)
+    return session
 
 
 def _nodes(edges: DataFrame, links_per_task: int) -> DataFrame:

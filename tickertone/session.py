@@ -1,5 +1,6 @@
 """Starting a Spark session and running work in it."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,14 +16,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Spark's default timestamp encoding has no statistics, so the lookback could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job has more generated classes than the default cache holds, and many that are alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting, its own value and then those of the blocks that now override it.
+_layers: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_layers_lock = threading.Lock()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,18 +39,35 @@ def start_session(
 
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the former ones back."""
-    former = {name: spark.conf.get(name, None) for name in settings}
+    """Apply SQL settings for the length of a block, then put the former ones back.
+
+    Blocks in several threads may end in any order. Other queries of the session see the settings
+    meanwhile, so give those that could harm them to a session of their own.
+    """
+    block = object()
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _layers_lock:
+            for name, value in settings.items():
+                _layers.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in former.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _layers_lock:
+            for name in settings:
+                if block in _layers.get((spark, name), ()):
+                    _lift_override(spark, name, block)
+
+
+def _lift_override(spark: SparkSession, name: str, block: object) -> None:
+    layers = _layers[spark, name]
+    del layers[block]
+    *_, value = layers.values()
+    if len(layers) == 1:
+        del _layers[spark, name]
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -77,13 +77,14 @@ class Scratch:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Cut the lineage by writing the rows, and free the shuffle files that led to them.
 
         Loops that join a result to itself need this. A checkpoint keeps the optimizer's estimate
         of its size, which every such join squares until planning stalls; a table has its true size.
+        The rows may come from any session, and the table belongs to this folder's.
         """
         path = f"{self._path}/{uuid.uuid4().hex}"
-        with overriding(self._spark, _FREE_SHUFFLE_FILES):
-            rows.write.parquet(path, compression="zstd")
+        with overriding(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
