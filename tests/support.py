@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from itertools import islice, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +21,11 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def made_up_terms(n: int) -> list[str]:
+    """This many distinct words of four letters."""
+    return list(map("".join, islice(product(ascii_lowercase, repeat=4), n)))
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A data folder with these rows. The tables that are not given are empty."""
     folder.mkdir(exist_ok=True)

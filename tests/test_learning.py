@@ -2,14 +2,22 @@
 
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import WEIGHTS
-from tests.support import assert_rows, rows_of, run_sql, stored_rows, utc, write_tables
+from tests.support import (
+    assert_rows,
+    made_up_terms,
+    rows_of,
+    run_sql,
+    stored_rows,
+    utc,
+    write_tables,
+)
 from tickertone.defaults import TRAINING_CUTOFF
 from tickertone.functions.times import utc_midnight
 from tickertone.learning import classifiers, engagement, queries
@@ -161,6 +169,14 @@ def test_topics_are_described_by_their_own_words(spark, data_dir):
     assert len({(bodies[row.article_id], row.topic) for row in found}) == len(set(bodies.values()))
 
 
+def test_the_rarest_terms_of_a_large_vocabulary_still_decide_topics(spark, tmp_path):
+    bodies = ["cobalt smelter", "barley harvest"] * 2 + [" ".join(made_up_terms(60_000))] * 3
+    corpus = [(n, date(2024, 1, 1), str(n), None, news) for n, news in enumerate(bodies)]
+    found = queries.cluster_news_topics(spark, write_tables(tmp_path, news_corpus=corpus))
+    described = found.where("article_id < 4").select("article_id", "topic_terms")
+    assert_rows(described, enumerate(bodies[:4]))
+
+
 def test_topics_recover_the_sections(spark, sample_dir):
     hrefs = {row["article_id"]: row["href"] for row in stored_rows(sample_dir, "news_corpus")}
     sections = defaultdict(Counter)

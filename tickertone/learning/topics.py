@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +11,8 @@ from tickertone.news.articles import current_articles
 from tickertone.operators.numbering import top_per_key
 from tickertone.workspace import checkpoint, checkpoint_measuring
 
-# Bounds the cluster centres, which every task holds.
-VOCABULARY_SIZE = 2**15
+# Every term is hashed to one of these dimensions, which bounds the centres that each task holds.
+N_DIMENSIONS = 2**16
 
 
 def cluster_topics(corpus: DataFrame, n_topics: int = 8, n_terms: int = 10) -> DataFrame:
@@ -30,7 +30,7 @@ def cluster_topics(corpus: DataFrame, n_topics: int = 8, n_terms: int = 10) -> D
 def _assign(articles: DataFrame, n_topics: int) -> DataFrame:
     """Add each article's `topic`, by the angle between TF-IDF vectors."""
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=N_DIMENSIONS),
         IDF(inputCol="counts", outputCol="weighted", minDocFreq=2),
         VectorAssembler(inputCols=["weighted", "floor"], outputCol="features"),
         KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", tol=1e-3, seed=1),

@@ -1,5 +1,7 @@
 """Extractive summaries: the sentences that best stand for the rest of their article."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,21 +11,20 @@ from pyspark.sql import functions as F
 from tickertone.functions.arrow_text import batch_tokens
 from tickertone.functions.text import collapse_space, is_blank, tokens
 
-# This many of the commonest terms get a weight of their own and are broadcast. All others are
-# rare, and share the full weight of 1.
-COMMON_TERMS = 50_000
+# Every term is counted in the slot that its CRC-32 picks, which bounds the broadcast at 16 MB.
+TERM_SLOTS = 2**22
 
 _SENTENCE_BREAK = r""" (?<=[.!?]["'”’)]? )(?=["'“‘(]?[\p{Lu}\d])"""
 
 
-def summarize(corpus: DataFrame, n_sentences: int = 2, max_length: int = 400) -> DataFrame:
+def summarize(corpus: DataFrame, n_sentences: int = 2) -> DataFrame:
     """(article_id, dt, href, summary) for every article; null where it has no text at all.
 
     A sentence scores by how often the rest of its article repeats its terms, with terms that are
     common in the corpus counting for little, and gains a little for coming early. Once one is
     picked its terms count no more, so the next says something new. The picks from the whole body
-    are given in their own order, and a summary over `max_length` ends in an ellipsis. An article
-    without a body is summarized from its synopsis.
+    are given whole and in their own order. An article without a body is summarized from its
+    synopsis.
     """
     source = F.when(is_blank(F.col("news")), F.col("synopsis")).otherwise(F.col("news"))
     texts = corpus.select("article_id", "dt", "href", F.coalesce(source, F.lit("")).alias("text"))
@@ -34,27 +35,27 @@ def summarize(corpus: DataFrame, n_sentences: int = 2, max_length: int = 400) ->
         return _best_places(articles, weights.value, n_sentences)
 
     picked = F.transform(F.array_distinct("places"), lambda place: F.get("sentences", place))
-    summary = F.col("summary")
-    shortened = F.regexp_replace(F.left(summary, F.lit(max_length)), r" \S*\z|.\z", "…")
-    fitted = F.when(F.length(summary) > max_length, shortened).when(summary != "", summary)
+    summary = F.nullif(F.array_join(picked, " "), F.lit(""))
     return (
         texts.withColumn("sentences", F.split(collapse_space(F.col("text")), _SENTENCE_BREAK))
         .withColumn("places", best_places("sentences"))
-        .withColumn("summary", F.array_join(picked, " "))
-        .select("article_id", "dt", "href", fitted.alias("summary"))
+        .select("article_id", "dt", "href", summary.alias("summary"))
     )
 
 
-def _term_weights(texts: DataFrame) -> pa.Table:
-    """Inverse document frequencies of the commonest terms, scaled to lie between 0 and 1."""
+def _term_weights(texts: DataFrame) -> np.ndarray:
+    """The inverse document frequency of each slot's terms, scaled to lie between 0 and 1."""
     n_texts = texts.count() + 1
-    terms = texts.select(F.explode(F.array_distinct(tokens(F.col("text")))).alias("term"))
-    common = terms.groupBy("term").count().orderBy(F.desc("count"), "term").limit(COMMON_TERMS)
+    slots = F.transform(F.array_distinct(tokens(F.col("text"))), lambda t: F.crc32(t) % TERM_SLOTS)
+    used = texts.select(F.explode(F.array_distinct(slots)).alias("slot")).groupBy("slot").count()
     weight = F.log(n_texts / F.col("count")) / F.log(F.lit(n_texts))
-    return common.select("term", weight.alias("weight")).toArrow()
+    found = used.select("slot", weight.alias("weight")).toArrow()
+    weights = np.ones(TERM_SLOTS, np.float32)
+    weights[found["slot"].to_numpy()] = found["weight"].to_numpy()
+    return weights
 
 
-def _best_places(articles: pa.ListArray, weights: pa.Table, n_picks: int) -> pa.Array:
+def _best_places(articles: pa.ListArray, weights: np.ndarray, n_picks: int) -> pa.Array:
     """For a batch of articles, each a list of sentences, the sorted places of the picked ones."""
     article_of = pc.list_parent_indices(articles).to_numpy()
     starts = np.searchsorted(article_of, np.arange(len(articles)))
@@ -77,12 +78,13 @@ def _best_places(articles: pa.ListArray, weights: pa.Table, n_picks: int) -> pa.
     return pa.array(np.sort(np.column_stack(picks)).tolist(), pa.list_(pa.int32()))
 
 
-def _term_uses(sentences: pa.Array, weights: pa.Table) -> tuple[np.ndarray, ...]:
+def _term_uses(sentences: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct (sentence, term) pairs as two arrays of indexes, and each term's weight."""
     words, owners = batch_tokens(sentences)
     is_word = pc.not_equal(words, "")
     terms = words.filter(is_word).dictionary_encode()
     n_terms = len(terms.dictionary)
     uses = pc.unique(owners.filter(is_word).to_numpy() * n_terms + terms.indices.to_numpy())
-    weight = weights["weight"].take(pc.index_in(terms.dictionary, weights["term"])).fill_null(1.0)
-    return *np.divmod(uses.to_numpy(), n_terms), weight.to_numpy()
+    digests = map(zlib.crc32, terms.dictionary.cast(pa.binary()).to_pylist())
+    slots = np.fromiter(digests, np.int64, n_terms) % TERM_SLOTS
+    return *np.divmod(uses.to_numpy(), n_terms), weights[slots]
