@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, by_hand
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, made_up_terms, stored_rows, utc, write_tables
 from tickertone import schemas
 from tickertone.functions.markup import anchors
 from tickertone.news import articles, queries, summaries
 from tickertone.plans import queries as plans
+from tickertone.streaming.queries import stream_news_articles
 
 
 @pytest.fixture(scope="module")
@@ -159,8 +160,56 @@ def test_every_article_gets_a_short_summary_in_its_own_words(spark, data_dir):
         summary = found[article["article_id"]]
         assert (summary is None) == (not words)
         if summary:
-            assert len(summary) <= 400
-            assert set(re.sub(r"\S*…$", "", summary).split()) <= set(words)
+            assert len(summary.split()) <= len(words) and set(summary.split()) <= set(words)
+
+
+def test_a_summary_holds_whole_sentences(spark):
+    sentence = f"Shares of {'very ' * 200}large banks did not rise."
+    corpus = spark.createDataFrame([(0, date(2024, 1, 1), "", None, sentence)], schemas.NEWS_CORPUS)
+    assert summaries.summarize(corpus).first().summary == sentence
+
+
+def test_the_rarest_terms_of_a_large_vocabulary_still_decide_the_pick(spark):
+    filler = " ".join(made_up_terms(60_000))
+    body = "Tariffs tighten. Cobalt crashes. Tariffs tighten. Cobalt crashes."
+    bodies = [body, *["Tariffs tighten."] * 7, *[filler] * 9]
+    rows = [(number, date(2024, 1, 1), "", None, news) for number, news in enumerate(bodies)]
+    found = summaries.summarize(spark.createDataFrame(rows, schemas.NEWS_CORPUS), n_sentences=1)
+    assert found.where("article_id = 0").first().summary == "Cobalt crashes."
+
+
+def test_summaries_match_the_stored_synopses_no_worse_than_the_first_sentences(spark, large_dir):
+    def overlap(text, synopsis):
+        ours, theirs = (set(re.findall("[a-z]+", each.lower())) for each in (text, synopsis))
+        return 2 * len(ours & theirs) / max(1, len(ours) + len(theirs))
+
+    found = dict(queries.summarize_news(spark, large_dir).select("article_id", "summary").collect())
+    of_picks = of_leads = 0
+    for article in stored_rows(large_dir, "news_corpus"):
+        if article["synopsis"] and (article["news"] or "").strip():
+            lead = " ".join(re.split(r"(?<=[.!?])\s+", article["news"])[:2])
+            of_leads += overlap(lead, article["synopsis"])
+            of_picks += overlap(found[article["article_id"]], article["synopsis"])
+    assert of_picks >= of_leads > 0
+
+
+def test_no_character_reference_stops_a_markup_job(spark, tmp_path):
+    # Deliberately corrupt: references of thousands of digits, one for "A" and one beyond Unicode.
+    odd = f"&#{'0' * 5000}65;&#{'7' * 5000};"
+    site, now = "https://a.example", utc("2024-01-30")
+    archive = f"{site}/archivelist/year-2012,month-1,starttime-40909.cms"
+    html = f'<a href="/markets/{odd}"><div class="artSyn" title="{odd}">Synopsis {odd}'
+    data_dir = write_tables(
+        tmp_path,
+        crawl_requests=[(1, site, "2012-01-01", "2012-01-01", now)],
+        page_store=[(1, archive, now, 200, html)],
+    )
+    read = "A\N{REPLACEMENT CHARACTER}"
+    blocks = queries.extract_article_blocks(spark, data_dir)
+    assert_rows(blocks.select("block_text"), [(f"Synopsis {read}",)])
+    links = queries.collect_market_links(spark, data_dir)
+    assert_rows(links.select("href"), [(f"{site}/markets/{read}",)])
+    assert_rows(stream_news_articles(spark, data_dir).select("news"), [(read,)])
 
 
 def test_a_summary_finds_the_point_at_the_end_of_a_long_article(spark):

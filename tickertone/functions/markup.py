@@ -29,6 +29,7 @@ _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?=[^a-z]))[^>]*+>?"
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|([a-z0-9]++(?:;|(?!=))))", _FLAGS)
 _CLASS_NAME = re.compile(r"\S+", _FLAGS)
+_LONG_REFERENCE = re.compile(r"&#(\d{9,})", _FLAGS)
 
 
 def _text_elements(names: Collection[str], content: str) -> str:
@@ -55,9 +56,14 @@ def _steps_to(name: str) -> re.Pattern:
     )
 
 
+def _decode_references(text: str) -> str:
+    # Python refuses to read a number of thousands of digits. Eight are beyond Unicode already.
+    return unescape(_LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], text))
+
+
 def _decode_entity(match: re.Match) -> str:
     # Inside an attribute only a whole name is an entity, so `?a=1&copy=2` stays as written.
-    return unescape(match[0]) if match[1] is None or match[1] in html5 else match[0]
+    return _decode_references(match[0]) if match[1] is None or match[1] in html5 else match[0]
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -70,7 +76,7 @@ def _attributes(source: str) -> dict[str, str]:
 
 def _text(markup: str) -> str:
     return "".join(
-        script or style or unescape(title or textarea or text)
+        script or style or _decode_references(title or textarea or text)
         for script, style, title, textarea, text in _TEXT_PIECE.findall(markup)
     )
 
