@@ -82,7 +82,9 @@ def test_percent_encoding(spark):
 def test_numbers_are_read_strictly(spark):
     unreadable = dict.fromkeys(["", " 1", "1\n", "1.0", "1e3", "+1", "١"])
     check(spark, numbers.parse_id, {str(2**63 - 1): 2**63 - 1, str(2**63): None, **unreadable})
-    check(spark, numbers.parse_count, {"-3": -3, str(2**31): None, **unreadable})
+    check(spark, lambda value: numbers.parse_id(value, signed=True), {"-5": -5, **unreadable})
+    counts = {"-3": -3, **dict.fromkeys([str(2**31), '"12"', "12.0", "1e3", "true", "null", "[1]"])}
+    check(spark, lambda value: numbers.parse_count(F.parse_json(value)), counts)
 
 
 def test_instants_are_read_and_written_in_utc(spark):
@@ -93,7 +95,12 @@ def test_instants_are_read_and_written_in_utc(spark):
             "2022-12-15T15:35:34.999Z": "2022-12-15T15:35:34.000Z",
             "2024-03-10T03:30:00+01:00": "2024-03-10T02:30:00.000Z",
             "1969-12-31T23:59:59.5Z": "1969-12-31T23:59:59.000Z",
+            "2024-01-29T08:05Z": "2024-01-29T08:05:00.000Z",
+            "2024-01-29T08:05:09,5Z": "2024-01-29T08:05:09.000Z",
+            "20240129T080509Z": "2024-01-29T08:05:09.000Z",
+            "20240129T08-0130": "2024-01-29T09:30:00.000Z",
             **dict.fromkeys(["2022-12-15T15:35:34", "2022-02-30T00:00:00Z", "now", ""]),
+            **dict.fromkeys(["2024-01-29T8:05Z", "2024-01-29T08:61Z", "2024-01-29T08:05:Z"]),
         },
     )
 

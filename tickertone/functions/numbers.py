@@ -1,14 +1,14 @@
-"""Strict readers for numbers that arrive as text."""
+"""Strict readers for the numbers in search responses."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: Column, signed: bool = False) -> Column:
     """Decimal digits that fit a BIGINT, else null. No digit is lost to floating point."""
-    return F.when(text.rlike(r"\A\d+\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A-?\d+\z" if signed else r"\A\d+\z"), text.try_cast("bigint"))
 
 
-def parse_count(text: Column) -> Column:
-    """A whole number that fits an INT, else null."""
-    return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("int"))
+def parse_count(value: Column) -> Column:
+    """A JSON integer that fits an INT, from a VARIANT. All else is null, even "12" and 12.0."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))

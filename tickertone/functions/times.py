@@ -10,7 +10,10 @@ DAY_SECONDS = 86_400
 
 _EPOCH = date(1970, 1, 1)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME_WITH_ZONE = r"T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
+_INSTANT = (
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
+    r"T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def utc_midnight(day: date) -> Column:
@@ -44,9 +47,13 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO 8601 time with `Z` or an offset, cut to whole seconds; null for any other text."""
-    instant = F.when(text.rlike(rf"\A{_DATE}{_TIME_WITH_ZONE}\z"), text.try_cast("timestamp"))
-    return F.timestamp_seconds(F.unix_seconds(instant))
+    """An ISO 8601 time with `Z` or an offset, cut to whole seconds; null for any other text.
+
+    The calendar date and the time may lack their separators, and the time its last parts.
+    """
+    spelled_out = F.regexp_replace(text, _INSTANT, "$1-$2-$3T$4:$5:$6$7")
+    filled = F.regexp_replace(spelled_out, r":(?!\d)", ":00")
+    return F.when(text.rlike(_INSTANT), filled.try_cast("timestamp"))
 
 
 def utc_clock(instant: Column) -> Column:

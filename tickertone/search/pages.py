@@ -4,12 +4,14 @@ A page is good if its status is 200 and its body is one complete JSON object. Ro
 run and a page number are copies of one page.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tickertone.operators.columns import with_column_once
 from tickertone.operators.joins import drop_ids
@@ -17,9 +19,10 @@ from tickertone.workspace import checkpoint_measuring
 
 PAGE_KEY = ["run_id", "page_no"]
 
-# Every value is decoded as text, so that an unreadable one spoils nothing but itself.
+# Counts keep their JSON type, and every other value is decoded as text, so that an unreadable one
+# spoils nothing but itself.
 _FIELD_TYPES = {
-    "public_metrics": "STRUCT<retweet_count: STRING, like_count: STRING>",
+    "public_metrics": "STRUCT<retweet_count: VARIANT, like_count: VARIANT>",
     "context_annotations": "ARRAY<STRUCT<entity: STRUCT<id: STRING, name: STRING>>>",
 }
 POST_FIELDS = ("id", "author_id", "created_at", "text", "lang", "public_metrics")
@@ -31,6 +34,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unfit",
 }
 
+# A key that no body can know, so none can close the envelope around it and forge its end.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def decode_pages(
     responses: DataFrame,
@@ -60,7 +66,7 @@ def decode_pages(
     if author_fields:
         parts.append(f"includes: STRUCT<users: {_list_type(author_fields)}>")
         columns["authors"] = page["includes"]["users"]
-    decoded = _with_page(responses, f"STRUCT<{', '.join(parts)}>")
+    decoded = _with_page(responses, StructType.fromDDL(f"STRUCT<{', '.join(parts)}>"))
     return decoded.withColumns(columns).drop("body", "_page")
 
 
@@ -69,25 +75,54 @@ def _list_type(fields: Sequence[str]) -> str:
     return f"ARRAY<STRUCT<{members}>>"
 
 
-def _with_page(responses: DataFrame, page_type: str) -> DataFrame:
+def _with_page(responses: DataFrame, page_type: StructType) -> DataFrame:
     """Add `_page`: the decoded body of a good page, else null.
 
-    Spark's JSON readers stop after the first value and never see text that follows it. Putting
-    the body inside an envelope that has a last field makes them read to its end.
+    Spark's JSON reader stops after the first value and never sees text that follows it. Listing
+    the body in front of a seal makes it read to the body's end.
+
+    The reader cannot tell broken JSON from valid JSON of an unexpected shape. So the few bodies
+    that did not fit are read again: once for no field, to judge them, and once piece by piece.
     """
-    envelope_fields = f"pages: ARRAY<{page_type}>, complete: BOOLEAN"
-    envelope = F.when(
-        F.col("status") == 200, F.concat(F.lit('{"pages":['), "body", F.lit('],"complete":true}'))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    strict = _opened(F.when(F.col("status") == 200, sealed), page_type)
+    read, unfit = F.col("_read"), F.col("_read.unfit")
+    loose = F.get(_opened(unfit, _with_lists_of_text(page_type))[_SEAL], 0)
+    page = F.when(_is_whole(read), F.get(read[_SEAL], 0)).when(
+        _is_whole(_opened(unfit, StructType())), _with_lists_read(loose, page_type)
     )
-    strict = F.from_json(envelope, f"STRUCT<{envelope_fields}, unfit: STRING>", _STRICT_JSON)
-    # `from_json` cannot tell broken JSON from valid JSON of an unexpected shape. The variant
-    # reader can, at twice the cost, so it gets only the bodies that did not fit.
-    lenient = F.try_variant_get(F.try_parse_json("_read.unfit"), "$", f"STRUCT<{envelope_fields}>")
-    either = F.when(F.col("_read.unfit").isNull(), F.col("_read").dropFields("unfit"))
-    read = with_column_once(responses, "_read", strict)
-    read = with_column_once(read, "_read", either.otherwise(lenient))
-    is_whole = F.col("_read.complete") & (F.array_size("_read.pages") == 1)
-    return read.withColumn("_page", F.when(is_whole, F.get("_read.pages", 0))).drop("_read")
+    with_read = with_column_once(responses, "_read", strict)
+    return with_column_once(with_read, "_page", page).drop("_read")
+
+
+def _opened(envelope: Column, page_type: StructType) -> Column:
+    listed = StructType([*page_type]).add(_SEAL, "boolean").simpleString()
+    return F.from_json(envelope, f"{_SEAL} ARRAY<{listed}>, unfit STRING", _STRICT_JSON)
+
+
+def _is_whole(opened: Column) -> Column:
+    listed = opened[_SEAL]
+    return opened["unfit"].isNull() & (F.array_size(listed) == 2) & F.get(listed, 1)[_SEAL]
+
+
+def _with_lists_of_text(kind: DataType) -> DataType:
+    """The type with every list left undecoded, since one odd element would spoil a whole list."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_lists_of_text(f.dataType)) for f in kind])
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind
+
+
+def _with_lists_read(value: Column, kind: DataType) -> Column:
+    """Decode, one by one, the elements that `_with_lists_of_text` left."""
+    if isinstance(kind, ArrayType):
+        loose = _with_lists_of_text(kind.elementType)
+        return F.transform(
+            value, lambda text: _with_lists_read(F.from_json(text, loose), kind.elementType)
+        )
+    for field in kind:
+        if _with_lists_of_text(field.dataType) != field.dataType:
+            value = value.withField(field.name, _with_lists_read(value[field.name], field.dataType))
+    return value
 
 
 def drop_copies(pages: DataFrame) -> DataFrame:

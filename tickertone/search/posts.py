@@ -20,10 +20,10 @@ def post_entries(pages: DataFrame) -> DataFrame:
     return pages.select("*", F.posexplode("posts").alias("pos", "post")).drop("posts")
 
 
-def _post_columns() -> list[Column]:
+def _post_columns(signed_ids: bool = False) -> list[Column]:
     """The typed columns of a decoded post. A missing or unreadable value is null."""
     return [
-        parse_id(F.col("post.id")).alias("tweet_id"),
+        parse_id(F.col("post.id"), signed_ids).alias("tweet_id"),
         parse_instant(F.col("post.created_at")).alias("created_at"),
         F.col("post.text").alias("tweet"),
         F.col("post.lang").alias("lang"),
@@ -32,10 +32,11 @@ def _post_columns() -> list[Column]:
     ]
 
 
-def page_posts(pages: DataFrame) -> DataFrame:
+def page_posts(pages: DataFrame, signed_ids: bool = False) -> DataFrame:
     """Every post on the pages in typed columns, with its place and its author's id."""
     author_id = F.col("post.author_id").alias("auth_id")
-    return post_entries(pages).select(*POST_PLACE, "fetched_at", author_id, *_post_columns())
+    columns = _post_columns(signed_ids)
+    return post_entries(pages).select(*POST_PLACE, "fetched_at", author_id, *columns)
 
 
 def with_first_run_author(posts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -69,12 +70,14 @@ def engaged_with_each_run_author(posts: DataFrame, pages: DataFrame, min_likes:
 
     Equal listings are counted before the join and multiplied out after the filter, so a busy
     author's posts meet a few distinct listings, and only pairs that are wanted are ever made.
+    Adaptive execution cannot see that growth coming, so the posts are first dealt out evenly.
     """
     listings = author_entries(pages).groupBy(*RUN_AUTHOR, "username", "verified").count()
     engaged = lookup(posts, listings, RUN_AUTHOR).where(is_engaged(min_likes))
     copies = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))
     unwanted = ["auth_id", "page_no", "pos", "fetched_at", "count", "copy"]
-    return engaged.withColumn("copy", copies).drop(*unwanted)
+    n_tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return engaged.repartition(n_tasks, *POST_PLACE).withColumn("copy", copies).drop(*unwanted)
 
 
 def field_problems(pages: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def field_problems(pages: DataFrame) -> DataFrame:
     post, metrics = F.col("post"), F.col("post.public_metrics")
 
     def check(field: str, value: Column, problem: Column) -> Column:
-        found = F.when(value.isNull(), "missing").otherwise(problem)
+        found = F.when(value.cast("string").isNull(), "missing").otherwise(problem)
         return F.struct(F.lit(field).alias("field"), found.alias("problem"))
 
     parsers = [

@@ -17,14 +17,15 @@ from tickertone.search.posts import POST_PLACE, page_posts, post_entries
 
 def latest_sightings(responses: DataFrame) -> DataFrame:
     """Each post as the search service last showed it."""
-    posts = page_posts(decode_pages(responses, author_fields=[])).drop("auth_id", "lang")
+    pages = decode_pages(responses, author_fields=[])
+    posts = page_posts(pages, signed_ids=True).drop("auth_id", "lang")
     return last_per_key(posts.dropna(subset="tweet_id"), ["tweet_id"], ["fetched_at", *POST_PLACE])
 
 
 def like_growth(responses: DataFrame) -> DataFrame:
     """Likes gained per hour between the first and last sighting of posts seen at several times."""
     sightings = post_entries(decode_pages(responses, ["id", "public_metrics"], [])).select(
-        parse_id(F.col("post.id")).alias("tweet_id"),
+        parse_id(F.col("post.id"), signed=True).alias("tweet_id"),
         "fetched_at",
         parse_count(F.col("post.public_metrics.like_count")).alias("likes"),
     )

@@ -15,8 +15,9 @@ pages AS (
 found AS (
     SELECT *, post ->> 'id' AS id_text, post ->> 'author_id' AS auth_id,
            post ->> 'created_at' AS time_text, post ->> 'text' AS tweet, post ->> 'lang' AS lang,
-           post ->> '$.public_metrics.retweet_count' AS retweet_text,
-           post ->> '$.public_metrics.like_count' AS like_text,
+           nullif((post -> '$.public_metrics.retweet_count')::TEXT, 'null') AS retweet_text,
+           nullif((post -> '$.public_metrics.like_count')::TEXT, 'null') AS like_text,
+           TRY_CAST(regexp_extract(id_text, '^-?\d+$') AS BIGINT) AS signed_id,
            TRY_CAST(regexp_extract(id_text, '^\d+$') AS BIGINT) AS tweet_id,
            date_trunc('second', timezone('UTC', TRY_CAST(
                regexp_extract(time_text, '^[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)$') AS TIMESTAMPTZ)))
@@ -148,8 +149,8 @@ FROM sized p"""
 LIKE_GROWTH = f"""
 WITH {SEARCH_PAGES},
 moments AS (
-    SELECT tweet_id, fetched_at, max(like_cnt) AS likes FROM found
-    WHERE tweet_id IS NOT NULL AND like_cnt IS NOT NULL GROUP BY ALL)
+    SELECT signed_id AS tweet_id, fetched_at, max(like_cnt) AS likes FROM found
+    WHERE signed_id IS NOT NULL AND like_cnt IS NOT NULL GROUP BY ALL)
 SELECT tweet_id, count(*) AS n_sightings, min(fetched_at) AS first_seen_at,
        max(fetched_at) AS last_seen_at, arg_min(likes, fetched_at) AS first_likes,
        arg_max(likes, fetched_at) AS last_likes,
