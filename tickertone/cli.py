@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,43 +20,54 @@ from tickertone.session import start_session
 from tickertone.sources.files import write_parquet
 from tickertone.streaming import queries as streaming
 
+_MODULES = (scheduled, plans, search, posts, news, reports, learning, streaming)
+
 # A command's keyword arguments of these types become its options.
-_OPTION_READERS = {str: str, str | None: str, int: int, float: float, date: date.fromisoformat}
+_OPTION_KINDS = {
+    str: {"type": str},
+    str | None: {"type": str},
+    Sequence[str]: {"action": "append"},
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+}
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of (spark, data_dir), by name."""
     return {
         name: function
-        for module in (scheduled, plans, search, posts, news, reports, learning, streaming)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickertone", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         about = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for option in inspect.signature(function).parameters.values():
-            if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_READERS:
+            if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_KINDS:
                 command.add_argument(
                     "--" + option.name.replace("_", "-"),
-                    type=_OPTION_READERS[option.annotation],
                     required=option.default is option.empty,
                     default=argparse.SUPPRESS,
+                    **_OPTION_KINDS[option.annotation],
                 )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one command, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickertone").setLevel(logging.INFO)

@@ -34,8 +34,8 @@ class SentimentModel(ABC):
         """Add `tone`, the label of the column `text` as -1, 0 or 1."""
         return self.with_label(rows, text, "tone").withColumn("tone", tone_of(F.col("tone")))
 
-    def balanced(self, rows: DataFrame, key: str) -> DataFrame:
-        """Stored rows, spread over as many tasks as suits the cost of this model."""
+    def balanced(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Stored rows, spread by their keys over as many tasks as suits the cost of this model."""
         return rows
 
     @abstractmethod

@@ -1,6 +1,7 @@
 """A pretrained transformer classifier, exported to ONNX, as a sentiment model."""
 
 import json
+import math
 from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tickertone.functions.scores import POLARITIES
 from tickertone.models.base import SentimentModel
-from tickertone.operators.columns import spread
 from tickertone.sources.files import local_path
 
 # Texts tokenized at once. The more there are, the better windows of like length can be grouped.
@@ -24,9 +25,11 @@ class PretrainedModel(SentimentModel):
     """The classifier in a folder that holds `model.onnx`, `tokenizer.json` and `config.json`.
 
     A plain path must be readable on every executor; a URI such as `hdfs://...` is distributed by
-    Spark. Each Python worker loads the model once. The labels and their order come from the
-    config's `id2label`. A text longer than `max_tokens` is scored whole, in consecutive windows
-    whose probabilities are averaged by their lengths.
+    Spark. Each Python worker loads the model once. `labels` names the polarity of each output, by
+    default as the config's `id2label` does. A text longer than `max_tokens` is scored whole, in
+    consecutive windows whose probabilities are averaged by their lengths.
+
+    A task gets about `rows_per_task` texts, which is some minutes of work for one core.
     """
 
     def __init__(
@@ -36,20 +39,30 @@ class PretrainedModel(SentimentModel):
         masks_text: bool = False,
         max_tokens: int = 512,
         tokens_per_batch: int = 16_384,
+        labels: Sequence[str] | None = None,
+        rows_per_task: int = 5_000,
     ):
         if local_path(folder) is None:
             spark.sparkContext.addFile(folder, recursive=True)
         names = json.loads((_local_copy(folder) / "config.json").read_text("utf-8"))["id2label"]
-        super().__init__([names[str(index)].lower() for index in range(len(names))], masks_text)
+        labels = labels or [names[str(index)].lower() for index in range(len(names))]
+        if len(labels) != len(names) or len(set(labels) & set(POLARITIES)) != len(names):
+            raise ValueError(
+                f"The model's {len(names)} outputs must be distinct ones of {POLARITIES}, not"
+                f" {list(labels)}. Name them in its config.json, or pass `labels`."
+            )
+        super().__init__(labels, masks_text)
+        self._rows_per_task = rows_per_task
         self._predict = predict_batch_udf(
             partial(WindowedClassifier, folder, max_tokens, tokens_per_batch),
             return_type=ArrayType(DoubleType()),
             batch_size=_TEXTS_PER_CALL,
         ).asNondeterministic()
 
-    def balanced(self, rows: DataFrame, key: str) -> DataFrame:
-        """Even a few hundred texts are worth sharing among all cores."""
-        return spread(rows, key)
+    def balanced(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Tasks are sized by rows, as a partition of the usual bytes would take hours."""
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(n_cores, math.ceil(rows.count() / self._rows_per_task)), *keys)
 
     def _with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         logits = self._predict(F.coalesce(text, F.lit("")))

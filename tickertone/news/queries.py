@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.models.pretrained import PretrainedModel
+from tickertone.models import choice
 from tickertone.models.token_weights import news_model
 from tickertone.news import articles, crawl, scoring, summaries
 from tickertone.sources.datasets import read_table
@@ -45,10 +45,11 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.revisions(_pages(spark, data_dir), news_model(spark, data_dir))
 
 
-def score_news(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_news(spark: SparkSession, data_dir: str, *, model_folder: str | None = None) -> DataFrame:
     """The label and class probabilities of every stored article."""
+    model = choice.for_news(spark, data_dir, model_folder)
     bodies = _corpus(spark, data_dir).drop("synopsis")
-    return scoring.with_scores(bodies, news_model(spark, data_dir))
+    return scoring.with_scores(model.balanced(bodies, "article_id"), model)
 
 
 def rank_news_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def rank_news_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_news_pretrained(spark: SparkSession, data_dir: str, *, model_folder: str) -> DataFrame:
     """The ranked class probabilities that a pretrained transformer gives every whole article."""
-    model = PretrainedModel(spark, model_folder)
+    model = choice.for_news(spark, data_dir, model_folder)
     return scoring.class_ranking(model.balanced(_corpus(spark, data_dir), "article_id"), model)
 
 

@@ -1,14 +1,16 @@
 """Named queries over the stored and scraped posts of a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.defaults import RUN_DATE
-from tickertone.models.token_weights import post_model
+from tickertone.models import choice
 from tickertone.posts import mentions, scans, stored
 from tickertone.sources.datasets import read_table
 
-_DAY_BEFORE_RUN = scans.Search(since=stored.lookback_day(RUN_DATE), until=RUN_DATE)
+_DAY_BEFORE_RUN = stored.lookback_day(RUN_DATE)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +31,19 @@ def engaged_labelled_posts(spark: SparkSession, data_dir: str, *, min_likes: int
     return stored.engaged_posts(read_table(spark, data_dir, "polar_tweets"), min_likes)
 
 
-def rescore_labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_labelled_posts(
+    spark: SparkSession, data_dir: str, *, model_folder: str | None = None
+) -> DataFrame:
     """The model's probability of each class for every labelled row."""
+    model = choice.for_posts(spark, data_dir, model_folder)
     labelled = read_table(spark, data_dir, "polar_tweets")
-    return stored.post_probabilities(labelled, post_model(spark, data_dir))
+    return stored.post_probabilities(model.balanced(labelled, "id"), model)
 
 
-def score_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_map(spark: SparkSession, data_dir: str, *, model_folder: str | None = None) -> DataFrame:
     """Every stored post's labels and probabilities as a JSON object, in order of rank."""
-    return stored.ranked_scores(_raw(spark, data_dir), post_model(spark, data_dir))
+    model = choice.for_posts(spark, data_dir, model_folder)
+    return stored.ranked_scores(model.balanced(_raw(spark, data_dir), "id"), model)
 
 
 def lookup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +58,17 @@ def union_post_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_posts(
-    spark: SparkSession, data_dir: str, *, search: scans.Search = _DAY_BEFORE_RUN
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    phrase: str = scans.Search.phrase,
+    lang: str = scans.Search.lang,
+    since: date = _DAY_BEFORE_RUN,
+    until: date = RUN_DATE,
+    with_retweets: bool = False,
 ) -> DataFrame:
-    """English originals about the index from the day before the run date."""
+    """Posts with a phrase; by default, English originals about the index from the day before."""
+    search = scans.Search(phrase, lang, since, until, with_retweets)
     found = scans.matching_posts(_scraped(spark, data_dir), search)
     post = ["tweet_id", "posted_at", "username", "verified", "content", "retweet_cnt", "like_cnt"]
     return found.select("scan_id", "seq", *post)
@@ -72,19 +86,46 @@ def most_liked_posts(
     return scans.page_by_likes(_scraped(spark, data_dir), size, skip)
 
 
-def select_influential_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_influential_posts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: int = scans.Selection.target,
+    budget: int = scans.Selection.budget,
+    most_liked_first: bool = False,
+) -> DataFrame:
     """Each scan's liked posts by verified authors, topped up to ten from much-liked others."""
-    return scans.influential_posts(_scraped(spark, data_dir))
+    selection = scans.Selection(target, budget, most_liked_first)
+    return scans.influential_posts(_scraped(spark, data_dir), selection)
 
 
-def engagement_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_tier_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: int = scans.Selection.target,
+    budget: int = scans.Selection.budget,
+) -> DataFrame:
     """Each scan's primary, reserve and dropped posts, and the top-up that it needs."""
-    return scans.tier_counts(_scraped(spark, data_dir))
+    return scans.tier_counts(_scraped(spark, data_dir), scans.Selection(target, budget))
 
 
-def influential_sentiment_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def influential_sentiment_digest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    phrase: str = scans.Search.phrase,
+    lang: str = scans.Search.lang,
+    target: int = scans.Selection.target,
+    model_folder: str | None = None,
+) -> DataFrame:
     """Each scan's influential posts about the index, with their polarity."""
-    return scans.sentiment_digest(_scraped(spark, data_dir), post_model(spark, data_dir))
+    return scans.sentiment_digest(
+        _scraped(spark, data_dir),
+        choice.for_posts(spark, data_dir, model_folder),
+        scans.Search(phrase, lang),
+        scans.Selection(target, most_liked_first=True),
+    )
 
 
 def mention_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
