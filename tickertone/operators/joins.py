@@ -45,15 +45,14 @@ def _filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int, how: s
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
-    """Spare costly work by dropping rows whose `key` is not wanted, if that needs no shuffle.
+    """Spare costly work by dropping the rows whose `key` is not wanted.
 
-    Only hashes of the keys are broadcast, and too many of them leave the rows as they are. So
-    some unwanted rows may stay, and an exact join has to follow.
+    Hashes of the keys are broadcast, or joined by a shuffle if `n_wanted` says that they are too
+    many. A row whose hash collides may stay, so an exact join has to follow.
     """
-    if n_wanted > MAX_BROADCAST_IDS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
+    hashed = rows.withColumn("_wanted", F.xxhash64(key))
+    return _filter_by_ids(hashed, hashes, "_wanted", n_wanted, "left_semi").drop("_wanted")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -17,6 +17,9 @@ from tickertone.workspace import checkpoint
 
 _WORD_BITS = 64
 
+# The deepest place in a ranking for which whole posts are gathered in one task.
+MAX_TOP_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -70,8 +73,16 @@ def ranked_by_likes(scraped: DataFrame) -> DataFrame:
 
 
 def page_by_likes(scraped: DataFrame, size: int, skip: int = 0) -> DataFrame:
-    """One page of that ranking, as whole posts. Each task keeps only its best few rows."""
-    return _flat(scraped).orderBy(*_by_likes()).offset(skip).limit(size)
+    """One page of that ranking, as whole posts.
+
+    For an early page each task keeps its best few rows. A deeper one is found by the ranks.
+    """
+    posts = _flat(scraped)
+    if skip + size <= MAX_TOP_ROWS:
+        return posts.orderBy(*_by_likes()).offset(skip).limit(size)
+    places = ranked_by_likes(scraped).where(F.col("like_rank").between(skip + 1, skip + size))
+    page = posts.join(places, ["scan_id", "seq"], "left_semi")
+    return page.select(*posts.columns).orderBy(*_by_likes())
 
 
 def _last_examined(scraped: DataFrame, budget: int) -> DataFrame:

@@ -9,8 +9,10 @@ from tickertone.models.base import SentimentModel
 from tickertone.news.articles import current_articles
 from tickertone.operators.columns import with_offsets
 from tickertone.operators.dedupe import last_per_key
+from tickertone.operators.joins import narrow_to
 from tickertone.posts.stored import current_labels
 from tickertone.reports.trends import daily_counts, total_likes
+from tickertone.workspace import checkpoint_measuring
 
 
 def article_tones(corpus: DataFrame, model: SentimentModel) -> DataFrame:
@@ -106,6 +108,8 @@ def shared_articles(labelled: DataFrame, corpus: DataFrame, model: SentimentMode
             F.min("created_at").alias("first_shared_at"),
         )
     )
-    linked = last_per_key(corpus, ["href"], ["article_id"]).join(reactions, "href")
+    reactions, found = checkpoint_measuring(reactions, n=F.count("*"))
+    linked = narrow_to(corpus, reactions, "href", found["n"])
     scored = model.with_label(linked, "news", "news_label")
-    return scored.select("href", "news_label", *reactions.drop("href").columns)
+    labels = last_per_key(scored, ["href"], ["article_id"]).select("href", "news_label")
+    return labels.join(reactions, "href")
