@@ -244,6 +244,27 @@ def _files(random: Random) -> list[tuple]:
     return [(name, content()) for name in names] + [("export/_SUCCESS", ""), ("empty.csv", "")]
 
 
+def _search_answers(random: Random) -> list[tuple]:
+    """Answers whose few cursors soon lead back to an earlier page, or to no row."""
+    return [
+        (run_id, token, random.choice([*[200] * 20, 429, None]), body)
+        for run_id in range(2, 60)
+        for token in ("", "a", "b", "c", "d")
+        for body in [random.choice([*[_body(random)] * 20, '{"data": [', None])]
+        if random.random() < 0.95
+    ]
+
+
+def _web_answers(random: Random) -> list[tuple]:
+    latest = {url: (status, html) for _, url, _, status, html in _pages(random)}
+    return [
+        (url, status, f"text/html; charset={charset}", encoded)
+        for url, (status, html) in latest.items()
+        for charset in [random.choice(["utf-8", "utf-16"])]
+        for encoded in [None if html is None else html.encode(charset)]
+    ]
+
+
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     random = Random(seed)
     labels = ["negative", "neutral", "positive"] * 3 + ["Positive", "unclear", None]
@@ -260,4 +281,6 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "news_labels": [(article_id, random.choice(labels)) for article_id in range(100, 450)],
         "corpus_files": _files(random),
         "model_weights": WEIGHTS,
+        "search_answers": _search_answers(random),
+        "web_answers": _web_answers(random),
     }

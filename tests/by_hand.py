@@ -64,12 +64,30 @@ def exact_date(text):
     return day if day.isoformat() == text else None
 
 
+def recorded_pages(data_dir):
+    """The status and html of each recorded answer, by address."""
+
+    def decoded(content_type, body):
+        if body[:2] in (b"\xff\xfe", b"\xfe\xff"):
+            return body.decode("utf-16", "replace")
+        declared = f"{content_type} {body[:1024].decode('latin-1')}".lower()
+        charset = re.search("utf-8|windows-1252|iso-8859-15?|euc-jp", declared)
+        is_utf8 = body.startswith(b"\xef\xbb\xbf") or not charset
+        return body.decode("utf-8-sig" if is_utf8 else charset[0], "replace")
+
+    return {
+        row["url"]: row | {"html": None if body is None else decoded(row["content_type"], body)}
+        for row in stored_rows(data_dir, "web_answers")
+        for body in [row["body"]]
+    }
+
+
 class Crawls:
     """The days and links of all crawl requests in a data folder."""
 
-    def __init__(self, data_dir):
+    def __init__(self, data_dir, latest=None):
         self.fetches = sorted(stored_rows(data_dir, "page_store"), key=lambda row: row["fetch_id"])
-        self.latest = {fetch["url"]: fetch for fetch in self.fetches}
+        self.latest = {fetch["url"]: fetch for fetch in self.fetches} if latest is None else latest
         self.requests = stored_rows(data_dir, "crawl_requests")
         self.days, self.links = [], []
         for request in self.requests:

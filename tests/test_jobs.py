@@ -1,26 +1,21 @@
 """What the jobs leave in their tables, also when they are stopped or run again."""
 
-import json
 from datetime import date
-from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, utc
-from tickertone import cli, schemas
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tickertone import cli
 from tickertone.defaults import RUN_DATE
+from tickertone.models import choice
 from tickertone.models.base import SentimentModel
 from tickertone.models.token_weights import POST_LABELS, post_model
-from tickertone.plans import collect, corpus, daily, ingest, labelling, queries, sql
+from tickertone.plans import corpus, daily, ingest, labelling, queries, sql
 from tickertone.plans.store import PostStore
-from tickertone.posts.stored import is_recent
 from tickertone.sources.datasets import read_table, table_path
-from tickertone.sources.tables import AppendTable
-from tickertone.sources.web import Politeness, Response
-
-UNHURRIED = Politeness(requests_per_second=1_000, n_tasks=2)
+from tickertone.streaming.sql import EVERY_ROW_LABELLED
 
 
 class FailingModel(SentimentModel):
@@ -94,6 +89,32 @@ def test_missing_labels_are_added_once(spark, awkward_dir, store):
     assert labelling.label_missing(store, model).isEmpty()
 
 
+def test_a_stopped_labelling_of_all_rows_resumes(spark, awkward_dir, store, monkeypatch):
+    def append_and_stop(rows, batch):
+        type(store.labelled).append(store.labelled, rows, batch)
+        raise InterruptedError
+
+    model = post_model(spark, awkward_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.labelled, "append", append_and_stop)
+        labelling.label_all(store, model, "all", rows_per_part=100)
+    assert store.labelled.read_batch("all-1").count() == 100
+
+    added = labelling.label_all(store, model, "all", rows_per_part=300)
+    new_id = "(SELECT max(id) FROM polar_tweets) + row_number() OVER (ORDER BY raw_id) AS id"
+    expected = f"SELECT {new_id}, * EXCLUDE (raw_id) FROM ({EVERY_ROW_LABELLED})"
+    assert_matches_sql(added, awkward_dir, expected)
+
+
+def test_a_stopped_daily_run_in_a_database_resumes(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the model is down"):
+        patch.setattr(choice, "for_posts", lambda *_: FailingModel(POST_LABELS, False))
+        queries.daily_run_database(spark, awkward_dir, output=str(tmp_path))
+    for _ in range(2):
+        labelled = queries.daily_run_database(spark, awkward_dir, output=str(tmp_path))
+        assert_matches_sql(labelled, awkward_dir, sql.DATABASE_LABELS)
+
+
 def test_a_replay_resumes_and_keeps_ids_unique_and_gap_free(spark, awkward_dir, store):
     first_day = [date(2024, 1, 28)]
     queries.replay_daily_runs(spark, awkward_dir, run_dates=first_day, output=store.folder)
@@ -101,7 +122,7 @@ def test_a_replay_resumes_and_keeps_ids_unique_and_gap_free(spark, awkward_dir,
     assert_matches_sql(resumed, awkward_dir, sql.REPLAY_REPORT)
     for stored in (store.raw, store.labelled):
         added = sorted(row.id for row in spark.read.parquet(stored.folder.path).collect())
-        assert added == list(range(added[0], stored.largest("id") + 1))
+        assert added == list(range(added[0], stored.largest_id() + 1))
         assert stored.read().select("id").distinct().count() == stored.read().count()
 
 
@@ -139,71 +160,6 @@ def test_the_corpus_job_reports_its_stages(spark, data_dir, tmp_path):
     }
 
 
-def test_search_runs_are_paged_to_their_end(spark, tmp_path):
-    def service(request):
-        asked = parse_qs(urlsplit(request["url"]).query)
-        page_no = int(asked.get("pagination_token", ["1"])[0])
-        if asked["query"] == ["fails & stops"] and page_no == 2:
-            return Response(429, "", b"slow down")
-        meta = {"next_token": str(page_no + 1)} if page_no < 3 else {}
-        return Response(200, "application/json", json.dumps({"meta": meta}).encode())
-
-    start = utc("2024-01-30")
-    rows = [(1, start, "all", True), (2, start, "first", False), (3, start, "fails & stops", True)]
-    runs = spark.createDataFrame(rows, schemas.SEARCH_RUNS)
-    responses = AppendTable(spark, str(tmp_path), schemas.SEARCH_RESPONSES)
-    for _ in range(2):
-        collect.land_responses(runs, responses, service, UNHURRIED)
-        assert_rows(
-            responses.read().select("run_id", "page_no", "request_token", "status"),
-            [(run_id, 1, None, 200) for run_id in (1, 2, 3)]
-            + [(1, 2, "2", 200), (1, 3, "3", 200), (3, 2, "2", 429)],
-        )
-
-
-def test_a_crawl_lands_pages_and_retries_only_failures(spark, tmp_path):
-    def site(request):
-        if "archivelist" in request["url"]:
-            return Response(200, "text/html", b'<a href="/markets/up"><a href="/markets/down">')
-        if request["url"].endswith("down"):
-            raise TimeoutError("no answer")
-        return Response(200, "text/html; charset=latin-1", b'<div class="artSyn">Synopsis B\xf6rse')
-
-    request = (1, "https://a.example", "2012-01-01", "2012-01-02", utc("2024-01-30"))
-    requests = spark.createDataFrame([request], schemas.CRAWL_REQUESTS)
-    pages = AppendTable(spark, str(tmp_path / "pages"), schemas.FETCHED_PAGES)
-    for _ in range(2):
-        collect.crawl_sites(requests, pages, site, UNHURRIED)
-
-    timeout = (None, "TimeoutError: no answer")
-    outcomes = [(200, None), (200, None), timeout, (200, None), timeout]
-    expected = [(fetch_id, *outcome) for fetch_id, outcome in enumerate(outcomes, 1)]
-    assert_rows(pages.read().select("fetch_id", "status", "error"), expected)
-    built = corpus.build_corpus(requests, pages.read(), str(tmp_path / "corpus"))
-    assert_rows(built.rows.select("dt", "news"), [(date(2012, 1, day), "Börse") for day in (1, 2)])
-
-
-def test_a_stopped_crawl_keeps_what_it_has_landed(spark, tmp_path, monkeypatch):
-    def site(_request):
-        return Response(200, "text/html", b"<p>No news today")
-
-    def append_and_stop(rows, batch):
-        AppendTable.append(pages, rows, batch)
-        raise InterruptedError("stopped")
-
-    request = (1, "https://a.example", "2012-01-01", "2012-01-30", utc("2024-01-30"))
-    requests = spark.createDataFrame([request], schemas.CRAWL_REQUESTS)
-    pages = AppendTable(spark, str(tmp_path), schemas.FETCHED_PAGES)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(pages, "append", append_and_stop)
-        collect.crawl_sites(requests, pages, site, UNHURRIED, pages_per_landing=10)
-    assert 0 < pages.read().count() < 30
-
-    collect.crawl_sites(requests, pages, site, UNHURRIED, pages_per_landing=10)
-    assert_rows(pages.read().select("fetch_id"), zip(range(1, 31)))
-    assert pages.read().select("url").distinct().count() == 30
-
-
 def test_the_daily_command_starts_its_own_tables(spark, table, tmp_path):
     for name in ("search_runs", "search_responses", "model_weights"):
         table(name).write.parquet(table_path(str(tmp_path), name))
@@ -212,6 +168,6 @@ def test_the_daily_command_starts_its_own_tables(spark, table, tmp_path):
     n_posts = spark.read.parquet(str(tmp_path / "result")).count()
     cli.main([*command, "--run-name", "again"])
 
-    recent = read_table(spark, str(tmp_path), "raw_tweets").where(is_recent(date(2024, 1, 28)))
+    recent = PostStore(spark, str(tmp_path)).raw.read(after=date(2024, 1, 27))
     labelled = read_table(spark, str(tmp_path), "polar_tweets")
     assert (recent.count(), labelled.count()) == (2 * n_posts, 3 * n_posts) != (0, 0)

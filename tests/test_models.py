@@ -10,12 +10,16 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from tests import by_hand
-from tests.support import assert_rows, final_plan, rows_of
+from tests.onnx_model import model_files
+from tests.support import assert_rows, final_plan, rows_of, run_sql
 from tickertone.functions.arrow_text import batch_tokens
-from tickertone.models.pretrained import WindowedClassifier
-from tickertone.models.token_weights import POST_LABELS, TokenModel, post_model
+from tickertone.models.pretrained import PretrainedModel, WindowedClassifier
+from tickertone.models.token_weights import POST_LABELS, TokenModel, news_model, post_model
+from tickertone.news import queries as news
+from tickertone.plans import queries as plans
 from tickertone.posts import queries
 from tickertone.sources.datasets import read_table
+from tickertone.streaming.sql import EVERY_ROW_LABELLED
 
 # The padding token has large weights, so that any use of it shows.
 EMBEDDING = {"<s>": [0, 0], "<pad>": [0, 99], "<unk>": [0, 0], "up": [0, 1], "down": [1, 0]}
@@ -86,3 +90,61 @@ def test_score_maps_lead_with_the_label(spark, data_dir):
         scores = json.loads(found[row_id] or "{}")
         assert next(iter(scores), None) == label
         assert [scores.get(name) for name in model.labels] == chances
+
+
+def exported(model, folder):
+    for name, content in model_files(model).items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+@pytest.fixture
+def post_folder(spark, sample_dir, tmp_path):
+    return exported(post_model(spark, sample_dir), tmp_path)
+
+
+@pytest.fixture
+def news_folder(spark, sample_dir, tmp_path):
+    return exported(news_model(spark, sample_dir), tmp_path)
+
+
+def test_a_pretrained_model_labels_posts_as_its_weights_do(spark, sample_dir, post_folder):
+    labelled = plans.label_posts_pretrained(spark, sample_dir, model_folder=post_folder)
+    assert labelled.count() == len(run_sql(sample_dir, EVERY_ROW_LABELLED))
+    in_one_window = "coalesce(length(tweet), 0) <= 1000"
+    expected = f"SELECT * EXCLUDE (raw_id) FROM ({EVERY_ROW_LABELLED}) WHERE {in_one_window}"
+    assert_rows(labelled.where(in_one_window).drop("id"), rows_of(run_sql(sample_dir, expected)))
+
+
+def test_a_pretrained_model_scores_long_articles_in_pieces(spark, sample_dir, news_folder):
+    pieces = {row.article_id: row for row in news.score_long_articles(spark, sample_dir).collect()}
+    assert max(row.n_pieces for row in pieces.values()) > 1
+    ranked = news.score_news_pretrained(spark, sample_dir, model_folder=news_folder).collect()
+    assert len(ranked) == news.rank_news_classes(spark, sample_dir).count()
+    for row in ranked:
+        expected = pieces[row.article_id][f"p_{row.label}"] if row.article_id in pieces else 1 / 3
+        assert row.probability == pytest.approx(expected, abs=6e-5)
+
+
+@pytest.mark.parametrize(
+    "query", [queries.score_map, queries.rescore_labelled_posts, plans.score_csv_corpus]
+)
+def test_scoring_jobs_use_the_model_folder(spark, sample_dir, awkward_dir, tmp_path, query):
+    folder = exported(post_model(spark, awkward_dir), tmp_path)
+    own, stored = (rows_of(query(spark, sample_dir, model_folder=each)) for each in (folder, None))
+    assert len(own) == len(stored) and set(own) != set(stored)
+
+
+def test_pretrained_tasks_are_sized_by_rows(spark, post_folder):
+    model = PretrainedModel(spark, post_folder, rows_per_task=10)
+    assert model.balanced(spark.range(5_000), "id").rdd.getNumPartitions() == 500
+
+
+def test_unknown_labels_fail_at_once_unless_they_are_named(spark, tmp_path):
+    config = {"id2label": {"0": "LABEL_0", "1": "LABEL_1"}}
+    (tmp_path / "config.json").write_text(json.dumps(config))
+    for labels in (None, ["negative"], ["negative", "negative"]):
+        with pytest.raises(ValueError, match="outputs must be"):
+            PretrainedModel(spark, str(tmp_path), labels=labels)
+    named = ("negative", "positive")
+    assert PretrainedModel(spark, str(tmp_path), labels=named).labels == named

@@ -1,22 +1,29 @@
 """Properties of the physical plans that matter only at scale, and so no result would reveal."""
 
 import re
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, final_plan, rows_of, utc
+from tickertone import schemas
 from tickertone.defaults import RUN_DATE
+from tickertone.functions import markup
 from tickertone.news import crawl
 from tickertone.news import queries as news
-from tickertone.operators import joins
+from tickertone.operators import joins, pagerank
 from tickertone.plans import queries as plans
 from tickertone.posts import queries as posts
-from tickertone.posts.stored import is_recent
+from tickertone.posts import scans
+from tickertone.posts.stored import lookback_day
 from tickertone.reports import queries as reports
 from tickertone.reports.trends import daily_counts
 from tickertone.search import queries as search
 from tickertone.session import overriding
-from tickertone.sources.datasets import read_table
+from tickertone.sources.datasets import read_table, table_path
+from tickertone.sources.tables import PostTable
+from tickertone.workspace import checkpoint
 
 
 @pytest.fixture(autouse=True)
@@ -25,8 +32,10 @@ def unabridged_plans(spark):
         yield
 
 
-def test_the_lookback_and_the_search_reach_the_scan(spark, sample_dir):
-    recent = read_table(spark, sample_dir, "raw_tweets").where(is_recent(RUN_DATE))
+def test_the_lookback_and_the_search_reach_the_scan(spark, sample_dir, tmp_path):
+    base = table_path(sample_dir, "raw_tweets")
+    stored = PostTable(spark, str(tmp_path), schemas.RAW_POSTS, base)
+    recent = stored.read(after=lookback_day(RUN_DATE))
     assert "GreaterThan(created_at," in final_plan(recent)
     searched = final_plan(posts.search_posts(spark, sample_dir))
     for pushed in ("EqualTo(lang,en)", "IsNull(retweet_of)", "LessThan(posted_at,"):
@@ -51,7 +60,7 @@ def test_daily_counts_read_no_text_and_never_sort(spark, sample_dir):
     ],
 )
 def test_a_response_is_parsed_once(spark, sample_dir, query):
-    assert final_plan(query(spark, sample_dir)).count("from_json(") == 1
+    assert final_plan(query(spark, sample_dir)).count('concat({"seal_') == 1
 
 
 @pytest.mark.parametrize(
@@ -75,8 +84,92 @@ def test_markup_and_scored_texts_are_never_shuffled(spark, sample_dir):
 
     tables = [read_table(spark, sample_dir, name) for name in ("crawl_requests", "page_store")]
     assert shuffled(crawl.market_links(*tables)) == {"paths"}
-    assert shuffled(crawl.linked_articles(*tables)) == {"blocks", "has_page", "has_article"}
+    assert shuffled(crawl.linked_articles(*tables)) == {"synopsis", "news", "has_page"}
     assert shuffled(reports.posts_versus_news_daily(spark, sample_dir)) == {"created_at", "tone"}
+    assert shuffled(reports.shared_article_reactions(spark, sample_dir)) == {"news_label"}
+
+
+def test_the_lookback_opens_only_its_days_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    table = PostTable(plain, str(tmp_path), schemas.RAW_POSTS)
+    days = [None, "2024-01-01", "2024-01-29", "2024-01-29 00:00:01", "2024-01-31"]
+    for n, day in enumerate(days):
+        row = (n, None, day and utc(day), *[None] * 6)
+        table.append(plain.createDataFrame([row], schemas.RAW_POSTS).coalesce(1), f"run-{n}")
+
+    recent = table.read(after=date(2024, 1, 29))
+    assert re.search(r"PartitionFilters: \[[^]]*created_date#\d+ >= 2024-01-29", final_plan(recent))
+    assert len(recent.inputFiles()) == 3
+    assert_rows(recent.select("id"), [(3,), (4,)])
+
+    for file in tmp_path.rglob("part-*.parquet"):
+        assert pq.read_metadata(file).schema[2].physical_type == "INT64"
+        # Deliberately corrupted, so that any scan for the largest id would fail.
+        file.write_bytes(b"unreadable")
+    assert PostTable(plain, str(tmp_path), schemas.RAW_POSTS).largest_id() == 4
+
+
+@pytest.mark.parametrize(
+    "job", [plans.ingest_posts, plans.ingest_new_posts, plans.ingest_first_pages]
+)
+def test_an_ingest_checkpoints_post_text_once(spark, awkward_dir, job, monkeypatch):
+    frame, columns = type(spark.range(0)), []
+    cut = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: columns.extend(rows.columns) or cut(rows))
+    job(spark, awkward_dir)
+    assert columns.count("posts") + columns.count("tweet") == 1
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [joins.MAX_BROADCAST_IDS, 0])
+def test_a_short_crawl_parses_only_its_own_pages(spark, monkeypatch, max_broadcast_ids):
+    def counting(parse, counter):
+        return lambda *arguments: counter.add(1) or parse(*arguments)
+
+    n_parsed = {name: spark.sparkContext.accumulator(0) for name in ("_anchors", "_blocks")}
+    for name, counter in n_parsed.items():
+        monkeypatch.setattr(markup, name, counting(getattr(markup, name), counter))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", max_broadcast_ids)
+
+    def crawl_until(day):
+        request = (1, "https://a.example", "2012-01-01", day, utc("2024-01-30"))
+        return spark.createDataFrame([request], schemas.CRAWL_REQUESTS)
+
+    pages = crawl.archive_days(crawl_until("2014-12-31")).selectExpr(
+        """stack(2, serial, url, '<a href="/markets/' || serial || '">',
+                    -serial, site || '/markets/' || serial, '<div class=artSyn>Synopsis Up')
+           AS (fetch_id, url, html)"""
+    )
+    linked = crawl.linked_articles(crawl_until("2012-01-01"), checkpoint(pages))
+    assert_rows(linked.select("href", "news"), [("https://a.example/markets/40909", "Up")])
+    assert [counter.value for counter in n_parsed.values()] == [1, 1]
+
+
+def test_posts_are_dealt_out_before_they_are_multiplied(spark, sample_dir):
+    plan = final_plan(search.engaged_search_posts(spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning\(run_id#\w+, page_no#\w+, pos#", plan)
+
+
+def test_cleaned_articles_are_not_cleaned_again_for_the_result(spark, sample_dir):
+    assert "regexp_replace" not in final_plan(plans.clean_articles(spark, sample_dir))
+
+
+def test_a_deep_page_of_a_ranking_is_not_gathered_in_one_task(spark, awkward_dir, monkeypatch):
+    expected = rows_of(posts.most_liked_posts(spark, awkward_dir, size=50, skip=900))
+    monkeypatch.setattr(scans, "MAX_TOP_ROWS", 100)
+    page = posts.most_liked_posts(spark, awkward_dir, size=50, skip=900)
+    assert rows_of(page) == expected and "TakeOrdered" not in final_plan(page)
+
+
+def test_pagerank_leaves_adaptive_execution_on_for_other_queries(spark, monkeypatch):
+    converge, seen = pagerank._converge, []
+
+    def watched(*arguments):
+        seen.append(spark.conf.get("spark.sql.adaptive.enabled"))
+        return converge(*arguments)
+
+    monkeypatch.setattr(pagerank, "_converge", watched)
+    pagerank.pagerank(spark.createDataFrame([("a", "b", 1)], ["source", "target", "weight"]))
+    assert seen == ["true"]
 
 
 @pytest.mark.parametrize(

@@ -15,12 +15,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, utc
+from tests.support import assert_rows, final_plan, rows_of, stored_rows, utc
 from tickertone import schemas
+from tickertone.session import overriding
 from tickertone.sources import corpus_csv, web
 from tickertone.sources.database import DatabaseTable, embedded_database
+from tickertone.sources.files import Folder
 from tickertone.sources.tables import AppendTable, KeyedTable
-from tickertone.workspace import shared_folder
+from tickertone.workspace import Scratch, shared_folder
 
 
 def failing_halfway(spark):
@@ -29,8 +31,9 @@ def failing_halfway(spark):
 
 
 def test_a_batch_is_appended_by_name_once_or_not_at_all(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "new" / "table"), "id BIGINT, value STRING")
-    assert table.largest("id") == 0
+    path = str(tmp_path / "new" / "table")
+    table = AppendTable(spark, path, "id BIGINT, value STRING", serial="id")
+    assert table.largest_id() == 0
     rows = spark.createDataFrame([("a", 5)], "value STRING, id BIGINT")
     for batch in ("one", "one", "two"):
         assert_rows(table.append(rows, batch), [(5, "a")])
@@ -45,10 +48,10 @@ def test_a_batch_is_appended_by_name_once_or_not_at_all(spark, tmp_path):
 
 
 def test_the_largest_id_need_not_be_in_the_newest_batch(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id BIGINT")
+    table = AppendTable(spark, str(tmp_path), "id BIGINT", serial="id")
     for batch, n_rows, largest in (("a", 3, 2), ("b", 9, 8), ("c", 5, 8), ("d", 0, 8)):
         table.append(spark.range(n_rows), batch)
-        assert table.largest("id") == largest
+        assert table.largest_id() == largest
 
 
 def test_stored_times_carry_statistics_for_filters_to_skip_by(spark, tmp_path):
@@ -92,7 +95,7 @@ def test_every_value_survives_csv(spark, tmp_path, header, compression):
 def test_a_written_corpus_can_be_imported_as_an_export(spark, tmp_path):
     rows = [(date(2012, 1, 1), "a,b", 'say "hi"\n', " back\\slash, ")]
     corpus_csv.write_corpus(spark.createDataFrame(rows, schemas.ARTICLE), str(tmp_path / "export"))
-    records = corpus_csv.export_records(corpus_csv.read_export_files(spark, str(tmp_path)))
+    records = corpus_csv.read_export(spark, str(tmp_path))
     assert_rows(records.select(*corpus_csv.HEADER), rows)
 
 
@@ -104,6 +107,25 @@ def test_one_very_large_export_file_is_read_whole(spark):
     assert_rows(problems, [(None, 'b"\n', 200_000), ("open_quote", None, 1)])
 
 
+def test_an_export_on_disk_is_streamed_and_read_by_the_same_rules(spark, awkward_dir, tmp_path):
+    files = [(row["file_name"], row["content"]) for row in stored_rows(awkward_dir, "corpus_files")]
+    records = '2012-01-01,a,"b\\"\n",c\n' * 100_000
+    files.append(("large.csv", f'Dt,href,Synopsis,News\n{records}one field\n,,,"never closed'))
+    (tmp_path / "export").mkdir()
+    for name, content in files:
+        (tmp_path / name).write_bytes(content.encode())
+    streamed = corpus_csv.read_export(spark, str(tmp_path)).drop("file_name")
+    held = corpus_csv.export_records(spark.createDataFrame(files, schemas.CORPUS_FILES))
+    assert "FileScan csv" in final_plan(streamed.limit(1))
+
+    def outcomes(records):
+        is_good = F.col("problem").isNull()
+        fields = [F.when(is_good, F.col(name)).alias(name) for name in corpus_csv.HEADER]
+        return records.groupBy("problem", *fields).count()
+
+    assert_rows(outcomes(streamed), rows_of(outcomes(held)))
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """Opens a table in a JVM whose zone skips an hour in March and repeats one in November."""
@@ -127,8 +149,8 @@ def posts(spark):
 
 
 def test_the_database_returns_values_unchanged_and_takes_an_id_once(database, posts):
-    database().append(posts.where("id < 2"))
-    database().append(posts.select(*reversed(posts.columns)))
+    database().append_missing(posts.where("id < 2"))
+    database().append_missing(posts.select(*reversed(posts.columns)))
     assert_rows(database().read(), rows_of(posts))
     assert_rows(database().read(after=date(2024, 3, 10)), rows_of(posts.where("id < 3")))
 
@@ -142,13 +164,21 @@ def test_a_database_task_that_commits_twice_does_no_harm(database, posts, monkey
         write(writer.mode("append"), *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    database().append(posts)
+    database().append_missing(posts)
+    assert_rows(database().read(), rows_of(posts))
+
+
+def test_a_database_batch_is_appended_once(database, posts):
+    early, late = posts.where("id < 2"), posts.where("id >= 2")
+    for rows, batch in ((early, "a"), (posts.limit(0), "none"), (late, "b"), (early, "a")):
+        assert_rows(database().append(rows, batch), rows_of(rows))
+    assert database().largest_id() == 9 and not database().has_batch("c")
     assert_rows(database().read(), rows_of(posts))
 
 
 def test_the_database_refuses_repeated_ids(database, posts):
     with pytest.raises(ValueError, match="repeat an id"):
-        database().append(posts.union(posts))
+        database().append_missing(posts.union(posts))
 
 
 @pytest.mark.parametrize(
@@ -250,3 +280,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    shared = Folder(spark, shared_folder(spark))
+    with Scratch(spark) as outer:
+        kept, folders = outer.table(spark.range(3)), shared.names("scratch-")
+        with Scratch(spark) as inner:
+            assert inner.table(kept).count() == 3
+        assert shared.names("scratch-") == folders and kept.count() == 3
+    assert len(shared.names("scratch-")) == len(folders) - 1
+
+
+def test_overrides_may_end_in_any_order(spark):
+    name = "spark.sql.files.minPartitionNum"
+    first, second = overriding(spark, {name: "1"}), overriding(spark, {name: "2"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None

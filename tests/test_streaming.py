@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, utc, write_tables
 from tickertone.plans.sql import PAGE_VERDICTS
 from tickertone.plans.store import PostStore
 from tickertone.sources.datasets import read_table
@@ -102,3 +102,22 @@ def test_failed_pages_are_quarantined_once(spark, run_in_deliveries, awkward_dir
     failed = f"SELECT run_id, page_no, status, verdict, error_body FROM ({PAGE_VERDICTS})"
     expected = rows_of(run_sql(awkward_dir, failed + " WHERE n_posts IS NULL"))
     assert_rows(PostStore(spark, str(tmp_path / "output")).rejected_pages.read(), expected)
+
+
+def test_the_state_of_the_article_stream_does_not_grow_with_the_texts(spark, tmp_path):
+    def state_bytes(n_characters):
+        html = f"<div class=artSyn>Synopsis {Random(1).randbytes(n_characters).hex()}"
+        page = (1, "https://a.example", utc("2024-01-30"), 200, html)
+        data_dir = write_tables(tmp_path / f"in-{n_characters}", page_store=[page])
+        output = tmp_path / f"out-{n_characters}"
+        assert queries.stream_news_articles(spark, data_dir, output=str(output)).count() == 1
+        return sum(file.stat().st_size for file in output.glob("_progress/state/**/*.changelog"))
+
+    assert 0 < state_bytes(10) == state_bytes(100_000)
+
+
+def test_a_batch_with_nothing_to_quarantine_adds_no_folder(spark, tmp_path):
+    response = (1, 1, utc("2024-01-30"), None, 200, '{"data": [{"id": "1"}]}')
+    data_dir = write_tables(tmp_path / "in", search_responses=[response])
+    assert queries.stream_ingest_posts(spark, data_dir, output=str(tmp_path / "out")).count() == 1
+    assert not list(tmp_path.glob("out/quarantine/*/*"))

@@ -19,9 +19,6 @@ BLOCK_CLASSES = ("artText", "artSyn")
 SYNOPSIS_HEADING = "Synopsis"
 FAILED_BODY = "ERR-RTF"
 
-# Cleaning reads a summary and a body, and ignores any block after them.
-BLOCKS_USED = 2
-
 ARTICLE_KEY = ["dt", "href"]
 
 
@@ -42,7 +39,13 @@ def block_rows(pages: DataFrame) -> DataFrame:
 
 
 def clean(articles: DataFrame) -> DataFrame:
-    """Replace `blocks` by `synopsis` and `news`, dropping rows that have only blank blocks.
+    """Replace `blocks` by `synopsis` and `news`, dropping rows that have only blank blocks."""
+    usable = with_column_once(articles, "blocks", _without_blanks(F.col("blocks")))
+    return with_texts(usable.where(F.array_size("blocks") > 0))
+
+
+def with_texts(articles: DataFrame) -> DataFrame:
+    """Replace `blocks`, none of them blank, by `synopsis` and `news`; null if there are none.
 
     Blocks are told apart by position. The first loses the length of the heading and is the
     synopsis. The second is the body; where it is absent or failed, the synopsis stands in.
@@ -50,13 +53,7 @@ def clean(articles: DataFrame) -> DataFrame:
     first, second = F.get("blocks", 0), F.get("blocks", 1)
     synopsis = trim_space(F.substr(first, F.lit(len(SYNOPSIS_HEADING) + 1)))
     news = F.when(second != FAILED_BODY, collapse_space(second)).otherwise(F.col("synopsis"))
-    return (
-        with_column_once(articles, "blocks", _without_blanks(F.col("blocks")))
-        .where(first.isNotNull())
-        .withColumn("synopsis", synopsis)
-        .withColumn("news", news)
-        .drop("blocks")
-    )
+    return articles.withColumn("synopsis", synopsis).withColumn("news", news).drop("blocks")
 
 
 def current_articles(corpus: DataFrame) -> DataFrame:

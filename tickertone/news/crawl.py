@@ -1,6 +1,7 @@
 """Walking a site's daily archive through the page store.
 
-Pages are reduced to their links or text blocks where they lie, so markup is never shuffled.
+Only the pages that a crawl wants are parsed, however large the store has grown. They are reduced
+to their links or cleaned texts before they meet the days and links that lead to them.
 """
 
 from datetime import date
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.markup import anchors
 from tickertone.functions.times import parse_date, utc_day
-from tickertone.news.articles import BLOCKS_USED, with_blocks
+from tickertone.news.articles import with_blocks, with_texts
 from tickertone.operators.columns import spread
 from tickertone.operators.dedupe import last_per_key
 from tickertone.operators.joins import lookup, narrow_to
@@ -84,14 +85,17 @@ def _days_with_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
         & anchor["href"].contains(WANTED_SECTION)
         & ~anchor["href"].contains(UNWANTED_SECTION),
     )
+    valid = check_requests(requests).where(F.col("rejection").isNull())
+    (n_days,) = valid.agg(F.sum(F.datediff("last_day", "first_day") + 1)).first()
+    days, archives = archive_days(requests), pages.where(F.col("url").contains(ARCHIVE_FOLDER))
     listings = (
-        _with_has_page(pages.where(F.col("url").contains(ARCHIVE_FOLDER)))
+        _with_has_page(narrow_to(archives, days, "url", n_days or 0))
         .withColumn("anchors", anchors(F.col("html")))
         .select("url", "fetch_id", "has_page", stories["href"].alias("paths"))
     )
     latest = last_per_key(listings, ["url"], ["fetch_id"]).drop("fetch_id")
     # Without the hint, Spark would take the days to be as few as the requests and broadcast them.
-    return lookup(archive_days(requests).hint("merge"), latest, ["url"])
+    return lookup(days.hint("merge"), latest, ["url"])
 
 
 def _links(days: DataFrame) -> DataFrame:
@@ -115,16 +119,14 @@ def _walk(requests: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     links = _links(days)
     fetches = _with_has_page(pages).withColumnRenamed("url", "href")
-    # A short crawl parses only its own pages, however large the page store has grown.
-    parsed = with_blocks(narrow_to(fetches, links, "href", found["n"] or 0)).withColumns(
-        {"has_article": F.array_size("blocks") > 0, "blocks": F.slice("blocks", 1, BLOCKS_USED)}
-    )
-    latest = last_per_key(parsed, ["href"], ["fetch_id"]).drop("fetch_id")
+    cleaned = with_texts(with_blocks(narrow_to(fetches, links, "href", found["n"] or 0)))
+    latest = last_per_key(cleaned, ["href"], ["fetch_id"]).drop("fetch_id")
+    latest = latest.withColumn("has_article", F.col("synopsis").isNotNull())
     return days, lookup(links, latest, ["href"])
 
 
 def linked_articles(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every link, with `has_page`, `has_article` and the `blocks` that cleaning needs."""
+    """Every link, with `has_page`, `has_article`, and the article's `synopsis` and `news`."""
     return _walk(requests, pages)[1]
 
 

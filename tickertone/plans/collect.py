@@ -1,79 +1,113 @@
 """The jobs that go out to the web: landing search responses, and landing a news site's pages."""
 
 import math
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone import schemas
 from tickertone.news.crawl import remaining_addresses
+from tickertone.operators.dedupe import last_per_key
+from tickertone.operators.joins import lookup
 from tickertone.operators.numbering import number_rows
-from tickertone.search.pages import PAGE_KEY
-from tickertone.search.runs import ENDPOINT, follow_ups, request_url, resume_points
+from tickertone.search.runs import follow_ups, resume_points
+from tickertone.search.services import SearchService
+from tickertone.sources.datasets import table_path
 from tickertone.sources.tables import AppendTable, new_batch_name
-from tickertone.sources.web import HttpTransport, Politeness, Transport, fetch
-from tickertone.workspace import checkpoint_measuring
+from tickertone.sources.web import PageSource
+from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring
 
 # At the default rate, this many requests to one host take about a quarter of an hour.
 PAGES_PER_LANDING = 10_000
 
 
+def response_table(spark: SparkSession, folder: str, base: str | None = None) -> AppendTable:
+    """The table of a folder in which search responses land."""
+    path, identity = table_path(folder, "search_responses"), schemas.RESPONSE_IDENTITY
+    return AppendTable(spark, path, schemas.SEARCH_RESPONSES, base, identity=identity)
+
+
+def page_table(spark: SparkSession, folder: str, base: str | None = None) -> AppendTable:
+    """The table of a folder in which web pages land."""
+    path = table_path(folder, "page_store")
+    return AppendTable(spark, path, schemas.FETCHED_PAGES, base, serial="fetch_id")
+
+
 def land_responses(
-    runs: DataFrame,
-    responses: AppendTable,
-    transport: Transport,
-    politeness: Politeness = Politeness(),
-    endpoint: str = ENDPOINT,
-) -> None:
-    """Page through all unfinished search runs side by side, from wherever each one stopped.
+    runs: DataFrame, responses: AppendTable, service: SearchService, name: str
+) -> DataFrame:
+    """Page through all unfinished and failed search runs side by side; return what has landed.
 
-    Every pass lands the next page of each run. A run ends with its last cursor or with a failed
-    request, which is landed too.
+    Each run goes on from the first page that it lacks, and its earlier rows from that page on are
+    superseded. It ends with its last cursor, with a cursor that this job has sent before, or with
+    a failed request, which is landed too.
+
+    Every pass is a batch of the table. Started again under the same `name`, the job goes on after
+    its last pass. Under a new name, it tries the failed runs again.
     """
-    stops = resume_points(runs, responses.read()).where(F.col("reason") == "missing")
-    renamed = {"next_page_no": "page_no", "resume_token": "token"}
-    waiting = stops.withColumnsRenamed(renamed).join(runs, "run_id")
-    while not waiting.isEmpty():
-        requests = waiting.select(
-            *PAGE_KEY, F.col("token").alias("request_token"), request_url(endpoint).alias("url")
-        )
-        answers = fetch(requests, [*PAGE_KEY, "request_token"], transport, politeness)
-        waiting = follow_ups(runs, responses.append(answers, new_batch_name()))
+    passes = [f"{name}-1"]
+    if not responses.has_batch(passes[0]):
+        stored = responses.read()
+        stops = checkpoint(resume_points(runs, stored))
+        waiting = stops.withColumnsRenamed({"next_page_no": "page_no", "resume_token": "token"})
+        superseded = lookup(stored, stops, ["run_id"], "inner").where("page_no >= next_page_no")
+        responses.append(service(waiting.join(runs, "run_id")), passes[0], retracting=superseded)
+
+    for pass_no in count(2):
+        if not responses.has_batch(batch := f"{name}-{pass_no}"):
+            landed = responses.read_batch(*passes)
+            sent = landed.select("run_id", F.col("request_token").alias("token"))
+            last_pages = last_per_key(responses.read_batch(passes[-1]), ["run_id"], ["page_no"])
+            unsent = follow_ups(runs, last_pages).join(sent, ["run_id", "token"], "left_anti")
+            waiting, found = checkpoint_measuring(unsent, n=F.count("*"))
+            if not found["n"]:
+                return landed
+            responses.append(_before_any_repeat(checkpoint(service(waiting)), landed), batch)
+        passes.append(batch)
+
+
+def _before_any_repeat(answers: DataFrame, landed: DataFrame) -> DataFrame:
+    """Cut off a run where a service that reads ahead followed a cursor of an earlier pass."""
+    repeats = answers.join(landed, ["run_id", "request_token"], "left_semi")
+    cuts = repeats.groupBy("run_id").agg(F.min("page_no").alias("cut"))
+    return lookup(answers, cuts, ["run_id"]).where("cut IS NULL OR page_no < cut")
 
 
 def land_pages(
-    addresses: DataFrame,
-    page_store: AppendTable,
-    batch: str,
-    transport: Transport = HttpTransport(),
-    politeness: Politeness = Politeness(),
+    addresses: DataFrame, page_store: AppendTable, source: PageSource, batch: str
 ) -> DataFrame:
     """Fetch each row's `url`, append the outcomes to the page store, and return them."""
     if page_store.has_batch(batch):
         return page_store.read_batch(batch)
-    numbered = number_rows(addresses, ["url"], "fetch_id", page_store.largest("fetch_id") + 1)
-    pages = fetch(numbered, ["fetch_id", "url"], transport, politeness)
-    return page_store.append(pages.withColumnRenamed("body", "html"), batch)
+    numbered = number_rows(addresses, ["url"], "fetch_id", page_store.largest_id() + 1)
+    return page_store.append(source(numbered).withColumnRenamed("body", "html"), batch)
 
 
 def crawl_sites(
     requests: DataFrame,
     page_store: AppendTable,
-    transport: Transport = HttpTransport(),
-    politeness: Politeness = Politeness(),
+    archives: PageSource,
+    articles: PageSource,
     pages_per_landing: int = PAGES_PER_LANDING,
 ) -> None:
     """Fetch the archive pages that the crawls lack, then the articles that those link to.
 
-    Pages are stored about `pages_per_landing` at a time, so a stop loses only those in hand.
-    Only addresses without a good latest fetch are requested, so a second call retries failures.
+    Each kind has a source, and so a rate, of its own. Pages are stored about `pages_per_landing`
+    at a time, so a stop loses only those in hand. Only addresses without a good latest fetch are
+    requested, so a second call retries failures.
     """
     if pages_per_landing < 1:
         raise ValueError(f"A landing takes at least one page, not {pages_per_landing}")
-    for kind in ("archive", "article"):
+    for kind, source in (("archive", archives), ("article", articles)):
         remaining = remaining_addresses(requests, page_store.read()).where(F.col("kind") == kind)
         addresses, found = checkpoint_measuring(remaining.select("url"), n=F.count("*"))
         n_landings = math.ceil(found["n"] / pages_per_landing)
-        for landing in range(n_landings):
-            # Dealt out by hash, so that every landing keeps all hosts busy.
-            share = addresses.where(F.pmod(F.xxhash64("url"), F.lit(n_landings)) == landing)
-            land_pages(share, page_store, new_batch_name(), transport, politeness)
+        # Dealt out by hash, so that every landing keeps all hosts busy.
+        number = F.pmod(F.xxhash64("url"), F.lit(max(n_landings, 1)))
+        with Scratch(requests.sparkSession) as scratch:
+            numbered = addresses.withColumn("landing", number).hint("rebalance", "landing")
+            dealt = scratch.table(numbered, "landing")
+            for landing in range(n_landings):
+                share = dealt.where(F.col("landing") == landing).select("url")
+                land_pages(share, page_store, source, new_batch_name())

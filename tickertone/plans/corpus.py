@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tickertone.news import crawl
 from tickertone.news.articles import clean
-from tickertone.sources.corpus_csv import HEADER, export_records, read_corpus, write_corpus
+from tickertone.sources.corpus_csv import HEADER, read_corpus, write_corpus
 from tickertone.sources.files import Folder, in_few_files, write_parquet
-from tickertone.workspace import checkpoint, measured
+from tickertone.workspace import checkpoint, checkpoint_measuring, measured
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCor
         n_fetched=F.count_if("has_page"),
         n_cleaned=F.count_if("has_article"),
     )
-    write_corpus(clean(linked), path)
+    write_corpus(linked.where("has_article"), path)
     counts = dict(stages.get)
     counts["n_rejected_requests"] = report_rejected(requests, f"{path}/_rejected/requests")
     log.info("Built the corpus in %s: %s", path, counts)
@@ -61,12 +61,13 @@ def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCor
 
 def export_cleaned(raw_articles: DataFrame, path: str) -> WrittenCorpus:
     """Clean extracted articles and write them as CSV into the new folder `path`."""
+    Folder(raw_articles.sparkSession, path).require_absent()
     extracted, before = measured(raw_articles, n_extracted=F.count("*"))
-    cleaned, after = measured(clean(extracted), n_cleaned=F.count("*"))
+    cleaned, after = checkpoint_measuring(clean(extracted), n_cleaned=F.count("*"))
     write_corpus(cleaned, path)
-    counts = before.get | after.get
+    counts = before.get | after
     log.info("Wrote cleaned articles to %s: %s", path, counts)
-    return WrittenCorpus(clean(raw_articles), counts)
+    return WrittenCorpus(cleaned, counts)
 
 
 def compress_corpus(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -75,9 +76,9 @@ def compress_corpus(spark: SparkSession, source: str, target: str) -> DataFrame:
     return read_corpus(spark, target, header=False)
 
 
-def import_files(files: DataFrame, quarantine: str) -> DataFrame:
-    """The articles in exported CSV files. Malformed records go to the new folder `quarantine`."""
-    records = checkpoint(export_records(files))
+def import_records(records: DataFrame, quarantine: str) -> DataFrame:
+    """The articles among an export's records. Malformed ones go to the new folder `quarantine`."""
+    records = checkpoint(records)
     is_good = F.col("problem").isNull()
     write_parquet(in_few_files(records.where(~is_good).drop(*HEADER)), quarantine)
     return records.where(is_good).select("file_name", *HEADER)

@@ -8,22 +8,29 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.defaults import RUN_DATE
-from tickertone.models.base import SentimentModel
-from tickertone.models.pretrained import PretrainedModel
-from tickertone.models.token_weights import news_model, post_model
+from tickertone.functions.times import utc_day
+from tickertone.models import choice
 from tickertone.news import crawl, scoring
-from tickertone.plans import corpus, daily, ingest, labelling, upkeep
+from tickertone.operators.joins import lookup
+from tickertone.plans import collect, corpus, daily, ingest, labelling, upkeep, workflows
 from tickertone.plans.store import PostStore
 from tickertone.posts.stored import lookback_day
-from tickertone.sources.corpus_csv import read_export_files, write_corpus
+from tickertone.search.pages import PAGE_KEY, drop_copies
+from tickertone.search.services import RecordedSearch
+from tickertone.sources.corpus_csv import export_records, read_export, write_corpus
 from tickertone.sources.database import DatabaseTable, embedded_database
 from tickertone.sources.datasets import read_responses, read_table, table_path
 from tickertone.sources.tables import new_batch_name
+from tickertone.sources.web import RecordedSites
 from tickertone.workspace import output_folder
 
+# Recorded answers come without waiting, so a landing can be large.
+_RECORDED_PAGES_PER_LANDING = 100_000_000
+
 _REPLAYED_DATES = (RUN_DATE - timedelta(2), RUN_DATE - timedelta(1), RUN_DATE, RUN_DATE)
 
 
@@ -45,12 +52,13 @@ def daily_sentiment_run(
     data_dir: str,
     *,
     run_date: date = RUN_DATE,
-    model: SentimentModel | None = None,
+    model_folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Ingest the day's search responses, label all recent posts, and return the labelled rows."""
     runs, responses = _tables(spark, data_dir, "search_runs", "search_responses")
-    store, model = _copied_store(spark, data_dir, output), model or post_model(spark, data_dir)
+    store = _copied_store(spark, data_dir, output)
+    model = choice.for_posts(spark, data_dir, model_folder)
     return daily.run_day(runs, responses, store, model, run_date).labelled
 
 
@@ -59,12 +67,72 @@ def replay_daily_runs(
     data_dir: str,
     *,
     run_dates: Sequence[date] = _REPLAYED_DATES,
+    model_folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Run the daily job for three days and the last once more, reporting what each run adds."""
     runs, responses = _tables(spark, data_dir, "search_runs", "search_responses")
     store = _copied_store(spark, data_dir, output)
-    return daily.replay_days(runs, responses, store, post_model(spark, data_dir), run_dates)
+    model = choice.for_posts(spark, data_dir, model_folder)
+    return daily.replay_days(runs, responses, store, model, run_dates)
+
+
+def daily_run_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str | None = None,
+    run_date: date = RUN_DATE,
+    model_folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Load both post tables into a database, run the daily job there, and read the labels back.
+
+    Without a JDBC `url`, a single machine uses an embedded database under `output`.
+    """
+    folder = output_folder(spark, output)
+    store = PostStore(spark, folder, database=url or embedded_database(spark, f"{folder}/database"))
+    upkeep.fill_store(store, *_tables(spark, data_dir, "raw_tweets", "polar_tweets"))
+    runs, responses = _tables(spark, data_dir, "search_runs", "search_responses")
+    daily.run_day(runs, responses, store, choice.for_posts(spark, data_dir, model_folder), run_date)
+    return store.labelled.read()
+
+
+def search_and_label_posts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    model_folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run a day's searches anew on the recorded answers, and return the new labelled table."""
+    runs, answers = _tables(spark, data_dir, "search_runs", "search_answers")
+    return workflows.search_and_label(
+        runs.where(utc_day(F.col("run_at")) == run_date),
+        RecordedSearch(answers),
+        _empty_store(spark, output),
+        choice.for_posts(spark, data_dir, model_folder),
+        run_date,
+        run_date.isoformat(),
+    ).labelled
+
+
+def collect_search_responses(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Finish the unfinished and failed runs on the recorded answers, and return all their pages.
+
+    `is_new` marks the pages that this job landed.
+    """
+    runs, answers = _tables(spark, data_dir, "search_runs", "search_answers")
+    stored = table_path(data_dir, "search_responses")
+    responses = collect.response_table(spark, output_folder(spark, output), stored)
+    landed = collect.land_responses(runs, responses, RecordedSearch(answers), "resumed")
+    resumed = landed.groupBy("run_id").agg(F.min("page_no").alias("first_new"))
+    pages = drop_copies(lookup(responses.read(), resumed, ["run_id"], "inner"))
+    is_new = (F.col("page_no") >= F.col("first_new")).alias("is_new")
+    return pages.select(*PAGE_KEY, "request_token", "status", "body", is_new)
 
 
 def check_responses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -104,11 +172,12 @@ def label_recent_posts(
     data_dir: str,
     *,
     run_date: date = RUN_DATE,
-    model: SentimentModel | None = None,
+    model_folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Append each recent raw row to the labelled table with its polarity, and return them."""
-    store, model = _copied_store(spark, data_dir, output), model or post_model(spark, data_dir)
+    store = _copied_store(spark, data_dir, output)
+    model = choice.for_posts(spark, data_dir, model_folder)
     return labelling.label_recent(store, model, run_date, f"recent-{run_date}")
 
 
@@ -116,7 +185,7 @@ def label_posts_pretrained(
     spark: SparkSession, data_dir: str, *, model_folder: str, output: str | None = None
 ) -> DataFrame:
     """Append every raw row to the labelled table with a pretrained transformer's polarity."""
-    model = PretrainedModel(spark, model_folder, masks_text=True)
+    model = choice.for_posts(spark, data_dir, model_folder)
     return labelling.label_all(_copied_store(spark, data_dir, output), model, "pretrained")
 
 
@@ -124,11 +193,12 @@ def label_missing_posts(
     spark: SparkSession,
     data_dir: str,
     *,
-    model: SentimentModel | None = None,
+    model_folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Catch up on every stored post that has no usable label, and return the new rows."""
-    store, model = _copied_store(spark, data_dir, output), model or post_model(spark, data_dir)
+    store = _copied_store(spark, data_dir, output)
+    model = choice.for_posts(spark, data_dir, model_folder)
     return labelling.label_missing(store, model)
 
 
@@ -184,6 +254,25 @@ def resume_news_crawl(
     return corpus.write_remaining(requests, pages, output_folder(spark, output))
 
 
+def fetch_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Fetch every address that the crawls want from the recorded answers, and land the outcomes."""
+    requests, pages = _tables(spark, data_dir, "crawl_requests", "page_store")
+    sites = RecordedSites(read_table(spark, data_dir, "web_answers"))
+    addresses = crawl.wanted_addresses(requests, pages).select("url").distinct()
+    stored = table_path(data_dir, "page_store")
+    page_store = collect.page_table(spark, output_folder(spark, output), stored)
+    return collect.land_pages(addresses, page_store, sites, "wanted").drop("fetched_at")
+
+
+def crawl_news_sites(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run all crawls anew on the recorded answers, and read their cleaned CSV corpus back."""
+    requests, answers = _tables(spark, data_dir, "crawl_requests", "web_answers")
+    sites, folder = RecordedSites(answers), output_folder(spark, output)
+    return workflows.crawl_corpus(
+        requests, sites, sites, folder, "all", _RECORDED_PAGES_PER_LANDING
+    ).rows
+
+
 def build_news_corpus(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -223,10 +312,10 @@ def read_corpus_files(
     The files are those under the folder `export`, or else those that the data folder holds.
     """
     if export:
-        files = read_export_files(spark, export)
+        records = read_export(spark, export)
     else:
-        files = read_table(spark, data_dir, "corpus_files")
-    return corpus.import_files(files, output_folder(spark, output))
+        records = export_records(read_table(spark, data_dir, "corpus_files"))
+    return corpus.import_records(records, output_folder(spark, output))
 
 
 def score_csv_corpus(
@@ -234,9 +323,10 @@ def score_csv_corpus(
     data_dir: str,
     *,
     export: str | None = None,
-    model: SentimentModel | None = None,
+    model_folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """The label and class probabilities of every article in an exported CSV corpus."""
     articles = read_corpus_files(spark, data_dir, export=export, output=output).drop("synopsis")
-    return scoring.with_scores(articles, model or news_model(spark, data_dir))
+    model = choice.for_news(spark, data_dir, model_folder)
+    return scoring.with_scores(model.balanced(articles, "file_name", "dt", "href"), model)

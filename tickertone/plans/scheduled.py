@@ -1,45 +1,84 @@
-"""The jobs that a scheduler runs. Unlike the named queries, they add to the data folder itself."""
+"""The jobs that a scheduler runs. Unlike the named queries, they add to the data folder itself.
 
-from datetime import date
+Where a job takes `answers`, that names a folder whose `search_answers`, `web_answers` and
+`model_weights` stand in for the search service, the sites and the data folder's own model.
+Where it takes a `database`, that is the JDBC URL at which the raw and labelled tables lie.
+"""
+
+import hashlib
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone import schemas
-from tickertone.models.base import SentimentModel
-from tickertone.models.pretrained import PretrainedModel
-from tickertone.models.token_weights import post_model
+from tickertone.models import choice
 from tickertone.news.crawl import stage_counts
-from tickertone.plans.collect import PAGES_PER_LANDING, crawl_sites, land_responses
+from tickertone.plans import collect as collecting
+from tickertone.plans import workflows
 from tickertone.plans.daily import run_day
 from tickertone.plans.labelling import label_missing
 from tickertone.plans.store import PostStore
 from tickertone.search.runs import retrieved_counts
-from tickertone.sources.datasets import read_responses, read_table, table_path
-from tickertone.sources.tables import AppendTable
-from tickertone.sources.web import HttpTransport, Politeness
+from tickertone.search.services import LiveSearch, RecordedSearch, SearchService
+from tickertone.sources.datasets import read_responses, read_table
+from tickertone.sources.tables import new_batch_name
+from tickertone.sources.web import HttpTransport, LiveSites, PageSource, Politeness, RecordedSites
 
 # One failed page rejects its whole search run, so passing faults are worth waiting out.
 _RETRIES = 3
+_RATE = Politeness.requests_per_second
+
+
+def start_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: Sequence[str],
+    run_at: datetime,
+    first_page_only: bool = False,
+    endpoint: str | None = None,
+    token_file: str | None = None,
+    answers: str | None = None,
+    requests_per_second: float = _RATE,
+    model_folder: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Search the 24 hours before `run_at` for each query, then store and label the posts found.
+
+    A time without a zone is UTC. The same queries and time resume the same searches.
+    """
+    run_at = run_at.astimezone(UTC) if run_at.tzinfo else run_at.replace(tzinfo=UTC)
+    rows = [(run_at, text, not first_page_only) for text in query]
+    politeness = Politeness(requests_per_second, retries=_RETRIES)
+    return workflows.search_and_label(
+        spark.createDataFrame(rows, "run_at TIMESTAMP, query_text STRING, all_results BOOLEAN"),
+        _search_service(spark, endpoint, token_file, answers, politeness),
+        PostStore(spark, data_dir, database=database),
+        choice.for_posts(spark, answers or data_dir, model_folder),
+        run_at.date(),
+        _named_after(rows),
+    ).labelled
 
 
 def collect(
     spark: SparkSession,
     data_dir: str,
     *,
-    endpoint: str,
-    token_file: str,
-    requests_per_second: float = Politeness.requests_per_second,
+    endpoint: str | None = None,
+    token_file: str | None = None,
+    answers: str | None = None,
+    requests_per_second: float = _RATE,
     tasks: int = Politeness.n_tasks,
     retries: int = _RETRIES,
 ) -> DataFrame:
-    """Land the outstanding pages of every search run, and report what each run now has."""
-    transport = HttpTransport({"Authorization": f"Bearer {Path(token_file).read_text().strip()}"})
-    runs = read_table(spark, data_dir, "search_runs")
-    landed = AppendTable(spark, table_path(data_dir, "search_responses"), schemas.SEARCH_RESPONSES)
+    """Take up every unfinished or failed search run, and report what each run now has."""
     politeness = Politeness(requests_per_second, tasks, retries=retries)
-    land_responses(runs, landed, transport, politeness, endpoint)
-    return retrieved_counts(runs, landed.read())
+    service = _search_service(spark, endpoint, token_file, answers, politeness)
+    runs = read_table(spark, data_dir, "search_runs")
+    responses = collecting.response_table(spark, data_dir)
+    collecting.land_responses(runs, responses, service, new_batch_name())
+    return retrieved_counts(runs, responses.read())
 
 
 def daily(
@@ -50,41 +89,97 @@ def daily(
     run_name: str | None = None,
     landed: str | None = None,
     model_folder: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Ingest a day's search responses and label all recent posts, resuming if it was stopped.
 
     `landed` names a folder of JSON lines to read in place of the stored responses, and
     `model_folder` a pretrained model to use in place of the stored one.
     """
-    model = _post_model(spark, data_dir, model_folder)
+    model = choice.for_posts(spark, data_dir, model_folder)
     runs = read_table(spark, data_dir, "search_runs")
     responses = read_responses(spark, data_dir, landed)
-    return run_day(runs, responses, PostStore(spark, data_dir), model, run_date, run_name).labelled
+    store = PostStore(spark, data_dir, database=database)
+    return run_day(runs, responses, store, model, run_date, run_name).labelled
 
 
-def catch_up(spark: SparkSession, data_dir: str, *, model_folder: str | None = None) -> DataFrame:
+def catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
     """Label the posts, of any age, that failed or missed daily runs left without a label."""
-    return label_missing(PostStore(spark, data_dir), _post_model(spark, data_dir, model_folder))
+    model = choice.for_posts(spark, data_dir, model_folder)
+    return label_missing(PostStore(spark, data_dir, database=database), model)
+
 
+def start_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    site: Sequence[str],
+    start_date: str | None = None,
+    end_date: str | None = None,
+    answers: str | None = None,
+    archives_per_second: float = _RATE,
+    articles_per_second: float = _RATE,
+) -> DataFrame:
+    """Crawl each site's archive over a range of days, and write a CSV corpus under `corpus`.
 
-def _post_model(spark: SparkSession, data_dir: str, model_folder: str | None) -> SentimentModel:
-    if model_folder:
-        return PretrainedModel(spark, model_folder, masks_text=True)
-    return post_model(spark, data_dir)
+    The range defaults to the archive's first day and today. The same arguments resume the crawl.
+    """
+    now = datetime.now(UTC)
+    ranges = [(root, start_date, end_date or now.date().isoformat()) for root in site]
+    columns = "site STRING, start_date STRING, end_date STRING, requested_at TIMESTAMP"
+    return workflows.crawl_corpus(
+        spark.createDataFrame([(*asked, now) for asked in ranges], columns),
+        _page_source(spark, answers, Politeness(archives_per_second, retries=_RETRIES)),
+        _page_source(spark, answers, Politeness(articles_per_second, retries=_RETRIES)),
+        data_dir,
+        _named_after(ranges),
+    ).rows
 
 
 def crawl(
     spark: SparkSession,
     data_dir: str,
     *,
-    requests_per_second: float = Politeness.requests_per_second,
+    answers: str | None = None,
+    requests_per_second: float = _RATE,
     tasks: int = Politeness.n_tasks,
     retries: int = _RETRIES,
-    pages_per_landing: int = PAGES_PER_LANDING,
+    pages_per_landing: int = collecting.PAGES_PER_LANDING,
 ) -> DataFrame:
     """Fetch the pages that the crawl requests still lack, and report how far each crawl is."""
     requests = read_table(spark, data_dir, "crawl_requests")
-    page_store = AppendTable(spark, table_path(data_dir, "page_store"), schemas.FETCHED_PAGES)
-    politeness = Politeness(requests_per_second, tasks, retries=retries)
-    crawl_sites(requests, page_store, HttpTransport(), politeness, pages_per_landing)
+    page_store = collecting.page_table(spark, data_dir)
+    source = _page_source(spark, answers, Politeness(requests_per_second, tasks, retries=retries))
+    collecting.crawl_sites(requests, page_store, source, source, pages_per_landing)
     return stage_counts(requests, page_store.read())
+
+
+def _search_service(
+    spark: SparkSession,
+    endpoint: str | None,
+    token_file: str | None,
+    answers: str | None,
+    politeness: Politeness,
+) -> SearchService:
+    if answers:
+        return RecordedSearch(read_table(spark, answers, "search_answers"))
+    if not (endpoint and token_file):
+        raise ValueError("Give the service's endpoint and a token file, or a folder of answers")
+    transport = HttpTransport({"Authorization": f"Bearer {Path(token_file).read_text().strip()}"})
+    return LiveSearch(transport, politeness, endpoint)
+
+
+def _page_source(spark: SparkSession, answers: str | None, politeness: Politeness) -> PageSource:
+    if answers:
+        return RecordedSites(read_table(spark, answers, "web_answers"))
+    return LiveSites(politeness=politeness)
+
+
+def _named_after(arguments: list[tuple]) -> str:
+    return hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]

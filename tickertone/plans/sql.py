@@ -3,7 +3,7 @@
 from tickertone.models.sql import scored
 from tickertone.news.sql import CLEANED, CURRENT_ARTICLES
 from tickertone.posts.sql import RAW, USABLE
-from tickertone.search.sql import POST_COLUMNS, SEARCH_PAGES
+from tickertone.search.sql import POST_COLUMNS, RESUME_POINTS, SEARCH_PAGES
 
 FITS = "coalesce(length(lang), 0) <= 15 AND coalesce(length(username), 0) <= 50"
 LABELLED_COLUMNS = """
@@ -70,6 +70,53 @@ added AS (
 chosen AS (SELECT * FROM (FROM raw UNION ALL FROM added) WHERE {_RECENT})
 {_LABEL_CHOSEN}"""
 
+# An inner WITH puts other rows in the place of the stored tables of the same names.
+DATABASE_LABELS = f"""
+WITH fitting_raw AS (SELECT * FROM raw_tweets WHERE {FITS}),
+     fitting_labels AS (SELECT * FROM polar_tweets WHERE coalesce(length(username), 0) <= 50)
+SELECT * REPLACE (timezone('UTC', created_at) AS created_at) FROM fitting_labels
+UNION ALL
+FROM (WITH raw_tweets AS (FROM fitting_raw), polar_tweets AS (FROM fitting_labels)
+      FROM ({DAILY_LABELS}))"""
+
+_ANSWERS = """
+answers AS (
+    SELECT DISTINCT *, if(status = 200 AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT',
+                          TRY_CAST(body AS JSON) ->> '$.meta.next_token', NULL) AS next_token
+    FROM search_answers),
+asked AS (
+    SELECT run_id, page_no, request_token, [request_token] AS sent FROM starts
+    UNION ALL
+    SELECT a.run_id, page_no + 1, next_token, list_append(sent, next_token)
+    FROM asked a JOIN search_runs r ON r.run_id = a.run_id
+    JOIN answers s ON s.run_id = a.run_id AND token = coalesce(request_token, '')
+    WHERE all_results AND NOT list_contains(sent, next_token)),
+paged AS (
+    SELECT a.run_id, page_no, request_token, status, body
+    FROM asked a
+    LEFT JOIN answers s ON s.run_id = a.run_id AND token = coalesce(request_token, ''))"""
+
+RESUMED_PAGES = f"""
+WITH RECURSIVE
+starts AS (
+    SELECT run_id, next_page_no AS page_no, resume_token AS request_token FROM ({RESUME_POINTS})),
+{_ANSWERS}
+SELECT *, true AS is_new FROM paged
+UNION ALL
+SELECT DISTINCT run_id, r.page_no, r.request_token, status, body, false
+FROM search_responses r JOIN starts USING (run_id) WHERE r.page_no < starts.page_no"""
+
+SEARCHED_LABELS = f"""
+WITH RECURSIVE
+starts AS (
+    SELECT run_id, 1::BIGINT AS page_no, NULL::TEXT AS request_token
+    FROM {_RUN_DATES} WHERE run_date = '2024-01-30'),
+{_ANSWERS},
+no_posts AS (FROM raw_tweets LIMIT 0), no_labels AS (FROM polar_tweets LIMIT 0)
+FROM (WITH search_responses AS (SELECT *, now() AS fetched_at FROM paged),
+           raw_tweets AS (FROM no_posts), polar_tweets AS (FROM no_labels)
+      FROM ({DAILY_LABELS}))"""
+
 REPLAY_REPORT = f"""
 WITH {_CANDIDATES},
 replays(run_no, run_date) AS (
@@ -95,7 +142,7 @@ GROUP BY run_no, run_date"""
 MERGED_ENGAGEMENT = f"""
 WITH {SEARCH_PAGES}, {RAW},
 sightings AS (
-    SELECT * FROM found WHERE tweet_id IS NOT NULL
+    SELECT * FROM (SELECT * REPLACE (signed_id AS tweet_id) FROM found) WHERE tweet_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY tweet_id ORDER BY fetched_at DESC, run_id DESC, page_no DESC, pos DESC) = 1)
 SELECT tweet_id, if(id IS NULL, s.created_at, t.created_at) AS created_at,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tickertone.functions.engagement import is_engaged
 from tickertone.functions.scores import polarity_of, probability_columns, score_map, tone_of
 from tickertone.functions.text import count_masked_links, count_masked_mentions, mask
-from tickertone.functions.times import utc_midnight
 from tickertone.models.base import SentimentModel
 from tickertone.operators.dedupe import last_per_key
 from tickertone.operators.joins import keep_ids, lookup
@@ -23,11 +22,6 @@ def lookback_day(run_date: date) -> date:
     return run_date - timedelta(days=1)
 
 
-def is_recent(run_date: date) -> Column:
-    """Whether a post was created strictly after the lookback starts. There is no upper bound."""
-    return F.col("created_at") > utc_midnight(lookback_day(run_date))
-
-
 def length_problem(columns: Collection[str] = tuple(MAX_LENGTHS)) -> Column:
     """Which of these columns is over its length, such as `lang_too_long`; null if none is."""
     problems = [

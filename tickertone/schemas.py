@@ -6,6 +6,13 @@ SEARCH_RESPONSES = """
     run_id BIGINT, page_no BIGINT, fetched_at TIMESTAMP, request_token STRING, status INT,
     body STRING"""
 
+# What tells one landed answer from another that was later given to the same request.
+RESPONSE_IDENTITY = ("run_id", "page_no", "fetched_at")
+
+# Recorded answers of the search service and of news sites, for running the collectors offline.
+SEARCH_ANSWERS = "run_id BIGINT, token STRING, status INT, body STRING"
+WEB_ANSWERS = "url STRING, status INT, content_type STRING, body BINARY"
+
 # A collected post with its author, before it is given a place in a table.
 POST = """
     tweet_id BIGINT, created_at TIMESTAMP, tweet STRING, lang STRING, retweet_cnt INT,
@@ -64,4 +71,6 @@ TABLES = {
     "news_labels": NEWS_LABELS,
     "corpus_files": CORPUS_FILES,
     "model_weights": MODEL_WEIGHTS,
+    "search_answers": SEARCH_ANSWERS,
+    "web_answers": WEB_ANSWERS,
 }

@@ -24,8 +24,12 @@ def follow_cursors(responses: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_RO
     A `dangling` page handed out a cursor that its run never used. Nearly all runs are short and
     are walked in one pass; the few that are too long for that are followed by joins.
     """
-    tokens = decode_pages(responses, [], []).select(*PAGE_KEY, "request_token", "next_token")
-    pages = checkpoint(tokens.distinct())
+    return follow_tokens(decode_pages(responses, [], []), max_pages_in_row)
+
+
+def follow_tokens(decoded: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
+    """`follow_cursors` for pages that have their `next_token` decoded already."""
+    pages = checkpoint(decoded.select(*PAGE_KEY, "request_token", "next_token").distinct())
     long_runs, found = checkpoint_measuring(
         pages.groupBy("run_id").count().where(F.col("count") > max_pages_in_row), n=F.count("*")
     )

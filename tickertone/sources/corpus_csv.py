@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone import schemas
@@ -46,10 +46,23 @@ def read_corpus(spark: SparkSession, path: str, header: bool = True) -> DataFram
     return reader.csv(path, header=header, multiLine=True, nullValue=uuid.uuid4().hex)
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under an export folder as rows of (file_name, content)."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", "value").toDF("file_name", "content")
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the `.csv` files under a folder, as `export_records` gives them.
+
+    Spark's CSV reader streams each file, so its size does not matter. That reader would pass a
+    quote left open, so it is asked for one field only, and then hands over each record as written.
+    """
+    reader = spark.read.schema("only_field STRING, unfit STRING").options(**_DIALECT)
+    rows = reader.csv(
+        path,
+        header=True,
+        multiLine=True,
+        columnNameOfCorruptRecord="unfit",
+        pathGlobFilter="*.csv",
+        recursiveFileLookup=True,
+    )
+    record = F.btrim(F.coalesce("unfit", "only_field"), F.lit("\n"))
+    return _with_fields(rows.select("_metadata.file_path", record).toDF("file_name", "record"))
 
 
 def export_records(files: DataFrame) -> DataFrame:
@@ -65,21 +78,22 @@ def export_records(files: DataFrame) -> DataFrame:
         .select("file_name", "last_no", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
+    return _with_fields(records, F.col("record_no") == F.col("last_no"))
+
 
+def _with_fields(records: DataFrame, may_be_last: Column | bool = True) -> DataFrame:
     as_text = ", ".join(f"{name} STRING" for name in [*HEADER, "unfit"])
     options = {"escape": _DIALECT["escape"], "columnNameOfCorruptRecord": "unfit"}
     records = with_column_once(records, "fields", F.from_csv("record", as_text, options))
 
     day = parse_date(F.col("fields.dt"))
-    is_last = F.col("record_no") == F.col("last_no")
     problem = (
-        F.when(is_last & F.col("record").rlike(_ENDS_INSIDE_QUOTES), "open_quote")
-        .when(F.col("fields.unfit").isNotNull(), "field_count")
+        F.when(F.lit(may_be_last) & F.col("record").rlike(_ENDS_INSIDE_QUOTES), "open_quote")
+        .when(F.col("fields").isNull() | F.col("fields.unfit").isNotNull(), "field_count")
         .when(F.col("fields.dt").isNotNull() & day.isNull(), "bad_date")
     )
     return records.withColumn("problem", problem).select(
         "file_name",
-        "record_no",
         day.alias("dt"),
         "fields.href",
         "fields.synopsis",

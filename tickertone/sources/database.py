@@ -1,6 +1,6 @@
 """Post tables in a relational database, over JDBC.
 
-Executors write in parallel into a staging table, and one statement then moves the rows across,
+Executors write in parallel into a staging table, and one transaction then moves the rows across,
 so a failed or repeated task never touches the real table. Times travel as UTC clock readings and
 never as JDBC timestamps, which pass through the JVM's time zone and can shift by an hour. The
 database's JDBC jar must be on the start-up class path of every Spark JVM.
@@ -24,7 +24,8 @@ from tickertone.functions.times import utc_clock
 from tickertone.operators.columns import conformed
 from tickertone.schemas import MAX_LENGTHS
 from tickertone.sources.files import local_path
-from tickertone.workspace import is_single_process
+from tickertone.sources.tables import checked_batch_name
+from tickertone.workspace import checkpoint, is_single_process
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,7 @@ def embedded_database(spark: SparkSession, folder: str) -> str:
 class DatabaseTable:
     """A table with the primary key `id` and the time `created_at`, created if it is absent.
 
+    Beside it, the table `<name>_batches` lists the range of ids that each named batch added.
     `properties` go to the JDBC connection, and `connections` caps how many are open at once.
     """
 
@@ -99,50 +101,87 @@ class DatabaseTable:
         self._connections = connections
         if not self._exists(name):
             columns = ", ".join(f"{field.name} {self._column_type(field)}" for field in self.schema)
-            self._execute(f"CREATE TABLE {name} ({columns}, PRIMARY KEY (id))")
-
-    def append(self, rows: DataFrame) -> None:
+            self._execute(
+                f"CREATE TABLE {name} ({columns}, PRIMARY KEY (id))",
+                f"CREATE INDEX {name}_by_time ON {name} (created_at)",
+            )
+        if not self._exists(f"{name}_batches"):
+            columns = "batch_name VARCHAR(200) PRIMARY KEY, first_id BIGINT, last_id BIGINT"
+            self._execute(f"CREATE TABLE {name}_batches ({columns})")
+
+    def append_missing(self, rows: DataFrame) -> None:
         """Add, by column name, the rows whose `id` is not stored yet. Ids must be distinct."""
-        while self._append_missing(conformed(rows, self.schema)):
-            if not rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
-                raise ValueError(f"The rows for {self.name} repeat an id")
+        with self._staged(rows.join(self._select(["id"]), "id", "left_anti")) as stage:
+            self._execute(self._move_from(stage))
+
+    def append(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Add rows with ids above all stored ones, unless the batch is stored; return its rows."""
+        if not self.has_batch(batch):
+            key = self._quoted("id")
+            with self._staged(rows) as stage:
+                entry = f"SELECT '{batch}', MIN({key}), MAX({key}) FROM {stage}"
+                self._execute(self._move_from(stage), f"INSERT INTO {self.name}_batches {entry}")
+        return self.read_batch(batch)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name was appended."""
+        return self._numbers(f"SELECT COUNT(*) {self._entries_of(batch)}") == [1]
+
+    def read_batch(self, *batches: str) -> DataFrame:
+        """The rows that these consecutive batches added."""
+        n_filled, first, last = self._numbers(
+            f"SELECT COUNT(first_id), MIN(first_id), MAX(last_id) {self._entries_of(*batches)}"
+        )
+        return self._read(f"WHERE id BETWEEN {first} AND {last}" if n_filled else "WHERE 1 = 0")
+
+    def largest_id(self) -> int:
+        """The largest stored id; 0 for an empty table."""
+        return self._numbers(f"SELECT MAX(id) FROM {self.name}")[0]
 
     def read(self, after: date | None = None) -> DataFrame:
         """All rows, or those created strictly after a day's start. The database does the filter."""
+        return self._read(f"WHERE created_at > TIMESTAMP('{after} 00:00:00')" if after else "")
+
+    def _read(self, where: str) -> DataFrame:
         clock = [f"{unit}(created_at)" for unit in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE")]
         clock.append(self._dialect.seconds_of.format("created_at"))
         parts = {f"clock_{index}": part for index, part in enumerate(clock)}
         columns = [name for name in self.schema.names if name != "created_at"]
         columns += [f"{part} AS {name}" for name, part in parts.items()]
-        where = f"WHERE created_at > TIMESTAMP('{after} 00:00:00')" if after else ""
         rows = self._select(columns, where)
         return rows.withColumn("created_at", F.make_timestamp(*parts, F.lit("UTC"))).to(self.schema)
 
-    def _append_missing(self, rows: DataFrame) -> int:
-        """Stage and move the missing rows; return how many staged rows had to be held back.
+    def _entries_of(self, *batches: str) -> str:
+        names = ", ".join(f"'{checked_batch_name(batch)}'" for batch in batches)
+        return f"FROM {self.name}_batches WHERE batch_name IN ({names})"
 
-        A task that is retried after it committed stages its rows twice. Those are held back, and
-        so are still missing on the next pass.
-        """
-        missing = rows.join(self._select(["id"]), "id", "left_anti")
-        staged = missing.withColumn("created_at", utc_clock(F.col("created_at")).cast("string"))
-        key = self._quoted("id")
-        with self._staging_table(staged) as stage:
-            repeated = f"(SELECT {key} FROM {stage} GROUP BY {key} HAVING COUNT(*) > 1) repeated"
-            (held_back,) = self._numbers(f"SELECT COUNT(*) FROM {repeated}")
-            if held_back:
-                self._execute(f"DELETE FROM {stage} WHERE {key} IN (SELECT {key} FROM {repeated})")
-            columns = ", ".join(self.schema.names)
-            values = ", ".join(self._staged_value(name) for name in self.schema.names)
-            self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {stage}")
-        return held_back
+    def _move_from(self, stage: str) -> str:
+        values = ", ".join(self._staged_value(name) for name in self.schema.names)
+        columns = ", ".join(self.schema.names)
+        return f"INSERT INTO {self.name} ({columns}) SELECT {values} FROM {stage}"
 
     @contextmanager
-    def _staging_table(self, rows: DataFrame) -> Iterator[str]:
-        stage = f"{self.name}_load_{uuid.uuid4().hex[:16]}"
-        writer = rows.write.options(numPartitions=self._connections, batchsize=10_000)
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A staging table that holds each of the rows once.
+
+        A task that is retried after it committed stages its rows twice. Repeated ids are taken
+        out, and the rows that are then missing are staged again.
+        """
+        as_text = utc_clock(F.col("created_at")).cast("string")
+        missing = rows = conformed(rows, self.schema).withColumn("created_at", as_text)
+        stage, key = f"{self.name}_load_{uuid.uuid4().hex[:16]}", self._quoted("id")
+        repeated = f"(SELECT {key} FROM {stage} GROUP BY {key} HAVING COUNT(*) > 1) repeated"
         try:
-            writer.jdbc(self._url, stage, properties=self._properties)
+            while True:
+                writer = missing.write.options(numPartitions=self._connections, batchsize=10_000)
+                writer.jdbc(self._url, stage, mode="append", properties=self._properties)
+                if self._numbers(f"SELECT COUNT(*) FROM {repeated}") == [0]:
+                    break
+                if not rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+                    raise ValueError(f"The rows for {self.name} repeat an id")
+                self._execute(f"DELETE FROM {stage} WHERE {key} IN (SELECT {key} FROM {repeated})")
+                staged = self.spark.read.jdbc(self._url, stage, properties=self._properties)
+                missing = rows.join(checkpoint(staged.select("id")), "id", "left_anti")
             yield stage
         finally:
             if self._exists(stage):
@@ -186,9 +225,16 @@ class DatabaseTable:
                     return True
         return False
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._connect() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _numbers(self, query: str) -> list[int]:
         """The one row of an aggregate query, with nulls as 0."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
+from tickertone.sources.tables import without_retracted
 
 # A backlog is worked off in micro-batches of about this size, so a stop loses little work.
 BYTES_PER_BATCH = 64 * 2**30
@@ -14,9 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table, read with its declared schema."""
-    reader = spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(data_dir, name))
+    """A whole table, read with its declared schema. Superseded search responses are left out."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path, recursiveFileLookup=True)
+    if name == "search_responses":
+        return without_retracted(rows, [path], schemas.RESPONSE_IDENTITY)
+    return rows
 
 
 def read_responses(spark: SparkSession, data_dir: str, landed: str | None = None) -> DataFrame:

@@ -7,6 +7,11 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.session import overriding
+
+# Spark's default encoding of times has no statistics, so filters on them could skip nothing.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -39,6 +44,15 @@ class Folder:
         by_age = sorted(entries, key=lambda entry: entry.getModificationTime())
         return [entry.getPath().getName() for entry in by_age]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern such as `batch=*/day=*`."""
+        entries = self._system.globStatus(self._to_path(self.child(pattern))) or []
+        return [entry.getPath().toString() for entry in entries]
+
+    def touch(self, name: str) -> None:
+        """Make an empty file, whose name is all that it has to say."""
+        self._system.create(self._to_path(self.child(name)), False).close()
+
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let `write` fill a hidden folder, then give that folder its name in one step.
 
@@ -69,4 +83,5 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a new Parquet table; fail if the path exists."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    with overriding(rows.sparkSession, _TIMES_WITH_STATISTICS):
+        rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)

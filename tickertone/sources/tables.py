@@ -1,89 +1,169 @@
 """Parquet tables that jobs can add to safely, whenever they are stopped and started again.
 
-Both kinds are plain folders of Parquet files. Each write is published whole, no file is ever
+All kinds are plain folders of Parquet files. Each write is published whole, no file is ever
 changed or removed, and one job at a time may write to a table.
 """
 
 import re
 import uuid
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.functions.times import utc_day, utc_midnight
 from tickertone.operators.columns import conformed
 from tickertone.operators.dedupe import last_per_key
 from tickertone.sources.files import Folder, write_parquet
+from tickertone.workspace import measured
 
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
 UNCHANGED = "unchanged"
 
+# Entries of a batch's folder. Spark's readers pass over names that start with an underscore.
+_RETRACTED = "_retracted"
+_LARGEST = "_largest-"
+_DAY = "created_date"
+
 
 def new_batch_name() -> str:
     """A name that no batch has, for jobs that tell from the stored rows what is left to do."""
     return uuid.uuid4().hex
 
 
+def checked_batch_name(batch: str) -> str:
+    """The name, if it is safe in a path and in SQL."""
+    if not re.fullmatch(r"[A-Za-z0-9._-]{1,200}", batch):
+        raise ValueError(f"A batch name takes letters, digits, '.', '_' and '-': {batch!r}")
+    return batch
+
+
+def without_retracted(rows: DataFrame, paths: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """The rows read from these tables, less those that any of their batches has retracted."""
+    spark = rows.sparkSession
+    lists = [at for path in paths for at in Folder(spark, path).matching(f"batch=*/{_RETRACTED}/*")]
+    if not lists:
+        return rows
+    retracted = spark.read.schema(rows.select(*identity).schema).parquet(*lists)
+    return rows.join(retracted, list(identity), "left_anti").select(*rows.columns)
+
+
 class AppendTable:
     """A table that grows by named batches, created on opening if it is absent.
 
     A name is stored once, so a restarted job cannot add its rows twice. With `base`, the table
     starts as a copy of that Parquet table: its files are shared, not duplicated, and stay as
     they are.
+
+    With a `serial` id column, each batch records the largest id so far, so that the next needs no
+    scan. With `identity` columns, a batch can also retract earlier rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, base: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        base: str | None = None,
+        serial: str | None = None,
+        identity: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.folder = Folder(spark, path)
         self.folder.create()
-        self._paths = [base, path] if base else [path]
+        self._bases = [base] if base else []
+        self._serial, self._identity = serial, identity
+        self._inherited_largest: int | None = None
 
     def read(self) -> DataFrame:
         """All rows stored at this moment."""
-        return self._scan(*self._paths)
+        paths = [*self._bases, self.folder.path]
+        rows = self._scan(*paths)
+        return without_retracted(rows, paths, self._identity) if self._identity else rows
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name was appended in full."""
         return self.folder.has(self._entry(batch))
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch added."""
-        return self._scan(self.folder.child(self._entry(batch)))
+    def read_batch(self, *batches: str) -> DataFrame:
+        """The rows that these batches added."""
+        return self._scan(*[self.folder.child(self._entry(batch)) for batch in batches])
+
+    def append(self, rows: DataFrame, batch: str, retracting: DataFrame | None = None) -> DataFrame:
+        """Append the rows by column name, unless the batch is stored; return what it stored.
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Append the rows by column name, unless the batch is stored; return what it stored."""
+        The stored rows in `retracting` vanish for readers in the same step.
+        """
         if not self.has_batch(batch):
-            ordered = conformed(rows, self.schema)
-            self.folder.publish(self._entry(batch), lambda path: write_parquet(ordered, path))
+            write = partial(self._write, conformed(rows, self.schema), retracting)
+            self.folder.publish(self._entry(batch), write)
         return self.read_batch(batch)
 
-    def unseen(self, rows: DataFrame, keys: list[str], among: Column | None = None) -> DataFrame:
-        """The rows whose keys are not stored. `among` can rule out stored rows beforehand."""
-        stored = self.read() if among is None else self.read().where(among)
-        return rows.join(stored, keys, "left_anti")
-
-    def largest(self, column: str) -> int:
-        """The largest stored value of an id column; 0 for an empty table.
-
-        The newest batch gives a bound, by which Parquet statistics rule out older files unread.
-        """
-        rows, batches = self.read(), self.folder.names("batch=")
-        if batches:
-            (bound,) = self._scan(self.folder.child(batches[-1])).agg(F.max(column)).first()
-            rows = rows if bound is None else rows.where(F.col(column) >= bound)
-        return rows.agg(F.max(column)).first()[0] or 0
+    def largest_id(self) -> int:
+        """The largest value of the `serial` column; 0 for an empty table."""
+        return self._largest() or 0
+
+    def _largest(self) -> int | None:
+        if marks := self.folder.matching(f"batch=*/{_LARGEST}*"):
+            return max(int(mark.rpartition(_LARGEST)[2]) for mark in marks)
+        if self._inherited_largest is None:
+            (self._inherited_largest,) = self.read().agg(F.max(self._serial)).first()
+        return self._inherited_largest
+
+    def _write(self, rows: DataFrame, retracting: DataFrame | None, path: str) -> None:
+        if self._serial:
+            rows, written = measured(rows, largest=F.max(self._serial))
+        self._write_rows(rows, path)
+        if self._serial and (ids := {self._largest(), written.get.get("largest")} - {None}):
+            Folder(self.spark, path).touch(f"{_LARGEST}{max(ids)}")
+        if retracting is not None:
+            write_parquet(retracting.select(*self._identity), f"{path}/{_RETRACTED}/rows")
+
+    def _write_rows(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows, path)
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     @staticmethod
     def _entry(batch: str) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9._-]+", batch):
-            raise ValueError(f"A batch name takes letters, digits, '.', '_' and '-': {batch!r}")
-        return f"batch={batch}"
+        return f"batch={checked_batch_name(batch)}"
+
+
+class PostTable(AppendTable):
+    """An append table of posts, with the serial `id`, whose batches are laid out by UTC day."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, base: str | None = None):
+        super().__init__(spark, path, schema, base, serial="id")
+
+    def read(self, after: date | None = None) -> DataFrame:
+        """All rows, or those created strictly after a day's start.
+
+        Of the batches, only the folders of that day and later ones are listed and opened. Files
+        that the table started with are skipped by their own statistics.
+        """
+        if after is None:
+            return super().read()
+        days = self.folder.matching(f"batch=*/{_DAY}=[0-9+]*")
+        recent = [at for at in days if not "0" <= at.rpartition("=")[2] < after.isoformat()]
+        entries = self.folder.names("[!_.]")
+        loose = [self.folder.child(name) for name in entries if not name.startswith("batch=")]
+        undated = [*self._bases, *loose, *self.folder.matching("batch=*/*.parquet")]
+        rows = self._scan(*undated) if undated else _no_rows(self.spark, self.schema)
+        if recent:
+            by_day = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+            dated = by_day.parquet(*recent).where(F.col(_DAY) >= after)
+            rows = rows.union(dated.select(*self.schema.names))
+        return rows.where(F.col("created_at") > utc_midnight(after))
+
+    def _write_rows(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows.withColumn(_DAY, utc_day(F.col("created_at"))), path, _DAY)
 
 
 class KeyedTable:
@@ -153,7 +233,7 @@ class KeyedTable:
 
     def _combine(self, parts: list[str]) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], self._stored_schema).limit(0)
+            return _no_rows(self.spark, self._stored_schema)
         snapshot, later = self._scan(parts[:1]), parts[1:]
         if not later:
             return snapshot
@@ -171,6 +251,10 @@ class KeyedTable:
         self.folder.publish(name, lambda path: write_parquet(ordered, path))
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _version_of(part: str) -> int:
     return int(part.rpartition("-")[2])
 

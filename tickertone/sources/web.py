@@ -18,9 +18,12 @@ from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickertone.operators.joins import lookup
+
 _OUTCOME = pa.schema(
     {
         "fetched_at": pa.timestamp("us", "UTC"),
@@ -164,6 +167,46 @@ class _Pacer:
             self._next_turn[host] = max(until, self._next_turn.get(host, until))
 
 
+# Takes (fetch_id, url) and adds `fetched_at`, `status`, the decoded `body` and an `error`.
+PageSource = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class LiveSites:
+    """The page source that sends real requests."""
+
+    transport: Transport = HttpTransport()
+    politeness: Politeness = Politeness()
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        return fetch(requests, ["fetch_id", "url"], self.transport, self.politeness)
+
+
+@dataclass(frozen=True)
+class RecordedSites:
+    """The page source that answers, without waiting, from a table like `web_answers`."""
+
+    answers: DataFrame
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        @F.arrow_udf("STRING")
+        def decoded(content_types: pa.Array, bodies: pa.Array) -> pa.Array:
+            texts = [
+                None if body is None else decode_body(Response(0, content_type or "", body))
+                for content_type, body in zip(content_types.to_pylist(), bodies.to_pylist())
+            ]
+            return pa.array(texts, pa.string())
+
+        return lookup(requests.select("fetch_id", "url"), self.answers, ["url"]).select(
+            "fetch_id",
+            "url",
+            F.current_timestamp().alias("fetched_at"),
+            "status",
+            decoded("content_type", "body").alias("body"),
+            F.when(F.col("status").isNull(), "No answer is recorded").alias("error"),
+        )
+
+
 def fetch(
     requests: DataFrame, carried: Sequence[str], transport: Transport, politeness: Politeness
 ) -> DataFrame:

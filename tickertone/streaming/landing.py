@@ -9,17 +9,20 @@ from tickertone.news.articles import versions
 from tickertone.operators.dedupe import last_per_key
 from tickertone.plans.store import PostStore
 from tickertone.posts.stored import length_problem
-from tickertone.search.pages import PAGE_KEY, DecodedPages
+from tickertone.search.pages import PAGE_KEY, decode_pages
 from tickertone.search.posts import with_first_page_author
 from tickertone.session import run_together
+from tickertone.sources.files import in_few_files
 from tickertone.sources.tables import UPDATED, AppendTable, KeyedTable
 from tickertone.streaming.runner import (
     UNTIL_CAUGHT_UP,
     LiveTable,
     Trigger,
+    first_arrivals,
     start_batches,
     start_merging,
 )
+from tickertone.workspace import checkpoint
 
 
 def ingest_pages(
@@ -29,26 +32,39 @@ def ingest_pages(
 
     A stream cannot wait for a run to end, so authors come from the post's own page and a failed
     page costs only itself. Failed pages and overlong posts go to `<folder>/quarantine`.
+
+    The stream's state holds the keys of the pages met so far, so no batch has to read the table.
+    A page that failed may still arrive as a good one, when its run is taken up again.
     """
     spark = responses.sparkSession
     table = AppendTable(spark, f"{folder}/posts", schemas.PAGE_POSTS)
     rejects = PostStore(spark, folder)
 
+    decoded = decode_pages(responses).withColumn("is_good", F.col("failure").isNull())
+    key = [*PAGE_KEY, "is_good"]
+    deliveries = decoded.select(*key, F.struct("*").alias("page"))
+    firsts = first_arrivals(decoded, key).withColumn("is_new", F.lit(True))
+
     def store(batch: DataFrame, batch_no: int) -> None:
-        pages = DecodedPages.of(batch)
-        first_run, last_run = pages.rows.agg(F.min("run_id"), F.max("run_id")).first()
-        in_these_runs = F.col("run_id").between(F.lit(first_run), F.lit(last_run))
-        posts = with_first_page_author(pages.rows).withColumn("problem", length_problem())
+        def quarantine(quarantined: AppendTable, rows: DataFrame) -> None:
+            if not rows.isEmpty():
+                quarantined.append(in_few_files(rows), f"stream-{batch_no}")
+
+        met = batch.groupBy(*key).agg(
+            F.first("page", True).alias("page"), F.max("is_new").alias("new")
+        )
+        pages = checkpoint(met.where("new").select("page.*"))
+        posts = with_first_page_author(pages).withColumn("problem", length_problem())
         fits = F.col("problem").isNull()
-        unseen = table.unseen(posts.where(fits), PAGE_KEY, in_these_runs)
         run_together(
             spark,
-            lambda: table.append(unseen, f"stream-{batch_no}"),
-            lambda: rejects.quarantine_posts(posts.where(~fits), in_these_runs),
-            lambda: rejects.quarantine_pages(pages.failed(), in_these_runs),
+            lambda: table.append(posts.where(fits), f"stream-{batch_no}"),
+            lambda: quarantine(rejects.rejected_posts, posts.where(~fits)),
+            lambda: quarantine(rejects.rejected_pages, pages.where(~F.col("is_good"))),
         )
 
-    return start_batches(responses, table, store, trigger)
+    marked = deliveries.unionByName(firsts, allowMissingColumns=True)
+    return start_batches(marked, table, store, trigger)
 
 
 def label_posts(
@@ -71,9 +87,14 @@ def keep_articles(
     schema = "url STRING, fetch_id BIGINT, synopsis STRING, news STRING, label STRING"
     table = KeyedTable(pages.sparkSession, path, schema, ["url"])
 
-    def labelled(newest: DataFrame) -> DataFrame:
+    def changes(batch: DataFrame) -> DataFrame:
+        rows = batch.withColumn("has_text", F.col("news").isNotNull())
+        newest = last_per_key(rows, ["url"], ["fetch_id", "has_text"]).where("has_text")
         return model.with_label(newest, "news", "label").withColumn("action", F.lit(UPDATED))
 
-    # The stream's state holds each address's newest version, so no batch has to read the table.
-    newest_versions = last_per_key(versions(pages), ["url"], ["fetch_id"])
-    return start_merging(newest_versions, table, labelled, trigger)
+    # The stream's state holds only each address's highest fetch id. A batch gets that beside its
+    # own versions, so it needs neither texts in the state nor a look at the table.
+    arriving = versions(pages)
+    highest = arriving.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
+    marked = arriving.unionByName(highest, allowMissingColumns=True)
+    return start_merging(marked, table, changes, trigger)
