@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,25 +52,26 @@ class Corpus:
     """Documents with one row for each `doc_id`, as operators that compare documents need them."""
 
     documents: DataFrame
-    n_bytes: int
 
     @classmethod
     def of(cls, documents: DataFrame) -> "Corpus":
-        """Measure the documents and settle their identity.
+        """Settle the documents' identity. If their ids are distinct, only the ids are read.
 
         A row without a `doc_id` is no document and is left out. Rows that share a `doc_id` are one
         document: the row with the greatest text.
         """
         documents = documents.where(F.col("doc_id").isNotNull())
-        sizes = documents.groupBy("doc_id").agg(
-            F.count("*").alias("n_rows"), F.max(F.octet_length("text")).alias("n_bytes")
-        )
-        most_rows, n_bytes = sizes.agg(F.max("n_rows"), F.sum("n_bytes")).first()
+        (most_rows,) = documents.groupBy("doc_id").count().agg(F.max("count")).first()
         if (most_rows or 0) > 1:
             order = F.struct("row.text", F.col("row").cast("string"))
             picked = as_rows(documents).groupBy("doc_id").agg(F.max_by("row", order).alias("row"))
             documents = picked.select("row.*")
-        return cls(documents, n_bytes or 0)
+        return cls(documents)
+
+    @cached_property
+    def n_bytes(self) -> int:
+        """The size of all texts together."""
+        return self.documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     @property
     def texts(self) -> DataFrame:
