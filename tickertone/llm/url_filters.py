@@ -6,13 +6,13 @@ them (Krishnan and Raj, 2006): linking to a blocked host is the linker's doing,
 from one is not. A host is blocked if its distrust is both sizeable and greater than its trust.
 """
 
-import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.markup import anchors
+from tickertone.functions.text import ascii_lower
 from tickertone.operators.joins import lookup
 from tickertone.workspace import Scratch, checkpoint
 
@@ -119,13 +119,9 @@ def host_reputation(
         return checkpoint(scores.withColumns(scaled))
 
 
-def _lowered(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _host_and_path(url: Column, pattern: str) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), pattern, group) for group in (1, 2))
-    return _lowered(host).alias("host"), path.alias("path")
+    return ascii_lower(host).alias("host"), path.alias("path")
 
 
 def _links_between_hosts(pages: DataFrame) -> DataFrame:
@@ -153,7 +149,7 @@ def _domain_ties(hosts: DataFrame) -> DataFrame:
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """(host, rules) for the hosts that any rule names, with the strongest rule first."""
-    domain, prefix = _lowered(F.col("host")), F.coalesce("path", F.lit(""))
+    domain, prefix = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(domain, prefix)
     rule = F.struct(F.length(name), "verdict", name.alias("rule"), prefix.alias("prefix"))
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
