@@ -20,7 +20,6 @@ def test_contamination_matches_brute_force(spark, on_each_corpus):
 
 
 def test_phrase_and_proximity_matches_when_nothing_may_be_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(positional_index, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
     random, slop = Random(7), 2
     texts = [random.choices("aaabbcde", k=random.randrange(60)) for _ in range(30)]

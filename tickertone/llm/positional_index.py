@@ -4,46 +4,41 @@ The index is sharded by document, as search engines shard theirs: each task inve
 so building it needs no shuffle, and the list of a very frequent term is spread over all shards.
 
 A search starts from the list of each phrase's rarest term, moved back by that term's offset. It
-intersects that with the list of the next rarest, and only reads the long lists of the remaining
+intersects that with the list of the next rarest, and only takes the postings of the remaining
 terms for the few documents that are left.
 
+Terms are stored as 64-bit hashes. A false match would need a collision between the two particular
+words that stand in one place of a phrase and of a document.
+
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
-import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.text import ascii_lower
 from tickertone.llm.corpus import words
+from tickertone.operators.columns import with_column_once
 from tickertone.operators.joins import keep_ids, lookup
-from tickertone.workspace import checkpoint, checkpoint_measuring
+from tickertone.workspace import checkpoint
 
 # Digits, small ASCII letters and everything outside ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The most bytes of search terms that are sent to every executor. More are joined by a shuffle.
-MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ROW = 64
-
-# This many of each phrase's rarest terms have their whole lists read.
-_N_LEADING_TERMS = 2
 
 
 def terms(text: Column) -> Column:
     """The text's terms in order, with A to Z in lower case. Null has none."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return words(F.coalesce(lowered, F.lit("")), TERM)
+    return words(F.coalesce(ascii_lower(text), F.lit("")), TERM)
 
 
 def postings(texts: DataFrame) -> DataFrame:
-    """(term, doc_id, position) for every term of (doc_id, text).
-
-    Each shard lists its postings term by term. Ordering terms by a hash allows a radix sort.
-    """
-    listed = texts.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "term"))
-    return listed.select("term", "doc_id", "position").sortWithinPartitions(F.hash("term"))
+    """(term, doc_id, position) for every term of (doc_id, text), sorted by term in each shard."""
+    listed = texts.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "word"))
+    hashed = listed.select(F.xxhash64("word").alias("term"), "doc_id", "position")
+    return hashed.sortWithinPartitions("term")
 
 
 @dataclass(frozen=True)
@@ -66,51 +61,53 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("The slop cannot be negative")
-        slots, size = checkpoint_measuring(
-            phrases.select(
-                "phrase_id",
-                F.size("terms").alias("length"),
-                F.posexplode("terms").alias("offset", "term"),
-            ),
-            n_bytes=F.sum(F.octet_length("term") + _BYTES_PER_ROW),
+        hashed = F.transform("terms", lambda word: F.xxhash64(word)).alias("phrase")
+        phrases = checkpoint(phrases.select("phrase_id", hashed))
+        candidates = checkpoint(self._intersected(self._rarest_pairs(phrases), slop))
+        texts = self._terms_by_document(candidates.select("doc_id").distinct())
+
+        length, stretch = F.size("phrase"), F.col("stretch")
+        placed = lookup(lookup(candidates, phrases, ["phrase_id"]), texts, ["doc_id"]).select(
+            "phrase_id", "doc_id", "phrase", "text", F.explode("starts").alias("start")
+        )
+        from_start = F.slice("text", F.col("start") + 1, length + slop)
+        placed = with_column_once(placed, "stretch", from_start).withColumn("length", length)
+        is_in_reach = F.transform(
+            "phrase", lambda term, at: F.array_contains(F.slice(stretch, at + 1, slop + 1), term)
         )
-        is_small = (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
-
-        def join_terms(rows: DataFrame, table: DataFrame, key: str, how="inner") -> DataFrame:
-            if is_small:
-                return rows.join(F.broadcast(table), key, how)
-            return lookup(rows, table, [key], how)
-
-        wanted = join_terms(self.postings, slots.select("term").distinct(), "term", "left_semi")
-        slots = checkpoint(_by_rarity(slots, wanted.groupBy("term").count()))
-        shift = F.explode(F.sequence(F.lit(0), F.when(F.col("offset") > 0, slop).otherwise(0)))
-
-        leading = join_terms(self.postings, slots.where(F.col("rank") <= _N_LEADING_TERMS), "term")
-        start = F.col("position") - F.col("offset") - F.col("shift")
-        moved_back = leading.withColumn("shift", shift).withColumn("start", start)
-        n_leading = F.least("length", F.lit(_N_LEADING_TERMS))
-        candidates = checkpoint(_intersected(moved_back.where("start >= 0"), n_leading))
-
-        probes = join_terms(candidates.drop("exact"), slots.drop("length"), "phrase_id")
-        position = F.col("start") + F.col("offset") + F.col("shift")
-        probes = probes.withColumn("shift", shift).withColumn("position", position)
-        nearby = keep_ids(self.postings, candidates.select("doc_id").distinct(), "doc_id")
-        found = probes.join(nearby, ["doc_id", "position", "term"], "left_semi")
-        return _intersected(found, F.col("length"))
-
-
-def _by_rarity(slots: DataFrame, counts: DataFrame) -> DataFrame:
-    """Rank each phrase's terms from the rarest, and drop phrases with a term that never occurs."""
-    rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = lookup(slots, counts, ["term"]).withColumns(
-        {"rank": F.row_number().over(rarest_first), "least": F.first("count").over(rarest_first)}
-    )
-    return ranked.where(F.col("least").isNotNull()).select(*slots.columns, "rank")
-
-
-def _intersected(hits: DataFrame, n_lists: Column) -> DataFrame:
-    """The starts on which `n_lists` of a phrase's offset-adjusted lists agree."""
-    match = ("phrase_id", "doc_id", "start", "length")
-    nearest = hits.groupBy(*match, "offset").agg(F.min("shift").alias("shift"))
-    agreed = nearest.groupBy(*match).agg(F.count("*").alias("n"), F.max("shift").alias("shift"))
-    return agreed.where(F.col("n") == n_lists).select(*match, (F.col("shift") == 0).alias("exact"))
+        is_near = (F.get(stretch, 0) == F.get("phrase", 0)) & F.array_min(is_in_reach)
+        exact = (F.slice(stretch, 1, length) == F.col("phrase")).alias("exact")
+        return placed.where(is_near).select("phrase_id", "doc_id", "start", "length", exact)
+
+    def _rarest_pairs(self, phrases: DataFrame) -> DataFrame:
+        """(phrase_id, term, offset) for each phrase's two rarest terms.
+
+        A phrase of one term has it twice, and one with a term that never occurs has no rows.
+        """
+        slots = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
+        wanted = keep_ids(self.postings, slots.select("term").distinct(), "term")
+        counted = lookup(slots, wanted.groupBy("term").count(), ["term"])
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
+        ranked = counted.groupBy("phrase_id").agg(by_rarity.alias("slots"))
+        rarest = F.get("slots", 0)
+        pair = F.explode(F.array(rarest, F.coalesce(F.get("slots", 1), rarest)))
+        possible = ranked.where(rarest["count"].isNotNull())
+        pairs = possible.select("phrase_id", pair.alias("slot"))
+        return checkpoint(pairs.select("phrase_id", "slot.term", "slot.offset"))
+
+    def _intersected(self, pairs: DataFrame, slop: int) -> DataFrame:
+        """(phrase_id, doc_id, starts): where the offset-adjusted lists of both terms agree."""
+        wanted = keep_ids(self.postings, pairs.select("term").distinct(), "term")
+        lists = wanted.groupBy("term", "doc_id").agg(F.collect_list("position").alias("positions"))
+        offset = F.col("offset")
+        starts = F.transform("positions", lambda at: F.sequence(at - offset - slop, at - offset))
+        entries = lookup(lists, pairs, ["term"], "inner").groupBy("phrase_id", "doc_id")
+        both = entries.agg(F.collect_list(F.flatten(starts)).alias("lists"))
+        agreed = F.array_intersect(F.get("lists", 0), F.get("lists", 1))
+        agreed = F.filter(agreed, lambda start: start >= 0).alias("starts")
+        return both.select("phrase_id", "doc_id", agreed).where(F.array_size("starts") > 0)
+
+    def _terms_by_document(self, doc_ids: DataFrame) -> DataFrame:
+        """(doc_id, text): all postings of these documents, as their terms in order."""
+        in_order = F.sort_array(F.collect_list(F.struct("position", "term"))).term.alias("text")
+        return keep_ids(self.postings, doc_ids, "doc_id").groupBy("doc_id").agg(in_order)
