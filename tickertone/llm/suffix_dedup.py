@@ -10,9 +10,9 @@ theirs, which leaves about one anchor for every quarter window.
 3. There the suffixes after the anchors, and the reversed prefixes before them, are sorted by
    `suffix_sort`. Two windows are equal exactly when they agree far enough in both orders.
 
-An anchor inside a very common line would fill its bucket with contexts that all differ. Each
-window of such an anchor is routed by a hash of the whole window instead, so a bucket only ever
-gets many records that are equal, and those are settled by the task that cuts them.
+An anchor inside a very common line would fill its bucket with contexts that all differ. The windows
+of such an anchor are routed by hashes of all their bytes instead, so a bucket only ever gets many
+records that are equal, and those are settled by the task that cuts them.
 
 Hashes only route and filter. Every removal rests on bytes that were compared.
 """
@@ -183,7 +183,12 @@ def _least_hash_places(data: np.ndarray, shape: _WindowShape) -> np.ndarray:
 def _anchors(
     block: TextBlock, shape: _WindowShape, frequent: FrequentKeys | None = None
 ) -> np.ndarray:
-    """The runs of windows that share an anchor. Those of a frequent one are single windows."""
+    """The runs of windows that share an anchor.
+
+    A run of a frequent anchor is keyed by all its bytes, and so meets only its exact equals. The
+    block's first of those also lists its windows singly, to meet what they have in common with
+    other runs.
+    """
     places = _least_hash_places(block.data, shape)
     stops = np.maximum(block.bounds[1:] - shape.length + 1, block.bounds[:-1])
     opens = np.append(run_starts(places), True)
@@ -195,11 +200,12 @@ def _anchors(
     keys = block.hashes(places[starts], np.full(len(starts), shape.anchor_bytes))
 
     if frequent:
-        splits = frequent.magnitude(keys) > 0
-        singles = ranges(starts[splits], counts[splits])
-        keys = np.append(keys[~splits], block.hashes(singles, np.full(len(singles), shape.length)))
-        counts = np.append(counts[~splits], np.ones_like(singles))
-        starts = np.append(starts[~splits], singles)
+        hot = np.flatnonzero(frequent.magnitude(keys))
+        keys[hot] = block.hashes(starts[hot], counts[hot] + shape.length - 1, seed=1)
+        firsts = hot[np.sort(np.unique(keys[hot], return_index=True)[1])]
+        singles = ranges(starts[firsts], counts[firsts])
+        keys = np.append(keys, block.hashes(singles, np.full(len(singles), shape.length)))
+        starts, counts = np.append(starts, singles), np.append(counts, np.ones_like(singles))
 
     texts = np.searchsorted(block.bounds, starts, side="right") - 1
     return records_of(

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from tickertone.llm.text_blocks import run_starts
+from tickertone.llm.text_blocks import ranges, run_starts
 
 
 class HashedSuffixes:
@@ -76,7 +76,7 @@ def _merge_sorted(hashed: HashedSuffixes, opens: np.ndarray) -> np.ndarray:
     """Bottom-up mergesort of all groups at once.
 
     Two runs merge by ranking every suffix in the other run, so that each level takes a
-    logarithmic number of array operations.
+    logarithmic number of array operations. Runs that are in order where they meet are skipped.
     """
     firsts = np.flatnonzero(opens)
     sizes = np.diff(firsts, append=len(opens))
@@ -85,7 +85,9 @@ def _merge_sorted(hashed: HashedSuffixes, opens: np.ndarray) -> np.ndarray:
     place, width = order - first, 1
     while width < sizes.max(initial=0):
         other_run = (place - place % width) ^ width
-        merging = np.flatnonzero(other_run < size)
+        seams = np.flatnonzero(place % (2 * width) == width)
+        seams = seams[hashed.precedes(order[seams], order[seams - 1])]
+        merging = ranges(seams - width, width + np.minimum(width, (size - place)[seams]))
         run_start = (first + other_run)[merging]
         low, high = run_start.copy(), np.minimum(run_start + width, (first + size)[merging])
         suffix, searching = order[merging], np.arange(len(merging))

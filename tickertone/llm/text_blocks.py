@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 3 * 2**20
 
 _BYTES_PER_LANE = 8
+_LANES_AT_A_TIME = 2**14
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,8 +129,11 @@ class TextBlock:
         hashes = lane_hashes(starts, lengths)
         long = np.flatnonzero(lengths > _BYTES_PER_LANE)
         n_more = (lengths[long] - 1) // _BYTES_PER_LANE
-        owners, skipped = np.repeat(long, n_more), ranges(1, n_more) * _BYTES_PER_LANE
-        np.add.at(hashes, owners, lane_hashes(starts[owners] + skipped, lengths[owners] - skipped))
+        for some in slices(n_more, _LANES_AT_A_TIME):
+            owners = np.repeat(long[some], n_more[some])
+            skipped = ranges(1, n_more[some]) * _BYTES_PER_LANE
+            later = lane_hashes(starts[owners] + skipped, lengths[owners] - skipped)
+            np.add.at(hashes, owners, later)
         return hashes
 
 
