@@ -98,7 +98,7 @@ class ChunkMaps:
     @classmethod
     def of(cls, transducer: Transducer, chunks: np.ndarray, first: int) -> "ChunkMaps":
         """Run each chunk from the start state, then from every state that its neighbour can
-        leave, until no new one turns up. Runs converge within a word, so two rounds mostly do.
+        leave, until no new one turns up. Runs converge within a word, so two passes mostly do.
         """
         states = np.full((len(chunks) + 1, 1), START)
         states[0] = first

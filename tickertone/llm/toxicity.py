@@ -35,8 +35,8 @@ _MIN_SPACED_LETTERS = 4
 # In the search for cues, an insult is taken to be this many times rarer in clean texts than chance.
 _CUE_RARITY = 10
 
-_N_ROUNDS = 4
-_HARD_WORDS_PER_ROUND = 2000
+_N_PASSES = 4
+_HARD_WORDS_PER_PASS = 2000
 _MAX_TOXIC_WORDS = 8000
 
 
@@ -49,7 +49,7 @@ class Training:
     max_texts: int = 5000
     max_sentences: int = 60_000
     n_landmarks: int = 512
-    cost: float = 4.0
+    cost: float = 8.0
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ def _word_evidence(texts: DataFrame, suspect: DataFrame, toxic_share: float) ->
 def fit_toxicity_model(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Train on a bounded sample of `labelled_sentences`.
 
-    Each round takes the best word of every toxic sentence, at first its cue, and the clean words
+    Each pass takes the best word of every toxic sentence, at first its cue, and the clean words
     that have scored highest so far. Landmarks are drawn from both, and the machine is refitted.
     """
     sample = _sample(checkpoint(sentences), "sentence", training.max_sentences)
@@ -164,7 +164,9 @@ def fit_toxicity_model(sentences: DataFrame, training: Training = Training()) ->
 
 def _fitted(sample: pa.Table, training: Training) -> ToxicityModel:
     clean, toxic = (sample.filter(pc.field("label") == label) for label in (0, 1))
-    clean_words = sorted(set(_words_of(clean["sentence"].combine_chunks())[0]))
+    spellings, clean_uses, _ = _words_of(clean["sentence"].combine_chunks())
+    clean_counts = Counter(map(spellings.__getitem__, clean_uses))
+    clean_words = sorted(clean_counts)
     vocabulary, uses, owners = _words_of(toxic["sentence"].combine_chunks())
     cues, cue_uses, _ = _words_of(toxic["cue"].combine_chunks())
     if not (clean_words and cues):
@@ -172,17 +174,17 @@ def _fitted(sample: pa.Table, training: Training) -> ToxicityModel:
 
     witnesses = Counter(cues[use] for use in cue_uses)
     suspicion = np.random.default_rng(0).random(len(clean_words))
-    negatives: dict[str, None] = {}
-    for _ in range(_N_ROUNDS):
+    negatives: dict[str, int] = {}
+    for _ in range(_N_PASSES):
         positives, counts = zip(*witnesses.most_common(_MAX_TOXIC_WORDS))
-        hardest = [clean_words[i] for i in np.argsort(-suspicion)[:_HARD_WORDS_PER_ROUND]]
-        negatives |= dict.fromkeys(hardest)
+        hardest = [clean_words[i] for i in np.argsort(-suspicion)[:_HARD_WORDS_PER_PASS]]
+        negatives |= {word: clean_counts[word] for word in hardest}
         marks = [*positives[: training.n_landmarks // 2], *hardest][: training.n_landmarks]
         landmarks = Landmarks(marks)
         weights, bias = fit_linear_svm(
             landmarks.features([*positives, *negatives]),
             np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
-            training.cost * np.append(np.sqrt(counts), np.ones(len(negatives))),
+            training.cost * np.sqrt([*counts, *negatives.values()]),
         )
         folded = landmarks.folded(weights)
         suspicion = evaluate(folded, clean_words)
