@@ -12,7 +12,7 @@ from tickertone.operators.numbering import top_per_key
 from tickertone.workspace import checkpoint, checkpoint_measuring
 
 # Every term is hashed to one of these dimensions, which bounds the centres that each task holds.
-N_DIMENSIONS = 2**16
+N_DIMENSIONS = 2**15
 
 
 def cluster_topics(corpus: DataFrame, n_topics: int = 8, n_terms: int = 10) -> DataFrame:
