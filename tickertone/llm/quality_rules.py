@@ -89,7 +89,10 @@ def _verdicts(corpus: Corpus, labels: DataFrame, stratum: str, risk: Risk) -> Da
 
 
 def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
-    """(doc_id, stratum, the `STATISTICS`, n_lines, base_failed) for every row."""
+    """(doc_id, stratum, the `STATISTICS`, n_lines, base_failed) for every row.
+
+    The stratum is given as JSON, so that null is a value like any other.
+    """
     text = text_or_empty()
     word_counts = let(
         words(text),
