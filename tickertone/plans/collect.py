@@ -1,7 +1,6 @@
 """The jobs that go out to the web: landing search responses, and landing a news site's pages."""
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertone import schemas
 from tickertone.news.crawl import remaining_addresses
 from tickertone.operators.dedupe import last_per_key
-from tickertone.operators.joins import lookup
+from tickertone.operators.joins import keep_ids, lookup
 from tickertone.operators.numbering import number_rows
 from tickertone.search.runs import follow_ups, resume_points
 from tickertone.search.services import SearchService
@@ -21,6 +20,8 @@ from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring
 # At the default rate, this many requests to one host take about a quarter of an hour.
 PAGES_PER_LANDING = 10_000
 
+_CURSOR = ["run_id", "request_token"]
+
 
 def response_table(spark: SparkSession, folder: str, base: str | None = None) -> AppendTable:
     """The table of a folder in which search responses land."""
@@ -48,28 +49,30 @@ def land_responses(
     """
     passes = [f"{name}-1"]
     if not responses.has_batch(passes[0]):
-        stored = responses.read()
+        stored = keep_ids(responses.read(), runs, "run_id")
         stops = checkpoint(resume_points(runs, stored))
         waiting = stops.withColumnsRenamed({"next_page_no": "page_no", "resume_token": "token"})
         superseded = lookup(stored, stops, ["run_id"], "inner").where("page_no >= next_page_no")
         responses.append(service(waiting.join(runs, "run_id")), passes[0], retracting=superseded)
-
-    for pass_no in count(2):
-        if not responses.has_batch(batch := f"{name}-{pass_no}"):
-            landed = responses.read_batch(*passes)
-            sent = landed.select("run_id", F.col("request_token").alias("token"))
-            last_pages = last_per_key(responses.read_batch(passes[-1]), ["run_id"], ["page_no"])
-            unsent = follow_ups(runs, last_pages).join(sent, ["run_id", "token"], "left_anti")
-            waiting, found = checkpoint_measuring(unsent, n=F.count("*"))
-            if not found["n"]:
-                return landed
-            responses.append(_before_any_repeat(checkpoint(service(waiting)), landed), batch)
+    while responses.has_batch(batch := f"{name}-{len(passes) + 1}"):
         passes.append(batch)
 
+    sent = responses.read_batch(*passes).select(*_CURSOR)
+    while True:
+        last_pages = last_per_key(responses.read_batch(passes[-1]), ["run_id"], ["page_no"])
+        offered = follow_ups(runs, last_pages).withColumn("request_token", F.col("token"))
+        waiting, found = checkpoint_measuring(offered.join(sent, _CURSOR, "anti"), n=F.count("*"))
+        if not found["n"]:
+            return responses.read_batch(*passes)
+        passes.append(f"{name}-{len(passes) + 1}")
+        answers = checkpoint(service(waiting.drop("request_token")))
+        landed = responses.append(_before_any_repeat(answers, sent), passes[-1])
+        sent = checkpoint(sent.join(waiting, "run_id", "left_semi").union(landed.select(*_CURSOR)))
+
 
-def _before_any_repeat(answers: DataFrame, landed: DataFrame) -> DataFrame:
+def _before_any_repeat(answers: DataFrame, sent: DataFrame) -> DataFrame:
     """Cut off a run where a service that reads ahead followed a cursor of an earlier pass."""
-    repeats = answers.join(landed, ["run_id", "request_token"], "left_semi")
+    repeats = answers.join(sent, _CURSOR, "left_semi")
     cuts = repeats.groupBy("run_id").agg(F.min("page_no").alias("cut"))
     return lookup(answers, cuts, ["run_id"]).where("cut IS NULL OR page_no < cut")
 
