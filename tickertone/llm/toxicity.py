@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickertone.llm.corpus import binary_labels, text_or_empty, words
 from tickertone.llm.subsequence_kernel import Landmarks, evaluate
 from tickertone.llm.text_blocks import decoded, run_starts, small_batches
+from tickertone.operators.joins import lookup
 from tickertone.workspace import checkpoint, checkpoint_measuring
 
 # A sentence ends at a stop or a line break. Longer runs of text count as several sentences.
@@ -112,14 +113,16 @@ def labelled_sentences(documents: DataFrame, labels: DataFrame, max_texts: int)
     pieces = F.filter(words(F.col("text"), _SENTENCE), lambda piece: piece.rlike(r"\p{L}"))
     sentences = texts.select(F.xxhash64("text").alias("text_id"), "label", pieces.alias("pieces"))
     sentences = sentences.select("text_id", "label", F.explode("pieces").alias("sentence"))
-    suspect = sentences.where("label = 1")
+    sentences = sentences.withColumn("sentence_id", F.xxhash64("sentence"))
+    suspect = checkpoint(sentences.where("label = 1").distinct())
+    uses = suspect.dropDuplicates(["sentence_id"]).select("sentence_id", _each_word("sentence"))
 
     evidence, size = checkpoint_measuring(
-        _word_evidence(texts, suspect, size["toxic_share"] or 1.0), n_words=F.count("*")
+        _word_evidence(texts, uses, size["toxic_share"] or 1.0), n_words=F.count("*")
     )
-    uses = suspect.withColumn("word", _each_word("sentence")).join(evidence, "word")
     best = F.max(F.struct("evidence", F.col("word").alias("cue"))).alias("best")
-    cued = uses.groupBy("text_id", "sentence").agg(best).select("text_id", "sentence", "best.*")
+    cues = lookup(uses, evidence, ["word"], "inner").groupBy("sentence_id").agg(best)
+    cued = suspect.join(cues, "sentence_id").select("text_id", "sentence", "best.*")
     text = Window.partitionBy("text_id")
     needed = F.greatest(F.max("evidence").over(text) / 2, F.lit(math.log(size["n_words"] + 1)))
     is_toxic = (F.count("*").over(text) == 1) | (F.col("evidence") >= needed)
@@ -138,15 +141,14 @@ def _each_word(column: str) -> Column:
     return F.explode(F.array_distinct(words(F.col(column), r"\p{L}+"))).alias("word")
 
 
-def _word_evidence(texts: DataFrame, suspect: DataFrame, toxic_share: float) -> DataFrame:
+def _word_evidence(texts: DataFrame, uses: DataFrame, toxic_share: float) -> DataFrame:
     """(word, evidence): the log-likelihood ratio of a word being an insult and not chance.
 
-    A word gets no more credit than it has distinct sentences, so near copies add little.
+    A word gets no more credit than it has `uses` in distinct sentences, so near copies add little.
     """
     in_texts = texts.select("label", _each_word("text")).groupBy("word")
     in_texts = in_texts.agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n_texts"))
-    in_sentences = suspect.select("sentence").distinct().select(_each_word("sentence"))
-    counts = in_texts.join(in_sentences.groupBy("word").count(), "word")
+    counts = in_texts.join(uses.groupBy("word").count(), "word")
     credit = math.log((1 - (1 - toxic_share) / _CUE_RARITY) / toxic_share)
     debit = math.log(_CUE_RARITY) * (F.col("n_texts") - F.col("n_toxic"))
     return counts.select("word", (credit * F.least("n_toxic", "count") - debit).alias("evidence"))
