@@ -10,7 +10,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import prose, texts_of
 from tests.support import assert_rows
-from tickertone.llm import queries
+from tickertone.llm import jaccard_join, queries
 from tickertone.llm.jaccard_join import near_duplicate_groups, similar_classes
 from tickertone.llm.prefix_signatures import PrefixScheme
 
@@ -49,7 +49,8 @@ def test_chains_of_links_are_followed_and_the_threshold_itself_links(spark, drif
     assert_rows(groups.drop("class_id"), expected)
 
 
-def test_every_link_between_classes_is_listed(spark, drifting_texts):
+def test_every_link_is_listed_also_with_rounded_frequencies(spark, drifting_texts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_COUNTED_FREQUENCY", 8)
     documents = spark.createDataFrame(list(drifting_texts.items()), "doc_id LONG, text STRING")
     members, links = similar_classes(documents, 3, PrefixScheme(65, LOW_FLOORS))
     sets = {i: brute_force.shingles(text, 3) for i, text in drifting_texts.items()}

@@ -28,7 +28,6 @@ from tickertone.workspace import checkpoint
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-
 def terms(text: Column) -> Column:
     """The text's terms in order, with A to Z in lower case. Null has none."""
     return words(F.coalesce(ascii_lower(text), F.lit("")), TERM)

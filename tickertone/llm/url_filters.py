@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.markup import anchors
 from tickertone.functions.text import ascii_lower
 from tickertone.operators.joins import lookup
-from tickertone.workspace import Scratch, checkpoint
+from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "verdict STRING, host STRING, path STRING"
@@ -56,12 +56,7 @@ def filter_urls(
         links = scratch.table(_links_between_hosts(pages))
         known = addresses.select("host", "path").union(links.select("host", "path"))
         host_rules = scratch.table(_rules_by_host(known.select("host").distinct(), rules))
-        ruled = lookup(known.where("host != ''"), host_rules, ["host"])
-        seeds = ruled.select("host", _longest_rule().verdict.alias("verdict")).groupBy("host").agg(
-            F.avg(F.col("verdict").eqNullSafe(ALLOW).cast("double")).alias("trust"),
-            F.avg(F.col("verdict").eqNullSafe(BLOCK).cast("double")).alias("distrust"),
-        )
-        seeds = scratch.table(seeds)
+        seeds = scratch.table(_seed_weights(lookup(known, host_rules, ["host"])))
         edges = links.select("source", F.col("host").alias("target"))
         if propagation.domain_ties:
             edges = edges.union(_domain_ties(seeds))
@@ -87,17 +82,13 @@ def host_reputation(
     same as letting it vanish and scaling at the end.
     """
     with Scratch(edges.sparkSession) as scratch:
-        pairs = edges.where("source != target").select("source", "target").distinct()
-        both_ways = pairs.selectExpr(
-            "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
-        )
-        both_ways = scratch.table(both_ways)
         keys = ["is_trust", "host"]
+        both_ways = scratch.table(_forwards_and_backwards(edges))
         moves = scratch.table(lookup(both_ways, both_ways.groupBy(*keys).count(), keys))
-        restarts = seeds.selectExpr(
-            "stack(2, true, trust, false, distrust) AS (is_trust, mass)", "host"
+        weights = seeds.selectExpr(
+            "stack(2, true, host, trust, false, host, distrust) AS (is_trust, host, mass)"
         )
-        masses = restarts = scratch.table(restarts.where("mass > 0").select(*keys, "mass"))
+        masses = restarts = scratch.table(weights.where("mass > 0"))
         for step in range(1, propagation.n_steps + 1):
             flows = lookup(moves, masses, keys, "inner").select(
                 "is_trust", "next", propagation.damping * F.col("mass") / F.col("count")
@@ -107,16 +98,36 @@ def host_reputation(
                 masses = scratch.table(masses)
 
         every_host = seeds.select("host").union(moves.select("host"))
-        scores = scratch.table(
-            masses.unionByName(every_host, allowMissingColumns=True).groupBy("host").agg(
-                F.sum(F.when(F.col("is_trust"), F.col("mass")).otherwise(0.0)).alias("trust"),
-                F.sum(F.when(~F.col("is_trust"), F.col("mass")).otherwise(0.0)).alias("distrust"),
-            )
-        )
-        names = "trust", "distrust"
-        means = scores.agg(*map(F.avg, names)).first()
-        scaled = {name: F.round(F.col(name) / (mean or 1.0), 9) for name, mean in zip(names, means)}
-        return checkpoint(scores.withColumns(scaled))
+        return _scaled(masses.unionByName(every_host, allowMissingColumns=True))
+
+
+def _forwards_and_backwards(edges: DataFrame) -> DataFrame:
+    """(is_trust, host, next): trust walks each edge forwards, and distrust backwards."""
+    pairs = edges.where("source != target").select("source", "target").distinct()
+    return pairs.selectExpr(
+        "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
+    )
+
+
+def _scaled(masses: DataFrame) -> DataFrame:
+    """(host, trust, distrust), each in units of its mean over all hosts."""
+    kinds = {"trust": F.col("is_trust"), "distrust": ~F.col("is_trust")}
+    sums = [F.sum(F.when(kinds[name], F.col("mass")).otherwise(0.0)).alias(name) for name in kinds]
+    scores, means = checkpoint_measuring(
+        masses.groupBy("host").agg(*sums), **{name: F.avg(name) for name in kinds}
+    )
+    return scores.withColumns(
+        {name: F.round(F.col(name) / (means[name] or 1.0), 9) for name in kinds}
+    )
+
+
+def _seed_weights(addresses: DataFrame) -> DataFrame:
+    """(host, trust, distrust): the shares of each host's addresses that rules allow and block."""
+    ruled = addresses.where("host != ''").select("host", _longest_rule().verdict.alias("verdict"))
+    return ruled.groupBy("host").agg(
+        F.avg(F.col("verdict").eqNullSafe(ALLOW).cast("double")).alias("trust"),
+        F.avg(F.col("verdict").eqNullSafe(BLOCK).cast("double")).alias("distrust"),
+    )
 
 
 def _host_and_path(url: Column, pattern: str) -> tuple[Column, Column]:
