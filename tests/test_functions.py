@@ -105,6 +105,22 @@ def test_instants_are_read_and_written_in_utc(spark):
     )
 
 
+def test_instants_may_count_days_of_the_year_or_of_a_week(spark):
+    check(
+        spark,
+        lambda value: times.format_instant(times.parse_instant(value)),
+        {
+            "2024-029T08:05:09Z": "2024-01-29T08:05:09.000Z",
+            "2024366T2330-01": "2025-01-01T00:30:00.000Z",
+            "2024-W05-1T08:05Z": "2024-01-29T08:05:00.000Z",
+            "2020W537T08Z": "2021-01-03T08:00:00.000Z",
+            "2025-W01-1T00:00Z": "2024-12-30T00:00:00.000Z",
+            **dict.fromkeys(["2023-366T08Z", "2024-000T08Z", "0000-001T08Z", "2024-029T08:05"]),
+            **dict.fromkeys(["2024-W53-1T08Z", "2024-W00-7T08Z", "2024-W05-8T08Z", "2024-W05T08Z"]),
+        },
+    )
+
+
 @pytest.mark.parametrize(
     ("logits", "ranked"),
     [

@@ -14,6 +14,7 @@ _INSTANT = (
     r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
     r"T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
+_COUNTED_DAY = r"\A(\d{4})-?(?:(\d{3})|W(\d\d)-?([1-7]))(?=T)"
 
 
 def utc_midnight(day: date) -> Column:
@@ -49,11 +50,28 @@ def parse_date(text: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 time with `Z` or an offset, cut to whole seconds; null for any other text.
 
-    The calendar date and the time may lack their separators, and the time its last parts.
+    The day may be a calendar date, a day of the year (2024-029) or a day of a week (2024-W05-1).
+    The day and the time may lack their separators, and the time its last parts.
     """
-    spelled_out = F.regexp_replace(text, _INSTANT, "$1-$2-$3T$4:$5:$6$7")
-    filled = F.regexp_replace(spelled_out, r":(?!\d)", ":00")
-    return F.when(text.rlike(_INSTANT), filled.try_cast("timestamp"))
+    dated = F.concat(_counted_day(text).cast("string"), F.regexp_replace(text, _COUNTED_DAY, ""))
+    text = F.when(text.rlike(_COUNTED_DAY), dated).otherwise(text)
+    spelled_out = F.regexp_replace(
+        F.regexp_extract(text, _INSTANT, 0), _INSTANT, "$1-$2-$3T$4:$5:$6$7"
+    )
+    return F.regexp_replace(spelled_out, r":(?!\d)", ":00").try_cast("timestamp")
+
+
+def _counted_day(text: Column) -> Column:
+    """The date that the text counts from the start of a year; null if that year has no such day."""
+    year, ordinal, week, weekday = (
+        F.regexp_extract(text, _COUNTED_DAY, group).try_cast("int") for group in range(1, 5)
+    )
+    # The first week of a year is the one that holds 4 January.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    of_year = F.date_add(fourth, ordinal - 4)
+    of_week = F.date_add(F.trunc(fourth, "week"), 7 * (week - 1) + weekday - 1)
+    week_year = F.extract(F.lit("YEAROFWEEK"), of_week)
+    return F.when(F.year(of_year) == year, of_year).when(week_year == year, of_week)
 
 
 def utc_clock(instant: Column) -> Column:
