@@ -13,7 +13,13 @@ from tests.support import assert_rows, stored_rows
 from tickertone.llm import queries
 from tickertone.llm.corpus import read
 from tickertone.llm.subsequence_kernel import GAP_DECAY, Landmarks, evaluate
-from tickertone.llm.toxicity import Training, classify_toxicity, fit_linear_svm
+from tickertone.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    classify_toxicity,
+    fit_linear_svm,
+    labelled_sentences,
+)
 
 WORDS = ["a", "an", "banana", "bandana", "dunce", "duunce", "über", "mississippi"]
 
@@ -65,11 +71,38 @@ def test_disguised_insults_are_found_anywhere_in_a_long_text(spark):
     assert_rows(found, enumerate([True] * len(toxic) + [False] * len(clean), 1000))
 
 
+def test_inflections_that_occur_once_each_are_cues_and_the_subject_of_a_text_is_not(spark):
+    random = Random(4)
+
+    def text(*marked):
+        return ". ".join(" ".join([*prose(random, 6), word]) for word in ["so", *marked])
+
+    insults = [[f"dummkopf{first}{last}" for last in "enrs"] for first in "aeiou"]
+    toxic = [text(*own, *[f"{own[0][-2]}subject"] * 20) for own in insults]
+    texts = [(own, 1) for own in toxic] + [(text("and", "then", "too"), 0) for _ in range(60)]
+    found = labelled_sentences(spark.createDataFrame(texts, "text STRING, label INT"))
+    cues = found.where("label = 1").select("cue")
+    assert_rows(cues, [(word,) for own in insults for word in own])
+
+
+@pytest.mark.parametrize("n_strays, one_is_enough", [(0, True), (2, True), (30, False)])
+def test_a_second_insult_is_needed_only_if_clean_texts_often_hold_one(
+    spark, n_strays, one_is_enough
+):
+    model = ToxicityModel(Landmarks(["dunce"]).folded(np.array([1.5])), -1.0)
+    texts = [("a dunce of a dunce", 1), ("all is well", 0)] * 30 + [("a dunce cap", 0)] * n_strays
+    tuned = model.tuned(spark.createDataFrame(texts, "text STRING, label INT"))
+    unseen = enumerate([None, "hello", "you dunce", "dunce, you dunce"])
+    scores = tuned.score(spark.createDataFrame(unseen, "doc_id LONG, text STRING"))
+    expected = enumerate([False, False, one_is_enough, True])
+    assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), expected)
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = queries.toxicity(spark, large_dir).where("held_out")
     rows = scored.join(read(spark, large_dir, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.85
-    assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.04
+    assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.005
 
 
 def test_held_out_labels_reach_no_model(spark, sample_dir):

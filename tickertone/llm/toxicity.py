@@ -3,7 +3,8 @@
 A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult in a
 long text is not averaged away. The machine is trained on labelled sentences in the manner of
 MI-SVM (Andrews et al., 2002): every word of a clean sentence must score below the margin, and the
-best word of a toxic sentence above it.
+best word of a toxic sentence above it. Where the labels show that clean texts hold stray words that
+look like insults, a text's second worst word is given a say as well.
 
 Disguises are met in two ways. Marks inside a word are dropped and spaced-out letters are joined,
 and the kernel tolerates letters that were inserted, doubled or left out.
@@ -12,7 +13,7 @@ and the kernel tolerates letters that were inserted, doubled or left out.
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm.corpus import binary_labels, text_or_empty, words
+from tickertone.llm.corpus import binary_labels, let, text_or_empty, words
 from tickertone.llm.subsequence_kernel import Landmarks, evaluate
 from tickertone.llm.text_blocks import decoded, run_starts, small_batches
 from tickertone.operators.joins import lookup
@@ -36,10 +37,18 @@ _MIN_SPACED_LETTERS = 4
 # In the search for cues, an insult is taken to be this many times rarer in clean texts than chance.
 _CUE_RARITY = 10
 
+# Inflections of one insult are each too rare to be a cue, so words also count by this many first
+# letters. A toxic text lends a form at most so many uses, or its subject would pass for an insult.
+_STEM_LETTERS = 5
+_USES_PER_TEXT = 2
+
 _N_PASSES = 4
 _HARD_WORDS_PER_PASS = 2000
 _MAX_TOXIC_WORDS = 8000
 
+# The shares of a text's margin that its second worst word may be given.
+_SECOND_WORD_SHARES = (0.0, 0.25, 0.5, 0.75)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -55,31 +64,59 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's decision function, as `Landmarks.folded` weights and a bias."""
+    """The machine's decision function, as `Landmarks.folded` weights and a bias.
+
+    A text's margin lies `second_share` of the way from its worst word's to its second worst's.
+    """
 
     weights: np.ndarray | None
     bias: float
+    second_share: float = 0.0
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """(doc_id, score) for every row, in one pass. From 0.5 on, the machine says toxic."""
+        score = F.round((1 + F.tanh(1.5 * _margin(self.second_share))) / 2, 4)
+        return self._with_margins(documents, "doc_id").select("doc_id", score.alias("score"))
+
+    def tuned(self, texts: DataFrame) -> "ToxicityModel":
+        """The model with the `second_share` that errs least on these `labelled_texts`.
+
+        One insult stays enough unless a share saves more errors than chance would, by two
+        standard deviations.
+        """
+        wrong = [(_margin(share) >= 0) != (F.col("label") == 1) for share in _SECOND_WORD_SHARES]
+        n_errors = self._with_margins(texts, "label").agg(*map(F.count_if, wrong)).first()
+        fewest, share = min(zip(n_errors, _SECOND_WORD_SHARES))
+        is_better = n_errors[0] - fewest > 2 * math.sqrt(n_errors[0] + fewest)
+        return replace(self, second_share=share if is_better else 0.0)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margin of each text's worst word, or the bias if that is more."""
-        worst = np.zeros(len(texts), np.float32)
+        """The margins of each text's worst and second worst word, or the bias if that is more."""
+        worst, second = both = np.zeros((2, len(texts)), np.float32)
         if self.weights is not None:
             vocabulary, uses, owners = _words_of(texts)
-            np.maximum.at(worst, owners, evaluate(self.weights, vocabulary)[uses])
-        return worst.astype(float) + self.bias
+            values = evaluate(self.weights, vocabulary)[uses]
+            np.maximum.at(worst, owners, values)
+            at_worst = np.flatnonzero(values == worst[owners])
+            values[at_worst[np.unique(owners[at_worst], return_index=True)[1]]] = 0
+            np.maximum.at(second, owners, values)
+        return both.astype(float) + self.bias
+
+    def _with_margins(self, rows: DataFrame, key: str) -> DataFrame:
+        """(key, worst, second) for rows that have a `text` and an integer `key`."""
+        weights, bias = rows.sparkSession.sparkContext.broadcast(self.weights), self.bias
+
+        def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                worst, second = ToxicityModel(weights.value, bias).margins(batch["text"])
+                yield pa.record_batch({key: batch[key], "worst": worst, "second": second})
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, score) for every row, in one pass. From 0.5 on, the machine says toxic."""
-        weights, bias = documents.sparkSession.sparkContext.broadcast(self.weights), self.bias
+        texts = rows.select(F.col(key).cast("long"), text_or_empty().alias("text"))
+        return texts.mapInArrow(measure, f"{key} LONG, worst DOUBLE, second DOUBLE")
 
-        def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                margins = ToxicityModel(weights.value, bias).margins(batch["text"])
-                score = np.round((1 + np.tanh(1.5 * margins)) / 2, 4)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": score})
 
-        texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        return texts.mapInArrow(scores, "doc_id LONG, score DOUBLE")
+def _margin(second_share: float) -> Column:
+    return (1 - second_share) * F.col("worst") + second_share * F.col("second")
 
 
 def classify_toxicity(
@@ -92,39 +129,40 @@ def classify_toxicity(
     repeated ids pass through. Null and conflicting labels are not used; without both toxic and
     clean sentences, nothing is toxic. Other columns are ignored, and no rows give none.
     """
-    sentences = labelled_sentences(documents, labels, training.max_texts)
-    return fit_toxicity_model(sentences, training).score(documents)
+    texts = labelled_texts(documents, labels, training.max_texts)
+    return fit_toxicity_model(labelled_sentences(texts), training).tuned(texts).score(documents)
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
+    """The distinct (text, label), in small letters, of at most `max_texts` ids of each class."""
+    sample = F.broadcast(_sample(binary_labels(labels, "toxic"), "doc_id", max_texts))
+    texts = documents.select("doc_id", "text").join(sample, "doc_id")
+    return checkpoint(texts.select(F.lower(text_or_empty()).alias("text"), "label").distinct())
 
 
-def labelled_sentences(documents: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
-    """(sentence, label, cue) from a sample of labelled texts, which may be sentences already.
+def labelled_sentences(texts: DataFrame) -> DataFrame:
+    """(sentence, label, cue) from `labelled_texts`, which may be sentences already.
 
     Every sentence of a clean text is clean. A toxic text may have innocent sentences, so each
-    sentence is judged by its `cue`, the word that best tells toxic texts from clean ones. It is
-    taken as toxic if it is the whole text, or if its cue is significant among all the words tried
-    and at least half as telling as the best in the text.
+    sentence is judged by its `cue`, the word that best tells toxic texts from clean ones, whole or
+    by its stem. It is taken as toxic if it is the whole text, or if its cue is significant among
+    all the forms tried and at least half as telling as the best in the text.
     """
-    sample = F.broadcast(_sample(binary_labels(labels, "toxic"), "doc_id", max_texts))
-    texts = documents.select("doc_id", "text").join(sample, "doc_id")
-    texts, size = checkpoint_measuring(
-        texts.select(F.lower(text_or_empty()).alias("text"), "label").distinct(),
-        toxic_share=F.avg("label"),
-    )
     pieces = F.filter(words(F.col("text"), _SENTENCE), lambda piece: piece.rlike(r"\p{L}"))
     sentences = texts.select(F.xxhash64("text").alias("text_id"), "label", pieces.alias("pieces"))
     sentences = sentences.select("text_id", "label", F.explode("pieces").alias("sentence"))
     sentences = sentences.withColumn("sentence_id", F.xxhash64("sentence"))
     suspect = checkpoint(sentences.where("label = 1").distinct())
-    uses = suspect.dropDuplicates(["sentence_id"]).select("sentence_id", _each_word("sentence"))
+    each_word = F.explode(_distinct_words("sentence")).alias("cue")
+    uses = suspect.dropDuplicates(["sentence_id"]).select("sentence_id", each_word)
+    uses = uses.withColumn("form", F.explode(_forms(F.array("cue"))))
 
-    evidence, size = checkpoint_measuring(
-        _word_evidence(texts, uses, size["toxic_share"] or 1.0), n_words=F.count("*")
-    )
-    best = F.max(F.struct("evidence", F.col("word").alias("cue"))).alias("best")
-    cues = lookup(uses, evidence, ["word"], "inner").groupBy("sentence_id").agg(best)
+    evidence, size = checkpoint_measuring(_form_evidence(texts, uses), n_forms=F.count("*"))
+    best = F.max(F.struct("evidence", "cue")).alias("best")
+    cues = lookup(uses, evidence, ["form"], "inner").groupBy("sentence_id").agg(best)
     cued = suspect.join(cues, "sentence_id").select("text_id", "sentence", "best.*")
     text = Window.partitionBy("text_id")
-    needed = F.greatest(F.max("evidence").over(text) / 2, F.lit(math.log(size["n_words"] + 1)))
+    needed = F.greatest(F.max("evidence").over(text) / 2, F.lit(math.log(size["n_forms"] + 1)))
     is_toxic = (F.count("*").over(text) == 1) | (F.col("evidence") >= needed)
     toxic = cued.select("sentence", is_toxic.cast("int").alias("label"), "cue").where("label = 1")
     clean = sentences.where("label = 0").select("sentence", "label")
@@ -137,21 +175,29 @@ def _sample(labelled: DataFrame, key: str, n: int) -> DataFrame:
     return clean.orderBy(F.xxhash64(key)).limit(n).union(toxic.orderBy(F.xxhash64(key)).limit(n))
 
 
-def _each_word(column: str) -> Column:
-    return F.explode(F.array_distinct(words(F.col(column), r"\p{L}+"))).alias("word")
+def _distinct_words(column: str) -> Column:
+    return F.array_distinct(words(F.col(column), r"\p{L}+"))
+
+
+def _forms(listed: Column) -> Column:
+    """The distinct words and stems of a list of words."""
+    return F.array_union(listed, F.transform(listed, lambda word: word.substr(1, _STEM_LETTERS)))
 
 
-def _word_evidence(texts: DataFrame, uses: DataFrame, toxic_share: float) -> DataFrame:
-    """(word, evidence): the log-likelihood ratio of a word being an insult and not chance.
+def _form_evidence(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """(form, evidence): the log-likelihood ratio of a word or stem being an insult and not chance.
 
-    A word gets no more credit than it has `uses` in distinct sentences, so near copies add little.
+    A form gets no more credit than it has `uses` in distinct sentences, so near copies add little.
     """
-    in_texts = texts.select("label", _each_word("text")).groupBy("word")
+    toxic_share = texts.agg(F.avg("label")).first()[0] or 1.0
+    each_form = F.explode(let(_distinct_words("text"), _forms)).alias("form")
+    in_texts = texts.select("label", each_form).groupBy("form")
     in_texts = in_texts.agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n_texts"))
-    counts = in_texts.join(uses.groupBy("word").count(), "word")
-    credit = math.log((1 - (1 - toxic_share) / _CUE_RARITY) / toxic_share)
+    in_sentences = uses.groupBy("form").agg(F.count_distinct("sentence_id").alias("n_sentences"))
+    n_credited = F.least(_USES_PER_TEXT * F.col("n_toxic"), "n_sentences")
+    credit = math.log((1 - (1 - toxic_share) / _CUE_RARITY) / toxic_share) * n_credited
     debit = math.log(_CUE_RARITY) * (F.col("n_texts") - F.col("n_toxic"))
-    return counts.select("word", (credit * F.least("n_toxic", "count") - debit).alias("evidence"))
+    return in_texts.join(in_sentences, "form").select("form", (credit - debit).alias("evidence"))
 
 
 def fit_toxicity_model(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
