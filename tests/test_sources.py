@@ -2,7 +2,7 @@
 
 import codecs
 import time
-from datetime import date
+from datetime import UTC, date, datetime
 from encodings.aliases import aliases
 from io import BytesIO
 from itertools import product
@@ -236,6 +236,37 @@ def test_only_passing_faults_are_retried_and_the_pauses_grow(spark):
     assert float(answers[2].body) >= 0.1 + 0.2
 
 
+@pytest.mark.parametrize(
+    "header, seconds",
+    [
+        (" 120 ", 120),
+        ("Tue, 30 Jan 2024 12:01:30 GMT", 90),
+        ("Tue Jan 30 12:00:05 2024", 5),
+        ("Mon, 29 Jan 2024 12:00:00 GMT", 0),
+        *[(unreadable, 0) for unreadable in ("", "-5", "soon", "Tue, 99 Jan 2024 12:00:00 GMT")],
+    ],
+)
+def test_a_pause_is_asked_for_in_seconds_or_by_date(header, seconds):
+    assert web.requested_pause(header, datetime(2024, 1, 30, 12, tzinfo=UTC)) == seconds
+
+
+def test_a_host_gets_the_pause_that_it_asks_for_or_is_not_asked_again(spark):
+    first_asked = {}
+
+    def site(request):
+        if request["url"] in first_asked:
+            waited = time.monotonic() - first_asked[request["url"]]
+            return web.Response(200, "", repr(waited).encode())
+        first_asked[request["url"]] = time.monotonic()
+        return web.Response(429, "", b"", request["pause"])
+
+    rows = [("https://a.example/", "1"), ("https://b.example/", "86400")]
+    requests = spark.createDataFrame(rows, "url STRING, pause STRING")
+    politeness = web.Politeness(1_000, n_tasks=1, retries=2, backoff_seconds=0.01)
+    short, long = sorted(web.fetch(requests, ["url"], site, politeness).collect())
+    assert (short.status, long.status) == (200, 429) and float(short.body) >= 1
+
+
 @pytest.mark.parametrize("setting", [{"requests_per_second": -1}, {"n_tasks": 0}, {"retries": -1}])
 def test_impossible_politeness_is_refused(setting):
     with pytest.raises(ValueError):
@@ -259,11 +290,12 @@ def test_a_refusal_is_an_answer_and_headers_do_not_follow_redirects(monkeypatch)
     def refuse(request, timeout):
         assert (request.full_url, timeout) == ("https://a.example/b%C3%B6rse?q=a%26b", 5)
         assert (request.headers, request.unredirected_hdrs) == ({}, headers)
-        raise HTTPError(request.full_url, 429, "", {"Content-Type": "text/plain"}, BytesIO(b"wait"))
+        sent = {"Content-Type": "text/plain", "Retry-After": "30"}
+        raise HTTPError(request.full_url, 429, "", sent, BytesIO(b"wait"))
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
     answer = web.HttpTransport(headers, 5)({"url": "https://a.example/börse?q=a%26b"})
-    assert answer == (429, "text/plain", b"wait")
+    assert answer == (429, "text/plain", b"wait", "30")
 
 
 def test_only_web_addresses_are_opened(spark):

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from functools import partial
 from http.client import HTTPException
 from typing import Any, NamedTuple
@@ -53,11 +54,12 @@ _PAGES_PER_BATCH = 256
 
 
 class Response(NamedTuple):
-    """What a server answered."""
+    """What a server answered. `retry_after` is its header of that name, if it sent one."""
 
     status: int
     content_type: str
     body: bytes
+    retry_after: str = ""
 
 
 # Takes a row of the address table and answers it, or raises OSError if there is no answer.
@@ -83,7 +85,8 @@ class HttpTransport:
         except HTTPError as refusal:
             answer = refusal
         with answer:
-            return Response(answer.status, answer.headers.get("Content-Type", ""), answer.read())
+            kind, wait = (answer.headers.get(name, "") for name in ("Content-Type", "Retry-After"))
+            return Response(answer.status, kind, answer.read(), wait)
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,8 @@ class Politeness:
 
     A request that gets no answer, or meets a passing fault, is sent up to `retries` more times.
     Its task first leaves that host alone for `backoff_seconds`, and twice as long each next time.
+    A longer pause that the host asks for is kept. If it asks for over `max_pause_seconds`, the
+    refusal stands as the answer, for a later job to take up.
     """
 
     requests_per_second: float = 10.0
@@ -99,12 +104,13 @@ class Politeness:
     connections_per_task: int = 8
     retries: int = 0
     backoff_seconds: float = 2.0
+    max_pause_seconds: float = 900.0
 
     def __post_init__(self) -> None:
         if min(self.requests_per_second, self.n_tasks, self.connections_per_task) <= 0:
             raise ValueError(f"The rate, tasks and connections must be positive: {self}")
-        if min(self.retries, self.backoff_seconds) < 0:
-            raise ValueError(f"Retries and their backoff cannot be negative: {self}")
+        if min(self.retries, self.backoff_seconds, self.max_pause_seconds) < 0:
+            raise ValueError(f"Retries and their pauses cannot be negative: {self}")
 
 
 def decode_body(response: Response) -> str:
@@ -144,6 +150,17 @@ def _declared(declaration: re.Pattern, text: str) -> str | None:
     return _WIDER_CHARSETS.get(name, name)
 
 
+def requested_pause(retry_after: str, now: datetime) -> float:
+    """The seconds that a Retry-After header asks for, as a number or a date; 0 if unreadable."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    try:
+        until = parsedate_to_datetime(retry_after)
+    except (ValueError, OverflowError):
+        return 0.0
+    return max((until.replace(tzinfo=until.tzinfo or UTC) - now).total_seconds(), 0.0)
+
+
 class _Pacer:
     """Spaces the requests that one task's threads send to each host."""
 
@@ -248,10 +265,12 @@ def _last_answer(
     host = urlsplit(request["url"]).hostname
     for retry in range(politeness.retries):
         pacer.wait(host)
+        asked = 0.0
         with suppress(OSError, HTTPException):
             response = transport(request)
-            if response.status not in _PASSING_FAULTS:
+            asked = requested_pause(response.retry_after, datetime.now(UTC))
+            if response.status not in _PASSING_FAULTS or asked > politeness.max_pause_seconds:
                 return response
-        pacer.hold(host, politeness.backoff_seconds * 2**retry)
+        pacer.hold(host, max(asked, politeness.backoff_seconds * 2**retry))
     pacer.wait(host)
     return transport(request)
