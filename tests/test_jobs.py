@@ -14,6 +14,7 @@ from tickertone.models.base import SentimentModel
 from tickertone.models.token_weights import POST_LABELS, post_model
 from tickertone.plans import corpus, daily, ingest, labelling, queries, sql
 from tickertone.plans.store import PostStore
+from tickertone.sources.database import embedded_database
 from tickertone.sources.datasets import read_table, table_path
 from tickertone.streaming.sql import EVERY_ROW_LABELLED
 
@@ -50,7 +51,7 @@ def test_a_stopped_daily_run_resumes_at_labelling(spark, awkward_dir, store, tab
 
 
 def test_a_restarted_ingest_accounts_for_all_that_landed(awkward_dir, store, table, monkeypatch):
-    def stop(*_arguments):
+    def stop(*_arguments, **_options):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -71,6 +72,21 @@ def test_a_restarted_ingest_accounts_for_all_that_landed(awkward_dir, store, tab
     assert ingested.rows.count() + len(problems) == n_posts
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_no_post_is_stored_if_the_quarantine_fails(
+    spark, table, tmp_path, monkeypatch, in_database
+):
+    def fail(*_arguments):
+        raise ConnectionError
+
+    database = embedded_database(spark, str(tmp_path)) if in_database else None
+    store = PostStore(spark, str(tmp_path), database=database)
+    monkeypatch.setattr(PostStore, "quarantine_posts", fail)
+    with pytest.raises(ConnectionError):
+        ingest.ingest_runs(table("search_responses"), store, "batch")
+    assert not store.raw.has_batch("batch") and store.raw.read().isEmpty()
+
+
 def test_responses_may_land_as_json_lines(spark, awkward_dir, table, tmp_path):
     table("search_responses").write.json(str(tmp_path / "day" / "hour"))
     ingested = queries.ingest_posts(spark, awkward_dir, landed=str(tmp_path))

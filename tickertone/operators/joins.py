@@ -29,7 +29,12 @@ def keep_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose integer `key` is among `ids`. The ids' range also prunes the scan."""
     n_ids, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = rows.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return _filter_by_ids(in_range, ids, key, n_ids, "left_semi")
+    return keep_counted_ids(in_range, ids, key, n_ids)
+
+
+def keep_counted_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int) -> DataFrame:
+    """The rows whose integer `key` is among `ids`, which the caller has counted."""
+    return _filter_by_ids(rows, ids, key, n_ids, "left_semi")
 
 
 def drop_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int) -> DataFrame:
@@ -52,7 +57,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> Da
     """
     hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
     hashed = rows.withColumn("_wanted", F.xxhash64(key))
-    return _filter_by_ids(hashed, hashes, "_wanted", n_wanted, "left_semi").drop("_wanted")
+    return keep_counted_ids(hashed, hashes, "_wanted", n_wanted).drop("_wanted")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

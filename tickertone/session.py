@@ -2,8 +2,8 @@
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -70,12 +70,21 @@ def _lift_override(spark: SparkSession, name: str, block: object) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def running(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action beside a block. The block does not end before it, and shares its error."""
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(inheritable_thread_target(spark)(action))
+        yield job
+        job.result()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 
     Small side jobs, such as a quarantine write, then share the executors with the main job
     instead of leaving them idle.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [job.result() for job in running]
+    with ExitStack() as stack:
+        jobs = [stack.enter_context(running(spark, action)) for action in actions]
+        return [job.result() for job in jobs]

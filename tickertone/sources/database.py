@@ -10,6 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import Future
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -114,11 +115,16 @@ class DatabaseTable:
         with self._staged(rows.join(self._select(["id"]), "id", "left_anti")) as stage:
             self._execute(self._move_from(stage))
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add rows with ids above all stored ones, unless the batch is stored; return its rows."""
+    def append(self, rows: DataFrame, batch: str, not_before: Future | None = None) -> DataFrame:
+        """Add rows with ids above all stored ones, unless the batch is stored; return its rows.
+
+        With `not_before`, they are staged while that job runs, and stored once it has succeeded.
+        """
         if not self.has_batch(batch):
             key = self._quoted("id")
             with self._staged(rows) as stage:
+                if not_before:
+                    not_before.result()
                 entry = f"SELECT '{batch}', MIN({key}), MAX({key}) FROM {stage}"
                 self._execute(self._move_from(stage), f"INSERT INTO {self.name}_batches {entry}")
         return self.read_batch(batch)

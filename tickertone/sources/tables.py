@@ -7,8 +7,8 @@ changed or removed, and one job at a time may write to a table.
 import re
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import Future
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,13 +95,25 @@ class AppendTable:
         """The rows that these batches added."""
         return self._scan(*[self.folder.child(self._entry(batch)) for batch in batches])
 
-    def append(self, rows: DataFrame, batch: str, retracting: DataFrame | None = None) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        batch: str,
+        retracting: DataFrame | None = None,
+        not_before: Future | None = None,
+    ) -> DataFrame:
         """Append the rows by column name, unless the batch is stored; return what it stored.
 
-        The stored rows in `retracting` vanish for readers in the same step.
+        The stored rows in `retracting` vanish for readers in the same step. With `not_before`, the
+        rows are written while that job runs, and published only once it has succeeded.
         """
+
+        def write(path: str) -> None:
+            self._write(conformed(rows, self.schema), retracting, path)
+            if not_before:
+                not_before.result()
+
         if not self.has_batch(batch):
-            write = partial(self._write, conformed(rows, self.schema), retracting)
             self.folder.publish(self._entry(batch), write)
         return self.read_batch(batch)
 
