@@ -13,12 +13,15 @@ from tickertone.llm import queries, sql
     [
         (queries.substring_dedup, sql.REPEATED_PASSAGES),
         (queries.ngram_jaccard_join, sql.NEAR_DUPLICATE_GROUPS),
+        (queries.warc_round_trip, sql.ARCHIVED_PAGES),
+        (queries.filter_interaction_audit, sql.FILTER_EFFECTS),
     ],
-    ids=["passages", "groups"],
+    ids=["passages", "groups", "archive", "audit"],
 )
 def test_query_matches_sql(spark, sample_dir, query, statement):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "labels", "pages"):
+            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = pa.table(connection.sql(statement))
     found = query(spark, sample_dir).toArrow()
     assert found.schema.names == expected.schema.names

@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables `documents`, `labels`, `benchmark` and `pages`, with all its columns."""
+    """A table of the data folder, such as `documents` or `pages`, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

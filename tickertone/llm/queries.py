@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.corpus import is_held_out, read, text_or_empty, words
 from tickertone.llm.decontamination import find_contamination
+from tickertone.llm.filter_audit import audit_filters
 from tickertone.llm.jaccard_join import near_duplicate_groups
 from tickertone.llm.packing import cut_pieces, place_pieces
+from tickertone.llm.page_archive import archive_pages, describe_pages
 from tickertone.llm.quality_classifier import classify_quality
 from tickertone.llm.quality_rules import judge_quality
 from tickertone.llm.substring_dedup import remove_repeated_passages
@@ -18,6 +20,11 @@ from tickertone.llm.suffix_dedup import remove_repeated_bytes
 from tickertone.llm.token_counts import count_tokens
 from tickertone.llm.toxicity import classify_toxicity
 from tickertone.llm.url_filters import ALLOW, BLOCK, RULES_SCHEMA, filter_urls
+from tickertone.llm.vector_codes import LARGEST_LONG, compress_vectors
+from tickertone.llm.warc_source import PUSHDOWN_SETTING
+from tickertone.operators.joins import with_group_totals
+from tickertone.session import overriding
+from tickertone.workspace import output_folder
 
 CONTEXT_TOKENS = 2048
 MIN_QUALITY = 0.3
@@ -115,6 +122,35 @@ def best_fit_packing(
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Archive all pages as WARC with each payload once, and describe the records read back."""
+    archive = output_folder(spark, output)
+    archive_pages(read(spark, data_dir, "pages"), archive)
+    with overriding(spark, {PUSHDOWN_SETTING: "true"}):
+        return describe_pages(spark, archive)
+
+
+def vector_code_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its squared error and that of its label."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = compress_vectors(vectors)
+    total = F.least(F.sum(F.col("error").cast("decimal(19)")), F.lit(LARGEST_LONG)).cast("long")
+    # Inside a struct, a null label joins like any other.
+    grouped = coded.withColumn("label", F.struct("label"))
+    return with_group_totals(grouped, ["label"], label_error=total).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each source, at each step of all their orders."""
+    return audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "labels").where(~is_held_out())
 

@@ -1,4 +1,4 @@
-"""What two corpus queries return, stated in DuckDB SQL for the tests to compare them with."""
+"""What some corpus queries return, stated in DuckDB SQL for the tests to compare them with."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -53,3 +53,44 @@ SELECT doc_id, n_shingles,
        (SELECT min(member) FROM reached WHERE doc_id = s.doc_id) AS component_id,
        coalesce((SELECT min(other) FROM links WHERE one = doc_id AND is_equal), doc_id) AS class_id
 FROM sizes s"""
+
+ARCHIVED_PAGES = """
+SELECT page_id, payload_bytes, payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+             if(payload_bytes < 100, NULL,
+                nullif(min(page_id) OVER (PARTITION BY payload), page_id)) AS refers_to
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))"""
+
+FILTER_EFFECTS = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, step::INT AS step, filter_order[step] AS letter,
+           string_split(filter_order, '')[:step - 1] AS earlier
+    FROM orders, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT part, quality = 1 AS is_good, toxic = 1 AS is_toxic, list_distinct([
+        if(len(words) < 50, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 65 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', NULL),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)]) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id))
+SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+       count(*) FILTER (fails AND NOT is_gone) AS removed,
+       count(*) FILTER (fails AND is_gone) AS redundant,
+       count(*) FILTER (failed = [letter]) AS unique_fails,
+       count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+       count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM (SELECT *, list_contains(failed, letter) AS fails, list_has_any(failed, earlier) AS is_gone
+      FROM judged, steps)
+GROUP BY part, filter_order, step, letter"""
