@@ -6,6 +6,7 @@ never as JDBC timestamps, which pass through the JVM's time zone and can shift b
 database's JDBC jar must be on the start-up class path of every Spark JVM.
 """
 
+import math
 import re
 import tempfile
 import uuid
@@ -14,6 +15,7 @@ from concurrent.futures import Future
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -36,6 +38,7 @@ class _Dialect:
     time_type: str
     text_cast: str
     seconds_of: str
+    row_at: str
     units_per_character: int
 
 
@@ -46,6 +49,7 @@ _DIALECTS = {
         time_type="DATETIME(6)",
         text_cast="CHAR",
         seconds_of="SECOND({0}) + MICROSECOND({0}) / 1e6",
+        row_at="LIMIT 1 OFFSET {0}",
         units_per_character=1,
     ),
     "derby": _Dialect(
@@ -54,6 +58,7 @@ _DIALECTS = {
         time_type="TIMESTAMP",
         text_cast="VARCHAR(32672)",
         seconds_of="SECOND({0})",
+        row_at="OFFSET {0} ROWS FETCH NEXT 1 ROW ONLY",
         # Derby measures VARCHAR in UTF-16 units, of which one character can take two.
         units_per_character=2,
     ),
@@ -138,7 +143,7 @@ class DatabaseTable:
         n_filled, first, last = self._numbers(
             f"SELECT COUNT(first_id), MIN(first_id), MAX(last_id) {self._entries_of(*batches)}"
         )
-        return self._read(f"WHERE id BETWEEN {first} AND {last}" if n_filled else "WHERE 1 = 0")
+        return self._read(f"id BETWEEN {first} AND {last}" if n_filled else "1 = 0")
 
     def largest_id(self) -> int:
         """The largest stored id; 0 for an empty table."""
@@ -146,7 +151,7 @@ class DatabaseTable:
 
     def read(self, after: date | None = None) -> DataFrame:
         """All rows, or those created strictly after a day's start. The database does the filter."""
-        return self._read(f"WHERE created_at > TIMESTAMP('{after} 00:00:00')" if after else "")
+        return self._read(f"created_at > TIMESTAMP('{after} 00:00:00')" if after else "1 = 1")
 
     def _read(self, where: str) -> DataFrame:
         clock = [f"{unit}(created_at)" for unit in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE")]
@@ -211,18 +216,29 @@ class DatabaseTable:
             return self._dialect.text_type
         return field.dataType.simpleString().upper()
 
-    def _select(self, columns: list[str], where: str = "") -> DataFrame:
-        """Read in parallel, one range of ids per connection."""
-        n_rows, lowest, highest = self._numbers(
-            f"SELECT COUNT(*), MIN(id), MAX(id) FROM {self.name} {where}"
-        )
-        query = f"(SELECT {', '.join(columns)} FROM {self.name} {where}) selected"
+    def _select(self, columns: list[str], where: str = "1 = 1") -> DataFrame:
+        """Read in parallel, each connection a range of ids with its share of the rows."""
+        source = f"FROM {self.name} WHERE {where}"
+        n_rows, lowest = self._numbers(f"SELECT COUNT(*), MIN(id) {source}")
+        starts = self._quantiles(source, n_rows, lowest)
+        ranges = [f"id >= {start} AND id < {end}" for start, end in pairwise(starts)]
         rows = self.spark.read.jdbc(
-            self._url, query, "id", lowest, highest, self._connections, properties=self._properties
+            self._url,
+            f"(SELECT {', '.join(columns)} {source}) selected",
+            predicates=[*ranges, f"id >= {starts[-1]}"],
+            properties=self._properties,
         )
         # The optimizer drops a join against rows that it knows to be empty.
         return rows if n_rows else rows.limit(0)
 
+    def _quantiles(self, source: str, n_rows: int, lowest: int) -> list[int]:
+        """The first id of each share. Each search goes on from the last along the primary key."""
+        share, starts = max(1, math.ceil(n_rows / self._connections)), [lowest]
+        while len(starts) * share < n_rows:
+            onwards = f"SELECT id {source} AND id >= {starts[-1]} ORDER BY id"
+            starts += self._numbers(f"{onwards} {self._dialect.row_at.format(share)}")
+        return starts
+
     def _exists(self, name: str) -> bool:
         with self._connect() as connection:
             tables = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None)
