@@ -1,6 +1,7 @@
 """Writing small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from itertools import islice, product
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone import schemas
+from tickertone.session import overriding
 
 
 def utc(text: str) -> datetime:
@@ -93,3 +95,15 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was in the end run, after adaptive changes."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned(result: DataFrame) -> Counter[str]:
+    """The `numFiles`, `filesSize` and `numOutputRows` of the file scans that a result takes."""
+    totals = Counter[str]()
+    with overriding(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    for metrics in (leaves.apply(index).metrics() for index in range(leaves.size())):
+        for name in ("numFiles", "filesSize", "numOutputRows") * metrics.contains("numFiles"):
+            totals[name] += metrics.apply(name).value()
+    return totals

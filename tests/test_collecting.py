@@ -2,20 +2,25 @@
 
 import json
 from datetime import date
+from functools import partial
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import awkward, by_hand
-from tests.support import assert_matches_sql, assert_rows, utc, write_tables
+from tests.support import assert_matches_sql, assert_rows, stored_rows, utc, write_tables
 from tickertone import cli, schemas
+from tickertone.news.page_store import PageStore
 from tickertone.plans import collect, corpus, queries, scheduled, sql
-from tickertone.search.services import LiveSearch
+from tickertone.search.pages import decode_pages
+from tickertone.search.paging import next_cursor
+from tickertone.search.runs import request_urls
+from tickertone.search.services import LiveSearch, RecordedSearch
 from tickertone.sources.datasets import read_table
 from tickertone.sources.files import Folder
-from tickertone.sources.tables import AppendTable
-from tickertone.sources.web import LiveSites, Politeness, Response
+from tickertone.sources.frontier import Politeness
+from tickertone.sources.transport import Response
+from tickertone.sources.web import LiveSites
 
 UNHURRIED = Politeness(requests_per_second=1_000, n_tasks=2)
 
@@ -70,6 +75,49 @@ def test_search_runs_are_paged_to_their_end(spark, tmp_path):
         )
 
 
+def test_the_pages_of_a_run_cost_no_spark_jobs(spark, tmp_path):
+    def service(request):
+        asked = parse_qs(urlsplit(request["url"]).query)
+        page_no = int(asked.get("pagination_token", ["1"])[0])
+        meta = {"next_token": str(page_no + 1)} if page_no < int(asked["query"][0]) else {}
+        return Response(200, "", json.dumps({"meta": meta, "url": request["url"]}).encode())
+
+    scheduler, n_jobs = spark.sparkContext._jsc.sc().dagScheduler(), []
+    for n_pages in (2, 280):
+        runs = spark.createDataFrame([(1, utc("2024-01-30"), n_pages, True)], schemas.SEARCH_RUNS)
+        responses = collect.response_table(spark, str(tmp_path / str(n_pages)))
+        n_before = scheduler.numTotalJobs()
+        landed = collect.land_responses(runs, responses, LiveSearch(service, UNHURRIED), "all")
+        n_jobs.append(scheduler.numTotalJobs() - n_before)
+    assert n_jobs[1] <= n_jobs[0] + 3
+    sent = [(page.page_no, json.loads(page.body)["url"]) for page in landed.collect()]
+    assert len(sent) == 280
+    assert_rows(request_urls(runs, landed).select("page_no", "url"), sent)
+
+
+@pytest.mark.parametrize(("pages_per_landing", "max_answers_in_row"), [(80, 2_000), (10**6, 2)])
+def test_short_passes_and_stretches_land_the_same_pages(
+    spark, awkward_dir, monkeypatch, pages_per_landing, max_answers_in_row
+):
+    service = partial(RecordedSearch, max_answers_in_row=max_answers_in_row)
+    monkeypatch.setattr(queries, "RecordedSearch", service)
+    monkeypatch.setattr(queries, "_RECORDED_PAGES_PER_LANDING", pages_per_landing)
+    landed = queries.collect_search_responses(spark, awkward_dir)
+    assert_matches_sql(landed, awkward_dir, sql.RESUMED_PAGES)
+
+
+def test_a_task_follows_only_the_cursors_that_spark_reads_too(spark, awkward_dir):
+    good = '{"meta": {"next_token": "a"}, "data": 1}'
+    # Deliberately corrupted in ways that a lenient parser would accept.
+    odd = [good.replace("1", value) for value in ("NaN", "01", "'x'", '"\t"', "1,")]
+    odd += [good + "x", f"[{good}]", "\ufeff" + good, good.replace('"a"', "5"), '{"meta": []}']
+    pages = [(row["status"], row["body"]) for row in stored_rows(awkward_dir, "search_answers")]
+    pages += [(200, body) for body in [good, *odd]]
+    rows = [(*page, next_cursor(*page)) for page in pages]
+    read = decode_pages(spark.createDataFrame(rows, "status INT, body STRING, own STRING"), [], [])
+    assert_rows(read.where("NOT own <=> next_token").select("own", "next_token"), [(None, "5")])
+
+
 def test_a_crawl_lands_pages_and_retries_only_failures(spark, tmp_path):
     def site(request):
         if "archivelist" in request["url"]:
@@ -80,7 +128,7 @@ def test_a_crawl_lands_pages_and_retries_only_failures(spark, tmp_path):
 
     request = (1, "https://a.example", "2012-01-01", "2012-01-02", utc("2024-01-30"))
     requests = spark.createDataFrame([request], schemas.CRAWL_REQUESTS)
-    pages = collect.page_table(spark, str(tmp_path))
+    pages = PageStore(spark, str(tmp_path))
     source = LiveSites(site, UNHURRIED)
     for _ in range(2):
         collect.crawl_sites(requests, pages, source, source)
@@ -89,7 +137,7 @@ def test_a_crawl_lands_pages_and_retries_only_failures(spark, tmp_path):
     outcomes = [(200, None), (200, None), timeout, (200, None), timeout]
     expected = [(fetch_id, *outcome) for fetch_id, outcome in enumerate(outcomes, 1)]
     assert_rows(pages.read().select("fetch_id", "status", "error"), expected)
-    built = corpus.build_corpus(requests, pages.read(), str(tmp_path / "corpus"))
+    built = corpus.build_corpus(requests, pages, str(tmp_path / "corpus"))
     assert_rows(built.rows.select("dt", "news"), [(date(2012, 1, day), "Börse") for day in (1, 2)])
 
 
@@ -98,12 +146,12 @@ def test_a_stopped_crawl_keeps_what_it_has_landed(spark, tmp_path, monkeypatch):
         return Response(200, "text/html", b"<p>No news today")
 
     def append_and_stop(rows, batch):
-        AppendTable.append(pages, rows, batch)
+        PageStore.append(pages, rows, batch)
         raise InterruptedError("stopped")
 
     request = (1, "https://a.example", "2012-01-01", "2012-01-30", utc("2024-01-30"))
     requests = spark.createDataFrame([request], schemas.CRAWL_REQUESTS)
-    pages = collect.page_table(spark, str(tmp_path))
+    pages = PageStore(spark, str(tmp_path))
     source = LiveSites(site, UNHURRIED)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(pages, "append", append_and_stop)
@@ -117,15 +165,49 @@ def test_a_stopped_crawl_keeps_what_it_has_landed(spark, tmp_path, monkeypatch):
 
 def test_fetched_pages_are_the_recorded_answers(spark, data_dir):
     crawls, answers = by_hand.Crawls(data_dir), by_hand.recorded_pages(data_dir)
-    wanted = sorted({row[-1] for row in crawls.days + crawls.links})
+    wanted = [(day, "archive", url) for _, day, url in crawls.days]
+    wanted += [(day, "article", href) for _, day, _, href in crawls.links]
+    first_days = {(kind, url): day for day, kind, url in sorted(wanted, reverse=True)}
     last_id = max((fetch["fetch_id"] for fetch in crawls.fetches), default=0)
-    expected = [
-        (fetch_id, url, answer.get("status"), answer.get("html"), answer.get("status") is None)
-        for fetch_id, url in enumerate(wanted, last_id + 1)
-        for answer in [answers.get(url, {})]
-    ]
-    fetched = queries.fetch_pages(spark, data_dir)
-    assert_rows(fetched.withColumn("error", F.col("error").isNotNull()), expected)
+    expected = []
+    for fetch_id, ((kind, url), day) in enumerate(sorted(first_days.items()), last_id + 1):
+        status, html = (answers.get(url, {}).get(name) for name in ("status", "html"))
+        errors = {None: "no_response", 200: "no_body" if html is None else None}
+        expected.append((kind, url, day, fetch_id, status, html, errors.get(status, "bad_status")))
+    assert_rows(queries.fetch_pages(spark, data_dir), expected)
+
+
+def refreshed_articles(data_dir):
+    def articles(crawls):
+        found = {(day, url): by_hand.Page(crawls.html(url)) for _, day, _, url in crawls.links}
+        return {link: page.article() for link, page in found.items() if page.blocks}
+
+    stored, answers = by_hand.Crawls(data_dir), by_hand.recorded_pages(data_dir)
+    pages, fresh = (
+        {row["url"]: row for row in rows if row["status"] == 200 and row["html"] is not None}
+        for rows in (stored.fetches, answers.values())
+    )
+    revisited = {url: fresh[url] for *_, url in stored.days if url in fresh}
+    old, new = articles(stored), articles(by_hand.Crawls(data_dir, fresh | pages | revisited))
+    model = by_hand.Model(data_dir, "finance", by_hand.NEWS_LABELS)
+    return [(*at, *own, *model.scores(own[1]), at not in old) for at, own in (new | old).items()]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
+def test_a_refresh_adds_the_articles_that_the_archives_have_gained(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_rows(queries.refresh_scored_news(spark, data_dir), refreshed_articles(data_dir))
+
+
+def test_a_refresh_resumes_and_the_next_adds_nothing(spark, awkward_dir, tmp_path, with_stops):
+    job = partial(queries.refresh_scored_news, spark, awkward_dir, output=str(tmp_path))
+    expected = refreshed_articles(awkward_dir)
+    assert {row[-1] for row in expected} == {False, True}
+    assert_rows(with_stops(job, "scored_news.parquet", "page_store.parquet"), expected)
+    fetches = read_table(spark, str(tmp_path), "page_store")
+    landed = fetches.where("status = 200 AND html IS NOT NULL")
+    assert landed.count() == landed.select("url").distinct().count()
+    assert_rows(job(run_name="2"), [(*row[:-1], False) for row in expected])
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])

@@ -10,9 +10,9 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from tests import by_hand
-from tests.onnx_model import model_files
 from tests.support import assert_rows, final_plan, rows_of, run_sql
 from tickertone.functions.arrow_text import batch_tokens
+from tickertone.models.export import export_model
 from tickertone.models.pretrained import PretrainedModel, WindowedClassifier
 from tickertone.models.token_weights import POST_LABELS, TokenModel, news_model, post_model
 from tickertone.news import queries as news
@@ -92,20 +92,14 @@ def test_score_maps_lead_with_the_label(spark, data_dir):
         assert [scores.get(name) for name in model.labels] == chances
 
 
-def exported(model, folder):
-    for name, content in model_files(model).items():
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 @pytest.fixture
 def post_folder(spark, sample_dir, tmp_path):
-    return exported(post_model(spark, sample_dir), tmp_path)
+    return export_model(post_model(spark, sample_dir), str(tmp_path))
 
 
 @pytest.fixture
 def news_folder(spark, sample_dir, tmp_path):
-    return exported(news_model(spark, sample_dir), tmp_path)
+    return export_model(news_model(spark, sample_dir), str(tmp_path))
 
 
 def test_a_pretrained_model_labels_posts_as_its_weights_do(spark, sample_dir, post_folder):
@@ -130,7 +124,7 @@ def test_a_pretrained_model_scores_long_articles_in_pieces(spark, sample_dir, ne
     "query", [queries.score_map, queries.rescore_labelled_posts, plans.score_csv_corpus]
 )
 def test_scoring_jobs_use_the_model_folder(spark, sample_dir, awkward_dir, tmp_path, query):
-    folder = exported(post_model(spark, awkward_dir), tmp_path)
+    folder = export_model(post_model(spark, awkward_dir), str(tmp_path))
     own, stored = (rows_of(query(spark, sample_dir, model_folder=each)) for each in (folder, None))
     assert len(own) == len(stored) and set(own) != set(stored)
 

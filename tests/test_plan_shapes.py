@@ -22,7 +22,7 @@ from tickertone.reports.trends import daily_counts
 from tickertone.search import queries as search
 from tickertone.session import overriding
 from tickertone.sources.datasets import read_table, table_path
-from tickertone.sources.tables import PostTable
+from tickertone.sources.partitioned import PostTable
 from tickertone.workspace import checkpoint
 
 

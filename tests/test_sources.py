@@ -1,13 +1,9 @@
-"""Tables, CSV, the database and the web. All stored values are made up for the tests."""
+"""Tables, CSV and the database. All stored values are made up for the tests."""
 
-import codecs
-import time
-from datetime import UTC, date, datetime
-from encodings.aliases import aliases
-from io import BytesIO
+from collections import Counter
+from datetime import date
 from itertools import product
 from types import SimpleNamespace
-from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, final_plan, rows_of, stored_rows, utc
 from tickertone import schemas
 from tickertone.session import overriding
-from tickertone.sources import corpus_csv, web
+from tickertone.sources import corpus_csv
 from tickertone.sources.database import DatabaseTable, embedded_database
 from tickertone.sources.files import Folder
 from tickertone.sources.tables import AppendTable, KeyedTable
@@ -126,6 +122,28 @@ def test_an_export_on_disk_is_streamed_and_read_by_the_same_rules(spark, awkward
     assert_rows(outcomes(streamed), rows_of(outcomes(held)))
 
 
+def test_one_large_file_is_read_by_many_tasks_wherever_it_is_cut(spark, tmp_path):
+    pieces = ["", "a", '"', "\\", ",", "\n", "\r", ',"', "😀"]
+    values = [None, 'a\n"\n' * 3_000, *map("".join, product(pieces, repeat=3))]
+    rows = [(date(2012, 2, 29), *texts) for texts in zip(values, values[::-1], values[7:])]
+    path = str(tmp_path / "corpus")
+    corpus_csv.write_corpus(spark.createDataFrame(rows, schemas.ARTICLE).coalesce(1), path)
+    (tmp_path / "corpus" / "small.csv").write_text("Dt,href,Synopsis,News\n,a,b,c\n")
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = corpus_csv.read_corpus(spark, path, range_bytes=997)
+        tasks = rows_of(found.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in tasks) == Counter([*rows, (None, "a", "b", "c")])
+    assert len({row[-1] for row in tasks}) > 20
+
+
+@pytest.mark.parametrize("ending", ["", "\n", '\n,,,"never\n\nclosed\\"\n'])
+def test_an_export_cut_every_few_bytes_has_the_same_records(spark, tmp_path, ending):
+    lines = ["\n" * 6, '"D\nt",href,Synopsis,News', ',5" wide,"\\\n,\\"\n","\\\\"', "", 'one,"\n","\n"']
+    (tmp_path / "a.csv").write_text("\n".join(lines) + ending)
+    whole, cut = (corpus_csv.read_export(spark, str(tmp_path), size) for size in (1_000, 5))
+    assert_rows(cut, rows_of(whole))
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """Opens a table in a JVM whose zone skips an hour in March and repeats one in November."""
@@ -176,134 +194,19 @@ def test_a_database_batch_is_appended_once(database, posts):
     assert_rows(database().read(), rows_of(posts))
 
 
+def test_an_outlying_id_does_not_leave_one_connection_with_all_rows(spark, database):
+    rows = [(row_id, *[None] * 8) for row_id in [-(2**63), *range(398), 2**63 - 1]]
+    database().append_missing(spark.createDataFrame(rows, schemas.RAW_POSTS))
+    found = database().read().select("id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.id for row in found) == [row[0] for row in rows]
+    assert list(Counter(row.task for row in found).values()) == [50] * 8
+
+
 def test_the_database_refuses_repeated_ids(database, posts):
     with pytest.raises(ValueError, match="repeat an id"):
         database().append_missing(posts.union(posts))
 
 
-@pytest.mark.parametrize(
-    ("content_type", "body", "text"),
-    [
-        ("", "ö".encode(), "ö"),
-        ('text/html; Charset="ISO-8859-1"', b"\xf6", "ö"),
-        ("text/html", b"<meta charset=cp1252>\x80", "<meta charset=cp1252>€"),
-        ("text/html; charset=latin-1", codecs.BOM_UTF8 + "ö".encode(), "ö"),
-        ("text/html; charset=ISO-8859-1", b"\x93up\x94 \x80", "“up” €"),
-        ("text/html; charset=latin-1", "ö😀".encode("utf-16"), "ö😀"),
-        ("", codecs.BOM_UTF16_BE + "ö".encode("utf-16-be"), "ö"),
-        ("", "<meta charset=utf-16>ö".encode(), "<meta charset=utf-16>ö"),
-        ("text/html; charset=none", b"<meta charset=latin-1>\xf6", "<meta charset=latin-1>ö"),
-        ("text/html; charset=base64", "ö".encode(), "ö"),
-        ("text/html; charset=utf-7", b"+2AA-", "\N{REPLACEMENT CHARACTER}"),
-        ("text/html; charset=unheard-of", b"\xff", "\N{REPLACEMENT CHARACTER}"),
-    ],
-)
-def test_bodies_are_decoded_as_declared(content_type, body, text):
-    assert web.decode_body(web.Response(200, content_type, body)) == text
-
-
-def test_no_declared_charset_can_fail_the_fetch(spark):
-    def site(request):
-        # Deliberately corrupt: half a surrogate pair in two notations, then every byte.
-        body = b"+2AA- \\ud800" + bytes(range(256))
-        return web.Response(200, f"text/html; charset={request['charset']}", body)
-
-    charsets = sorted({*aliases.values(), "raw_unicode_escape", "idna", "punycode", "undefined"})
-    rows = [("https://a.example", charset) for charset in charsets]
-    requests = spark.createDataFrame(rows, "url STRING, charset STRING")
-    answers = web.fetch(requests, ["charset"], site, web.Politeness(10_000, n_tasks=2))
-    assert_rows(answers.where("body != ''").select("charset"), zip(charsets))
-
-
-def test_only_passing_faults_are_retried_and_the_pauses_grow(spark):
-    moments = {}
-
-    def site(request):
-        asked_at = moments.setdefault(request["url"], [])
-        asked_at.append(time.monotonic())
-        status = request["script"][len(asked_at) - 1]
-        if status is None:
-            raise TimeoutError("no answer")
-        return web.Response(status, "", repr(asked_at[-1] - asked_at[0]).encode())
-
-    scripts = [[200], [404], [429, None, 200], [503, 503, 502], [500, None, None]]
-    rows = [(f"https://a.example/{number}", script) for number, script in enumerate(scripts)]
-    requests = spark.createDataFrame(rows, "url STRING, script ARRAY<INT>")
-    politeness = web.Politeness(1_000, n_tasks=2, retries=2, backoff_seconds=0.1)
-    answers = sorted(web.fetch(requests, ["url"], site, politeness).collect())
-    assert [answer.status for answer in answers] == [script[-1] for script in scripts]
-    assert [answer.error for answer in answers] == [None] * 4 + ["TimeoutError: no answer"]
-    assert float(answers[2].body) >= 0.1 + 0.2
-
-
-@pytest.mark.parametrize(
-    "header, seconds",
-    [
-        (" 120 ", 120),
-        ("Tue, 30 Jan 2024 12:01:30 GMT", 90),
-        ("Tue Jan 30 12:00:05 2024", 5),
-        ("Mon, 29 Jan 2024 12:00:00 GMT", 0),
-        *[(unreadable, 0) for unreadable in ("", "-5", "soon", "Tue, 99 Jan 2024 12:00:00 GMT")],
-    ],
-)
-def test_a_pause_is_asked_for_in_seconds_or_by_date(header, seconds):
-    assert web.requested_pause(header, datetime(2024, 1, 30, 12, tzinfo=UTC)) == seconds
-
-
-def test_a_host_gets_the_pause_that_it_asks_for_or_is_not_asked_again(spark):
-    first_asked = {}
-
-    def site(request):
-        if request["url"] in first_asked:
-            waited = time.monotonic() - first_asked[request["url"]]
-            return web.Response(200, "", repr(waited).encode())
-        first_asked[request["url"]] = time.monotonic()
-        return web.Response(429, "", b"", request["pause"])
-
-    rows = [("https://a.example/", "1"), ("https://b.example/", "86400")]
-    requests = spark.createDataFrame(rows, "url STRING, pause STRING")
-    politeness = web.Politeness(1_000, n_tasks=1, retries=2, backoff_seconds=0.01)
-    short, long = sorted(web.fetch(requests, ["url"], site, politeness).collect())
-    assert (short.status, long.status) == (200, 429) and float(short.body) >= 1
-
-
-@pytest.mark.parametrize("setting", [{"requests_per_second": -1}, {"n_tasks": 0}, {"retries": -1}])
-def test_impossible_politeness_is_refused(setting):
-    with pytest.raises(ValueError):
-        web.Politeness(**setting)
-
-
-def test_a_host_is_asked_no_faster_than_its_rate(spark):
-    def clock(_request):
-        return web.Response(200, "", repr(time.time()).encode())
-
-    requests = spark.range(30).select(F.format_string("https://a.example/%d", "id").alias("url"))
-    answers = web.fetch(requests, ["url"], clock, web.Politeness(20, n_tasks=2)).collect()
-    moments = sorted(float(answer.body) for answer in answers)
-    assert len(moments) == 30 and moments[-1] - moments[0] >= (30 - 3) / 20
-
-
-def test_a_refusal_is_an_answer_and_headers_do_not_follow_redirects(monkeypatch):
-    # The token is made up for the test.
-    headers = {"Authorization": "Bearer not-a-token"}
-
-    def refuse(request, timeout):
-        assert (request.full_url, timeout) == ("https://a.example/b%C3%B6rse?q=a%26b", 5)
-        assert (request.headers, request.unredirected_hdrs) == ({}, headers)
-        sent = {"Content-Type": "text/plain", "Retry-After": "30"}
-        raise HTTPError(request.full_url, 429, "", sent, BytesIO(b"wait"))
-
-    monkeypatch.setattr("urllib.request.urlopen", refuse)
-    answer = web.HttpTransport(headers, 5)({"url": "https://a.example/börse?q=a%26b"})
-    assert answer == (429, "text/plain", b"wait", "30")
-
-
-def test_only_web_addresses_are_opened(spark):
-    requests = spark.createDataFrame([("file:///etc/hostname",), ("http://[",)], "url STRING")
-    answers = web.fetch(requests, ["url"], web.HttpTransport(), web.Politeness()).collect()
-    assert [(a.status, a.body, a.error[:10]) for a in answers] == [(None, None, "ValueError")] * 2
-
-
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 

@@ -7,7 +7,7 @@ interest.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from html import unescape
 from html.entities import html5
 
@@ -74,6 +74,11 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
+def start_tags(page: str, name: str) -> Iterator[dict[str, str]]:
+    """The attributes of each element of this name, read only as far as they are asked for."""
+    return (_attributes(step[3]) for step in _steps_to(name).finditer(page) if step[2] == "<")
+
+
 def _text(markup: str) -> str:
     return "".join(
         script or style or _decode_references(title or textarea or text)

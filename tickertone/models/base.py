@@ -1,7 +1,9 @@
 """What jobs may ask of a sentiment model."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,18 @@ class SentimentModel(ABC):
         self.labels = tuple(labels)
         self.masks_text = masks_text
 
+    @cached_property
+    def digest(self) -> str:
+        """A name for this version of the model, which changes whenever its scores could."""
+        return hashlib.sha256(repr((self.labels, self._parameters())).encode()).hexdigest()[:32]
+
+    def prepared(self, text: Column) -> Column:
+        """The text as the model reads it."""
+        return mask(text) if self.masks_text else text
+
     def with_logits(self, rows: DataFrame, text: str, name: str = "logits") -> DataFrame:
         """Add the logits of the column `text`, as an array in the order of `labels`."""
-        return self._with_logits(rows, mask(F.col(text)) if self.masks_text else F.col(text), name)
+        return self._with_logits(rows, self.prepared(F.col(text)), name)
 
     def with_label(self, rows: DataFrame, text: str, name: str) -> DataFrame:
         """Add the most probable label of the column `text`."""
@@ -38,6 +49,10 @@ class SentimentModel(ABC):
         """Stored rows, spread by their keys over as many tasks as suits the cost of this model."""
         return rows
 
+    def _parameters(self) -> tuple:
+        """Plain values that determine the logits."""
+        raise NotImplementedError(f"{type(self).__name__} cannot tell its versions apart")
+
     @abstractmethod
     def _with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Add the logits of a text that is ready for the model."""

@@ -1,19 +1,32 @@
-"""The model that a command uses: the caller's pretrained one, or else the data folder's own."""
+"""The model that a command uses: the caller's pretrained one, or else the data folder's own.
+
+With the path of a table of `scores`, it is sent only the texts that this table lacks.
+"""
 
 from pyspark.sql import SparkSession
 
 from tickertone.models.base import SentimentModel
 from tickertone.models.pretrained import PretrainedModel
+from tickertone.models.score_table import RememberingModel, ScoreTable
 from tickertone.models.token_weights import news_model, post_model
 
 
-def for_posts(spark: SparkSession, data_dir: str, model_folder: str | None) -> SentimentModel:
+def for_posts(
+    spark: SparkSession, data_dir: str, model_folder: str | None, scores: str | None = None
+) -> SentimentModel:
     """The model for posts, which reads masked text."""
     if model_folder:
-        return PretrainedModel(spark, model_folder, masks_text=True)
-    return post_model(spark, data_dir)
+        return _remembering(spark, PretrainedModel(spark, model_folder, masks_text=True), scores)
+    return _remembering(spark, post_model(spark, data_dir), scores)
 
 
-def for_news(spark: SparkSession, data_dir: str, model_folder: str | None) -> SentimentModel:
+def for_news(
+    spark: SparkSession, data_dir: str, model_folder: str | None, scores: str | None = None
+) -> SentimentModel:
     """The model for news, which reads text as it is."""
-    return PretrainedModel(spark, model_folder) if model_folder else news_model(spark, data_dir)
+    model = PretrainedModel(spark, model_folder) if model_folder else news_model(spark, data_dir)
+    return _remembering(spark, model, scores)
+
+
+def _remembering(spark: SparkSession, model: SentimentModel, scores: str | None) -> SentimentModel:
+    return RememberingModel(model, ScoreTable(spark, scores)) if scores else model

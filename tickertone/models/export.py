@@ -1,6 +1,6 @@
-"""A made-up pretrained model for tests: token weights in the form of a real model's three files.
+"""A token model in the three files of a pretrained one, for any ONNX runtime to serve.
 
-The ONNX graph looks up an embedding for each token, applies the attention mask, and sums.
+The graph looks up an embedding for each token, applies the attention mask, and sums.
 """
 
 import json
@@ -8,18 +8,27 @@ import json
 import numpy as np
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from tickertone.models.token_weights import TokenModel
-
-MAX_TOKENS = 500_000
+from tickertone.models.token_weights import MAX_BROADCAST_TOKENS, TokenModel
+from tickertone.sources.files import Folder
+from tickertone.workspace import output_folder
 
 _FLOAT, _INT64 = 1, 7
 
 
+def export_model(model: TokenModel, folder: str | None = None) -> str:
+    """Write the model's files into a folder, by default a new shared one, and return its path."""
+    spark = model.weights.sparkSession
+    target = Folder(spark, output_folder(spark, folder))
+    for name, content in model_files(model).items():
+        target.write_bytes(name, content)
+    return target.path
+
+
 def model_files(model: TokenModel) -> dict[str, bytes]:
     """The content of `model.onnx`, `tokenizer.json` and `config.json`, by name."""
-    entries = model.weights.limit(MAX_TOKENS + 1).collect()
-    if len(entries) > MAX_TOKENS:
-        raise ValueError(f"A model of more than {MAX_TOKENS} tokens is too large to export")
+    entries = sorted(model.weights.take(MAX_BROADCAST_TOKENS + 1))
+    if len(entries) > MAX_BROADCAST_TOKENS or any(model.bias):
+        raise ValueError(f"An exported model has no bias and at most {MAX_BROADCAST_TOKENS} tokens")
     vocabulary = {"[UNK]": 0, **{entry.token: index for index, entry in enumerate(entries, 1)}}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, "[UNK]"))
     tokenizer.normalizer = normalizers.Sequence(
@@ -39,7 +48,7 @@ def _varint(value: int) -> bytes:
 
 
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
-    """A protocol buffer of (field number, value) pairs; the `onnx` package is not installed."""
+    """A protocol buffer of (field number, value) pairs, so that `onnx` is not needed."""
     encoded = b""
     for number, value in fields:
         if isinstance(value, int):

@@ -1,5 +1,6 @@
 """A pretrained transformer classifier, exported to ONNX, as a sentiment model."""
 
+import hashlib
 import json
 import math
 from collections.abc import Sequence
@@ -52,7 +53,7 @@ class PretrainedModel(SentimentModel):
                 f" {list(labels)}. Name them in its config.json, or pass `labels`."
             )
         super().__init__(labels, masks_text)
-        self._rows_per_task = rows_per_task
+        self._folder, self._max_tokens, self._rows_per_task = folder, max_tokens, rows_per_task
         self._predict = predict_batch_udf(
             partial(WindowedClassifier, folder, max_tokens, tokens_per_batch),
             return_type=ArrayType(DoubleType()),
@@ -64,11 +65,21 @@ class PretrainedModel(SentimentModel):
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(max(n_cores, math.ceil(rows.count() / self._rows_per_task)), *keys)
 
+    def _parameters(self) -> tuple:
+        """The window, and every file of the folder, since weights may lie beside the network."""
+        files = sorted(filter(Path.is_file, _local_copy(self._folder).glob("[!.]*")))
+        return "network", self._max_tokens, *[(file.name, _sha256(file)) for file in files]
+
     def _with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         logits = self._predict(F.coalesce(text, F.lit("")))
         return rows.withColumn(name, F.when(text.isNotNull(), logits))
 
 
+def _sha256(file: Path) -> str:
+    with file.open("rb") as content:
+        return hashlib.file_digest(content, "sha256").hexdigest()
+
+
 def _local_copy(folder: str) -> Path:
     return local_path(folder) or Path(SparkFiles.get(Path(folder).name))
 

@@ -49,6 +49,12 @@ class TokenModel(SentimentModel):
             return self._with_joined_logits(rows, text, name)
         return rows.withColumn(name, self._broadcast_scorer(text))
 
+    def _parameters(self) -> tuple:
+        """The bias, and sums of the rows' hashes, which do not depend on their order."""
+        hashed = F.sha2(F.to_json(F.struct("*")), 256)
+        sums = [F.sum(F.conv(hashed.substr(at, 16), 16, 10).cast("decimal(20)")) for at in (1, 17)]
+        return "token weights", self.bias, *map(str, self.weights.agg(*sums).first())
+
     @cached_property
     def _broadcast_scorer(self) -> Callable[[Column], Column] | None:
         entries = self.weights.take(self._max_broadcast_tokens + 1)

@@ -1,9 +1,11 @@
 """Walking a site's daily archive through the page store.
 
-Only the pages that a crawl wants are parsed, however large the store has grown. They are reduced
-to their links or cleaned texts before they meet the days and links that lead to them.
+A crawl reads from a `PageStore` only the files that hold its addresses, and parses only its own
+pages. They are reduced to their links or cleaned texts before they meet the days and links that
+lead to them.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.markup import anchors
 from tickertone.functions.times import parse_date, utc_day
 from tickertone.news.articles import with_blocks, with_texts
+from tickertone.news.page_store import ARCHIVE, ARCHIVE_FOLDER, ARTICLE, PageStore, fetch_failure
 from tickertone.operators.columns import spread
 from tickertone.operators.dedupe import last_per_key
 from tickertone.operators.joins import lookup, narrow_to
@@ -21,12 +24,26 @@ from tickertone.workspace import checkpoint_measuring
 # a link that mark it as markets news or as a stock tip, which is left out.
 FIRST_DAY = date(2008, 1, 1)
 FIRST_SERIAL = 39448
-ARCHIVE_FOLDER = "/archivelist/"
 ARCHIVE_PAGE = "year-%d,month-%d,starttime-%d.cms"
 WANTED_SECTION = "/markets"
 UNWANTED_SECTION = "/markets/stocks/recos"
 
 
+@dataclass(frozen=True)
+class GoodFetches:
+    """A page store without its failed fetches, in which a failure hides no earlier page."""
+
+    store: PageStore
+
+    def narrowed_to(self, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        """As the store's method of that name."""
+        return self.store.narrowed_to(wanted, n_wanted).where(fetch_failure().isNull())
+
+
+# A plain table of fetches will do as well, but has to be scanned whole.
+Pages = PageStore | GoodFetches | DataFrame
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each crawl's `first_day` and `last_day`, and a `rejection` if they are no valid range.
 
@@ -70,11 +87,17 @@ def page_links(pages: DataFrame) -> DataFrame:
     return pages.select("fetch_id", "url", found).select("fetch_id", "url", link_no, "anchor.*")
 
 
+def _fetches_of(wanted: DataFrame, n_wanted: int, pages: Pages) -> DataFrame:
+    if isinstance(pages, DataFrame):
+        return narrow_to(pages, wanted, "url", n_wanted)
+    return pages.narrowed_to(wanted, n_wanted)
+
+
 def _with_has_page(pages: DataFrame) -> DataFrame:
     return pages.select("url", "fetch_id", "html", F.col("html").isNotNull().alias("has_page"))
 
 
-def _days_with_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def _days_with_links(requests: DataFrame, pages: Pages) -> DataFrame:
     """The archive days, each with `has_page` and the `paths` of its markets links.
 
     Menus and teasers are told from story links by having attributes besides `href`.
@@ -87,9 +110,10 @@ def _days_with_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
     )
     valid = check_requests(requests).where(F.col("rejection").isNull())
     (n_days,) = valid.agg(F.sum(F.datediff("last_day", "first_day") + 1)).first()
-    days, archives = archive_days(requests), pages.where(F.col("url").contains(ARCHIVE_FOLDER))
+    days = archive_days(requests)
+    archives = _fetches_of(days, n_days or 0, pages).where(F.col("url").contains(ARCHIVE_FOLDER))
     listings = (
-        _with_has_page(narrow_to(archives, days, "url", n_days or 0))
+        _with_has_page(archives)
         .withColumn("anchors", anchors(F.col("html")))
         .select("url", "fetch_id", "has_page", stories["href"].alias("paths"))
     )
@@ -107,30 +131,33 @@ def _links(days: DataFrame) -> DataFrame:
     )
 
 
-def market_links(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def market_links(requests: DataFrame, pages: Pages) -> DataFrame:
     """(crawl_id, dt, link_no, href) for the links on each crawled day's latest archive page."""
     return _links(_days_with_links(requests, pages))
 
 
-def _walk(requests: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _walk(requests: DataFrame, pages: Pages) -> tuple[DataFrame, DataFrame]:
     """The archive days, and their links with what the latest fetch of each one holds."""
     days, found = checkpoint_measuring(
         _days_with_links(requests, pages).drop("url", "serial"), n=F.sum(F.array_size("paths"))
     )
-    links = _links(days)
-    fetches = _with_has_page(pages).withColumnRenamed("url", "href")
-    cleaned = with_texts(with_blocks(narrow_to(fetches, links, "href", found["n"] or 0)))
+    return days, with_articles(_links(days), pages, found["n"] or 0)
+
+
+def with_articles(links: DataFrame, pages: Pages, n_links: int) -> DataFrame:
+    """Add `has_page`, `has_article`, `synopsis` and `news` from each `href`'s latest fetch."""
+    fetches = _with_has_page(_fetches_of(links.select(F.col("href").alias("url")), n_links, pages))
+    cleaned = with_texts(with_blocks(fetches.withColumnRenamed("url", "href")))
     latest = last_per_key(cleaned, ["href"], ["fetch_id"]).drop("fetch_id")
-    latest = latest.withColumn("has_article", F.col("synopsis").isNotNull())
-    return days, lookup(links, latest, ["href"])
+    return lookup(links, latest.withColumn("has_article", F.col("synopsis").isNotNull()), ["href"])
 
 
-def linked_articles(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def linked_articles(requests: DataFrame, pages: Pages) -> DataFrame:
     """Every link, with `has_page`, `has_article`, and the article's `synopsis` and `news`."""
     return _walk(requests, pages)[1]
 
 
-def stage_counts(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def stage_counts(requests: DataFrame, pages: Pages) -> DataFrame:
     """How many days, links, pages and articles each crawl has; zeros for a rejected crawl."""
     days, links = _walk(requests, pages)
     day_counts = days.groupBy("crawl_id").agg(
@@ -158,21 +185,38 @@ def stage_counts(requests: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def wanted_addresses(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """(kind, url, first_dt) for each `archive` page and known `article` that some crawl needs."""
-    archives = archive_days(requests).select(F.lit("archive").alias("kind"), "url", "dt")
-    articles = market_links(requests, pages).select(F.lit("article"), "href", "dt")
-    return archives.union(articles).groupBy("kind", "url").agg(F.min("dt").alias("first_dt"))
+def archive_addresses(requests: DataFrame) -> DataFrame:
+    """(kind, url, first_dt) for each archive page that some crawl needs."""
+    return _first_days(ARCHIVE, archive_days(requests))
 
 
-def remaining_addresses(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """The wanted addresses whose latest fetch did not succeed, with their attempts so far."""
-    done = ((F.col("status") == 200) & F.col("html").isNotNull()).alias("done")
-    attempts = last_per_key(
-        pages.select("url", "fetch_id", "status", done), ["url"], ["fetch_id"], n=F.count("*")
-    )
+def article_addresses(requests: DataFrame, pages: Pages) -> DataFrame:
+    """Likewise for each article that the stored archive pages link to."""
+    return linked_addresses(market_links(requests, pages))
+
+
+def linked_addresses(links: DataFrame) -> DataFrame:
+    """Likewise for each article among some `market_links`."""
+    return _first_days(ARTICLE, links.withColumnRenamed("href", "url"))
+
+
+def _first_days(kind: str, dated: DataFrame) -> DataFrame:
+    return dated.groupBy(F.lit(kind).alias("kind"), "url").agg(F.min("dt").alias("first_dt"))
+
+
+def remaining_addresses(requests: DataFrame, pages: Pages) -> DataFrame:
+    """The `unfinished` addresses of both kinds."""
+    return unfinished(archive_addresses(requests).union(article_addresses(requests, pages)), pages)
+
+
+def unfinished(addresses: DataFrame, pages: Pages) -> DataFrame:
+    """The addresses whose latest fetch did not succeed, with their attempts so far."""
+    addresses, found = checkpoint_measuring(addresses, n=F.count("*"))
+    fetches, done = _fetches_of(addresses, found["n"], pages), fetch_failure().isNull()
+    outcomes = fetches.select("url", "fetch_id", "status", done.alias("done"))
+    attempts = last_per_key(outcomes, ["url"], ["fetch_id"], n=F.count("*"))
     return (
-        lookup(wanted_addresses(requests, pages), attempts, ["url"])
+        lookup(addresses, attempts, ["url"])
         .where(~F.col("done").eqNullSafe(True))
         .select(
             "kind",

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.models import choice
+from tickertone.models.export import export_model
 from tickertone.models.token_weights import news_model
 from tickertone.news import articles, crawl, scoring, summaries
+from tickertone.news.page_store import PageStore
 from tickertone.sources.datasets import read_table
+from tickertone.workspace import output_folder
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +30,12 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_market_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links to markets articles on each crawled day's archive page."""
-    return crawl.market_links(_requests(spark, data_dir), _pages(spark, data_dir))
+    return crawl.market_links(_requests(spark, data_dir), PageStore.existing(spark, data_dir))
 
 
 def crawl_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days, links, pages and articles each crawl has."""
-    return crawl.stage_counts(_requests(spark, data_dir), _pages(spark, data_dir))
+    return crawl.stage_counts(_requests(spark, data_dir), PageStore.existing(spark, data_dir))
 
 
 def extract_article_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +48,15 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.revisions(_pages(spark, data_dir), news_model(spark, data_dir))
 
 
-def score_news(spark: SparkSession, data_dir: str, *, model_folder: str | None = None) -> DataFrame:
+def score_news(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """The label and class probabilities of every stored article."""
-    model = choice.for_news(spark, data_dir, model_folder)
+    model = choice.for_news(spark, data_dir, model_folder, scores)
     bodies = _corpus(spark, data_dir).drop("synopsis")
     return scoring.with_scores(model.balanced(bodies, "article_id"), model)
 
@@ -57,9 +66,20 @@ def rank_news_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.class_ranking(_corpus(spark, data_dir), news_model(spark, data_dir))
 
 
-def score_news_pretrained(spark: SparkSession, data_dir: str, *, model_folder: str) -> DataFrame:
-    """The ranked class probabilities that a pretrained transformer gives every whole article."""
-    model = choice.for_news(spark, data_dir, model_folder)
+def score_news_pretrained(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
+    """The ranked class probabilities that a pretrained transformer gives every whole article.
+
+    Each distinct text is scored once, and kept in the table `scores`. Without a `model_folder`,
+    the stored model is exported and run in the transformer's place.
+    """
+    model_folder = model_folder or export_model(news_model(spark, data_dir))
+    model = choice.for_news(spark, data_dir, model_folder, output_folder(spark, scores))
     return scoring.class_ranking(model.balanced(_corpus(spark, data_dir), "article_id"), model)
 
 

@@ -1,6 +1,6 @@
 """Joins whose left side may have a third of its rows under one key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from tickertone.workspace import checkpoint
 # Most integer ids that are sent to every executor: some tens of megabytes as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+# Most ids that are written into a filter, so that a scan can test them against Bloom filters.
+MAX_LISTED_IDS = 5_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join to a table that has few rows per key, in a way that lets Spark split hot keys.
@@ -32,6 +35,19 @@ def keep_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return keep_counted_ids(in_range, ids, key, n_ids)
 
 
+def find_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int) -> DataFrame:
+    """`keep_ids` for ids that lie far apart. If they are few, each of them prunes the scan."""
+    if n_ids > MAX_LISTED_IDS:
+        return keep_ids(rows, ids, key)
+    return rows.where(is_listed(key, (row[key] for row in ids.select(key).dropna().collect())))
+
+
+def is_listed(key: str, ids: Iterable[int]) -> Column:
+    """`isin` for many integers, each of which would otherwise cost a call into the JVM."""
+    listed = ", ".join(f"{each:d}L" for each in ids)
+    return F.expr(f"`{key}` IN ({listed})") if listed else F.lit(False)
+
+
 def keep_counted_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int) -> DataFrame:
     """The rows whose integer `key` is among `ids`, which the caller has counted."""
     return _filter_by_ids(rows, ids, key, n_ids, "left_semi")

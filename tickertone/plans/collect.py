@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone import schemas
-from tickertone.news.crawl import remaining_addresses
+from tickertone.news import crawl
+from tickertone.news.page_store import PageStore, fetch_failure
 from tickertone.operators.dedupe import last_per_key
 from tickertone.operators.joins import keep_ids, lookup
 from tickertone.operators.numbering import number_rows
-from tickertone.search.runs import follow_ups, resume_points
+from tickertone.search.runs import addressed, follow_ups, resume_points
 from tickertone.search.services import SearchService
 from tickertone.sources.datasets import table_path
 from tickertone.sources.tables import AppendTable, new_batch_name
@@ -29,14 +30,12 @@ def response_table(spark: SparkSession, folder: str, base: str | None = None) ->
     return AppendTable(spark, path, schemas.SEARCH_RESPONSES, base, identity=identity)
 
 
-def page_table(spark: SparkSession, folder: str, base: str | None = None) -> AppendTable:
-    """The table of a folder in which web pages land."""
-    path = table_path(folder, "page_store")
-    return AppendTable(spark, path, schemas.FETCHED_PAGES, base, serial="fetch_id")
-
-
 def land_responses(
-    runs: DataFrame, responses: AppendTable, service: SearchService, name: str
+    runs: DataFrame,
+    responses: AppendTable,
+    service: SearchService,
+    name: str,
+    pages_per_landing: int = PAGES_PER_LANDING,
 ) -> DataFrame:
     """Page through all unfinished and failed search runs side by side; return what has landed.
 
@@ -44,16 +43,23 @@ def land_responses(
     superseded. It ends with its last cursor, with a cursor that this job has sent before, or with
     a failed request, which is landed too.
 
-    Every pass is a batch of the table. Started again under the same `name`, the job goes on after
+    In each pass the waiting runs share `pages_per_landing`, and tasks follow their cursors that
+    far. A pass is a batch of the table. Started again under the same `name`, the job goes on after
     its last pass. Under a new name, it tries the failed runs again.
     """
+
+    def answers_to(waiting: DataFrame, n_runs: int) -> DataFrame:
+        share = max(1, pages_per_landing // max(n_runs, 1))
+        return service(addressed(waiting, service.endpoint, share))
+
     passes = [f"{name}-1"]
     if not responses.has_batch(passes[0]):
         stored = keep_ids(responses.read(), runs, "run_id")
-        stops = checkpoint(resume_points(runs, stored))
+        stops = resume_points(runs, stored).join(runs, "run_id")
+        stops, found = checkpoint_measuring(stops.drop("n_posts_done"), n=F.count("*"))
         waiting = stops.withColumnsRenamed({"next_page_no": "page_no", "resume_token": "token"})
         superseded = lookup(stored, stops, ["run_id"], "inner").where("page_no >= next_page_no")
-        responses.append(service(waiting.join(runs, "run_id")), passes[0], retracting=superseded)
+        responses.append(answers_to(waiting, found["n"]), passes[0], retracting=superseded)
     while responses.has_batch(batch := f"{name}-{len(passes) + 1}"):
         passes.append(batch)
 
@@ -65,52 +71,89 @@ def land_responses(
         if not found["n"]:
             return responses.read_batch(*passes)
         passes.append(f"{name}-{len(passes) + 1}")
-        answers = checkpoint(service(waiting.drop("request_token")))
-        landed = responses.append(_before_any_repeat(answers, sent), passes[-1])
+        answers = _before_any_repeat(answers_to(waiting, found["n"]), sent)
+        landed = responses.append(answers, passes[-1])
         sent = checkpoint(sent.join(waiting, "run_id", "left_semi").union(landed.select(*_CURSOR)))
 
 
 def _before_any_repeat(answers: DataFrame, sent: DataFrame) -> DataFrame:
-    """Cut off a run where a service that reads ahead followed a cursor of an earlier pass."""
+    """Cut off a run where its task followed a cursor of an earlier pass."""
     repeats = answers.join(sent, _CURSOR, "left_semi")
     cuts = repeats.groupBy("run_id").agg(F.min("page_no").alias("cut"))
     return lookup(answers, cuts, ["run_id"]).where("cut IS NULL OR page_no < cut")
 
 
 def land_pages(
-    addresses: DataFrame, page_store: AppendTable, source: PageSource, batch: str
+    addresses: DataFrame,
+    page_store: PageStore,
+    source: PageSource,
+    name: str,
+    pages_per_landing: int = PAGES_PER_LANDING,
 ) -> DataFrame:
-    """Fetch each row's `url`, append the outcomes to the page store, and return them."""
-    if page_store.has_batch(batch):
-        return page_store.read_batch(batch)
-    numbered = number_rows(addresses, ["url"], "fetch_id", page_store.largest_id() + 1)
-    return page_store.append(source(numbered).withColumnRenamed("body", "html"), batch)
+    """Fetch each row's `url`, append the outcomes to the page store, and return them.
+
+    Pages are stored about `pages_per_landing` at a time, so a stop loses only those in hand.
+    Started again with the same addresses and `name`, the job requests only the rest.
+    """
+    if pages_per_landing < 1:
+        raise ValueError(f"A landing takes at least one page, not {pages_per_landing}")
+    addresses, found = checkpoint_measuring(addresses.select("url"), n=F.count("*"))
+    batches = [f"{name}-{no + 1}" for no in range(math.ceil(found["n"] / pages_per_landing))]
+    # Dealt out by hash, so that every landing keeps all hosts busy.
+    dealt = addresses.withColumn("landing", F.pmod(F.xxhash64("url"), F.lit(len(batches))))
+    with Scratch(addresses.sparkSession) as scratch:
+        if len(batches) > 1:
+            dealt = scratch.table(dealt.hint("rebalance", "landing"), "landing")
+        for landing, batch in enumerate(batches):
+            if not page_store.has_batch(batch):
+                share = dealt.where(F.col("landing") == landing).select("url")
+                numbered = number_rows(share, ["url"], "fetch_id", page_store.largest_id() + 1)
+                columns = {"html": F.col("body"), "n_fetches": F.lit(1)}
+                page_store.append(source(numbered).withColumns(columns), batch)
+    return page_store.read_batch(*batches)
+
+
+def land_wanted(
+    requests: DataFrame,
+    listings: crawl.Pages,
+    page_store: PageStore,
+    archives: PageSource,
+    articles: PageSource,
+    pages_per_landing: int = PAGES_PER_LANDING,
+) -> DataFrame:
+    """Fetch, once, the crawls' archive pages and the articles that `listings` links to.
+
+    Returns (kind, url, first_dt, fetch_id, status, html, error) for each.
+    """
+
+    def land(addresses: DataFrame, source: PageSource, name: str) -> DataFrame:
+        addresses = checkpoint(addresses)
+        landed = land_pages(addresses, page_store, source, name, pages_per_landing)
+        return addresses.join(landed, "url").select(
+            *addresses.columns, "fetch_id", "status", "html", fetch_failure().alias("error")
+        )
+
+    linked = crawl.article_addresses(requests, listings)
+    archive_fetches = land(crawl.archive_addresses(requests), archives, "wanted-archives")
+    return archive_fetches.union(land(linked, articles, "wanted-articles"))
 
 
 def crawl_sites(
     requests: DataFrame,
-    page_store: AppendTable,
+    page_store: PageStore,
     archives: PageSource,
     articles: PageSource,
     pages_per_landing: int = PAGES_PER_LANDING,
 ) -> None:
     """Fetch the archive pages that the crawls lack, then the articles that those link to.
 
-    Each kind has a source, and so a rate, of its own. Pages are stored about `pages_per_landing`
-    at a time, so a stop loses only those in hand. Only addresses without a good latest fetch are
-    requested, so a second call retries failures.
+    Each kind has a source, and so a rate, of its own. Only addresses without a good latest fetch
+    are requested, so a second call retries failures.
     """
-    if pages_per_landing < 1:
-        raise ValueError(f"A landing takes at least one page, not {pages_per_landing}")
-    for kind, source in (("archive", archives), ("article", articles)):
-        remaining = remaining_addresses(requests, page_store.read()).where(F.col("kind") == kind)
-        addresses, found = checkpoint_measuring(remaining.select("url"), n=F.count("*"))
-        n_landings = math.ceil(found["n"] / pages_per_landing)
-        # Dealt out by hash, so that every landing keeps all hosts busy.
-        number = F.pmod(F.xxhash64("url"), F.lit(max(n_landings, 1)))
-        with Scratch(requests.sparkSession) as scratch:
-            numbered = addresses.withColumn("landing", number).hint("rebalance", "landing")
-            dealt = scratch.table(numbered, "landing")
-            for landing in range(n_landings):
-                share = dealt.where(F.col("landing") == landing).select("url")
-                land_pages(share, page_store, source, new_batch_name())
+
+    def land(addresses: DataFrame, source: PageSource) -> None:
+        remaining = crawl.unfinished(addresses, page_store)
+        land_pages(remaining, page_store, source, new_batch_name(), pages_per_landing)
+
+    land(crawl.archive_addresses(requests), archives)
+    land(crawl.article_addresses(requests, page_store), articles)

@@ -1,6 +1,7 @@
 """The news jobs: building, exporting and importing the corpus."""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from tickertone.news import crawl
 from tickertone.news.articles import clean
 from tickertone.sources.corpus_csv import HEADER, read_corpus, write_corpus
+from tickertone.sources.csv_ranges import RANGE_BYTES
 from tickertone.sources.files import Folder, in_few_files, write_parquet
 from tickertone.workspace import checkpoint, checkpoint_measuring, measured
 
 log = logging.getLogger(__name__)
 
+_LEAST_SHARD_BYTES = 2**12
+
 
 @dataclass(frozen=True)
 class WrittenCorpus:
@@ -33,14 +37,14 @@ def report_rejected(requests: DataFrame, path: str) -> int:
     return n_rejected
 
 
-def write_remaining(requests: DataFrame, pages: DataFrame, path: str) -> DataFrame:
+def write_remaining(requests: DataFrame, pages: crawl.Pages, path: str) -> DataFrame:
     """Write the addresses that the crawls still need, as the input of the next fetch."""
     remaining = crawl.remaining_addresses(requests, pages)
     write_parquet(remaining, path)
     return requests.sparkSession.read.schema(remaining.schema).parquet(path)
 
 
-def build_corpus(requests: DataFrame, pages: DataFrame, path: str) -> WrittenCorpus:
+def build_corpus(requests: DataFrame, pages: crawl.Pages, path: str) -> WrittenCorpus:
     """Write the cleaned articles of all valid crawls as CSV into the new folder `path`.
 
     Rejected requests are reported in its subfolder `_rejected`, which CSV readers pass over.
@@ -76,6 +80,18 @@ def compress_corpus(spark: SparkSession, source: str, target: str) -> DataFrame:
     return read_corpus(spark, target, header=False)
 
 
+def shard_corpus(spark: SparkSession, source: str, target: str, min_shards: int) -> DataFrame:
+    """Rewrite a CSV corpus as gzip shards with a header each, and read them back.
+
+    Gzip cannot be split, so a large file has to become many. Each shard holds one byte range of
+    the source, and no record is shuffled but those that cross from one range into the next.
+    """
+    n_bytes = sum(Folder(spark, source).sizes().values())
+    range_bytes = min(max(math.ceil(n_bytes / min_shards), _LEAST_SHARD_BYTES), RANGE_BYTES)
+    write_corpus(read_corpus(spark, source, range_bytes=range_bytes), target, compression="gzip")
+    return read_corpus(spark, target)
+
+
 def import_records(records: DataFrame, quarantine: str) -> DataFrame:
     """The articles among an export's records. Malformed ones go to the new folder `quarantine`."""
     records = checkpoint(records)

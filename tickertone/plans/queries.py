@@ -4,7 +4,10 @@ They leave the data folder as it is and write under `output`, by default a new f
 cluster's shared folder. Giving a post job the same `output` again resumes it.
 """
 
+import hashlib
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +15,24 @@ from pyspark.sql import functions as F
 
 from tickertone import schemas
 from tickertone.defaults import RUN_DATE
-from tickertone.functions.times import utc_day
+from tickertone.functions.times import utc_day, utc_midnight
 from tickertone.models import choice
+from tickertone.models.export import export_model
+from tickertone.models.score_table import ScoreTable
+from tickertone.models.token_weights import post_model
 from tickertone.news import crawl, scoring
+from tickertone.news.page_store import PageStore
 from tickertone.operators.joins import lookup
-from tickertone.plans import collect, corpus, daily, ingest, labelling, upkeep, workflows
+from tickertone.plans import collect, corpus, daily, ingest, labelling, refresh, upkeep, workflows
 from tickertone.plans.store import PostStore
-from tickertone.posts.stored import lookback_day
+from tickertone.plans.text_scores import score_all
+from tickertone.posts.stored import look_up, lookback_day
 from tickertone.search.pages import PAGE_KEY, drop_copies
 from tickertone.search.services import RecordedSearch
 from tickertone.sources.corpus_csv import export_records, read_export, write_corpus
 from tickertone.sources.database import DatabaseTable, embedded_database
 from tickertone.sources.datasets import read_responses, read_table, table_path
+from tickertone.sources.frontier import NO_WAITING
 from tickertone.sources.tables import new_batch_name
 from tickertone.sources.web import RecordedSites
 from tickertone.workspace import output_folder
@@ -47,6 +56,15 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def _crawls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PageStore]:
+    return read_table(spark, data_dir, "crawl_requests"), PageStore.existing(spark, data_dir)
+
+
+def _recorded_sites(spark: SparkSession, data_dir: str, *rates: float) -> list[RecordedSites]:
+    answers = read_table(spark, data_dir, "web_answers")
+    return [RecordedSites(answers, replace(NO_WAITING, requests_per_second=rate)) for rate in rates]
+
+
 def daily_sentiment_run(
     spark: SparkSession,
     data_dir: str,
@@ -98,6 +116,34 @@ def daily_run_database(
     return store.labelled.read()
 
 
+def daily_run_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str | None = None,
+    run_date: date = RUN_DATE,
+    model_folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Load both post tables into the catalog, run the daily job there, and read them by name.
+
+    Without a `namespace`, one is named after `output`.
+    """
+    folder = output_folder(spark, output)
+    namespace = namespace or f"posts_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    store = PostStore(spark, folder, namespace=namespace)
+    upkeep.fill_store(store, *_tables(spark, data_dir, "raw_tweets", "polar_tweets"))
+    runs, responses = _tables(spark, data_dir, "search_runs", "search_responses")
+    daily.run_day(runs, responses, store, choice.for_posts(spark, data_dir, model_folder), run_date)
+    post, rest = "id, tweet_id, created_at, tweet", "retweet_cnt, like_cnt, username, verified"
+    return spark.sql(
+        f"""SELECT 'raw_tweets' AS table_name, {post}, lang, string(NULL) AS polarity, {rest}
+            FROM {store.raw.name}
+            UNION ALL
+            SELECT 'polar_tweets', {post}, NULL, polarity, {rest} FROM {store.labelled.name}"""
+    )
+
+
 def search_and_label_posts(
     spark: SparkSession,
     data_dir: str,
@@ -115,6 +161,7 @@ def search_and_label_posts(
         choice.for_posts(spark, data_dir, model_folder),
         run_date,
         run_date.isoformat(),
+        _RECORDED_PAGES_PER_LANDING,
     ).labelled
 
 
@@ -128,7 +175,9 @@ def collect_search_responses(
     runs, answers = _tables(spark, data_dir, "search_runs", "search_answers")
     stored = table_path(data_dir, "search_responses")
     responses = collect.response_table(spark, output_folder(spark, output), stored)
-    landed = collect.land_responses(runs, responses, RecordedSearch(answers), "resumed")
+    landed = collect.land_responses(
+        runs, responses, RecordedSearch(answers), "resumed", _RECORDED_PAGES_PER_LANDING
+    )
     resumed = landed.groupBy("run_id").agg(F.min("page_no").alias("first_new"))
     pages = drop_copies(lookup(responses.read(), resumed, ["run_id"], "inner"))
     is_new = (F.col("page_no") >= F.col("first_new")).alias("is_new")
@@ -182,11 +231,23 @@ def label_recent_posts(
 
 
 def label_posts_pretrained(
-    spark: SparkSession, data_dir: str, *, model_folder: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Append every raw row to the labelled table with a pretrained transformer's polarity."""
-    model = choice.for_posts(spark, data_dir, model_folder)
-    return labelling.label_all(_copied_store(spark, data_dir, output), model, "pretrained")
+    """Append every raw row to the labelled table with a pretrained transformer's polarity.
+
+    Each distinct text is scored once, and kept in the table `scores`. Without a `model_folder`,
+    the stored model is exported and run in the transformer's place.
+    """
+    store = _copied_store(spark, data_dir, output)
+    model_folder = model_folder or export_model(post_model(spark, data_dir))
+    scores = scores or table_path(store.folder, "text_scores")
+    model = choice.for_posts(spark, data_dir, model_folder, scores)
+    return labelling.label_all(store, model, "pretrained")
 
 
 def label_missing_posts(
@@ -218,6 +279,23 @@ def compact_raw_posts(
     return upkeep.compact_posts(stored, output_folder(spark, output))
 
 
+def lookup_compacted_posts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Find the originals of all scraped retweets by the Bloom filters of a compacted raw table."""
+    originals = read_table(spark, data_dir, "scraped_posts").select("retweet_of").toDF("tweet_id")
+    return look_up(compact_raw_posts(spark, data_dir, output=output), originals)
+
+
+def backfill_raw_posts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Ingest all searches, a date at a time, into a new raw table, and merge its files by day."""
+    store = _empty_store(spark, output)
+    daily.backfill_days(*_tables(spark, data_dir, "search_runs", "search_responses"), store)
+    return store.raw.read()
+
+
 def load_posts_database(
     spark: SparkSession,
     data_dir: str,
@@ -250,18 +328,24 @@ def resume_news_crawl(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Write and return the archive and article addresses that still have to be fetched."""
-    requests, pages = _tables(spark, data_dir, "crawl_requests", "page_store")
-    return corpus.write_remaining(requests, pages, output_folder(spark, output))
+    return corpus.write_remaining(*_crawls(spark, data_dir), output_folder(spark, output))
 
 
-def fetch_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def fetch_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archives_per_second: float = math.inf,
+    articles_per_second: float = math.inf,
+    output: str | None = None,
+) -> DataFrame:
     """Fetch every address that the crawls want from the recorded answers, and land the outcomes."""
-    requests, pages = _tables(spark, data_dir, "crawl_requests", "page_store")
-    sites = RecordedSites(read_table(spark, data_dir, "web_answers"))
-    addresses = crawl.wanted_addresses(requests, pages).select("url").distinct()
-    stored = table_path(data_dir, "page_store")
-    page_store = collect.page_table(spark, output_folder(spark, output), stored)
-    return collect.land_pages(addresses, page_store, sites, "wanted").drop("fetched_at")
+    return collect.land_wanted(
+        *_crawls(spark, data_dir),
+        PageStore(spark, output_folder(spark, output), table_path(data_dir, "page_store")),
+        *_recorded_sites(spark, data_dir, archives_per_second, articles_per_second),
+        _RECORDED_PAGES_PER_LANDING,
+    )
 
 
 def crawl_news_sites(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -273,12 +357,69 @@ def crawl_news_sites(spark: SparkSession, data_dir: str, *, output: str | None =
     ).rows
 
 
+def refresh_scored_news(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_name: str = "1",
+    archives_per_second: float = math.inf,
+    articles_per_second: float = math.inf,
+    model_folder: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Revisit the archives on the recorded answers, and add their new articles to a scored corpus.
+
+    `is_new` marks what the run of this name has added.
+    """
+    folder = output_folder(spark, output)
+    return refresh.refresh_corpus(
+        read_table(spark, data_dir, "crawl_requests"),
+        PageStore(spark, folder, table_path(data_dir, "page_store")),
+        refresh.scored_corpus(spark, folder),
+        *_recorded_sites(spark, data_dir, archives_per_second, articles_per_second),
+        choice.for_news(spark, data_dir, model_folder),
+        run_name,
+        _RECORDED_PAGES_PER_LANDING,
+    ).rows
+
+
+def compact_page_store(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Rewrite the page store with each address's latest fetch, laid out for small crawls."""
+    target = PageStore(spark, output_folder(spark, output))
+    return upkeep.compact_pages(PageStore.existing(spark, data_dir), target)
+
+
+def score_texts_once(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    post_model_folder: str | None = None,
+    news_model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
+    """Score the posts and articles before a date and then all, each distinct text only once.
+
+    Both runs share the table `scores`. `scored_in` tells which of them scored a row's text.
+    """
+    posts, articles = _tables(spark, data_dir, "raw_tweets", "news_corpus")
+    shared = (
+        choice.for_posts(spark, data_dir, post_model_folder),
+        choice.for_news(spark, data_dir, news_model_folder),
+        ScoreTable(spark, output_folder(spark, scores)),
+    )
+    earlier = posts.where(F.col("created_at") < utc_midnight(run_date))
+    score_all(earlier, articles.where(F.col("dt") < run_date), *shared, run_no=1)
+    return score_all(posts, articles, *shared, run_no=2).rows
+
+
 def build_news_corpus(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Build the cleaned CSV corpus of all crawls from the page store, and read it back."""
-    requests, pages = _tables(spark, data_dir, "crawl_requests", "page_store")
-    return corpus.build_corpus(requests, pages, output_folder(spark, output)).rows
+    return corpus.build_corpus(*_crawls(spark, data_dir), output_folder(spark, output)).rows
 
 
 def clean_articles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -304,6 +445,24 @@ def recompress_corpus(
     return corpus.compress_corpus(spark, f"{folder}/plain", f"{folder}/gzip")
 
 
+def shard_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    export: str | None = None,
+    min_shards: int = 8,
+    output: str | None = None,
+) -> DataFrame:
+    """Cut a CSV corpus, however large its files, into even gzip shards, and read those back.
+
+    The corpus is the folder or file `export`, or else an export of the stored one.
+    """
+    folder = output_folder(spark, output)
+    if export is None:
+        write_corpus(read_table(spark, data_dir, "news_corpus"), export := f"{folder}/plain")
+    return corpus.shard_corpus(spark, export, f"{folder}/shards", min_shards)
+
+
 def read_corpus_files(
     spark: SparkSession, data_dir: str, *, export: str | None = None, output: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Where a job takes `answers`, that names a folder whose `search_answers`, `web_answers` and
 `model_weights` stand in for the search service, the sites and the data folder's own model.
-Where it takes a `database`, that is the JDBC URL at which the raw and labelled tables lie.
+Where it takes a `database` or a `namespace`, the raw and labelled tables lie at that JDBC URL, or
+under that name in the catalog. The scores of a `model_folder` are kept in the table `text_scores`.
 """
 
 import hashlib
@@ -13,17 +14,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.models import choice
+from tickertone.models.score_table import ScoreTable
 from tickertone.news.crawl import stage_counts
+from tickertone.news.page_store import PageStore
 from tickertone.plans import collect as collecting
 from tickertone.plans import workflows
 from tickertone.plans.daily import run_day
 from tickertone.plans.labelling import label_missing
+from tickertone.plans.refresh import refresh_corpus, scored_corpus
 from tickertone.plans.store import PostStore
 from tickertone.search.runs import retrieved_counts
 from tickertone.search.services import LiveSearch, RecordedSearch, SearchService
-from tickertone.sources.datasets import read_responses, read_table
+from tickertone.sources.datasets import read_responses, read_table, table_path
+from tickertone.sources.files import Folder
+from tickertone.sources.frontier import Politeness
 from tickertone.sources.tables import new_batch_name
-from tickertone.sources.web import HttpTransport, LiveSites, PageSource, Politeness, RecordedSites
+from tickertone.sources.transport import HttpTransport
+from tickertone.sources.web import LiveSites, PageSource, Pauses, RecordedSites
 
 # One failed page rejects its whole search run, so passing faults are worth waiting out.
 _RETRIES = 3
@@ -43,6 +50,7 @@ def start_search(
     requests_per_second: float = _RATE,
     model_folder: str | None = None,
     database: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Search the 24 hours before `run_at` for each query, then store and label the posts found.
 
@@ -54,8 +62,8 @@ def start_search(
     return workflows.search_and_label(
         spark.createDataFrame(rows, "run_at TIMESTAMP, query_text STRING, all_results BOOLEAN"),
         _search_service(spark, endpoint, token_file, answers, politeness),
-        PostStore(spark, data_dir, database=database),
-        choice.for_posts(spark, answers or data_dir, model_folder),
+        PostStore(spark, data_dir, database=database, namespace=namespace),
+        choice.for_posts(spark, answers or data_dir, model_folder, _scores(data_dir, model_folder)),
         run_at.date(),
         _named_after(rows),
     ).labelled
@@ -69,11 +77,11 @@ def collect(
     token_file: str | None = None,
     answers: str | None = None,
     requests_per_second: float = _RATE,
-    tasks: int = Politeness.n_tasks,
+    tasks: int = Politeness.tasks_per_host,
     retries: int = _RETRIES,
 ) -> DataFrame:
     """Take up every unfinished or failed search run, and report what each run now has."""
-    politeness = Politeness(requests_per_second, tasks, retries=retries)
+    politeness = Politeness(requests_per_second, retries=retries, tasks_per_host=tasks)
     service = _search_service(spark, endpoint, token_file, answers, politeness)
     runs = read_table(spark, data_dir, "search_runs")
     responses = collecting.response_table(spark, data_dir)
@@ -90,16 +98,17 @@ def daily(
     landed: str | None = None,
     model_folder: str | None = None,
     database: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Ingest a day's search responses and label all recent posts, resuming if it was stopped.
 
     `landed` names a folder of JSON lines to read in place of the stored responses, and
     `model_folder` a pretrained model to use in place of the stored one.
     """
-    model = choice.for_posts(spark, data_dir, model_folder)
+    model = choice.for_posts(spark, data_dir, model_folder, _scores(data_dir, model_folder))
     runs = read_table(spark, data_dir, "search_runs")
     responses = read_responses(spark, data_dir, landed)
-    store = PostStore(spark, data_dir, database=database)
+    store = PostStore(spark, data_dir, database=database, namespace=namespace)
     return run_day(runs, responses, store, model, run_date, run_name).labelled
 
 
@@ -109,10 +118,11 @@ def catch_up(
     *,
     model_folder: str | None = None,
     database: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Label the posts, of any age, that failed or missed daily runs left without a label."""
-    model = choice.for_posts(spark, data_dir, model_folder)
-    return label_missing(PostStore(spark, data_dir, database=database), model)
+    model = choice.for_posts(spark, data_dir, model_folder, _scores(data_dir, model_folder))
+    return label_missing(PostStore(spark, data_dir, database=database, namespace=namespace), model)
 
 
 def start_crawl(
@@ -135,8 +145,7 @@ def start_crawl(
     columns = "site STRING, start_date STRING, end_date STRING, requested_at TIMESTAMP"
     return workflows.crawl_corpus(
         spark.createDataFrame([(*asked, now) for asked in ranges], columns),
-        _page_source(spark, answers, Politeness(archives_per_second, retries=_RETRIES)),
-        _page_source(spark, answers, Politeness(articles_per_second, retries=_RETRIES)),
+        *_page_sources(spark, answers, [archives_per_second, articles_per_second]),
         data_dir,
         _named_after(ranges),
     ).rows
@@ -154,10 +163,59 @@ def crawl(
 ) -> DataFrame:
     """Fetch the pages that the crawl requests still lack, and report how far each crawl is."""
     requests = read_table(spark, data_dir, "crawl_requests")
-    page_store = collecting.page_table(spark, data_dir)
-    source = _page_source(spark, answers, Politeness(requests_per_second, tasks, retries=retries))
-    collecting.crawl_sites(requests, page_store, source, source, pages_per_landing)
-    return stage_counts(requests, page_store.read())
+    page_store = PageStore(spark, data_dir)
+    sources = _page_sources(spark, answers, [requests_per_second] * 2, tasks, retries)
+    collecting.crawl_sites(requests, page_store, *sources, pages_per_landing)
+    return stage_counts(requests, page_store)
+
+
+def refresh_news(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_name: str,
+    answers: str | None = None,
+    archives_per_second: float = _RATE,
+    articles_per_second: float = _RATE,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """Revisit the crawls' archives, add their new articles to `scored_news`, and return those.
+
+    The same `run_name` resumes a run.
+    """
+    return refresh_corpus(
+        read_table(spark, data_dir, "crawl_requests"),
+        PageStore(spark, data_dir),
+        scored_corpus(spark, data_dir),
+        *_page_sources(spark, answers, [archives_per_second, articles_per_second]),
+        choice.for_news(spark, answers or data_dir, model_folder, _scores(data_dir, model_folder)),
+        run_name,
+    ).rows.where("is_new")
+
+
+def compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of the post, page and score tables, and list the paths they replace.
+
+    Files that a table started with are laid out like the rest. Nothing is removed: a listed path
+    may go once no running query or stream has yet to read it.
+    """
+    store, superseded = PostStore(spark, data_dir), []
+    tables = {
+        "raw_tweets": lambda: store.raw,
+        "polar_tweets": lambda: store.labelled,
+        "page_store": lambda: PageStore(spark, data_dir),
+        "text_scores": lambda: ScoreTable(spark, table_path(data_dir, "text_scores")),
+    }
+    for name, opened in tables.items():
+        if Folder(spark, table_path(data_dir, name)).matching("*"):
+            opened().compact(with_loose_files=True)
+            superseded += [(name, path) for path in opened().superseded()]
+    return spark.createDataFrame(superseded, "table_name STRING, superseded STRING")
+
+
+def _scores(data_dir: str, model_folder: str | None) -> str | None:
+    """The stored models score a text faster than it can be looked up."""
+    return model_folder and table_path(data_dir, "text_scores")
 
 
 def _search_service(
@@ -175,10 +233,17 @@ def _search_service(
     return LiveSearch(transport, politeness, endpoint)
 
 
-def _page_source(spark: SparkSession, answers: str | None, politeness: Politeness) -> PageSource:
+def _page_sources(
+    spark: SparkSession,
+    answers: str | None,
+    rates: Sequence[float],
+    tasks: int = Politeness.n_tasks,
+    retries: int = _RETRIES,
+) -> list[PageSource]:
     if answers:
-        return RecordedSites(read_table(spark, answers, "web_answers"))
-    return LiveSites(politeness=politeness)
+        return [RecordedSites(read_table(spark, answers, "web_answers"))] * len(rates)
+    pauses, limits = Pauses(), [Politeness(rate, tasks, retries=retries) for rate in rates]
+    return [LiveSites(politeness=politeness, pauses=pauses) for politeness in limits]
 
 
 def _named_after(arguments: list[tuple]) -> str:

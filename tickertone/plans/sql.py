@@ -1,6 +1,6 @@
 """What the jobs return, stated in DuckDB SQL for the tests to compare them with."""
 
-from tickertone.models.sql import scored
+from tickertone.models.sql import four_decimals, scored
 from tickertone.news.sql import CLEANED, CURRENT_ARTICLES
 from tickertone.posts.sql import RAW, USABLE
 from tickertone.search.sql import POST_COLUMNS, RESUME_POINTS, SEARCH_PAGES
@@ -63,10 +63,13 @@ chosen AS (
     WHERE tweet IS NOT NULL)
 {_LABEL_CHOSEN}"""
 
-DAILY_LABELS = f"""
-WITH {_CANDIDATES},
+_ADDED_TODAY = f"""
 added AS (
-    {_AS_RAW_ROWS} FROM candidates JOIN {_RUN_DATES} USING (run_id) WHERE run_date = '2024-01-30'),
+    {_AS_RAW_ROWS} FROM candidates JOIN {_RUN_DATES} USING (run_id)
+    WHERE run_date = '2024-01-30')"""
+
+DAILY_LABELS = f"""
+WITH {_CANDIDATES}, {_ADDED_TODAY},
 chosen AS (SELECT * FROM (FROM raw UNION ALL FROM added) WHERE {_RECENT})
 {_LABEL_CHOSEN}"""
 
@@ -79,6 +82,22 @@ UNION ALL
 FROM (WITH raw_tweets AS (FROM fitting_raw), polar_tweets AS (FROM fitting_labels)
       FROM ({DAILY_LABELS}))"""
 
+NAMED_TABLES = f"""
+WITH fitting_raw AS (SELECT * FROM raw_tweets WHERE {FITS})
+SELECT table_name, id, tweet_id, created_at, tweet, lang, polarity, retweet_cnt, like_cnt, username,
+       verified
+FROM (SELECT 'polar_tweets' AS table_name, * FROM ({DATABASE_LABELS})
+      UNION ALL BY NAME
+      SELECT 'raw_tweets' AS table_name, *
+      FROM (WITH raw_tweets AS (FROM fitting_raw)
+            FROM (WITH {_CANDIDATES}, {_ADDED_TODAY} FROM raw UNION ALL FROM added)))"""
+
+BACKFILLED_POSTS = f"""
+WITH {_CANDIDATES}
+SELECT row_number() OVER (ORDER BY run_date, run_id, page_no, pos) AS id, {POST_COLUMNS}, username,
+       verified
+FROM candidates JOIN {_RUN_DATES} USING (run_id)"""
+
 _ANSWERS = """
 answers AS (
     SELECT DISTINCT *, if(status = 200 AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT',
@@ -191,3 +210,20 @@ SELECT dt, href, coalesce(n.synopsis, t.synopsis) AS synopsis, coalesce(n.news,
 FROM current_articles t FULL JOIN newest n USING (dt, href)"""
 
 CORPUS_TEXTS = "SELECT dt, href, synopsis, news FROM news_corpus"
+
+LATEST_FETCHES = """
+SELECT url, if(contains(url, '/archivelist/'), 'archive', 'article') AS kind, fetch_id,
+       timezone('UTC', fetched_at) AS fetched_at, status, html,
+       count(*) OVER (PARTITION BY url) AS n_fetches
+FROM page_store QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY url)"""
+
+TEXT_SCORES = f"""
+WITH {RAW}
+SELECT source, row_id, model_label AS label, {four_decimals("negative", "neutral", "positive")},
+       if(model_text IS NULL, NULL, min(if(is_early, 1, 2)) OVER (PARTITION BY source, model_text))
+           AS scored_in
+FROM (SELECT 'post' AS source, id AS row_id, created_at < '2024-01-30' AS is_early, *
+      FROM {scored("raw", "tweet", "social")}
+      UNION ALL BY NAME
+      SELECT 'article' AS source, article_id AS row_id, dt < '2024-01-30' AS is_early, *
+      FROM {scored("news_corpus", "news", "finance")})"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tickertone import schemas
 from tickertone.models.base import SentimentModel
+from tickertone.news.page_store import PageStore
 from tickertone.operators.numbering import number_rows
 from tickertone.plans import collect
 from tickertone.plans.corpus import WrittenCorpus, build_corpus
@@ -34,6 +35,7 @@ def search_and_label(
     model: SentimentModel,
     run_date: date,
     name: str,
+    pages_per_landing: int = collect.PAGES_PER_LANDING,
 ) -> DailyRun:
     """Record the searches of one UTC date, land their pages, then store and label their posts.
 
@@ -42,7 +44,7 @@ def search_and_label(
     """
     runs = _recorded(searches, store.folder, "search_runs", "run_id", name)
     responses = collect.response_table(store.spark, store.folder)
-    landed = collect.land_responses(runs, responses, service, name)
+    landed = collect.land_responses(runs, responses, service, name, pages_per_landing)
     run = replace(run_day(runs, landed, store, model, run_date, name), n_pages=landed.count())
     log.info("The searches of %s have retrieved %d pages", name, run.n_pages)
     return run
@@ -65,11 +67,9 @@ def crawl_corpus(
     requests = _recorded(crawls, folder, "crawl_requests", "crawl_id", name)
     corpora = Folder(spark, f"{folder}/corpus")
     if not corpora.has(name):
-        pages = collect.page_table(spark, folder)
+        pages = PageStore(spark, folder)
         collect.crawl_sites(requests, pages, archives, articles, pages_per_landing)
-        corpora.publish(
-            name, lambda path: counts.update(build_corpus(requests, pages.read(), path).counts)
-        )
+        corpora.publish(name, lambda at: counts.update(build_corpus(requests, pages, at).counts))
     return WrittenCorpus(read_corpus(spark, corpora.child(name)), counts)
 
 

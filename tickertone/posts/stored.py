@@ -11,10 +11,10 @@ from tickertone.functions.scores import polarity_of, probability_columns, score_
 from tickertone.functions.text import count_masked_links, count_masked_mentions, mask
 from tickertone.models.base import SentimentModel
 from tickertone.operators.dedupe import last_per_key
-from tickertone.operators.joins import keep_ids, lookup
+from tickertone.operators.joins import find_ids, lookup
 from tickertone.operators.numbering import number_rows
 from tickertone.schemas import MAX_LENGTHS
-from tickertone.workspace import checkpoint
+from tickertone.workspace import checkpoint_measuring
 
 
 def lookback_day(run_date: date) -> date:
@@ -75,10 +75,14 @@ def ranked_scores(stored: DataFrame, model: SentimentModel) -> DataFrame:
 
 
 def look_up(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The current row of each distinct `tweet_id` in `wanted`, with how often it was wanted."""
+    """The current row of each distinct `tweet_id` in `wanted`, with how often it was wanted.
+
+    Post tables have Bloom filters on `tweet_id`, so a few ids cost a few row groups.
+    """
     ids = wanted.where(F.col("tweet_id").isNotNull())
-    requests = checkpoint(ids.groupBy("tweet_id").agg(F.count("*").alias("n_requests")))
-    matches = current_posts(keep_ids(stored, requests, "tweet_id"))
+    counted = ids.groupBy("tweet_id").agg(F.count("*").alias("n_requests"))
+    requests, size = checkpoint_measuring(counted, n=F.count("*"))
+    matches = current_posts(find_ids(stored, requests, "tweet_id", size["n"]))
     found = F.col("id").isNotNull().alias("found")
     return requests.join(matches, "tweet_id", "left").select(
         "tweet_id", "n_requests", found, "created_at", "tweet", "username", "verified"

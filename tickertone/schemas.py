@@ -45,12 +45,15 @@ CRAWL_REQUESTS = """
     crawl_id BIGINT, site STRING, start_date STRING, end_date STRING, requested_at TIMESTAMP"""
 
 PAGE_STORE = "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, status INT, html STRING"
-# What the fetch job writes there: it also keeps the reason why a request got no answer.
-FETCHED_PAGES = f"{PAGE_STORE}, error STRING"
+# Jobs also write there why a request got no answer, and how many fetches a row stands for.
+FETCHED_PAGES = f"{PAGE_STORE}, error STRING, n_fetches BIGINT"
 
 RAW_ARTICLES = "result_id BIGINT, dt DATE, href STRING, blocks ARRAY<STRING>"
 ARTICLE = "dt DATE, href STRING, synopsis STRING, news STRING"
 NEWS_CORPUS = f"article_id BIGINT, {ARTICLE}"
+SCORED_ARTICLES = f"""
+    {ARTICLE}, label STRING, p_positive DOUBLE, p_negative DOUBLE, p_neutral DOUBLE,
+    added_by STRING"""
 NEWS_LABELS = "article_id BIGINT, label STRING"
 CORPUS_FILES = "file_name STRING, content STRING"
 

@@ -10,24 +10,43 @@ from tickertone.operators.joins import lookup
 from tickertone.search.pages import PAGE_KEY, decode_pages, drop_copies
 from tickertone.workspace import checkpoint
 
-# The search endpoint, its page size, and the fields that every request asks for.
+# The search endpoint, its page size, the name of its cursor, and the fields that requests ask for.
 ENDPOINT = "https://search.example/recent"
 PAGE_SIZE = 10
+CURSOR_PARAMETER = "pagination_token"
 REQUESTED_FIELDS = (
     "tweet.fields=context_annotations,created_at,lang,public_metrics"
     "&expansions=author_id&user.fields=verified"
 )
 
 
-def request_url(endpoint: str = ENDPOINT, page_size: int = PAGE_SIZE) -> Column:
-    """The address of a request, from its run's columns and its cursor `token`, if any."""
+def search_url(endpoint: str = ENDPOINT, page_size: int = PAGE_SIZE) -> Column:
+    """How the address of every request of a run starts: with its query and its window."""
     return F.concat_ws(
         "&",
         F.concat(F.lit(f"{endpoint}?query="), percent_encode(F.col("query_text"))),
         F.concat(F.lit("start_time="), _start_time()),
         F.lit(f"max_results={page_size}"),
-        F.concat(F.lit("pagination_token="), "token"),
-        F.lit(REQUESTED_FIELDS),
+    )
+
+
+def with_cursor(start: Column, token: Column) -> Column:
+    """The whole address of a request, from its `search_url` and its cursor, if it has one."""
+    cursor = F.concat(F.lit(f"{CURSOR_PARAMETER}="), token)
+    return F.concat_ws("&", start, cursor, F.lit(REQUESTED_FIELDS))
+
+
+def addressed(waiting: DataFrame, endpoint: str, n_pages: int) -> DataFrame:
+    """(run_id, page_no, request_token, search_url, url, n_pages) for runs with their next
+    `page_no` and `token`. A run that wants all results may go on for `n_pages` pages.
+    """
+    start = search_url(endpoint)
+    return waiting.select(
+        *PAGE_KEY,
+        F.col("token").alias("request_token"),
+        start.alias("search_url"),
+        with_cursor(start, F.col("token")).alias("url"),
+        F.when(F.col("all_results"), n_pages).otherwise(1).cast("long").alias("n_pages"),
     )
 
 
@@ -57,7 +76,7 @@ def request_urls(runs: DataFrame, responses: DataFrame, endpoint: str = ENDPOINT
         *PAGE_KEY,
         utc_day(F.col("run_at")).alias("run_date"),
         _start_time().alias("start_time"),
-        request_url(endpoint).alias("url"),
+        with_cursor(search_url(endpoint), F.col("token")).alias("url"),
     )
 
 

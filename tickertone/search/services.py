@@ -1,65 +1,107 @@
 """Where search requests are answered: by the service itself, or from a table of its answers."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from bisect import bisect_left
+from dataclasses import dataclass, field
+from operator import itemgetter
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.joins import keep_ids, lookup
+from tickertone.operators.joins import drop_ids, keep_counted_ids, keep_ids, lookup
 from tickertone.search.cursors import follow_tokens
 from tickertone.search.pages import PAGE_KEY, decode_pages
-from tickertone.search.runs import ENDPOINT, request_url
-from tickertone.sources.web import Politeness, Transport, fetch
-from tickertone.workspace import checkpoint
+from tickertone.search.paging import walk_cursors
+from tickertone.search.runs import CURSOR_PARAMETER, ENDPOINT, REQUESTED_FIELDS, with_cursor
+from tickertone.sources.frontier import NO_WAITING, Politeness
+from tickertone.sources.transport import Request, Response, Transport
+from tickertone.sources.web import Pauses
+from tickertone.workspace import checkpoint, checkpoint_measuring
 
-# Takes one request for each run: its columns, a `page_no` and the cursor `token`, null at first.
-# Gives search responses for that page, and may go on to the pages that follow it.
-SearchService = Callable[[DataFrame], DataFrame]
+
+class SearchService(Protocol):
+    """Answers requests that are addressed to its `endpoint`."""
+
+    endpoint: str
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        """The search responses to one `addressed` request of each run, and to those that follow."""
 
 
 @dataclass(frozen=True)
 class LiveSearch:
-    """Sends each run's request to the service, and answers with that one page."""
+    """Sends the requests to the service."""
 
     transport: Transport
     politeness: Politeness = Politeness()
     endpoint: str = ENDPOINT
+    pauses: Pauses = field(default_factory=Pauses)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        url = request_url(self.endpoint).alias("url")
-        addressed = requests.select(*PAGE_KEY, F.col("token").alias("request_token"), url)
-        return fetch(addressed, [*PAGE_KEY, "request_token"], self.transport, self.politeness)
+        return walk_cursors(requests, self.transport, self.politeness, self.pauses)
 
 
 @dataclass(frozen=True)
 class RecordedSearch:
     """Answers from a table like `search_answers`, in which a first request has the empty token.
 
-    All answers are at hand, so a run's whole chain of cursors is followed at once, up to where it
-    ends, turns back on itself or leaves the table. A request without a row has a null status.
+    A request takes its run's answers along to the task that walks it. A run with more than
+    `max_answers_in_row` is first cut into stretches, which are walked by different tasks.
     """
 
     answers: DataFrame
+    max_answers_in_row: int = 2_000
+    endpoint: str = ENDPOINT
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        renamed = requests.withColumnsRenamed({"page_no": "first_no", "token": "first"})
-        starts = renamed.select("run_id", "all_results", "first_no", "first")
-        answers = keep_ids(self.answers, starts, "run_id").dropDuplicates(["run_id", "token"])
-        asked = starts.withColumn("token", F.coalesce("first", F.lit("")))
-        firsts = asked.join(answers, ["run_id", "token"], "left").drop("token")
-        paged = lookup(answers, starts.where("all_results"), ["run_id"], "inner")
-        others = paged.where(~F.col("token").eqNullSafe(F.col("first")))
-        numbered = others.unionByName(firsts, allowMissingColumns=True).withColumn(
-            "page_no", F.monotonically_increasing_id()
-        )
-        pages = checkpoint(numbered.withColumnRenamed("token", "request_token"))
-        reached = follow_tokens(decode_pages(pages, [], [])).where(F.col("hops").isNotNull())
-        return pages.join(reached, PAGE_KEY).select(
-            "run_id",
-            (F.col("first_no") + F.col("hops")).alias("page_no"),
-            F.current_timestamp().alias("fetched_at"),
-            F.coalesce("request_token", "first").alias("request_token"),
-            "status",
-            "body",
+        answers = keep_ids(self.answers, requests, "run_id")
+        sizes = answers.groupBy("run_id").count().where(F.col("count") > self.max_answers_in_row)
+        long_runs, found = checkpoint_measuring(sizes, n=F.count("*"))
+        by_length = long_runs, "run_id", found["n"]
+        recorded = drop_ids(answers, *by_length).groupBy("run_id").agg(_listed_answers())
+        walks = drop_ids(requests, *by_length).join(recorded, "run_id", "left")
+        if found["n"]:
+            long = [keep_counted_ids(rows, *by_length) for rows in (requests, answers)]
+            walks = walks.unionByName(self._stretches(*long))
+        return walk_cursors(walks, _replay, NO_WAITING, Pauses())
+
+    def _stretches(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
+        """A request for each stretch of the pages that a run's cursors reach, with its answers."""
+        start = F.col("request_token").alias("start")
+        starts = requests.select("run_id", start, F.coalesce(start, F.lit("")).alias("token"))
+        answers = answers.dropDuplicates(["run_id", "token"])
+        firsts = starts.join(answers, ["run_id", "token"], "left")
+        others = lookup(answers, starts.drop("token"), ["run_id"]).where("NOT token <=> start")
+        others = others.withColumn("request_token", F.col("token"))
+        pages = others.unionByName(firsts, allowMissingColumns=True)
+        pages = checkpoint(pages.withColumn("page_no", F.monotonically_increasing_id()))
+        reached = pages.join(follow_tokens(decode_pages(pages, [], [])).dropna(), PAGE_KEY)
+
+        stretches = reached.groupBy("run_id", F.floor(F.col("hops") / self.max_answers_in_row)).agg(
+            F.min("hops").alias("n_before"),
+            F.min_by(F.coalesce("request_token", "start"), "hops").alias("request_token"),
+            _listed_answers(),
         )
+        joined = lookup(stretches, requests.drop("request_token"), ["run_id"])
+        moved = {
+            "page_no": F.col("page_no") + F.col("n_before"),
+            "n_pages": F.least(F.size("answers"), F.col("n_pages") - F.col("n_before")),
+            "url": with_cursor(F.col("search_url"), F.col("request_token")),
+        }
+        return joined.withColumns(moved).where("n_pages > 0").select(*requests.columns, "answers")
+
+
+def _listed_answers() -> Column:
+    return F.sort_array(F.collect_list(F.struct("token", "status", "body"))).alias("answers")
+
+
+def _replay(request: Request) -> Response:
+    """Answer as the service would, by the cursor in the request's address."""
+    added = request["url"].removeprefix(request["search_url"]).removesuffix(f"&{REQUESTED_FIELDS}")
+    cursor, answers = added.removeprefix(f"&{CURSOR_PARAMETER}="), request["answers"] or []
+    place = bisect_left(answers, cursor, key=itemgetter("token"))
+    if place == len(answers) or answers[place]["token"] != cursor:
+        raise ConnectionError("No answer is recorded")
+    status, body = answers[place]["status"], answers[place]["body"]
+    # Decoding takes a byte order mark off, so one is put in front of any that the body has.
+    return Response(status, "application/json", None if body is None else body.encode("utf-8-sig"))

@@ -19,6 +19,7 @@ RECOMMENDED_SETTINGS = {
     # A job has more generated classes than the default cache holds, and many that are alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone import schemas
 from tickertone.functions.times import parse_date
 from tickertone.operators.columns import spread, with_column_once
+from tickertone.sources.csv_ranges import ENDS_INSIDE_QUOTES, FIELD, RANGE_BYTES, LargeFiles
 from tickertone.sources.files import Folder
 
 # Each corpus column and its name in the header line.
@@ -16,10 +17,7 @@ HEADER = {"dt": "Dt", "href": "href", "synopsis": "Synopsis", "news": "News"}
 # A fixed line separator keeps the parser from rewriting carriage returns inside values.
 _DIALECT = {"quote": '"', "escape": "\\", "lineSep": "\n", "encoding": "UTF-8"}
 
-_QUOTED_TEXT = r'"(?:[^"\\]++|\\.?)*+'
-_FIELD = rf'(?:{_QUOTED_TEXT}"?)?+[^,\n]*+'
-_RECORD = rf"(?s)(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf"(?s)\A(?:{_FIELD},)*+{_QUOTED_TEXT}\z"
+_RECORD = rf"(?s)(?=[^\n]){FIELD}(?:,{FIELD})*+"
 
 
 def write_corpus(
@@ -38,19 +36,30 @@ def write_corpus(
     )
 
 
-def read_corpus(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read back exactly what `write_corpus` wrote, nulls and empty strings included."""
+def read_corpus(
+    spark: SparkSession, path: str, header: bool = True, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """Read back exactly what `write_corpus` wrote, nulls and empty strings included.
+
+    An uncompressed file of more than `range_bytes` is read by a task for each range of that size.
+    """
     # A bare empty field is always null. Naming a null marker that no text holds stops the
     # reader from turning a quoted empty field into null as well.
-    reader = spark.read.schema(schemas.ARTICLE).options(**_DIALECT)
-    return reader.csv(path, header=header, multiLine=True, nullValue=uuid.uuid4().hex)
+    options = _DIALECT | {"multiLine": "true", "nullValue": uuid.uuid4().hex}
+    rows = spark.read.schema(schemas.ARTICLE).options(**options).csv(path, header=header)
+    if not (large := LargeFiles.under(spark, path, range_bytes)):
+        return rows
+    fields = F.from_csv("record", schemas.ARTICLE, options)
+    split = large.records(header).select(F.inline(F.array(fields)))
+    return rows.where(~large.hold_row()).union(split)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The records of the `.csv` files under a folder, as `export_records` gives them.
 
-    Spark's CSV reader streams each file, so its size does not matter. That reader would pass a
-    quote left open, so it is asked for one field only, and then hands over each record as written.
+    A file of more than `range_bytes` is read by a task for each range of that size. The others go
+    through Spark's CSV reader. It would pass a quote left open, so it is asked for one field only,
+    and then hands over each record as written.
     """
     reader = spark.read.schema("only_field STRING, unfit STRING").options(**_DIALECT)
     rows = reader.csv(
@@ -61,8 +70,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         pathGlobFilter="*.csv",
         recursiveFileLookup=True,
     )
-    record = F.btrim(F.coalesce("unfit", "only_field"), F.lit("\n"))
-    return _with_fields(rows.select("_metadata.file_path", record).toDF("file_name", "record"))
+    large = LargeFiles.under(spark, path, range_bytes)
+    small = rows.where(~large.hold_row()) if large else rows
+    records = small.select("_metadata.file_path", F.coalesce("unfit", "only_field"))
+    records = (records.union(large.records(True)) if large else records).toDF("file_name", "record")
+    return _with_fields(records.withColumn("record", F.btrim("record", F.lit("\n"))))
 
 
 def export_records(files: DataFrame) -> DataFrame:
@@ -88,7 +100,7 @@ def _with_fields(records: DataFrame, may_be_last: Column | bool = True) -> DataF
 
     day = parse_date(F.col("fields.dt"))
     problem = (
-        F.when(F.lit(may_be_last) & F.col("record").rlike(_ENDS_INSIDE_QUOTES), "open_quote")
+        F.when(F.lit(may_be_last) & F.col("record").rlike(ENDS_INSIDE_QUOTES), "open_quote")
         .when(F.col("fields").isNull() | F.col("fields.unfit").isNotNull(), "field_count")
         .when(F.col("fields.dt").isNotNull() & day.isNull(), "bad_date")
     )

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
+from tickertone.sources.partitioned import Contents, scan
 from tickertone.sources.tables import without_retracted
 
 # A backlog is worked off in micro-batches of about this size, so a stop loses little work.
 BYTES_PER_BATCH = 64 * 2**30
 
+_COMPACTED_TABLES = ("raw_tweets", "polar_tweets", "page_store")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -17,7 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, read with its declared schema. Superseded search responses are left out."""
     path = table_path(data_dir, name)
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(path, recursiveFileLookup=True)
+    paths = Contents.of(spark, path).paths() if name in _COMPACTED_TABLES else [path]
+    rows = scan(spark, schemas.TABLES[name], paths)
     if name == "search_responses":
         return without_retracted(rows, [path], schemas.RESPONSE_IDENTITY)
     return rows
@@ -34,7 +38,10 @@ def read_responses(spark: SparkSession, data_dir: str, landed: str | None = None
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A table as a stream of the files that land in it, however old their timestamps are."""
+    """A table as a stream of the files that land in it, however old their timestamps are.
+
+    What a compaction writes is hidden from it, so no row comes twice.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name]).options(
         recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
     )

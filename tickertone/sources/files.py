@@ -1,7 +1,8 @@
 """Folder operations on whichever file system a path names."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, closing
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.session import overriding
 
-# Spark's default encoding of times has no statistics, so filters on them could skip nothing.
-_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# The shuffled bytes that make one file of a table. As Parquet they take about half as much.
+FILE_BYTES = 256 * 2**20
 
 
 class Folder:
@@ -21,13 +22,18 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the path names a folder, or a file."""
+        return self._system.exists(self._to_path(self.path))
+
     def create(self) -> None:
         """Make the folder if it is absent."""
-        self._system.mkdirs(self._to_path(self.path))
+        if not self.exists():
+            self._system.mkdirs(self._to_path(self.path))
 
     def require_absent(self) -> None:
         """Fail if the folder exists, as a job should before it starts on work for it."""
-        if self._system.exists(self._to_path(self.path)):
+        if self.exists():
             raise FileExistsError(f"{self.path} already exists")
 
     def child(self, name: str) -> str:
@@ -49,6 +55,22 @@ class Folder:
         entries = self._system.globStatus(self._to_path(self.child(pattern))) or []
         return [entry.getPath().toString() for entry in entries]
 
+    def sizes(self, pattern: str = "") -> dict[str, int]:
+        """The bytes in or under each path that matches the pattern; by default, this one."""
+        entries = self._system.globStatus(self._to_path(self.child(pattern))) or []
+        paths = [entry.getPath() for entry in entries]
+        return {path.toString(): self._system.getContentSummary(path).getLength() for path in paths}
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._to_path(self.child(name)))) as stream:
+            return stream.readAllBytes()
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Make a file; fail if it exists."""
+        with closing(self._system.create(self._to_path(self.child(name)), False)) as stream:
+            stream.write(content)
+
     def touch(self, name: str) -> None:
         """Make an empty file, whose name is all that it has to say."""
         self._system.create(self._to_path(self.child(name)), False).close()
@@ -81,7 +103,37 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+def bloom_filter_on(column: str) -> dict[str, str]:
+    """Writer options under which a reader can skip the row groups that lack some values.
+
+    Each filter is as small as its row group allows, and passes about one absent value in 10,000.
+    """
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.0001",
+        f"parquet.bloom.filter.candidates.number#{column}": "12",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+    }
+
+
+def writing(spark: SparkSession, file_bytes: int | None = None) -> AbstractContextManager[None]:
+    """The settings for writing Parquet. Rebalanced rows are cut into files at `file_bytes`."""
+    # Spark's default encoding of times has no statistics, so filters on them could skip nothing.
+    settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    if file_bytes:
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(file_bytes)
+    return overriding(spark, settings)
+
+
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    *partition_by: str,
+    options: Mapping[str, str] | None = None,
+    file_bytes: int | None = None,
+) -> None:
     """Write a new Parquet table; fail if the path exists."""
-    with overriding(rows.sparkSession, _TIMES_WITH_STATISTICS):
-        rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    with writing(rows.sparkSession, file_bytes):
+        writer = rows.write.options(**(options or {}))
+        writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)

@@ -8,13 +8,11 @@ import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import Future
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.functions.times import utc_day, utc_midnight
 from tickertone.operators.columns import conformed
 from tickertone.operators.dedupe import last_per_key
 from tickertone.sources.files import Folder, write_parquet
@@ -28,7 +26,6 @@ UNCHANGED = "unchanged"
 # Entries of a batch's folder. Spark's readers pass over names that start with an underscore.
 _RETRACTED = "_retracted"
 _LARGEST = "_largest-"
-_DAY = "created_date"
 
 
 def new_batch_name() -> str:
@@ -122,13 +119,17 @@ class AppendTable:
         return self._largest() or 0
 
     def _largest(self) -> int | None:
-        if marks := self.folder.matching(f"batch=*/{_LARGEST}*"):
+        if marks := self._in_batches(f"{_LARGEST}*"):
             return max(int(mark.rpartition(_LARGEST)[2]) for mark in marks)
         if self._inherited_largest is None:
             (self._inherited_largest,) = self.read().agg(F.max(self._serial)).first()
         return self._inherited_largest
 
+    def _in_batches(self, pattern: str) -> list[str]:
+        return self.folder.matching(f"batch=*/{pattern}")
+
     def _write(self, rows: DataFrame, retracting: DataFrame | None, path: str) -> None:
+        rows = self._arranged(rows)
         if self._serial:
             rows, written = measured(rows, largest=F.max(self._serial))
         self._write_rows(rows, path)
@@ -137,6 +138,9 @@ class AppendTable:
         if retracting is not None:
             write_parquet(retracting.select(*self._identity), f"{path}/{_RETRACTED}/rows")
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _write_rows(self, rows: DataFrame, path: str) -> None:
         write_parquet(rows, path)
 
@@ -148,36 +152,6 @@ class AppendTable:
         return f"batch={checked_batch_name(batch)}"
 
 
-class PostTable(AppendTable):
-    """An append table of posts, with the serial `id`, whose batches are laid out by UTC day."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, base: str | None = None):
-        super().__init__(spark, path, schema, base, serial="id")
-
-    def read(self, after: date | None = None) -> DataFrame:
-        """All rows, or those created strictly after a day's start.
-
-        Of the batches, only the folders of that day and later ones are listed and opened. Files
-        that the table started with are skipped by their own statistics.
-        """
-        if after is None:
-            return super().read()
-        days = self.folder.matching(f"batch=*/{_DAY}=[0-9+]*")
-        recent = [at for at in days if not "0" <= at.rpartition("=")[2] < after.isoformat()]
-        entries = self.folder.names("[!_.]")
-        loose = [self.folder.child(name) for name in entries if not name.startswith("batch=")]
-        undated = [*self._bases, *loose, *self.folder.matching("batch=*/*.parquet")]
-        rows = self._scan(*undated) if undated else _no_rows(self.spark, self.schema)
-        if recent:
-            by_day = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-            dated = by_day.parquet(*recent).where(F.col(_DAY) >= after)
-            rows = rows.union(dated.select(*self.schema.names))
-        return rows.where(F.col("created_at") > utc_midnight(after))
-
-    def _write_rows(self, rows: DataFrame, path: str) -> None:
-        write_parquet(rows.withColumn(_DAY, utc_day(F.col("created_at"))), path, _DAY)
-
-
 class KeyedTable:
     """A table with one row per key, changed by numbered merges. Keys are never null.
 
@@ -245,7 +219,7 @@ class KeyedTable:
 
     def _combine(self, parts: list[str]) -> DataFrame:
         if not parts:
-            return _no_rows(self.spark, self._stored_schema)
+            return no_rows(self.spark, self._stored_schema)
         snapshot, later = self._scan(parts[:1]), parts[1:]
         if not later:
             return snapshot
@@ -263,7 +237,8 @@ class KeyedTable:
         self.folder.publish(name, lambda path: write_parquet(ordered, path))
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 

@@ -1,276 +1,142 @@
 """Fetching a table of addresses from the executors, politely, with failures kept per row."""
 
-import codecs
-import re
-import threading
+import math
 import time
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from email.utils import parsedate_to_datetime
-from functools import partial
-from http.client import HTTPException
-from typing import Any, NamedTuple
-from urllib.error import HTTPError
-from urllib.parse import quote, urlsplit
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.operators.joins import lookup
+from tickertone.sources.frontier import NO_WAITING, Frontier, Outcome, Politeness
+from tickertone.sources.transport import HttpTransport, Request, Response, Transport
+from tickertone.workspace import checkpoint_measuring
 
-_OUTCOME = pa.schema(
-    {
-        "fetched_at": pa.timestamp("us", "UTC"),
-        "status": pa.int32(),
-        "body": pa.string(),
-        "error": pa.string(),
-    }
-)
-
-_HEADER_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_META_CHARSET = re.compile(r"<meta[^>]+" + _HEADER_CHARSET.pattern, re.IGNORECASE)
-# HTML requires a page to declare its encoding within this many bytes.
-_DECLARATION_BYTES = 1_024
-_BYTE_ORDER_MARKS = {
-    codecs.BOM_UTF8: "utf-8-sig",
-    codecs.BOM_UTF16_LE: "utf-16",
-    codecs.BOM_UTF16_BE: "utf-16",
-}
-# Pages that declare these charsets use the wider ones in practice, and browsers read them so.
-_WIDER_CHARSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030"}
-
-# Statuses after which the same request may succeed: timeouts, rate limits and server faults.
-_PASSING_FAULTS = frozenset({408, 429, 500, 502, 503, 504})
+_OUTCOME = "fetched_at TIMESTAMP, status INT, body STRING, error STRING, paused_until TIMESTAMP"
 
 # Pages that a task holds in memory before it hands them on.
 _PAGES_PER_BATCH = 256
 
+# Gives the request that an outcome leads to, if any. It goes to the same host.
+Follow = Callable[[Request, Outcome], Request | None]
 
-class Response(NamedTuple):
-    """What a server answered. `retry_after` is its header of that name, if it sent one."""
+# Takes (fetch_id, url), requests each row once, and adds the columns of its `Outcome`.
+PageSource = Callable[[DataFrame], DataFrame]
 
-    status: int
-    content_type: str
-    body: bytes
-    retry_after: str = ""
 
+def fetch(
+    requests: DataFrame,
+    carried: Sequence[str],
+    transport: Transport,
+    politeness: Politeness,
+    follow: Follow | None = None,
+) -> DataFrame:
+    """Request every row's `url`, and give its `carried` columns and those of its `Outcome`.
 
-# Takes a row of the address table and answers it, or raises OSError if there is no answer.
-Transport = Callable[[Mapping[str, Any]], Response]
+    A host's requests meet in one task, which keeps to its rate and its pauses. With `follow`, that
+    task also sends the requests that the answers lead to, and gives a row for each.
 
+    Every action on the result sends the requests again, so write it once and read that.
+    """
+    schema = StructType([*requests.select(*carried).schema, *StructType.fromDDL(_OUTCOME)])
+    arrow_schema = to_arrow_schema(schema)
 
-@dataclass(frozen=True)
-class HttpTransport:
-    """GET requests over HTTP or HTTPS. The headers may hold secrets, so redirects omit them."""
-
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    timeout_seconds: float = 30.0
-
-    def __call__(self, request: Mapping[str, Any]) -> Response:
-        url = quote(request["url"], safe="%/:?#[]@!$&'()*+,;=")
-        if urlsplit(url).scheme not in ("http", "https"):
-            raise ValueError(f"Not a web address: {url}")
-        prepared = urllib.request.Request(url)
-        for name, value in self.headers.items():
-            prepared.add_unredirected_header(name, value)
-        try:
-            answer = urllib.request.urlopen(prepared, timeout=self.timeout_seconds)
-        except HTTPError as refusal:
-            answer = refusal
-        with answer:
-            kind, wait = (answer.headers.get(name, "") for name in ("Content-Type", "Retry-After"))
-            return Response(answer.status, kind, answer.read(), wait)
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        frontier = Frontier(transport, politeness)
+        for request, outcome in frontier.outcomes(_one_by_one(batches)):
+            if follow and (next_request := follow(request, outcome)):
+                frontier.add_next(next_request)
+            yield *(request[name] for name in carried), *outcome
 
+    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = answered(batches)
+        while some := list(islice(rows, _PAGES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), arrow_schema)
 
-@dataclass(frozen=True)
-class Politeness:
-    """How hard the job as a whole may press any one host, and how its work is spread.
+    with_hosts = requests.withColumn("host", _host())
+    return _by_host(with_hosts, politeness).mapInArrow(fetch_partition, schema)
 
-    A request that gets no answer, or meets a passing fault, is sent up to `retries` more times.
-    Its task first leaves that host alone for `backoff_seconds`, and twice as long each next time.
-    A longer pause that the host asks for is kept. If it asks for over `max_pause_seconds`, the
-    refusal stands as the answer, for a later job to take up.
-    """
 
-    requests_per_second: float = 10.0
-    n_tasks: int = 8
-    connections_per_task: int = 8
-    retries: int = 0
-    backoff_seconds: float = 2.0
-    max_pause_seconds: float = 900.0
+class Pauses:
+    """Carries the pauses that hosts have asked for from one fetch of a job to the next."""
 
-    def __post_init__(self) -> None:
-        if min(self.requests_per_second, self.n_tasks, self.connections_per_task) <= 0:
-            raise ValueError(f"The rate, tasks and connections must be positive: {self}")
-        if min(self.retries, self.backoff_seconds, self.max_pause_seconds) < 0:
-            raise ValueError(f"Retries and their pauses cannot be negative: {self}")
+    def __init__(self):
+        self._noted: list[tuple[float, DataFrame]] = []
 
+    def added_to(self, requests: DataFrame) -> DataFrame:
+        """The requests, with their hosts' `paused_until` if any pause is still running."""
+        self._noted = [(end, outcomes) for end, outcomes in self._noted if end > time.time()]
+        if not self._noted:
+            return requests
+        asked = reduce(DataFrame.union, [outcomes for _, outcomes in self._noted]).dropna()
+        ends = asked.groupBy("host").agg(F.max("paused_until").alias("paused_until"))
+        return lookup(requests.withColumn("host", _host()), ends, ["host"])
 
-def decode_body(response: Response) -> str:
-    """The body as valid Unicode, whatever its bytes and whichever charset it claims.
-
-    A byte order mark decides the charset; failing that the header, the markup, and then UTF-8.
-    """
-    try:
-        text = response.body.decode(_charset(response), "replace")
-    except (LookupError, UnicodeError):
-        text = response.body.decode("utf-8", "replace")
-    # Some decoders let half a surrogate pair through, which no string column can hold.
-    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-
-
-def _charset(response: Response) -> str:
-    for mark, charset in _BYTE_ORDER_MARKS.items():
-        if response.body.startswith(mark):
-            return charset
-    if in_header := _declared(_HEADER_CHARSET, response.content_type):
-        return in_header
-    start = response.body[:_DECLARATION_BYTES].decode("ascii", "replace")
-    in_markup = _declared(_META_CHARSET, start)
-    # Markup whose declaration could be read as ASCII is not in UTF-16 or UTF-32.
-    return in_markup if in_markup and not in_markup.startswith("utf-") else "utf-8"
-
-
-def _declared(declaration: re.Pattern, text: str) -> str | None:
-    """The charset that the text declares, unless there is none or it is unknown."""
-    found = declaration.search(text)
-    if not found:
-        return None
-    try:
-        name = codecs.lookup(found[1]).name
-    except LookupError:
-        return None
-    return _WIDER_CHARSETS.get(name, name)
-
-
-def requested_pause(retry_after: str, now: datetime) -> float:
-    """The seconds that a Retry-After header asks for, as a number or a date; 0 if unreadable."""
-    if retry_after.strip().isdecimal():
-        return float(retry_after)
-    try:
-        until = parsedate_to_datetime(retry_after)
-    except (ValueError, OverflowError):
-        return 0.0
-    return max((until.replace(tzinfo=until.tzinfo or UTC) - now).total_seconds(), 0.0)
-
-
-class _Pacer:
-    """Spaces the requests that one task's threads send to each host."""
-
-    def __init__(self, interval_seconds: float):
-        self._interval = interval_seconds
-        self._next_turn: dict[str | None, float] = {}
-        self._lock = threading.Lock()
-
-    def wait(self, host: str | None) -> None:
-        with self._lock:
-            now = time.monotonic()
-            turn = max(now, self._next_turn.get(host, now))
-            self._next_turn[host] = turn + self._interval
-        if turn > now:
-            time.sleep(turn - now)
-
-    def hold(self, host: str | None, seconds: float) -> None:
-        """Give out no new turn at the host for this long."""
-        with self._lock:
-            until = time.monotonic() + seconds
-            self._next_turn[host] = max(until, self._next_turn.get(host, until))
-
-
-# Takes (fetch_id, url) and adds `fetched_at`, `status`, the decoded `body` and an `error`.
-PageSource = Callable[[DataFrame], DataFrame]
+    def noted_in(self, outcomes: DataFrame) -> DataFrame:
+        """Do a `fetch` that carries the `url` now, once, and note the pauses in it."""
+        outcomes, last = checkpoint_measuring(outcomes, end=F.max("paused_until").cast("double"))
+        if last["end"]:
+            self._noted.append((last["end"], outcomes.select(_host(), "paused_until")))
+        return outcomes
 
 
 @dataclass(frozen=True)
 class LiveSites:
-    """The page source that sends real requests."""
+    """The page source that sends real requests. Sources of one job should share their `pauses`."""
 
     transport: Transport = HttpTransport()
     politeness: Politeness = Politeness()
+    pauses: Pauses = field(default_factory=Pauses)
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return fetch(requests, ["fetch_id", "url"], self.transport, self.politeness)
+        waiting, carried = self.pauses.added_to(requests), ["fetch_id", "url"]
+        return self.pauses.noted_in(fetch(waiting, carried, self.transport, self.politeness))
 
 
 @dataclass(frozen=True)
 class RecordedSites:
-    """The page source that answers, without waiting, from a table like `web_answers`."""
+    """The page source whose transport answers from a table like `web_answers`."""
 
     answers: DataFrame
+    politeness: Politeness = NO_WAITING
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        @F.arrow_udf("STRING")
-        def decoded(content_types: pa.Array, bodies: pa.Array) -> pa.Array:
-            texts = [
-                None if body is None else decode_body(Response(0, content_type or "", body))
-                for content_type, body in zip(content_types.to_pylist(), bodies.to_pylist())
-            ]
-            return pa.array(texts, pa.string())
-
-        return lookup(requests.select("fetch_id", "url"), self.answers, ["url"]).select(
-            "fetch_id",
-            "url",
-            F.current_timestamp().alias("fetched_at"),
-            "status",
-            decoded("content_type", "body").alias("body"),
-            F.when(F.col("status").isNull(), "No answer is recorded").alias("error"),
-        )
+        with_answers = lookup(requests.select("fetch_id", "url"), self.answers, ["url"])
+        return LiveSites(_replay, self.politeness)(with_answers)
 
 
-def fetch(
-    requests: DataFrame, carried: Sequence[str], transport: Transport, politeness: Politeness
-) -> DataFrame:
-    """Request every row's `url`: the `carried` columns, `fetched_at`, `status`, `body`, `error`.
+def _replay(request: Request) -> Response:
+    if request["status"] is None and request["body"] is None:
+        raise ConnectionError("No answer is recorded")
+    return Response(request["status"], request["content_type"] or "", request["body"])
 
-    Rows are spread evenly over the tasks, and each task keeps to its share of a host's rate.
-    Every action on the result sends the requests again, so write it once and read that.
-    """
-    interval = politeness.n_tasks / politeness.requests_per_second
 
-    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ask = partial(_outcome, transport=transport, pacer=_Pacer(interval), politeness=politeness)
-        with ThreadPoolExecutor(politeness.connections_per_task) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    rows = batch.slice(start, _PAGES_PER_BATCH)
-                    outcomes = zip(*pool.map(ask, rows.to_pylist()))
-                    columns = rows.select(carried).columns
-                    columns += map(pa.array, outcomes, _OUTCOME.types)
-                    yield pa.record_batch(columns, names=[*carried, *_OUTCOME.names])
-
-    schema = StructType([*requests.select(*carried).schema, *from_arrow_schema(_OUTCOME)])
-    return requests.repartition(politeness.n_tasks, *carried).mapInArrow(fetch_partition, schema)
-
-
-def _outcome(
-    request: Mapping[str, Any], transport: Transport, pacer: _Pacer, politeness: Politeness
-) -> tuple:
-    try:
-        response = _last_answer(request, transport, pacer, politeness)
-    except (OSError, HTTPException, ValueError) as error:
-        return datetime.now(UTC), None, None, f"{type(error).__name__}: {error}"
-    return datetime.now(UTC), response.status, decode_body(response), None
-
-
-def _last_answer(
-    request: Mapping[str, Any], transport: Transport, pacer: _Pacer, politeness: Politeness
-) -> Response:
-    host = urlsplit(request["url"]).hostname
-    for retry in range(politeness.retries):
-        pacer.wait(host)
-        asked = 0.0
-        with suppress(OSError, HTTPException):
-            response = transport(request)
-            asked = requested_pause(response.retry_after, datetime.now(UTC))
-            if response.status not in _PASSING_FAULTS or asked > politeness.max_pause_seconds:
-                return response
-        pacer.hold(host, max(asked, politeness.backoff_seconds * 2**retry))
-    pacer.wait(host)
-    return transport(request)
+def _host() -> Column:
+    name = F.regexp_extract(F.coalesce("url", F.lit("")), "://(?:[^/?#]*@)?([^/?#:]*)", 1)
+    return F.lower(name).alias("host")
+
+
+def _by_host(requests: DataFrame, politeness: Politeness) -> DataFrame:
+    """Bring each host's rows together, and let the hosts of a task take turns.
+
+    However many rows a host has, its rate bounds what more tasks could gain. Without a rate there
+    is nothing to agree on, and the rows stay where they are.
+    """
+    if math.isinf(politeness.requests_per_second):
+        return requests
+    lanes = requests.withColumn("_lane", F.pmod(F.hash("url"), F.lit(politeness.tasks_per_host)))
+    turn = F.row_number().over(Window.partitionBy("host", "_lane").orderBy("url"))
+    gathered = lanes.repartition(politeness.n_tasks, "host", "_lane").withColumn("_turn", turn)
+    return gathered.sortWithinPartitions("_turn").drop("_lane", "_turn")
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
+    for batch in batches:
+        for start in range(0, len(batch), _PAGES_PER_BATCH):
+            yield from batch.slice(start, _PAGES_PER_BATCH).to_pylist()
