@@ -116,6 +116,12 @@ def test_a_hot_text_and_a_long_common_start_are_spread_over_tasks(spark, monkeyp
     assert max(Counter(row.task for row in found).values()) < 1.5 * len(rows) / 8
 
 
+def test_copies_are_found_across_the_blocks_of_one_task(spark):
+    text = F.concat(F.repeat(F.lit("é"), 400_000), (F.col("id") % 3).cast("string"))
+    rows = spark.range(20, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert_rows(flag_duplicates(rows, 5 * 2**20), [(n, n >= 3) for n in range(20)])
+
+
 def test_ranges_start_at_longer_prefixes_where_texts_begin_alike(spark):
     texts = [f"{letter} text" for letter in "abcdefgh"]
     texts += [f"the start {n} is long" for n in range(8)]

@@ -16,7 +16,6 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,11 +107,12 @@ def flag_duplicates(rows: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFram
             for batch, is_duplicate in zip(block, _judged(block)):
                 by_text = [bisect_right(starts.value, key) for key in batch["key"].to_pylist()]
                 by_id = scrambled(batch["doc_id"].to_numpy()) % np.uint64(n_ranges)
+                unsettled = pa.array(np.arange(len(batch)), mask=is_duplicate)
                 yield pa.record_batch(
                     {
                         "range": np.where(is_duplicate, by_id, by_text).astype(np.int32),
                         "doc_id": batch["doc_id"],
-                        "text": pc.if_else(is_duplicate, None, batch["text"]),
+                        "text": batch["text"].take(unsettled),
                         "row": batch["row"],
                     }
                 )
