@@ -1,46 +1,89 @@
 """The subsequence kernel and the machine built on it. The sentences are made up for the tests."""
 
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import prose
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, made_up_terms, stored_rows
 from tickertone.llm import queries
-from tickertone.llm.corpus import read
-from tickertone.llm.subsequence_kernel import GAP_DECAY, Landmarks, evaluate
+from tickertone.llm.corpus import is_held_out, read
+from tickertone.llm.subsequence_kernel import GAP_DECAY, MAX_GAP, Landmarks, Windows
 from tickertone.llm.toxicity import (
     ToxicityModel,
     Training,
     classify_toxicity,
-    fit_linear_svm,
+    fit_toxicity_model,
     labelled_sentences,
+    labelled_texts,
 )
+from tickertone.llm.window_machine import fit_linear_svm, fit_machine
 
 WORDS = ["a", "an", "banana", "bandana", "dunce", "duunce", "über", "mississippi"]
 
 
-def subsequence_weights(word):
-    symbols, weights = f"^{word}$", Counter()
-    for places in combinations(range(len(symbols)), 3):
-        weights["".join(symbols[i] for i in places)] += GAP_DECAY ** (places[2] - places[0] - 2)
-    norm = np.linalg.norm(list(weights.values()))
-    return {subsequence: weight / norm for subsequence, weight in weights.items()}
+def spellings(words):
+    return Windows.of(words).spellings(np.arange(len(words)))
+
+
+def kernel(one, other):
+    def profile(window):
+        symbols, weights, squares = f" {window} ", Counter(), 0
+        for places in combinations(range(len(symbols)), 3):
+            if (gap := places[2] - places[0] - 2) <= MAX_GAP:
+                weights["".join(symbols[i] for i in places)] += GAP_DECAY**gap
+                squares += GAP_DECAY ** (2 * gap)
+        return Counter({listed: weight / squares**0.5 for listed, weight in weights.items()})
+
+    ours, theirs = profile(one), profile(other)
+    return sum(weight * theirs[listed] for listed, weight in ours.items())
+
+
+def is_flagged(model, texts):
+    return model.evidence(texts) @ model.calibration >= 0
 
 
 def test_nystrom_features_reproduce_the_kernel_of_listed_subsequences():
-    listed = list(map(subsequence_weights, WORDS))
-    kernel = np.array([[sum(a[s] * b.get(s, 0) for s in a) for b in listed] for a in listed])
-    landmarks = Landmarks(WORDS[:5])
-    assert landmarks.similarities(WORDS) == pytest.approx(kernel[:, :5], abs=1e-5)
-    features = landmarks.features(WORDS)
-    assert features @ features[:5].T == pytest.approx(kernel[:, :5], abs=1e-4)
-    weights = np.arange(5.0)
-    assert evaluate(landmarks.folded(weights), WORDS) == pytest.approx(features @ weights, abs=1e-4)
+    expected = np.array([[kernel(one, other) for other in WORDS[:5]] for one in WORDS])
+    features = Landmarks(spellings(WORDS[:5])).features(spellings(WORDS))
+    assert features @ features[:5].T == pytest.approx(expected, abs=1e-5)
+
+
+def test_scores_are_those_of_an_explicit_kernel_sum(spark):
+    marks, factors, calibration = WORDS[2:6], [1.0, -0.5, 2.0, 0.3], (2.0, 1.0, 0.5, -0.3, 0.7)
+
+    def score(text):
+        words = re.findall(r"[^\W\d_]+", text.lower())
+        spans = [range(at, at + n) for n in (1, 2) for at in range(len(words) - n + 1)]
+        windows = {span: " ".join(words[span.start : span.stop]) for span in spans}
+        left = {at: np.dot(factors, [kernel(windows[at], m) for m in marks]) - 1 for at in spans}
+        peaks = []
+        for _ in range(3):
+            best = max(left, key=left.get, default=range(0))
+            peaks.append(np.clip(left.get(best, -1), -1, 1))
+            left = {span: margin for span, margin in left.items() if not {*span} & {*best}}
+        return 1 / (1 + np.exp(-np.dot(calibration, [*peaks, np.log1p(len(spans)), 1])))
+
+    texts = ["", "a", "DUN-CE!", "über 2 ban_ana, an duunce\n\ndunce dunce", "mississippi bandana"]
+    landmarks = Landmarks(spellings(marks))
+    weights = landmarks.folded(factors @ landmarks.features(spellings(marks)))
+    documents = spark.createDataFrame(enumerate(texts), "doc_id LONG, text STRING")
+    found = sorted(ToxicityModel(weights, -1.0, calibration).score(documents).collect())
+    assert [row.score for row in found] == pytest.approx(list(map(score, texts)), abs=1e-4)
+
+
+def test_the_rarest_of_very_many_toxic_words_is_learned():
+    random = Random(3)
+    clean = [" ".join(prose(random, 8)) for _ in range(300)]
+    cues = [f"zzq{term}" for term in made_up_terms(8_100)] * 2 + ["wuthering"]
+    model = ToxicityModel(*fit_machine(clean, cues, 64, 8.0))
+    assert is_flagged(model, cues).all() and not is_flagged(model, clean).any()
 
 
 def test_the_machine_reaches_the_minimum_of_its_objective():
@@ -60,6 +103,7 @@ def test_disguised_insults_are_found_anywhere_in_a_long_text(spark):
     long = " ".join(prose(random, 50_000))
     toxic = ["BLOCKHEAD!", "bloockhead", "simplxeton", "nincompop", "s1mpleton"]
     toxic += ["b.l.o.c.k.h.e.a.d", "you s i m p l e t o n you", f"{long} blockhead"]
+    toxic += ["block head", "you-are-a-simpleton-today"]
     clean = ["", None, "12345", "a b c d e", "hello world", "z" * 10_000, long]
     documents = [*enumerate(sentences), *enumerate(toxic + clean, 1000)]
     scores = classify_toxicity(
@@ -85,24 +129,34 @@ def test_inflections_that_occur_once_each_are_cues_and_the_subject_of_a_text_is_
     assert_rows(cues, [(word,) for own in insults for word in own])
 
 
-@pytest.mark.parametrize("n_strays, one_is_enough", [(0, True), (2, True), (30, False)])
-def test_a_second_insult_is_needed_only_if_clean_texts_often_hold_one(
+@pytest.mark.parametrize("n_strays, one_is_enough", [(0, True), (2, True), (60, False)])
+def test_a_long_text_needs_a_second_insult_only_if_clean_ones_often_hold_one(
     spark, n_strays, one_is_enough
 ):
-    model = ToxicityModel(Landmarks(["dunce"]).folded(np.array([1.5])), -1.0)
-    texts = [("a dunce of a dunce", 1), ("all is well", 0)] * 30 + [("a dunce cap", 0)] * n_strays
-    tuned = model.tuned(spark.createDataFrame(texts, "text STRING, label INT"))
-    unseen = enumerate([None, "hello", "you dunce", "dunce, you dunce"])
-    scores = tuned.score(spark.createDataFrame(unseen, "doc_id LONG, text STRING"))
-    expected = enumerate([False, False, one_is_enough, True])
-    assert_rows(scores.selectExpr("doc_id", "score >= 0.5"), expected)
-
-
-def test_held_out_documents_are_classified_well(spark, large_dir):
-    scored = queries.toxicity(spark, large_dir).where("held_out")
-    rows = scored.join(read(spark, large_dir, "labels"), "doc_id").collect()
-    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.85
-    assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.005
+    long = "all is well " * 100
+    model = ToxicityModel(Landmarks(spellings(["dunce"])).folded(np.array([3.0])), -2.0)
+    texts = [(f"{long} dunce", 1)] * 10 + [(f"dunce {long} dunce", 1), (long, 0)] * 30
+    texts += [(f"{long} dunce cap", 0)] * n_strays
+    sentences = pa.table({"sentence": ["what a dunce", "all is well"], "label": [1, 0]})
+    model = model.calibrated(spark.createDataFrame(texts, "text STRING, label INT"), sentences)
+    unseen = ["", "hello", "you dunce", f"dunce {long}", f"dunce, you dunce {long}"]
+    assert is_flagged(model, unseen).tolist() == [False, False, True, one_is_enough, True]
+
+
+def test_held_out_documents_and_disguised_insults_are_classified_well(spark, large_dir):
+    documents, labels = (read(spark, large_dir, name) for name in ("documents", "labels"))
+    texts = labelled_texts(documents, labels.where(~is_held_out()), Training.max_texts)
+    model = fit_toxicity_model(texts)
+    rows = model.score(documents.where(is_held_out())).join(labels, "doc_id").collect()
+    assert np.mean([row.score >= 0.5 for row in rows if row.toxic]) > 0.85
+    assert np.mean([row.score >= 0.5 for row in rows if not row.toxic]) < 0.005
+
+    toxic = labelled_sentences(texts).where("label = 1").collect()
+    assert is_flagged(model, [row.sentence for row in toxic]).mean() > 0.9
+    cues = [cue for cue, _ in Counter(row.cue for row in toxic).most_common(20)]
+    for form in ("you are {}{}", "you are {} {}", "you are {}x{}", "you-are-{}{}-today"):
+        disguised = [form.format(cue[:at], cue[at:]) for cue in cues for at in range(1, len(cue))]
+        assert is_flagged(model, disguised).mean() > 0.9
 
 
 def test_held_out_labels_reach_no_model(spark, sample_dir):

@@ -1,107 +1,174 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., 2002), and its Nystrom approximation.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) on windows of text, and its Nystrom map.
 
-Two words are alike by the subsequences of three symbols that they share. An occurrence counts for
-less with every symbol that it skips, so a word with letters inserted or left out stays close to
-the original. The start and the end of a word are symbols too.
+Two windows are alike by the subsequences of three symbols that they share. An occurrence counts for
+less with every symbol that it skips, and may skip `MAX_GAP`. So a word stays close to the original
+when letters, spaces or marks are put into it. Windows are scaled by the norm that their length
+gives, and a linear function of all windows of a text is then a difference of running sums.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations
+from typing import Self
 
 import numpy as np
 
+from tickertone.llm.text_blocks import ranges, run_starts
+
 GAP_DECAY = 0.75
+MAX_GAP = 3
+
+# A window holds up to this many words. A longer word than this counts as several.
+MAX_WORDS = 2
+_MAX_WORD_LETTERS = 24
+_MIN_SPACED_LETTERS = 4
 
-# The letters a to z have symbols of their own, and all other letters share the next hundred.
+# Whatever lies between letters is one break. The letters a to z have the next symbols, and all
+# other letters share the hundred after those.
 _N_SYMBOLS = 128
-_N_ASCII, _N_SHARED = 26, 100
-_WORD_START, _WORD_END = 126, 127
-_LENGTH = 3
-_CELLS_AT_A_TIME = 2**16
-
-
-def _spelled(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(indexes, symbols) for sets of words of equal length. Each word is a column of symbols."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-    is_ascii = points - ord("a") < _N_ASCII
-    letters = np.where(is_ascii, points - ord("a"), _N_ASCII + points % _N_SHARED)
-    starts = np.cumsum(lengths) - lengths
-    for length in np.unique(lengths):
-        alike, n = np.flatnonzero(lengths == length), 1 + _CELLS_AT_A_TIME // (length + 2) ** 2
-        for rows in np.split(alike, range(n, len(alike), n)):
-            symbols = np.empty((length + 2, len(rows)), np.int32)
-            symbols[0], symbols[-1] = _WORD_START, _WORD_END
-            symbols[1:-1] = letters[np.arange(length)[:, None] + starts[rows]]
-            yield rows, symbols
-
-
-def _norms(symbols: np.ndarray) -> np.ndarray:
-    """The root of each word's kernel with itself, by dynamic programming over matching places."""
-    gaps = np.subtract.outer(np.arange(len(symbols)), np.arange(len(symbols))) - 1
-    decay = np.where(gaps >= 0, GAP_DECAY ** np.abs(gaps), 0).astype(np.float32)
-    ending_here = matches = (symbols[:, None] == symbols[None]).astype(np.float32)
-    for _ in range(_LENGTH - 1):
-        ending_here = matches * (decay @ np.tensordot(decay, ending_here, 1))
-    return np.sqrt(ending_here.sum(axis=(0, 1)))
-
-
-class _Subsequences:
-    """Lists the subsequences of words as numbers, with the weight of each occurrence."""
-
-    def __init__(self):
-        self._choices: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def __call__(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if len(symbols) not in self._choices:
-            places = np.array(list(combinations(range(len(symbols)), _LENGTH))).T
-            weights = GAP_DECAY ** (places[-1] - places[0] - _LENGTH + 1)
-            self._choices[len(symbols)] = places, weights.astype(np.float32)
-        (first, second, third), weights = self._choices[len(symbols)]
-        shifted = symbols * _N_SYMBOLS
-        return (shifted * _N_SYMBOLS)[first] + shifted[second] + symbols[third], weights
+_BREAK, _N_ASCII, _N_SHARED = 0, 26, 100
+
+# Where the second and the third symbol of a subsequence lie, counted from the first.
+_SHAPES = list(combinations(range(1, MAX_GAP + 3), 2))
+_WINDOWS_AT_A_TIME = 256
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Window `i` of text `owners[i]` runs from `symbols[starts[i]]` to `symbols[ends[i]]`."""
+
+    symbols: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> Self:
+        """Every run of a few words, with the breaks around it. Spaced-out letters are joined."""
+        symbols, owners = _spelled(texts)
+        edges = _edges(symbols)
+        pairs = [(edges[:-n], edges[n:]) for n in range(1, MAX_WORDS + 1)]
+        starts, ends = map(np.concatenate, zip(*pairs))
+        fits = (owners[starts] == owners[ends]) & (ends - starts <= _MAX_WORD_LETTERS + 1)
+        return cls(symbols, starts[fits], ends[fits], owners[starts[fits]])
+
+    def spellings(self, chosen: np.ndarray) -> list[bytes]:
+        """The symbols of some of the windows."""
+        spelled, ends = self.symbols.tobytes(), (self.ends[chosen] + 1).tolist()
+        return [spelled[start:end] for start, end in zip(self.starts[chosen].tolist(), ends)]
+
+    def evaluate(self, folded: np.ndarray) -> np.ndarray:
+        """A `Landmarks.folded` function at each window, at a cost that ignores the landmarks."""
+        by_reach = np.zeros((MAX_GAP + 1, len(self.symbols) + 1), np.float32)
+        for reach, numbers in _subsequences(self.symbols):
+            by_reach[reach - 2, 1 : len(numbers) + 1] += folded.take(numbers)
+        totals = np.zeros(len(self.starts))
+        for gap, values in enumerate(by_reach):
+            before = np.cumsum(values, dtype=float)
+            beyond = np.maximum(self.ends - gap - 1, self.starts)
+            totals += GAP_DECAY**gap * (before[beyond] - before[self.starts])
+        return totals / _norms(self.ends - self.starts + 1)
+
+    def best(self, values: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Of the windows with these indexes, each text's one with the highest value."""
+        ranked = among[np.lexsort((-values[among], self.owners[among]))]
+        return ranked[run_starts(self.owners[ranked])]
+
+    def clear_of(self, best: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Those of the windows that do not overlap the `best` among them in their text."""
+        rivals = best[np.searchsorted(self.owners[best], self.owners[among])]
+        is_before = self.ends[among] <= self.starts[rivals]
+        return among[is_before | (self.starts[among] >= self.ends[rivals])]
 
 
 class Landmarks:
-    """The words whose span approximates the kernel's feature space. No word may be empty."""
-
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        self._subsequences = _Subsequences()
-        listed = [(rows, _norms(s), *self._subsequences(s)) for rows, s in _spelled(self.words)]
-        present = np.unique(np.concatenate([numbers.ravel() for _, _, numbers, _ in listed]))
-        self._lines = np.zeros(_N_SYMBOLS**_LENGTH, np.int32)
+    """The spellings whose span approximates the kernel's feature space."""
+
+    def __init__(self, spellings: Sequence[bytes]):
+        rows, numbers, weights = _occurrences(spellings)
+        present, self._lines = np.unique(numbers), np.zeros(_N_SYMBOLS**3, np.int32)
         self._lines[present] = 1 + np.arange(len(present))
-        self._profiles = np.zeros((1 + len(present), len(self.words)), np.float32)
-        for rows, norms, numbers, weights in listed:
-            np.add.at(self._profiles, (self._lines[numbers], rows), np.outer(weights, 1 / norms))
-
-        values, vectors = np.linalg.eigh(self.similarities(self.words).astype(float))
-        self._whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype("f4")
-
-    def similarities(self, words: Sequence[str]) -> np.ndarray:
-        """The normalized kernel of each word with each landmark."""
-        result = np.zeros((len(words), len(self.words)), np.float32)
-        for rows, symbols in _spelled(words):
-            total = result[rows]
-            for numbers, weight in zip(*self._subsequences(symbols)):
-                total += weight * self._profiles[self._lines[numbers]]
-            result[rows] = total / _norms(symbols)[:, None]
+        profiles = np.zeros((1 + len(present), len(spellings)))
+        np.add.at(profiles, (self._lines[numbers], rows), weights)
+        values, vectors = np.linalg.eigh(profiles.T @ profiles)
+        whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+        self._basis = (profiles @ whitening).astype(np.float32)
+
+    def features(self, spellings: Sequence[bytes]) -> np.ndarray:
+        """The whitened kernel with each landmark, whose inner products approximate the kernel."""
+        result = np.zeros((len(spellings), self._basis.shape[1]), np.float32)
+        for first in range(0, len(spellings), _WINDOWS_AT_A_TIME):
+            some = spellings[first : first + _WINDOWS_AT_A_TIME]
+            rows, numbers, weights = _occurrences(some)
+            lines, columns = np.unique(self._lines[numbers], return_inverse=True)
+            profiles = np.bincount(rows * len(lines) + columns, weights, len(some) * len(lines))
+            profiles = profiles.reshape(len(some), -1).astype(np.float32)
+            result[first : first + len(some)] = profiles @ self._basis[lines]
         return result
 
-    def features(self, words: Sequence[str]) -> np.ndarray:
-        """Nystrom features, whose inner products approximate the kernel."""
-        return self.similarities(words) @ self._whitening
-
     def folded(self, weights: np.ndarray) -> np.ndarray:
         """A linear function of the `features`, as one weight for each subsequence."""
-        return (self._profiles @ (self._whitening @ weights.astype(np.float32)))[self._lines]
-
-
-def evaluate(folded: np.ndarray, words: Sequence[str]) -> np.ndarray:
-    """A `Landmarks.folded` function at each word, at a cost that ignores how many there were."""
-    values, subsequences = np.zeros(len(words), np.float32), _Subsequences()
-    for rows, symbols in _spelled(words):
-        numbers, weights = subsequences(symbols)
-        values[rows] = weights @ folded.take(numbers) / _norms(symbols)
-    return values
+        return (self._basis @ weights.astype(np.float32))[self._lines]
+
+
+def _spelled(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts, each between breaks of its own, and the text of each symbol."""
+    points = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<i4")
+    present = np.flatnonzero(np.bincount(points))
+    table = np.zeros(points.max(initial=0) + 1, np.uint8)
+    table[present] = list(map(_symbol, map(chr, present)))
+    symbols = table[points]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + 2 for text in texts])
+    kept = (symbols != _BREAK) | run_starts(symbols, owners)
+    symbols, owners = symbols[kept], owners[kept]
+
+    breaks = np.flatnonzero(symbols == _BREAK)
+    singles = np.flatnonzero(np.diff(breaks) == 2)
+    firsts = np.flatnonzero(run_starts(singles - np.arange(len(singles))))
+    lengths = np.diff(firsts, append=len(singles))
+    is_spaced = lengths >= _MIN_SPACED_LETTERS
+    inner = breaks[ranges(singles[firsts[is_spaced]] + 1, lengths[is_spaced] - 1)]
+    return np.delete(symbols, inner), np.delete(owners, inner)
+
+
+def _symbol(character: str) -> int:
+    small = character.lower()[0]
+    if not small.isalpha():
+        return _BREAK
+    return 1 + (ord(small) - ord("a") if small.isascii() else _N_ASCII + ord(small) % _N_SHARED)
+
+
+def _edges(symbols: np.ndarray) -> np.ndarray:
+    """Where windows start and end: at the breaks, and at even steps through overlong words."""
+    breaks, step = np.flatnonzero(symbols == _BREAK), _MAX_WORD_LETTERS // 2
+    lengths = np.diff(breaks) - 1
+    long = np.flatnonzero(lengths > _MAX_WORD_LETTERS)
+    n_inner = (lengths[long] - 1) // step
+    inner = np.repeat(breaks[long], n_inner) + step * ranges(1, n_inner)
+    return np.insert(breaks, np.repeat(long + 1, n_inner), inner).astype(np.int32)
+
+
+def _subsequences(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each shape, how far it reaches, and the number of its subsequence at every symbol."""
+    third = symbols.astype(np.int32)
+    second, first = third * _N_SYMBOLS, third * _N_SYMBOLS**2
+    for middle, reach in _SHAPES:
+        n = max(len(symbols) - reach, 0)
+        yield reach, first[:n] + second[middle : middle + n] + third[reach : reach + n]
+
+
+def _occurrences(spellings: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+    """(spelling, subsequence, weight) for every occurrence."""
+    lengths = np.fromiter(map(len, spellings), np.int64, len(spellings))
+    rows, scales, found = np.repeat(np.arange(len(spellings)), lengths), 1 / _norms(lengths), []
+    for reach, numbers in _subsequences(np.frombuffer(b"".join(spellings), np.uint8)):
+        at = np.flatnonzero(rows[: len(numbers)] == rows[reach:])
+        found.append((rows[at], numbers[at], GAP_DECAY ** (reach - 2) * scales[rows[at]]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _norms(lengths: np.ndarray) -> np.ndarray:
+    """The root of the kernel that a window of distinct symbols has with itself."""
+    every = np.arange(lengths.max(initial=0) + 1)
+    squares = sum(GAP_DECAY ** (2 * r - 4) * np.maximum(every - r, 0) for _, r in _SHAPES)
+    return np.sqrt(np.maximum(squares, 1))[lengths]

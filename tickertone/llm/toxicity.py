@@ -1,18 +1,15 @@
 """A toxicity classifier: a support vector machine with a subsequence string kernel.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult in a
-long text is not averaged away. The machine is trained on labelled sentences in the manner of
-MI-SVM (Andrews et al., 2002): every word of a clean sentence must score below the margin, and the
-best word of a toxic sentence above it. Where the labels show that clean texts hold stray words that
-look like insults, a text's second worst word is given a say as well.
-
-Disguises are met in two ways. Marks inside a word are dropped and spaced-out letters are joined,
-and the kernel tolerates letters that were inserted, doubled or left out.
+The machine gives a margin to every window of a text, across spaces and punctuation. It is trained
+on labelled sentences, of which each toxic one is stood for by its most telling word.
+
+A text's score is a logistic function of its highest margins and its length, fitted to the labels.
+If clean texts never hold an insult, one is enough in a text of any length. If they hold look-alikes
+by chance, as long ones are likelier to, a long text needs more than a short one.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,18 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm.corpus import binary_labels, let, text_or_empty, words
-from tickertone.llm.subsequence_kernel import Landmarks, evaluate
-from tickertone.llm.text_blocks import decoded, run_starts, small_batches
+from tickertone.llm.subsequence_kernel import Windows
+from tickertone.llm.text_blocks import decoded, slices, small_batches
+from tickertone.llm.window_machine import LETTERS_AT_A_TIME, fit_machine
 from tickertone.operators.joins import lookup
 from tickertone.workspace import checkpoint, checkpoint_measuring
 
 # A sentence ends at a stop or a line break. Longer runs of text count as several sentences.
 _SENTENCE = r"[^.!?\n]{1,1000}"
 
-# A longer word is read in overlapping stretches of this many letters.
-_MAX_WORD_LETTERS = 24
-_MIN_SPACED_LETTERS = 4
-
 # In the search for cues, an insult is taken to be this many times rarer in clean texts than chance.
 _CUE_RARITY = 10
 
@@ -42,12 +36,11 @@ _CUE_RARITY = 10
 _STEM_LETTERS = 5
 _USES_PER_TEXT = 2
 
-_N_PASSES = 4
-_HARD_WORDS_PER_PASS = 2000
-_MAX_TOXIC_WORDS = 8000
+_N_PEAKS = 3
 
-# The shares of a text's margin that its second worst word may be given.
-_SECOND_WORD_SHARES = (0.0, 0.25, 0.5, 0.75)
+# In calibration, the sentences of a class together weigh this share of its texts.
+_SENTENCE_SHARE = 0.25
+_CALIBRATION_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -66,57 +59,62 @@ class Training:
 class ToxicityModel:
     """The machine's decision function, as `Landmarks.folded` weights and a bias.
 
-    A text's margin lies `second_share` of the way from its worst word's to its second worst's.
+    `calibration` turns a text's `evidence` into the log-odds of its being toxic.
     """
 
     weights: np.ndarray | None
     bias: float
-    second_share: float = 0.0
+    calibration: tuple[float, ...] = (3.0, 0.0, 0.0, 0.0, 0.0)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, score) for every row, in one pass. From 0.5 on, the machine says toxic."""
-        score = F.round((1 + F.tanh(1.5 * _margin(self.second_share))) / 2, 4)
-        return self._with_margins(documents, "doc_id").select("doc_id", score.alias("score"))
-
-    def tuned(self, texts: DataFrame) -> "ToxicityModel":
-        """The model with the `second_share` that errs least on these `labelled_texts`.
+        """(doc_id, score) for every row, in one pass. From 0.5 on, a text counts as toxic."""
+        terms = (F.col("evidence")[index] * factor for index, factor in enumerate(self.calibration))
+        score = F.round((1 + F.tanh(sum(terms) / 2)) / 2, 4).alias("score")
+        return self._with_evidence(documents, "doc_id").select("doc_id", score)
+
+    def calibrated(self, texts: DataFrame, sentences: pa.Table) -> "ToxicityModel":
+        """The model with the `calibration` that fits `labelled_texts` and their sentences."""
+        if self.weights is None:
+            return self
+        judged = sorted(self._with_evidence(texts, "label").collect())
+        labels, evidence = map(np.array, zip(*judged))
+        of_sentences = sentences["label"].to_numpy()
+        shares = _SENTENCE_SHARE * np.bincount(labels) / np.bincount(of_sentences)
+        calibration = _logistic_fit(
+            np.vstack([evidence, self.evidence(_listed(sentences))]),
+            np.append(labels, of_sentences),
+            np.append(np.ones(len(labels)), shares[of_sentences]),
+        )
+        return replace(self, calibration=tuple(calibration.tolist()))
 
-        One insult stays enough unless a share saves more errors than chance would, by two
-        standard deviations.
+    def evidence(self, texts: Sequence[str]) -> np.ndarray:
+        """For each text, the highest margins of windows that do not overlap, cut to [-1, 1], then
+        the logarithm of its number of windows, and 1.
         """
-        wrong = [(_margin(share) >= 0) != (F.col("label") == 1) for share in _SECOND_WORD_SHARES]
-        n_errors = self._with_margins(texts, "label").agg(*map(F.count_if, wrong)).first()
-        fewest, share = min(zip(n_errors, _SECOND_WORD_SHARES))
-        is_better = n_errors[0] - fewest > 2 * math.sqrt(n_errors[0] + fewest)
-        return replace(self, second_share=share if is_better else 0.0)
-
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """The margins of each text's worst and second worst word, or the bias if that is more."""
-        worst, second = both = np.zeros((2, len(texts)), np.float32)
-        if self.weights is not None:
-            vocabulary, uses, owners = _words_of(texts)
-            values = evaluate(self.weights, vocabulary)[uses]
-            np.maximum.at(worst, owners, values)
-            at_worst = np.flatnonzero(values == worst[owners])
-            values[at_worst[np.unique(owners[at_worst], return_index=True)[1]]] = 0
-            np.maximum.at(second, owners, values)
-        return both.astype(float) + self.bias
-
-    def _with_margins(self, rows: DataFrame, key: str) -> DataFrame:
-        """(key, worst, second) for rows that have a `text` and an integer `key`."""
+        found = np.tile([-1.0] * _N_PEAKS + [0.0, 1.0], (len(texts), 1))
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        for some in slices(sizes, LETTERS_AT_A_TIME) if self.weights is not None else ():
+            windows, own = Windows.of(texts[some]), found[some]
+            margins = windows.evaluate(self.weights) + self.bias
+            left = np.flatnonzero(margins > -1)
+            for peak in range(_N_PEAKS):
+                best = windows.best(margins, left)
+                own[windows.owners[best], peak] = np.minimum(margins[best], 1)
+                left = windows.clear_of(best, left)
+            own[:, _N_PEAKS] = np.log1p(np.bincount(windows.owners, minlength=len(own)))
+        return found
+
+    def _with_evidence(self, rows: DataFrame, key: str) -> DataFrame:
+        """(key, evidence) for rows that have a `text` and an integer `key`."""
         weights, bias = rows.sparkSession.sparkContext.broadcast(self.weights), self.bias
 
         def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
-                worst, second = ToxicityModel(weights.value, bias).margins(batch["text"])
-                yield pa.record_batch({key: batch[key], "worst": worst, "second": second})
+                evidence = ToxicityModel(weights.value, bias).evidence(decoded(batch["text"]))
+                yield pa.record_batch({key: batch[key], "evidence": evidence.tolist()})
 
         texts = rows.select(F.col(key).cast("long"), text_or_empty().alias("text"))
-        return texts.mapInArrow(measure, f"{key} LONG, worst DOUBLE, second DOUBLE")
-
-
-def _margin(second_share: float) -> Column:
-    return (1 - second_share) * F.col("worst") + second_share * F.col("second")
+        return texts.mapInArrow(measure, f"{key} LONG, evidence ARRAY<DOUBLE>")
 
 
 def classify_toxicity(
@@ -124,13 +122,13 @@ def classify_toxicity(
 ) -> DataFrame:
     """(doc_id, score) for every row, by a machine trained on `labels` (doc_id, toxic).
 
-    A score depends on nothing but its text, so equal texts tie. A null or empty text gets the
-    lowest score, and a text of any length is read whole. Rows are scored one by one, so null and
+    A score depends on nothing but its text, so equal texts tie. A null or empty text has no
+    window, and a text of any length is read whole. Rows are scored one by one, so null and
     repeated ids pass through. Null and conflicting labels are not used; without both toxic and
     clean sentences, nothing is toxic. Other columns are ignored, and no rows give none.
     """
     texts = labelled_texts(documents, labels, training.max_texts)
-    return fit_toxicity_model(labelled_sentences(texts), training).tuned(texts).score(documents)
+    return fit_toxicity_model(texts, training).score(documents)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
@@ -200,97 +198,35 @@ def _form_evidence(texts: DataFrame, uses: DataFrame) -> DataFrame:
     return in_texts.join(in_sentences, "form").select("form", (credit - debit).alias("evidence"))
 
 
-def fit_toxicity_model(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Train on a bounded sample of `labelled_sentences`.
+def fit_toxicity_model(texts: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Train the machine on a bounded sample of the sentences of `labelled_texts`, and calibrate."""
+    sample = _sample(checkpoint(labelled_sentences(texts)), "sentence", training.max_sentences)
+    sentences = sample.toArrow().sort_by("sentence")
+    clean, toxic = (sentences.filter(pc.field("label") == label) for label in (0, 1))
+    cues = _listed(toxic, "cue")
+    machine = fit_machine(_listed(clean), cues, training.n_landmarks, training.cost)
+    return ToxicityModel(*machine).calibrated(texts, sentences)
 
-    Each pass takes the best word of every toxic sentence, at first its cue, and the clean words
-    that have scored highest so far. Landmarks are drawn from both, and the machine is refitted.
-    """
-    sample = _sample(checkpoint(sentences), "sentence", training.max_sentences)
-    return _fitted(sample.toArrow().sort_by("sentence"), training)
-
-
-def _fitted(sample: pa.Table, training: Training) -> ToxicityModel:
-    clean, toxic = (sample.filter(pc.field("label") == label) for label in (0, 1))
-    spellings, clean_uses, _ = _words_of(clean["sentence"].combine_chunks())
-    clean_counts = Counter(map(spellings.__getitem__, clean_uses))
-    clean_words = sorted(clean_counts)
-    vocabulary, uses, owners = _words_of(toxic["sentence"].combine_chunks())
-    cues, cue_uses, _ = _words_of(toxic["cue"].combine_chunks())
-    if not (clean_words and cues):
-        return ToxicityModel(None, -1.0)
-
-    witnesses = Counter(cues[use] for use in cue_uses)
-    suspicion = np.random.default_rng(0).random(len(clean_words))
-    negatives: dict[str, int] = {}
-    for _ in range(_N_PASSES):
-        positives, counts = zip(*witnesses.most_common(_MAX_TOXIC_WORDS))
-        hardest = [clean_words[i] for i in np.argsort(-suspicion)[:_HARD_WORDS_PER_PASS]]
-        negatives |= {word: clean_counts[word] for word in hardest}
-        marks = [*positives[: training.n_landmarks // 2], *hardest][: training.n_landmarks]
-        landmarks = Landmarks(marks)
-        weights, bias = fit_linear_svm(
-            landmarks.features([*positives, *negatives]),
-            np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
-            training.cost * np.sqrt([*counts, *negatives.values()]),
-        )
-        folded = landmarks.folded(weights)
-        suspicion = evaluate(folded, clean_words)
-        ranked = np.lexsort((-evaluate(folded, vocabulary)[uses], owners))
-        witnesses = Counter(vocabulary[use] for use in uses[ranked][run_starts(owners[ranked])])
-    return ToxicityModel(folded, bias)
-
-
-def fit_linear_svm(
-    features: np.ndarray, signs: np.ndarray, costs: np.ndarray, max_steps: int = 50
-) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimize |w|^2 + sum(cost * hinge^2), by Newton's method."""
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
-
-    def objective(point: np.ndarray) -> float:
-        return point @ point + costs @ np.maximum(1 - signed @ point, 0) ** 2
-
-    point = np.zeros(signed.shape[1])
-    for _ in range(max_steps):
-        inside = signed @ point < 1
-        weighted = signed[inside].T * costs[inside]
-        curvature = np.eye(len(point)) + weighted @ signed[inside]
-        step = np.linalg.solve(curvature, weighted.sum(axis=1)) - point
-        while objective(point + step) > objective(point):
+
+def _listed(sentences: pa.Table, column: str = "sentence") -> list[str]:
+    return decoded(sentences[column].combine_chunks())
+
+
+def _logistic_fit(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Penalized logistic regression, by Newton's method."""
+
+    def loss(factors: np.ndarray) -> float:
+        errors = np.logaddexp(0, (1 - 2 * labels) * (inputs @ factors))
+        return weights @ errors + _CALIBRATION_PENALTY * factors @ factors / 2
+
+    factors, penalty = np.zeros(inputs.shape[1]), _CALIBRATION_PENALTY * np.eye(inputs.shape[1])
+    while True:
+        chances = (1 + np.tanh(inputs @ factors / 2)) / 2
+        gradient = (weights * (chances - labels)) @ inputs + penalty @ factors
+        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs + penalty
+        step = np.linalg.solve(curvature, gradient)
+        while loss(factors - step) > loss(factors):
             step /= 2
-        point = point + step
+        factors = factors - step
         if np.abs(step).max() < 1e-6:
-            break
-    return point[:-1], float(point[-1])
-
-
-def _words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """A vocabulary of words in small letters, and (word, text) indexes for every use of one."""
-    split = pc.ascii_split_whitespace(texts)
-    tokens = pc.dictionary_encode(split.flatten())
-    uses, owners = tokens.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
-    lowered = pc.utf8_lower(pa.array(decoded(tokens.dictionary), pa.large_string()))
-    letters = pc.replace_substring_regex(lowered, r"\P{L}+", "")
-    vocabulary, lengths = decoded(letters), pc.utf8_length(letters).to_numpy()
-
-    overlong = np.flatnonzero(lengths[uses] > _MAX_WORD_LETTERS)
-    odd = [(vocabulary[uses[i]], owners[i]) for i in overlong]
-    singles = np.flatnonzero((lengths == 1)[uses])
-    edges = np.flatnonzero(run_starts(singles - np.arange(len(singles)), owners[singles]))
-    for first, n in zip(singles[edges].tolist(), np.diff(edges, append=len(singles)).tolist()):
-        if n >= _MIN_SPACED_LETTERS:
-            odd.append(("".join(vocabulary[use] for use in uses[first : first + n]), owners[first]))
-    half = _MAX_WORD_LETTERS // 2
-    stretches = [
-        (word[start : start + _MAX_WORD_LETTERS], owner)
-        for word, owner in odd
-        for start in range(0, max(len(word) - half, 1), half)
-    ]
-
-    is_plain = (lengths > 0) & (lengths <= _MAX_WORD_LETTERS)
-    plain, kept = decoded(letters.filter(is_plain)), is_plain[uses]
-    return (
-        plain + [word for word, _ in stretches],
-        np.append((np.cumsum(is_plain) - 1)[uses[kept]], len(plain) + np.arange(len(stretches))),
-        np.append(owners[kept], np.array([owner for _, owner in stretches], np.int64)),
-    )
+            return factors
