@@ -17,7 +17,7 @@ ODD_URLS = [
     *["HTTP://WWW.Example.NET/en/A?b#c", "http://example.net/EN/", "http://badexample.net/en/"],
     *["http://example.com:80/de/", "http://a.example.com/de/#x", "http://planet/"],
     *["x://NET/É", "a://b.org/fr/\n"],
-    *["http://a.com/?next=http://b.net/", "http://" + "a." * 300 + "org/fr/" + "x" * 100_000],
+    *["http://a.com/?next=http://b.net/", "http://" + "a." * 20_000 + "org/fr/" + "x" * 100_000],
 ]
 
 
@@ -64,28 +64,77 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     judged = filter_urls(
         spark.createDataFrame(pages, "page_id LONG, url STRING, html STRING"),
         spark.createDataFrame([("allow", "trusted", None), ("block", "spam", "/")], RULES_SCHEMA),
-        Propagation(n_steps=4),
+        Propagation(tolerance=0.05),
     )
     blocked = judged.where("verdict = 'block'").select("host", "rule")
     by_links = dict.fromkeys(["farm", "second-farm", "feeder"])
     assert_rows(blocked, [("spam", "spam/"), *by_links.items()])
 
 
-def test_reputation_is_personalised_pagerank(spark):
-    random, n, damping = Random(8), 25, 0.5
-    edges = [(random.randrange(n), random.randrange(n // 2)) for _ in range(50)]
-    seeds = np.array([[random.choice([0, 0, 0.5, 1]) for _ in range(2)] for _ in range(n)])
-    found = host_reputation(
-        spark.createDataFrame(edges, "source INT, target INT"),
-        spark.createDataFrame(zip(range(n), *seeds.T.tolist()), ["host", "trust", "distrust"]),
-        Propagation(damping, n_steps=12),
-    )
-    linked = np.zeros((n, n))
+def solved(n, edges, seeds, damping=0.85):
+    """(trust, distrust) of each host, from the linear equations of personalised PageRank."""
+    linked, scores = np.zeros((n, n)), []
     linked[*zip(*edges)] = 1
     np.fill_diagonal(linked, 0)
-    for column, (matrix, weights) in enumerate(zip((linked, linked.T), seeds.T), 1):
+    for matrix, weights in zip((linked, linked.T), np.transpose(seeds)):
         restart, degrees = weights / weights.sum(), matrix.sum(axis=1, keepdims=True)
         moves = np.where(degrees > 0, matrix / np.maximum(degrees, 1), restart)
-        ranks = np.linalg.solve(np.eye(n) - damping * moves.T, (1 - damping) * restart)
-        scores = [row[column] for row in sorted(found.collect())]
-        assert scores == pytest.approx(n * ranks, abs=0.01)
+        scores.append(n * np.linalg.solve(np.eye(n) - damping * moves.T, (1 - damping) * restart))
+    return np.transpose(scores)
+
+
+def reputation(spark, edges, seeds, *settings):
+    rows = [(host, *map(float, weights)) for host, weights in enumerate(seeds)]
+    found = host_reputation(
+        spark.createDataFrame(edges, "source INT, target INT"),
+        spark.createDataFrame(rows, "host INT, trust DOUBLE, distrust DOUBLE"),
+        *settings,
+    )
+    return np.array(sorted(found.collect()))[:, 1:]
+
+
+def test_reputation_is_personalised_pagerank(spark):
+    random, n = Random(8), 25
+    edges = [(random.randrange(n), random.randrange(n // 2)) for _ in range(50)]
+    seeds = [[random.choice([0, 0, 0.5, 1]) for _ in range(2)] for _ in range(n)]
+    found = reputation(spark, edges, seeds, Propagation(0.5))
+    assert found == pytest.approx(solved(n, edges, seeds, 0.5), abs=0.001)
+
+
+def test_reputation_reaches_the_end_of_a_long_chain(spark):
+    edges, seeds = [(n, n + 1) for n in range(30)], [(1, 0), *[(0, 0)] * 29, (0, 1)]
+    assert reputation(spark, edges, seeds) == pytest.approx(solved(31, edges, seeds), abs=1e-8)
+
+
+def test_the_verdicts_on_linked_pages_match_a_linear_solve(spark, tmp_path):
+    random = Random(5)
+    hosts = [f"h{n}.example.{random.choice(['com', 'org', 'org', 'net', 'io'])}" for n in range(30)]
+
+    def address(host):
+        return f"http://{hosts[host]}/{random.choice(['en', 'de', 'fr'])}/"
+
+    edges = [(n, random.randrange(n + 1)) for n in range(30) for _ in range(2)]
+    links = [(address(source), address(target)) for source, target in edges]
+    known = [page for page, _ in links] + [to for (_, to), (a, b) in zip(links, edges) if a != b]
+    verdicts = [[ruled(url)[3] for url in known if ruled(url)[0] == host] for host in hosts]
+    seeds = [[own.count(verdict) / len(own) for verdict in ("allow", "block")] for own in verdicts]
+    trust, distrust = solved(30, edges, seeds).T
+    by_links = np.where((distrust >= 0.25) & (distrust > trust), "block", "allow")
+    expected = [ruled(url)[3] or by_links[host] for (url, _), (host, _) in zip(links, edges)]
+
+    pages = [(n, url, f'<a href="{to}">') for n, (url, to) in enumerate(links)]
+    found = queries.url_filters(spark, write_corpus(tmp_path, pages=pages)).collect()
+    assert [row.verdict for row in sorted(found)] == expected
+    assert {row.verdict for row in found if row.host.endswith(".io")} == {"allow", "block"}
+
+
+def test_hosts_are_tied_within_a_registered_domain_and_never_across_a_suffix(spark):
+    hosts = ["www.spam.co.uk", "shop.spam.co.uk", "library.co.uk", "a.hospital.co.uk", "co.uk"]
+    pages = [(0, f"http://{host}/", None) for host in hosts]
+    judged = filter_urls(
+        spark.createDataFrame(pages, "page_id LONG, url STRING, html STRING"),
+        spark.createDataFrame([("block", hosts[0], "/")], RULES_SCHEMA),
+        Propagation(tolerance=2.0),
+        spark.createDataFrame([("uk",), ("CO.UK",), (None,)], "suffix STRING"),
+    )
+    assert_rows(judged.where("distrust > 0").select("host", "verdict"), zip(hosts, ["block"] * 2))

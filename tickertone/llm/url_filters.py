@@ -14,42 +14,51 @@ from pyspark.sql import functions as F
 from tickertone.functions.markup import anchors
 from tickertone.functions.text import ascii_lower
 from tickertone.operators.joins import lookup
-from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring
+from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring, measured
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "verdict STRING, host STRING, path STRING"
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _ABSOLUTE_LINK = r"(?i)^\s*(?:https?:)?//([^/?#\s]*)([^?#]*)"
-_STEPS_PER_TABLE = 5
+_STEPS_PER_TABLE = 8
 
 
 @dataclass(frozen=True)
 class Propagation:
     """`min_distrust` is in units of the average host's share, so it holds for any graph size.
 
-    With `domain_ties`, a host and its parent domain count as linked both ways, so a host that has
-    no links is judged by its siblings.
+    So is `tolerance`: the walk goes on until no score can rise by more than that.
     """
 
     damping: float = 0.85
-    n_steps: int = 20
+    tolerance: float = 0.001
     min_distrust: float = 0.25
-    domain_ties: bool = True
+
+    def __post_init__(self):
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError(f"The damping must lie in [0, 1), and the tolerance above 0: {self}")
 
 
 def filter_urls(
-    pages: DataFrame, rules: DataFrame, propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: DataFrame,
+    propagation: Propagation = Propagation(),
+    public_suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for every row of (page_id, url, html).
 
     `rules` is (verdict, host, path). A rule fits its host and all subdomains, if the page's path
     starts with the rule's. The longest rule wins, and of equally long ones a block.
 
+    Reputation spreads over hyperlinks. Given `public_suffixes` (suffix), such as `com` and `co.uk`,
+    a host also counts as linked with the domain that it is registered under, and so is judged by
+    its siblings. Hosts that only share a public suffix are never tied.
+
     A null url, or one without `://`, has an empty host and path and is allowed. Null html has no
-    links, and html of any length is read whole. Null and repeated ids pass through. Rules that
-    lack a host or a known verdict are ignored, and a null path fits every path. Other columns are
-    ignored, and no pages give no rows. With no rules there are no seeds, and all is allowed.
+    links, and urls and html of any length are read whole. Null and repeated ids pass through. Rules
+    that lack a host or a known verdict are ignored, and a null path fits every path. Other columns
+    are ignored, and no pages give no rows. With no rules there are no seeds, and all is allowed.
     """
     addresses = pages.select("page_id", *_host_and_path(F.col("url"), _ADDRESS))
     with Scratch(pages.sparkSession) as scratch:
@@ -58,8 +67,8 @@ def filter_urls(
         host_rules = scratch.table(_rules_by_host(known.select("host").distinct(), rules))
         seeds = scratch.table(_seed_weights(lookup(known, host_rules, ["host"])))
         edges = links.select("source", F.col("host").alias("target"))
-        if propagation.domain_ties:
-            edges = edges.union(_domain_ties(seeds))
+        if public_suffixes is not None:
+            edges = edges.union(_domain_ties(seeds, public_suffixes))
         reputation = host_reputation(edges, seeds, propagation)
         hosts = checkpoint(reputation.join(host_rules, "host", "left"))
 
@@ -82,31 +91,65 @@ def host_reputation(
     same as letting it vanish and scaling at the end.
     """
     with Scratch(edges.sparkSession) as scratch:
-        keys = ["is_trust", "host"]
-        both_ways = scratch.table(_forwards_and_backwards(edges))
-        moves = scratch.table(lookup(both_ways, both_ways.groupBy(*keys).count(), keys))
-        weights = seeds.selectExpr(
-            "stack(2, true, host, trust, false, host, distrust) AS (is_trust, host, mass)"
+        pairs = scratch.table(edges.where("source != target").select("source", "target").distinct())
+        names = seeds.select("host").union(pairs.selectExpr("explode(array(source, target))"))
+        hosts = scratch.table(names.distinct().withColumn("id", F.monotonically_increasing_id()))
+        # Each host is two nodes: its doubled id for trust, and the next number for distrust.
+        weights = seeds.join(hosts, "host").selectExpr(
+            "stack(2, 2 * id, double(trust), 2 * id + 1, double(distrust)) AS (node, mass)"
         )
-        masses = restarts = scratch.table(weights.where("mass > 0"))
-        for step in range(1, propagation.n_steps + 1):
-            flows = lookup(moves, masses, keys, "inner").select(
-                "is_trust", "next", propagation.damping * F.col("mass") / F.col("count")
-            )
-            masses = restarts.union(flows).groupBy(*keys).agg(F.sum("mass").alias("mass"))
-            if step % _STEPS_PER_TABLE == 0:
-                masses = scratch.table(masses)
+        masses = weights.where("mass > 0")
+        if not pairs.isEmpty():
+            moves = scratch.table(_moves(pairs, hosts, propagation.damping))
+            masses = _spread(masses, moves, hosts.count(), propagation, scratch)
+        by_host = masses.selectExpr("node div 2 AS id", "node % 2 = 0 AS is_trust", "mass")
+        return _scaled(hosts.join(by_host, "id", "left"))
+
+
+def _moves(pairs: DataFrame, hosts: DataFrame, damping: float) -> DataFrame:
+    """(node, next, share): trust walks each edge forwards, and distrust backwards."""
+    for end in ("source", "target"):
+        pairs = lookup(pairs, hosts.toDF(end, f"{end}_id"), [end])
+    both_ways = pairs.selectExpr(
+        """stack(2, 2 * source_id, 2 * target_id, 2 * target_id + 1, 2 * source_id + 1)
+           AS (node, next)"""
+    )
+    counted = lookup(both_ways, both_ways.groupBy("node").count(), ["node"])
+    return counted.select("node", "next", (damping / F.col("count")).alias("share"))
 
-        every_host = seeds.select("host").union(moves.select("host"))
-        return _scaled(masses.unionByName(every_host, allowMissingColumns=True))
 
+def _spread(
+    seeds: DataFrame, moves: DataFrame, n_hosts: int, propagation: Propagation, scratch: Scratch
+) -> DataFrame:
+    """(node, mass): the sum of the waves that run out from the seeds.
 
-def _forwards_and_backwards(edges: DataFrame) -> DataFrame:
-    """(is_trust, host, next): trust walks each edge forwards, and distrust backwards."""
-    pairs = edges.where("source != target").select("source", "target").distinct()
-    return pairs.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (is_trust, host, next)"
-    )
+    A wave is at most `damping` times the last, which bounds all that is still to come. Only the
+    nodes that a wave has reached take part in a step, and where links end, so does the walk.
+    """
+    kinds = {"trust": F.col("node") % 2 == 0, "distrust": F.col("node") % 2 == 1}
+    sums = {
+        f"{kind}_{name}": F.sum(F.when(is_of_kind, F.col(name)).otherwise(0.0))
+        for kind, is_of_kind in kinds.items()
+        for name in ("mass", "wave")
+    }
+    to_come = n_hosts * propagation.damping / (1 - propagation.damping)
+    totals = [F.sum(name).alias(name) for name in ("mass", "wave")]
+    state = scratch.table(seeds.withColumn("wave", F.col("mass")))
+    while True:
+        # By Horner's rule, `mass` becomes the sum of the next waves, and `wave` the last of them.
+        start = state.where("wave > 0").select("node", F.col("wave").alias("mass"), "wave")
+        ahead = start
+        for _ in range(_STEPS_PER_TABLE):
+            flows = lookup(moves, ahead, ["node"], "inner").selectExpr(
+                "next AS node", "share * mass AS mass", "share * wave AS wave"
+            )
+            ahead = flows.union(start.withColumn("wave", F.lit(0.0))).groupBy("node").agg(*totals)
+        summed = flows.union(state.withColumn("wave", F.lit(0.0))).groupBy("node").agg(*totals)
+        state, found = measured(summed, **sums)
+        state, found = scratch.table(state), {name: n or 0.0 for name, n in found.get.items()}
+        limits = {kind: propagation.tolerance * found[f"{kind}_mass"] for kind in kinds}
+        if all(to_come * found[f"{kind}_wave"] <= limits[kind] for kind in kinds):
+            return state.drop("wave")
 
 
 def _scaled(masses: DataFrame) -> DataFrame:
@@ -144,18 +187,29 @@ def _links_between_hosts(pages: DataFrame) -> DataFrame:
     return links.where("source != '' AND host != '' AND host != source")
 
 
-def _each_domain(hosts: DataFrame) -> DataFrame:
-    """(host, domain, n_labels) for each host itself and for every domain above it."""
-    n_labels = F.explode(F.sequence(F.lit(1), F.regexp_count("host", F.lit(r"\.")) + 1))
-    counted = hosts.select("host", n_labels.alias("n_labels"))
-    return counted.withColumn("domain", F.expr("substring_index(host, '.', -n_labels)"))
+def _within(hosts: DataFrame, domains: DataFrame) -> DataFrame:
+    """Each host with the rows whose `domain` is the host itself or lies above it.
+
+    Only the host's endings with as many labels as some domain are tried, however many it has.
+    """
+    (depths,) = domains.agg(F.collect_set(_n_labels("domain"))).first()
+    tried = hosts.select("host", F.explode(F.lit(depths).cast("ARRAY<INT>")).alias("n_labels"))
+    endings = tried.where(F.col("n_labels") <= _n_labels("host")).withColumn(
+        "domain", F.expr("substring_index(host, '.', -n_labels)")
+    )
+    return lookup(endings, domains, ["domain"], "inner")
+
+
+def _n_labels(name: str) -> Column:
+    return F.regexp_count(name, F.lit(r"\.")) + 1
 
 
-def _domain_ties(hosts: DataFrame) -> DataFrame:
-    """Edges both ways between each domain and its parent, short of top-level domains."""
-    children = _each_domain(hosts).where("n_labels > 2")
-    tied = children.selectExpr("domain", "substring_index(host, '.', 1 - n_labels) AS parent")
-    return tied.selectExpr("stack(2, domain, parent, parent, domain) AS (source, target)")
+def _domain_ties(hosts: DataFrame, public_suffixes: DataFrame) -> DataFrame:
+    """Edges both ways between each host and the domain one label below its longest suffix."""
+    suffixes = public_suffixes.select(ascii_lower(F.col("suffix")).alias("domain"))
+    longest = _within(hosts, suffixes).groupBy("host").agg(F.max("n_labels").alias("n_labels"))
+    tied = longest.selectExpr("host", "substring_index(host, '.', -1 - n_labels) AS registered")
+    return tied.selectExpr("stack(2, host, registered, registered, host) AS (source, target)")
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -165,7 +219,7 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct(F.length(name), "verdict", name.alias("rule"), prefix.alias("prefix"))
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     named = usable.select(domain.alias("domain"), rule.alias("rule"))
-    fitting = lookup(_each_domain(hosts), named, ["domain"], "inner")
+    fitting = _within(hosts, named)
     return fitting.groupBy("host").agg(F.sort_array(F.collect_set("rule"), False).alias("rules"))
 
 
