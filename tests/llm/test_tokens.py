@@ -111,6 +111,23 @@ def test_sequences_of_several_shards_give_back_every_document(spark, small_corpu
     assert restored == {i: [*library.encode(t).ids, 1] for i, t in texts_of(small_corpus).items()}
 
 
+def test_what_the_shards_leave_is_packed_again_and_the_search_can_be_exact(spark):
+    def gap(lengths, capacity, **settings):
+        rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+        pieces = spark.createDataFrame(rows, "doc_id LONG, piece INT, length LONG")
+        placed, filled = packing.place_pieces(pieces, capacity, **settings), defaultdict(int)
+        for piece in placed.toArrow().sort_by("offset").to_pylist():
+            assert piece["offset"] == filled[piece["sequence_id"]] <= capacity - piece["length"]
+            filled[piece["sequence_id"]] += piece["length"]
+        assert sum(filled.values()) == sum(lengths)
+        n_sequences, bound = packing.packing_gap(placed, capacity)
+        assert n_sequences == len(filled)
+        return n_sequences - bound
+
+    assert gap(Random(7).choices(range(1, 20), k=3000), 200, pieces_per_shard=100) == 0
+    assert [gap([4, 4, 3, 3, 3, 3] * 6, 10, steps_per_item=steps) for steps in (0, None)] == [2, 0]
+
+
 @cache
 def fewest_bins(sizes, rooms, capacity):
     if not sizes:
@@ -127,7 +144,7 @@ def test_bin_completion_is_optimal_also_where_best_fit_is_not():
     random, n_improved = Random(4), 0
     for _ in range(150):
         sizes = [random.randint(*random.choice([(4, 10)] * 5 + [(1, 20)])) for _ in range(9)]
-        bins = pack_bins(sizes, 20, steps_per_item=10_000)
+        bins = pack_bins(sizes, 20, steps_per_item=None)
         assert sorted(sum(bins, [])) == list(range(len(sizes)))
         assert all(sum(sizes[i] for i in members) <= 20 for members in bins)
         fewest = fewest_bins(tuple(sorted(sizes, reverse=True)), (), 20)

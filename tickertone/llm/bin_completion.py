@@ -7,8 +7,9 @@ only so much room in all, and a branch ends once it has wasted more.
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, combinations
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import combinations
 
 Bins = list[list[int]]
 
@@ -16,15 +17,16 @@ SEARCH_STEPS_PER_ITEM = 50
 
 
 def pack_bins(
-    sizes: Sequence[int], capacity: int, steps_per_item: int = SEARCH_STEPS_PER_ITEM
+    sizes: Sequence[int], capacity: int, steps_per_item: int | None = SEARCH_STEPS_PER_ITEM
 ) -> Bins:
     """The indexes of the items in each bin, largest first. Sizes must be from 1 to `capacity`.
 
     The number of bins is the least possible if the search ends within its steps, and never more
-    than best-fit decreasing needs. Items of equal size are placed in the order given.
+    than best-fit decreasing needs. With None for the steps it always ends by itself, which may take
+    exponential time. Items of equal size are placed in the order given.
     """
     incumbent = best_fit_decreasing(sizes, capacity)
-    search = _Search(capacity, steps_per_item * len(sizes))
+    search = _Search(capacity, math.inf if steps_per_item is None else steps_per_item * len(sizes))
     bound = lower_bound(sizes, capacity)
     while len(incumbent) > bound and (better := search.packing(sizes, len(incumbent) - 1)):
         incumbent = better
@@ -50,21 +52,23 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> Bins:
     return bins
 
 
-def lower_bound(sizes: Sequence[int], capacity: int) -> int:
-    """Bins that any packing needs: the items, and the room beside large ones that none can fill."""
-    small = sorted(size for size in sizes if 2 * size <= capacity)
-    volumes = [0, *accumulate(small)]
-    room_so_far = waste = 0
-    for room in sorted(capacity - size for size in sizes if 2 * size > capacity):
-        room_so_far += room
-        waste = max(waste, room_so_far - volumes[bisect_right(small, room)])
-    return math.ceil((sum(sizes) + waste) / capacity)
+def lower_bound(sizes: Iterable[int] | Mapping[int, int], capacity: int) -> int:
+    """Bins that any packing needs: the items, and the room beside large ones that none can fill.
+
+    The sizes are given one by one, or with how often each occurs.
+    """
+    counts = Counter(sizes)
+    unfilled = waste = 0
+    for room in sorted({min(size, capacity - size) for size in counts}):
+        unfilled += room * (counts[capacity - room] * (2 * room < capacity) - counts[room])
+        waste = max(waste, unfilled)
+    return -(-(sum(size * n for size, n in counts.items()) + waste) // capacity)
 
 
 class _Search:
     """A depth-first search with a budget of steps. `_left` holds the unplaced sizes in order."""
 
-    def __init__(self, capacity: int, n_steps: int):
+    def __init__(self, capacity: int, n_steps: float):
         self._capacity, self._n_steps = capacity, n_steps
         self._left: list[int] = []
 

@@ -8,6 +8,7 @@ binary column.
 import json
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickertone.llm.bin_completion import pack_bins
+from tickertone.llm.bin_completion import SEARCH_STEPS_PER_ITEM, lower_bound, pack_bins
 from tickertone.llm.corpus import Corpus
 from tickertone.llm.text_blocks import decoded, small_batches
 from tickertone.llm.token_counts import word_ids
@@ -28,10 +29,11 @@ from tickertone.workspace import checkpoint_measuring
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
-# Pieces that one search packs together. Each shard costs about half a sequence of padding.
+# Pieces that one search packs together.
 PIECES_PER_SHARD = 2**15
 
 _ID = np.dtype("<u4")
+_PLACE = ("doc_id", "piece", "sequence_id", "offset")
 
 
 def cut_pieces(
@@ -70,14 +72,21 @@ def cut_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pieces_per_shard: int = PIECES_PER_SHARD
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    steps_per_item: int | None = SEARCH_STEPS_PER_ITEM,
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to rows that are distinct in (doc_id, piece) and have a
     `length` from 1 to `capacity`. Columns that have those two names already are replaced.
 
     Pieces are hashed into shards, so each shard has the whole corpus's mix of lengths whatever
-    source they come from. Each shard is packed by bin completion, from its lengths alone. Ties go
-    by id, so the result does not depend on how the input is partitioned.
+    source they come from. Each shard is packed by bin completion, from its lengths alone, and the
+    shards' emptiest sequences are then packed again together. Ties go by id, so the result does not
+    depend on how the input is partitioned.
+
+    A search stops at the lower bound, or after `steps_per_item`; with None it is exact however long
+    that takes. `packing_gap` tells how much any packing could still save.
     """
     pieces, size = checkpoint_measuring(
         pieces.drop("sequence_id", "offset"),
@@ -86,17 +95,18 @@ def place_pieces(
     )
     if size["n_fitting"] < size["n"]:
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    n_shards = max(1, math.ceil(size["n"] / pieces_per_shard))
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).alias("shard")
-    keys = F.col("doc_id").cast("long"), F.col("piece").cast("int")
-    lengths = pieces.select(*keys, "length", shard)
-    places = lengths.groupBy("shard").applyInArrow(
-        lambda table: _packed_shard(table, capacity, n_shards),
-        "doc_id LONG, piece INT, sequence_id LONG, offset LONG",
-    )
+    lengths = pieces.select(F.col("doc_id").cast("long"), F.col("piece").cast("int"), "length")
+    packer = _Packer(capacity, pieces_per_shard, steps_per_item)
+    places, _ = packer.places(lengths, max(1, math.ceil(size["n"] / pieces_per_shard)))
     return pieces.join(places, ["doc_id", "piece"])
 
 
+def packing_gap(placed: DataFrame, capacity: int = SEQUENCE_TOKENS) -> tuple[int, int]:
+    """The number of sequences, and a number that no packing of the same pieces can go below."""
+    histogram = dict(placed.groupBy("length").count().collect())
+    return placed.where(F.col("offset") == 0).count(), lower_bound(histogram, capacity)
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """(sequence_id, n_tokens, offsets, ids): what a trainer reads. `offsets` are the starts of
     the pieces, for masking attention between documents.
@@ -108,17 +118,49 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", "n_tokens", offsets, ids.alias("ids"))
 
 
-def _packed_shard(pieces: pa.Table, capacity: int, n_shards: int) -> pa.Table:
-    pieces = pieces.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-    lengths, shard = pieces["length"].to_pylist(), pieces["shard"][0].as_py()
-    sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
-    for number, members in enumerate(pack_bins(lengths, capacity)):
-        filled = 0
-        for member in members:
-            sequence_ids[member], offsets[member] = number * n_shards + shard, filled
-            filled += lengths[member]
-    places = {"sequence_id": sequence_ids, "offset": offsets}
-    return pa.table({"doc_id": pieces["doc_id"], "piece": pieces["piece"], **places})
+@dataclass(frozen=True)
+class _Packer:
+    capacity: int
+    pieces_per_shard: int
+    steps_per_item: int | None
+
+    def places(self, lengths: DataFrame, n_shards: int) -> tuple[DataFrame, int]:
+        """(doc_id, piece, sequence_id, offset), and the number of sequences."""
+        shard = F.pmod(F.xxhash64("doc_id", "piece", F.lit(n_shards)), F.lit(n_shards))
+        packed = lengths.withColumn("shard", shard).groupBy("shard").applyInArrow(
+            lambda table: self._packed_shard(table, n_shards),
+            "doc_id LONG, piece INT, length LONG, sequence_id LONG, offset LONG, is_left BOOLEAN",
+        )
+        packed, found = checkpoint_measuring(
+            packed, n_sequences=F.count_if(F.col("offset") == 0), n_left=F.count_if("is_left")
+        )
+        places, n_saved = packed.select(*_PLACE), 0
+        if n_shards > 1:
+            left = packed.where("is_left")
+            n_fewer = min(math.ceil(found["n_left"] / self.pieces_per_shard), n_shards // 2)
+            repacked, n_repacked = self.places(left.select(*lengths.columns), n_fewer)
+            if (n_saved := left.where(F.col("offset") == 0).count() - n_repacked) > 0:
+                even = 2 * F.col("sequence_id")
+                kept = packed.where("NOT is_left").select(*_PLACE).withColumn("sequence_id", even)
+                places = kept.union(repacked.withColumn("sequence_id", even + 1))
+        return places, found["n_sequences"] - max(n_saved, 0)
+
+    def _packed_shard(self, pieces: pa.Table, n_shards: int) -> pa.Table:
+        pieces = pieces.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        lengths, shard = pieces["length"].to_pylist(), pieces["shard"][0].as_py()
+        numbers, offsets = np.empty((2, len(lengths)), np.int64)
+        for number, members in enumerate(pack_bins(lengths, self.capacity, self.steps_per_item)):
+            filled = 0
+            for member in members:
+                numbers[member], offsets[member] = number, filled
+                filled += lengths[member]
+        places = {
+            "length": lengths,
+            "sequence_id": numbers * n_shards + shard,
+            "offset": offsets,
+            "is_left": numbers == np.bincount(numbers, lengths).argmin(),
+        }
+        return pa.table({"doc_id": pieces["doc_id"], "piece": pieces["piece"], **places})
 
 
 class Encoder:
