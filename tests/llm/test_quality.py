@@ -1,6 +1,8 @@
 """Quality rules and the quality classifier. Texts and labels that the tests build are made up."""
 
 import math
+from collections import Counter
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -13,7 +15,13 @@ from tests.llm.corpora import texts_of
 from tests.support import assert_rows, stored_rows
 from tickertone.llm import quality_rules, queries
 from tickertone.llm.corpus import read
-from tickertone.llm.quality_classifier import FourierFeatures, KernelRidge, isotonic_fit
+from tickertone.llm.document_statistics import STATISTICS
+from tickertone.llm.quality_classifier import (
+    FourierFeatures,
+    KernelRidge,
+    fit_quality_model,
+    isotonic_fit,
+)
 
 
 def test_rule_statistics_match_brute_force(spark, on_each_corpus):
@@ -67,6 +75,59 @@ def test_false_rejection_is_limited_in_all_strata_at_once(spark):
     assert all(0 < row.good_rejected <= row.n_allowed for row in cutoffs)
 
 
+def test_cutoffs_and_verdicts_are_those_of_an_exhaustive_search(spark):
+    random, rows = Random(9), []
+    for doc_id in range(900):
+        quality, most = random.choice([(0, 300), *[(1, 100)] * 4])
+        counts = {name: random.randint(0, most) for name, _ in quality_rules.RULES.values()}
+        known = {"doc_id": doc_id, "stratum": "ab"[doc_id % 2], "quality": quality}
+        rows.append(counts | known | {"n_words": 100, "n_lines": 100, "base_failed": False})
+
+    def exceeds(row, rule, step):
+        return row[quality_rules.RULES[rule][0]] / 100 > 2 ** (step / 8) + 1e-12
+
+    def is_safe(n, n_lost):
+        terms = (math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(4 * n_lost + 4))
+        return sum(terms) <= 0.1 / 2
+
+    steps = {}
+    for stratum, rule in product("ab", quality_rules.RULES):
+        own, choices = [row for row in rows if row["stratum"] == stratum], []
+        for step in range(-8, 16):
+            lost = Counter(row["quality"] for row in own if exceeds(row, rule, step))
+            if is_safe(sum(row["quality"] for row in own), lost[1]):
+                choices.append((lost[0] - 10 * lost[1], step))
+        steps[stratum, rule] = max(choices)[1]
+
+    statistics = spark.createDataFrame(pa.Table.from_pylist(rows))
+    cutoffs = quality_rules.fit_cutoffs(statistics, statistics)
+    assert_rows(cutoffs.select("stratum", "rule", "step"), [(*at, steps[at]) for at in steps])
+    kept = [
+        not any(exceeds(row, rule, steps[row["stratum"], rule]) for rule in quality_rules.RULES)
+        for row in rows
+    ]
+    verdicts = quality_rules.apply_cutoffs(statistics, cutoffs)
+    assert_rows(verdicts.select("doc_id", "kept"), enumerate(kept))
+
+
+def test_documents_without_a_language_column_are_one_stratum(spark):
+    documents = spark.createDataFrame([(1, "a"), (2, None)], "doc_id LONG, text STRING")
+    assert_rows(quality_rules.text_statistics(documents).select("stratum"), [("[null]",)] * 2)
+
+
+def test_summed_equations_give_the_direct_ridge_fit(spark):
+    inputs = np.random.default_rng(4).normal(size=(300, len(STATISTICS)))
+    labels, settings = (inputs[:, 0] > 0).astype(np.int32), KernelRidge(n_features=16)
+    labelled = spark.createDataFrame(pa.table({"statistics": inputs.tolist(), "label": labels}))
+    model = fit_quality_model(labelled.repartition(3), settings)
+    design = FourierFeatures.drawn(inputs.std(axis=0), settings).with_intercept(inputs)
+    weights = np.linalg.solve(design.T @ design + settings.penalty * np.eye(17), design.T @ labels)
+    assert model.weights == pytest.approx(weights, abs=1e-9)
+    scores = [row[0] for row in labelled.select(model.score(F.col("statistics"))).collect()]
+    expected = np.interp(design @ weights, model.knots, model.probabilities)
+    assert scores == pytest.approx(expected, abs=1e-6)
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(20, 3)) * [1, 10, 100]
     scales = np.array([1.0, 10.0, 100.0])

@@ -67,9 +67,10 @@ def judge_quality(
     the cutoff is kept. `labels` is (doc_id, quality), with 1 for good, drawn at random.
 
     A stratum with too few good labels to certify anything has no cutoffs, and keeps all that do
-    not fail outright. Null is a stratum of its own. A null text is the empty one, and a text of
-    any length is measured whole. Null and conflicting labels are not used. Null and repeated ids
-    are treated as `Corpus.of` says, other columns are ignored, and no documents give no rows.
+    not fail outright. Null is a stratum of its own, and holds all documents if they lack the
+    column. A null text is the empty one, and a text of any length is measured whole. Null and
+    conflicting labels are not used. Null and repeated ids are treated as `Corpus.of` says, other
+    columns are ignored, and no documents give no rows.
     """
     return _verdicts(Corpus.of(documents), labels, stratum, risk)
 
@@ -109,9 +110,10 @@ def text_statistics(documents: DataFrame, stratum: str = "lang") -> DataFrame:
             _n_equal_to_previous(lines).alias("n_dup_lines"),
         ),
     )
+    named = F.col(stratum) if stratum in documents.columns else F.lit(None)
     measured = documents.select(
         "doc_id",
-        F.to_json(F.array(stratum)).alias("stratum"),
+        F.to_json(F.array(named)).alias("stratum"),
         F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
         F.inline(F.array(F.struct(word_counts.alias("words"), line_counts.alias("lines")))),
     ).select("doc_id", "stratum", "n_symbols", "words.*", "lines.*")
