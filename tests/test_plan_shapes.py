@@ -187,6 +187,7 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(
     spark, awkward_dir, query, many_partitions, monkeypatch
 ):
     expected = rows_of(query(spark, awkward_dir))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    for limit in ("MAX_BROADCAST_IDS", "MAX_BROADCAST_BYTES", "MAX_LISTED_IDS"):
+        monkeypatch.setattr(joins, limit, 0)
     assert expected
     assert_rows(query(spark, awkward_dir), expected)

@@ -108,10 +108,8 @@ def _days_with_links(requests: DataFrame, pages: Pages) -> DataFrame:
         & anchor["href"].contains(WANTED_SECTION)
         & ~anchor["href"].contains(UNWANTED_SECTION),
     )
-    valid = check_requests(requests).where(F.col("rejection").isNull())
-    (n_days,) = valid.agg(F.sum(F.datediff("last_day", "first_day") + 1)).first()
-    days = archive_days(requests)
-    archives = _fetches_of(days, n_days or 0, pages).where(F.col("url").contains(ARCHIVE_FOLDER))
+    days, found = checkpoint_measuring(archive_days(requests), n=F.count("*"))
+    archives = _fetches_of(days, found["n"], pages).where(F.col("url").contains(ARCHIVE_FOLDER))
     listings = (
         _with_has_page(archives)
         .withColumn("anchors", anchors(F.col("html")))

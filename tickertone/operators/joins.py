@@ -10,6 +10,9 @@ from tickertone.workspace import checkpoint
 # Most integer ids that are sent to every executor: some tens of megabytes as a hash table.
 MAX_BROADCAST_IDS = 2_000_000
 
+# The largest table, by a measure of its rows' bytes, that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 # Most ids that are written into a filter, so that a scan can test them against Bloom filters.
 MAX_LISTED_IDS = 5_000
 
@@ -28,6 +31,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_measured(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], n_bytes: float, how: str = "left"
+) -> DataFrame:
+    """`lookup` in a table of at most `n_bytes`. If that is little, the rows are not shuffled."""
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
 def keep_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose integer `key` is among `ids`. The ids' range also prunes the scan."""
     n_ids, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()

@@ -3,16 +3,20 @@
 import json
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.workspace import checkpoint
+from tickertone.workspace import checkpoint_measuring
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits,
 # and the partition's number above them.
 _PLACE_BITS = 33
 
+# Spark's count of frequent items is exact while there are at most this many distinct ones.
+_MAX_RANGES = 1_000_000
+
 # Names the largest rank limit that Spark applies before a window's shuffle.
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -26,14 +30,28 @@ def number_rows(
     sorted and counted by its own task, and only the sizes of the ranges are collected. The
     checkpoint pins the sampled ranges, so the numbers are the same on every later read.
     """
+    return number_rows_measuring(rows, order, name, start)[0]
+
+
+def number_rows_measuring(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`number_rows`, and `n_rows` and other aggregates of them from the same pass."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(ranges.withColumn("_place", F.monotonically_increasing_id()))
     range_no = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    placed, found = checkpoint_measuring(
+        ranges.withColumn("_place", F.monotonically_increasing_id()),
+        sizes=F.call_function("approx_top_k", range_no, F.lit(_MAX_RANGES), F.lit(_MAX_RANGES)),
+        n_rows=F.count("*"),
+        **measures,
+    )
+    sizes = dict(found.pop("sizes"))
+    if sum(sizes.values()) != found["n_rows"]:
+        raise ValueError(f"Rows can be numbered in at most {_MAX_RANGES} partitions")
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     firsts = F.from_json(F.lit(json.dumps([*accumulate(earlier, initial=start)])), "ARRAY<BIGINT>")
     number = firsts[range_no] + F.col("_place") % 2**_PLACE_BITS
-    return placed.select(number.alias(name), *rows.columns)
+    return placed.select(number.alias(name), *rows.columns), found
 
 
 def top_per_key(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tickertone.operators.columns import with_column_once
+from tickertone.operators.columns import spread, with_column_once
 from tickertone.operators.joins import drop_ids
 from tickertone.workspace import checkpoint_measuring
 
@@ -34,6 +34,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unfit",
 }
 
+_BYTES_PER_ENTRY = 100
+
 # A key that no body can know, so none can close the envelope around it and forge its end.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
@@ -133,20 +135,30 @@ def drop_copies(pages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DecodedPages:
-    """Distinct pages, decoded once and checkpointed, for jobs that read them several times."""
+    """Distinct pages, decoded once and checkpointed, for jobs that read them several times.
+
+    `author_bytes` is about what all their author entries take in a hash table.
+    """
 
     rows: DataFrame
     n_pages: int
     n_failed: int
+    n_posts: int
+    author_bytes: int
 
     @classmethod
     def of(cls, responses: DataFrame) -> Self:
         """Decode the responses now."""
-        pages = decode_pages(responses).drop("request_token", "next_token")
+        pages = decode_pages(spread(responses, *PAGE_KEY)).drop("request_token", "next_token")
+        names = F.octet_length(F.concat_ws("", "authors.id", "authors.username"))
         rows, counts = checkpoint_measuring(
-            drop_copies(pages), n_pages=F.count("*"), n_failed=F.count("failure")
+            drop_copies(pages),
+            n_pages=F.count("*"),
+            n_failed=F.count("failure"),
+            n_posts=F.sum(F.array_size("posts")),
+            author_bytes=F.sum(names + F.array_size("authors").cast("long") * _BYTES_PER_ENTRY),
         )
-        return cls(rows, **counts)
+        return cls(rows, **{name: count or 0 for name, count in counts.items()})
 
     def failed(self) -> DataFrame:
         """The pages that are not good."""

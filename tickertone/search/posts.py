@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tickertone.functions.engagement import is_engaged
 from tickertone.functions.numbers import parse_count, parse_id
 from tickertone.functions.times import parse_instant
-from tickertone.operators.joins import lookup
+from tickertone.operators.joins import lookup, lookup_measured
 from tickertone.schemas import MAX_LENGTHS
 from tickertone.search.authors import RUN_AUTHOR, author_details, author_entries, first_authors
-from tickertone.search.pages import PAGE_KEY
+from tickertone.search.pages import PAGE_KEY, DecodedPages
 
 # Where a post was found; also the order in which posts were collected.
 POST_PLACE = [*PAGE_KEY, "pos"]
@@ -39,10 +39,16 @@ def page_posts(pages: DataFrame, signed_ids: bool = False) -> DataFrame:
     return post_entries(pages).select(*POST_PLACE, "fetched_at", author_id, *columns)
 
 
-def with_first_run_author(posts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each of the `page_posts` once, with its author as its run first listed them, or nulls."""
-    authors = first_authors(pages).select(*RUN_AUTHOR, "username", "verified")
-    return lookup(posts, authors, RUN_AUTHOR).drop("auth_id", "fetched_at")
+def post_stubs(pages: DataFrame) -> DataFrame:
+    """Of the `page_posts`, only the columns that decide whether and under whom one is stored."""
+    ids = F.col("post.author_id").alias("auth_id"), parse_id(F.col("post.id")).alias("tweet_id")
+    return post_entries(pages).select(*POST_PLACE, *ids, "post.lang")
+
+
+def with_first_run_author(posts: DataFrame, pages: DecodedPages) -> DataFrame:
+    """Each of the `post_stubs` once, with its author as its run first listed them, or nulls."""
+    authors = first_authors(pages.rows).select(*RUN_AUTHOR, "username", "verified")
+    return lookup_measured(posts, authors, RUN_AUTHOR, pages.author_bytes).drop("auth_id")
 
 
 def _authors_on_page() -> Column:

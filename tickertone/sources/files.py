@@ -123,6 +123,8 @@ def writing(spark: SparkSession, file_bytes: int | None = None) -> AbstractConte
     settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
     if file_bytes:
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(file_bytes)
+        # Merging the tasks of different folders would save no file.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
     return overriding(spark, settings)
 
 
