@@ -63,6 +63,21 @@ def test_a_further_run_scores_nothing_unless_the_model_has_changed(spark, awkwar
     assert_rows(third.dropna().distinct(), [("post", 3), ("article", 1)])
 
 
+def test_a_stopped_run_keeps_the_scores_that_it_has_stored(spark, awkward_dir, tmp_path):
+    def append_and_stop(rows, batch):
+        ScoreTable.append(stopping, rows, batch)
+        raise InterruptedError
+
+    posts, model = read_table(spark, awkward_dir, "raw_tweets"), post_model(spark, awkward_dir)
+    stopping, table = (ScoreTable(spark, str(tmp_path)) for _ in range(2))
+    stopping.append = append_and_stop
+    with pytest.raises(InterruptedError):
+        RememberingModel(model, stopping, texts_per_batch=150).with_logits(posts, "tweet")
+    n_stored, resumed = table.read().count(), RememberingModel(model, table, texts_per_batch=150)
+    assert_rows(resumed.with_logits(posts, "tweet"), rows_of(model.with_logits(posts, "tweet")))
+    assert 0 < n_stored == resumed.n_reused < resumed.n_scored
+
+
 def test_a_digest_follows_what_a_model_computes_and_nothing_else(spark, awkward_dir):
     weights = post_model(spark, awkward_dir).weights
     versions = weights, weights.repartition(3), weights.limit(2)

@@ -5,12 +5,14 @@ tens of milliseconds for a text. Looking a score up costs a small part of that.
 """
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.models.base import SentimentModel
 from tickertone.operators.joins import lookup, narrow_to
+from tickertone.operators.parts import in_parts
 from tickertone.sources.hashed import HashedTable
 from tickertone.sources.tables import new_batch_name
 from tickertone.workspace import checkpoint, checkpoint_measuring
@@ -22,6 +24,9 @@ SCORES = "model_digest STRING, text_hash BINARY, logits ARRAY<DOUBLE>, scored_in
 # At about 70 bytes for a score, a bucket has at most about 140 MB.
 SCORES_PER_BUCKET = 2_000_000
 
+# Some minutes of a transformer's work on a thousand cores.
+TEXTS_PER_BATCH = 10_000_000
+
 
 class ScoreTable(HashedTable):
     """Logits by a model's `digest` and the SHA-256 of the text that it read; created if absent."""
@@ -36,14 +41,21 @@ class ScoreTable(HashedTable):
 class RememberingModel(SentimentModel):
     """Gives the scores of `model`, but sends it only the distinct texts that `table` lacks.
 
-    Those are scored and stored as soon as logits are asked for, so the rows are read several times.
-    They are marked with `run_no`, by default one more than the table's last. `n_scored` and
-    `n_reused` count the distinct texts so far.
+    Those are scored as soon as logits are asked for, so the rows are read several times. They are
+    stored about `texts_per_batch` at a time, which is all that a stop can lose, and marked with
+    `run_no`, by default one more than the table's last. `n_scored` and `n_reused` count the
+    distinct texts so far.
     """
 
-    def __init__(self, model: SentimentModel, table: ScoreTable, run_no: int | None = None):
+    def __init__(
+        self,
+        model: SentimentModel,
+        table: ScoreTable,
+        run_no: int | None = None,
+        texts_per_batch: int = TEXTS_PER_BATCH,
+    ):
         super().__init__(model.labels, model.masks_text)
-        self._model, self._table = model, table
+        self._model, self._table, self._texts_per_batch = model, table, texts_per_batch
         self._run_no = table.largest_id() + 1 if run_no is None else run_no
         self.n_scored = self.n_reused = 0
 
@@ -52,6 +64,9 @@ class RememberingModel(SentimentModel):
         scored = self._with_score(rows, self.prepared(F.col(text)))
         return scored.select("*", "_score.*").drop("_score")
 
+    def _parameters(self) -> tuple:
+        return self._model._parameters()
+
     def _with_logits(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         return self._with_score(rows, text).withColumn(name, F.col("_score.logits")).drop("_score")
 
@@ -76,13 +91,16 @@ class RememberingModel(SentimentModel):
         if n_new := size["n"] - n_known:
             unknown = wanted.join(known, "text_hash", "left_anti")
             new = narrow_to(texts, unknown, "text_hash", n_new).dropDuplicates(["text_hash"])
-            known = known.unionByName(self._store(new.join(known, "text_hash", "left_anti")))
+            new = new.join(known, "text_hash", "left_anti")
+            with in_parts(new, "text_hash", math.ceil(n_new / self._texts_per_batch)) as parts:
+                known = known.unionByName(self._table.read_batch(*map(self._store, parts)))
         self.n_scored, self.n_reused = self.n_scored + n_new, self.n_reused + n_known
         log.info("Run %d scored %d texts and reused %d", self._run_no, n_new, n_known)
         return known
 
-    def _store(self, new: DataFrame) -> DataFrame:
+    def _store(self, new: DataFrame) -> str:
         spread = self._model.balanced(checkpoint(new), "text_hash")
         scored = self._model._with_logits(spread, F.col("text"), "logits").drop("text")
         marked = checkpoint(scored.withColumn("scored_in", F.lit(self._run_no)))
-        return self._table.append(marked, new_batch_name())
+        self._table.append(marked, batch := new_batch_name())
+        return batch

@@ -11,12 +11,13 @@ from tickertone.news.page_store import PageStore, fetch_failure
 from tickertone.operators.dedupe import last_per_key
 from tickertone.operators.joins import keep_ids, lookup
 from tickertone.operators.numbering import number_rows
+from tickertone.operators.parts import in_parts
 from tickertone.search.runs import addressed, follow_ups, resume_points
 from tickertone.search.services import SearchService
 from tickertone.sources.datasets import table_path
 from tickertone.sources.tables import AppendTable, new_batch_name
 from tickertone.sources.web import PageSource
-from tickertone.workspace import Scratch, checkpoint, checkpoint_measuring
+from tickertone.workspace import checkpoint, checkpoint_measuring
 
 # At the default rate, this many requests to one host take about a quarter of an hour.
 PAGES_PER_LANDING = 10_000
@@ -100,13 +101,9 @@ def land_pages(
     addresses, found = checkpoint_measuring(addresses.select("url"), n=F.count("*"))
     batches = [f"{name}-{no + 1}" for no in range(math.ceil(found["n"] / pages_per_landing))]
     # Dealt out by hash, so that every landing keeps all hosts busy.
-    dealt = addresses.withColumn("landing", F.pmod(F.xxhash64("url"), F.lit(len(batches))))
-    with Scratch(addresses.sparkSession) as scratch:
-        if len(batches) > 1:
-            dealt = scratch.table(dealt.hint("rebalance", "landing"), "landing")
-        for landing, batch in enumerate(batches):
+    with in_parts(addresses, "url", len(batches)) as shares:
+        for batch, share in zip(batches, shares):
             if not page_store.has_batch(batch):
-                share = dealt.where(F.col("landing") == landing).select("url")
                 numbered = number_rows(share, ["url"], "fetch_id", page_store.largest_id() + 1)
                 columns = {"html": F.col("body"), "n_fetches": F.lit(1)}
                 page_store.append(source(numbered).withColumns(columns), batch)

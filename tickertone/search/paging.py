@@ -28,10 +28,10 @@ def walk_cursors(
 
 
 def next_cursor(status: int | None, body: str | None) -> str | None:
-    """The cursor that a good page hands out as a JSON string.
+    """The cursor that a good page hands out as a string of printable characters.
 
-    A cursor of another type ends the walk. The collector's next pass, which decodes the page in
-    Spark, then takes it up.
+    Any other cursor ends the walk. The collector's next pass, which decodes the page in Spark,
+    then takes it up.
     """
     if status != 200 or body is None:
         return None

@@ -46,7 +46,8 @@ def read_corpus(
     # A bare empty field is always null. Naming a null marker that no text holds stops the
     # reader from turning a quoted empty field into null as well.
     options = _DIALECT | {"multiLine": "true", "nullValue": uuid.uuid4().hex}
-    rows = spark.read.schema(schemas.ARTICLE).options(**options).csv(path, header=header)
+    reader = spark.read.schema(schemas.ARTICLE).options(**options)
+    rows = reader.csv(path, header=header, recursiveFileLookup=True)
     if not (large := LargeFiles.under(spark, path, range_bytes)):
         return rows
     fields = F.from_csv("record", schemas.ARTICLE, options)
