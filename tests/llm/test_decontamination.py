@@ -4,10 +4,10 @@ from random import Random
 
 from tests.llm import brute_force
 from tests.llm.corpora import texts_of
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, scanned, stored_rows
 from tickertone.llm import positional_index, queries
 from tickertone.operators import joins
-from tickertone.workspace import checkpoint
+from tickertone.workspace import Scratch, checkpoint
 
 
 def test_contamination_matches_brute_force(spark, on_each_corpus):
@@ -33,7 +33,17 @@ def test_phrase_and_proximity_matches_when_nothing_may_be_broadcast(spark, monke
         and all(term in text[at : at + slop + 1] for at, term in enumerate(phrase, start))
     ]
     documents = spark.createDataFrame(enumerate(map(" ".join, texts)), "doc_id LONG, text STRING")
-    index = positional_index.PositionalIndex(checkpoint(positional_index.postings(documents)))
+    postings = checkpoint(positional_index.postings(documents))
+    index = positional_index.PositionalIndex(postings, documents)
     wanted = spark.createDataFrame(enumerate(phrases), "phrase_id INT, terms ARRAY<STRING>")
     assert {row[-1] for row in expected} == {True, False}
     assert_rows(index.search(wanted, slop), expected)
+
+
+def test_lengths_are_read_without_the_other_postings(spark):
+    documents = spark.range(100, numPartitions=1).selectExpr("id doc_id", "repeat('a ', 3000) text")
+    with Scratch(spark) as scratch:
+        postings = scratch.table(positional_index.postings(documents))
+        lengths = positional_index.PositionalIndex(postings, documents).lengths()
+        assert scanned(lengths)["numOutputRows"] < postings.count() / 10
+        assert_rows(lengths, [(doc_id, 3000) for doc_id in range(100)])

@@ -68,14 +68,14 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _report(corpus: Corpus, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     with Scratch(benchmark.sparkSession) as scratch:
-        index = PositionalIndex(scratch.table(postings(corpus.texts)))
-        return checkpoint(contamination_in(index, corpus.texts, benchmark, overlap))
+        index = PositionalIndex(scratch.table(postings(corpus.texts)), corpus.texts)
+        return checkpoint(contamination_in(index, benchmark, overlap))
 
 
 def contamination_in(
-    index: PositionalIndex, documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+    index: PositionalIndex, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """`find_contamination` from a stored index. Of the documents, only the ids are read."""
+    """`find_contamination` from a stored index."""
     windows = checkpoint(item_windows(benchmark, overlap.window))
     matches = checkpoint(index.search(windows.drop("item_id").distinct(), overlap.slop))
     exact = matches.where("exact")
@@ -85,11 +85,11 @@ def contamination_in(
     items = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     near = matches.where("NOT exact").groupBy("doc_id").agg(F.count("*").alias("n_near_matches"))
 
-    report = documents.select("doc_id")
-    for part in (index.lengths(), _words_covered(exact), items, near):
+    report = index.lengths()
+    for part in (_words_covered(exact), items, near):
         report = report.join(part, "doc_id", "left")
     n_hit = F.col("n_hit")
-    return report.fillna(0, ["n_words", "n_hit", "n_near_matches"]).withColumns(
+    return report.fillna(0, ["n_hit", "n_near_matches"]).withColumns(
         {
             "item_ids": F.coalesce("item_ids", F.array().cast(items.schema["item_ids"].dataType)),
             "contaminated": (n_hit > 0) & (100 * n_hit >= overlap.percent * F.col("n_words")),

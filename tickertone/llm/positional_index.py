@@ -3,9 +3,10 @@
 The index is sharded by document, as search engines shard theirs: each task inverts its own texts,
 so building it needs no shuffle, and the list of a very frequent term is spread over all shards.
 
-A search starts from the list of each phrase's rarest term, moved back by that term's offset. It
-intersects that with the list of the next rarest, and only takes the postings of the remaining
-terms for the few documents that are left.
+A search starts from the list of each phrase's rarest term, moved back by that term's offset. Only in
+those documents does it look up the next rarest term and intersect the two. The few places that
+are left are checked against their texts. So a search reads the postings twice: once for the
+frequencies of its terms, and once for the lists of the rare ones.
 
 Terms are stored as 64-bit hashes. A false match would need a collision between the two particular
 words that stand in one place of a phrase and of a document.
@@ -34,21 +35,28 @@ def terms(text: Column) -> Column:
 
 
 def postings(texts: DataFrame) -> DataFrame:
-    """(term, doc_id, position) for every term of (doc_id, text), sorted by term in each shard."""
-    listed = texts.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "word"))
-    hashed = listed.select(F.xxhash64("word").alias("term"), "doc_id", "position")
-    return hashed.sortWithinPartitions("term")
+    """(term, doc_id, position) for every term of (doc_id, text), sorted by term in each shard.
+
+    A posting without a term marks the end of each text. These come first in their shard, so the
+    lengths are read without the rest.
+    """
+    ended = F.array_append(terms(F.col("text")), F.lit(None).cast("string"))
+    listed = texts.select("doc_id", F.posexplode(ended).alias("position", "word"))
+    term = F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term")
+    return listed.select(term, "doc_id", "position").sortWithinPartitions("term")
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Search over stored `postings`. One stored table serves any number of searches."""
+    """Search over the stored `postings` of `texts`. One table serves any number of searches."""
 
     postings: DataFrame
+    texts: DataFrame
 
     def lengths(self) -> DataFrame:
-        """(doc_id, n_words) for the documents that have any term."""
-        return self.postings.groupBy("doc_id").agg(F.count("*").alias("n_words"))
+        """(doc_id, n_words) for every document."""
+        ends = self.postings.where(F.col("term").isNull())
+        return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """(phrase_id, doc_id, start, length, exact) for every match of (phrase_id, terms).
@@ -60,10 +68,10 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("The slop cannot be negative")
-        hashed = F.transform("terms", lambda word: F.xxhash64(word)).alias("phrase")
-        phrases = checkpoint(phrases.select("phrase_id", hashed))
+        phrases = checkpoint(phrases.select("phrase_id", _hashed(F.col("terms")).alias("phrase")))
         candidates = checkpoint(self._intersected(self._rarest_pairs(phrases), slop))
-        texts = self._terms_by_document(candidates.select("doc_id").distinct())
+        texts = keep_ids(self.texts, candidates.select("doc_id").distinct(), "doc_id")
+        texts = texts.select("doc_id", _hashed(terms(F.col("text"))).alias("text"))
 
         length, stretch = F.size("phrase"), F.col("stretch")
         placed = lookup(lookup(candidates, phrases, ["phrase_id"]), texts, ["doc_id"]).select(
@@ -79,9 +87,9 @@ class PositionalIndex:
         return placed.where(is_near).select("phrase_id", "doc_id", "start", "length", exact)
 
     def _rarest_pairs(self, phrases: DataFrame) -> DataFrame:
-        """(phrase_id, term, offset) for each phrase's two rarest terms.
+        """(phrase_id, rarest, second): the term and offset of each phrase's two rarest terms.
 
-        A phrase of one term has it twice, and one with a term that never occurs has no rows.
+        A phrase of one term has it twice, and one with a term that never occurs has no row.
         """
         slots = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
         wanted = keep_ids(self.postings, slots.select("term").distinct(), "term")
@@ -89,24 +97,27 @@ class PositionalIndex:
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
         ranked = counted.groupBy("phrase_id").agg(by_rarity.alias("slots"))
         rarest = F.get("slots", 0)
-        pair = F.explode(F.array(rarest, F.coalesce(F.get("slots", 1), rarest)))
-        possible = ranked.where(rarest["count"].isNotNull())
-        pairs = possible.select("phrase_id", pair.alias("slot"))
-        return checkpoint(pairs.select("phrase_id", "slot.term", "slot.offset"))
+        pair = rarest.alias("rarest"), F.coalesce(F.get("slots", 1), rarest).alias("second")
+        return checkpoint(ranked.where(rarest["count"].isNotNull()).select("phrase_id", *pair))
 
     def _intersected(self, pairs: DataFrame, slop: int) -> DataFrame:
         """(phrase_id, doc_id, starts): where the offset-adjusted lists of both terms agree."""
-        wanted = keep_ids(self.postings, pairs.select("term").distinct(), "term")
-        lists = wanted.groupBy("term", "doc_id").agg(F.collect_list("position").alias("positions"))
-        offset = F.col("offset")
-        starts = F.transform("positions", lambda at: F.sequence(at - offset - slop, at - offset))
-        entries = lookup(lists, pairs, ["term"], "inner").groupBy("phrase_id", "doc_id")
-        both = entries.agg(F.collect_list(F.flatten(starts)).alias("lists"))
-        agreed = F.array_intersect(F.get("lists", 0), F.get("lists", 1))
-        agreed = F.filter(agreed, lambda start: start >= 0).alias("starts")
-        return both.select("phrase_id", "doc_id", agreed).where(F.array_size("starts") > 0)
-
-    def _terms_by_document(self, doc_ids: DataFrame) -> DataFrame:
-        """(doc_id, text): all postings of these documents, as their terms in order."""
-        in_order = F.sort_array(F.collect_list(F.struct("position", "term"))).term.alias("text")
-        return keep_ids(self.postings, doc_ids, "doc_id").groupBy("doc_id").agg(in_order)
+
+        def starts(slot: str) -> Column:
+            offset = F.col(f"{slot}.offset")
+            moved = F.transform("positions", lambda at: F.sequence(at - offset - slop, at - offset))
+            return F.flatten(moved)
+
+        rare = pairs.select(F.explode(F.array("rarest.term", "second.term")).alias("term"))
+        wanted = keep_ids(self.postings, rare.distinct(), "term").groupBy("term", "doc_id")
+        lists = checkpoint(wanted.agg(F.collect_list("position").alias("positions")))
+        led = lookup(lists, pairs.select("*", "rarest.term"), ["term"], "inner").select(
+            "phrase_id", "doc_id", "second", "second.term", starts("rarest").alias("starts")
+        )
+        agreed = F.filter(F.array_intersect("starts", starts("second")), lambda start: start >= 0)
+        both = lookup(led, lists, ["term", "doc_id"], "inner").withColumn("starts", agreed)
+        return both.select("phrase_id", "doc_id", "starts").where(F.array_size("starts") > 0)
+
+
+def _hashed(found: Column) -> Column:
+    return F.transform(found, lambda word: F.xxhash64(word))
