@@ -2,12 +2,13 @@
 
 Deduplication needs a record for every word of the corpus. As Spark rows these would be several
 times the size of the corpus. Here a task packs its records for one bucket into one row of
-compressed columns, Spark shuffles those rows, and the receiving task sees its bucket as one array.
+compressed columns, Spark shuffles those rows, and the receiving task sees one bucket at a time.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.text_blocks import run_starts, scrambled
+from tickertone.llm.text_blocks import run_starts, runs_of, scrambled
+from tickertone.workspace import checkpoint_measuring
 
 BUCKET_BYTES = 32 * 2**20
 
@@ -23,8 +25,13 @@ BUCKET_BYTES = 32 * 2**20
 # shuffles, so that a row still holds many records however large the corpus is.
 MAX_FAN_OUT = 4096
 
-# The table of frequent keys has 2 ** 22 one-byte slots, which bounds its broadcast at 4 MB.
-_SLOT_BITS = 22
+# Beyond this many buckets a task takes several, so Spark's index of shuffle blocks stops growing.
+MAX_TASKS = 2**15
+
+# At nine bytes for a frequent key and one for a slot, their broadcast is bounded at 26 MB.
+MAX_FREQUENT_KEYS = 2**21
+_SLOTS_PER_KEY = 4
+_LEAST_SLOTS = 2**20
 
 Route = Callable[[np.ndarray], np.ndarray]
 Combine = Callable[[np.ndarray], np.ndarray]
@@ -102,7 +109,7 @@ class Records:
         return records
 
     def _shuffled(self, dtype: np.dtype, route: Route, n_buckets: int, stride: int) -> "Records":
-        """Send each record to one of the `stride` partitions around its bucket."""
+        """Send each record to one of the `stride` buckets around its own."""
         produce = self.produce
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +120,12 @@ class Records:
                 yield _packed(block, targets, origin=(task << 32) + number)
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            if len(bucket := _unpacked(list(batches), dtype)):
-                yield bucket
+            return (_unpacked(list(bucket), dtype) for bucket in runs_of(batches, "target"))
 
         fields = ", ".join(f"`{name}` BINARY" for name in dtype.names)
         rows = self.source.mapInArrow(pack, f"target INT, origin LONG, n_records LONG, {fields}")
-        moved = rows.repartitionById(n_buckets, "target").sortWithinPartitions("origin")
-        return Records(moved, unpack)
+        moved = rows.repartitionById(min(n_buckets, MAX_TASKS), "target")
+        return Records(moved.sortWithinPartitions("target", "origin"), unpack)
 
 
 def _packed(block: np.ndarray, targets: np.ndarray, origin: int) -> pa.RecordBatch:
@@ -163,13 +169,13 @@ def _unpacked(batches: list[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FrequentKeys:
-    """A table of fixed size that tells every task, alike, which hashes are very frequent.
+    """A list of bounded size that tells every task, alike, which hashes are very frequent.
 
-    It only steers work away from hot keys. A rare key that shares a slot with a frequent one is
-    treated as frequent, which costs time and changes no result.
+    It only steers work away from hot keys, and changes no result. If too many keys are frequent,
+    the threshold is doubled until they fit. Each of the others is then a tiny share of all.
     """
 
-    magnitudes: Broadcast
+    listing: Broadcast
 
     @classmethod
     def among(cls, keys: Records, min_count: int) -> "FrequentKeys":
@@ -183,12 +189,21 @@ class FrequentKeys:
 
         counts = keys.map(recurring).to_frame("key LONG, n LONG")
         frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        slots = frequent.groupBy(F.pmod("key", F.lit(2**_SLOT_BITS)).alias("slot"))
-        found = slots.agg(F.floor(F.log2(F.max("n"))).alias("magnitude")).toArrow()
-        table = np.zeros(2**_SLOT_BITS, np.uint8)
-        table[found["slot"].to_numpy()] = found["magnitude"].to_numpy()
-        return cls(counts.sparkSession.sparkContext.broadcast(table))
+        sized = frequent.select("key", F.floor(F.log2("n")).cast("byte").alias("magnitude"))
+        sized, size = checkpoint_measuring(sized, n=F.count("*"))
+        if size["n"] > MAX_FREQUENT_KEYS:
+            levels, sizes = zip(*sorted(sized.groupBy("magnitude").count().collect(), reverse=True))
+            n_fitting = sum(n <= MAX_FREQUENT_KEYS for n in accumulate(sizes))
+            sized = sized.where(F.col("magnitude") > levels[n_fitting])
+        listed, magnitudes = (column.to_numpy() for column in sized.toArrow().sort_by("key"))
+        slots = np.zeros(max(_LEAST_SLOTS, _SLOTS_PER_KEY << (len(listed) - 1).bit_length()), bool)
+        slots[listed & (len(slots) - 1)] = True
+        return cls(counts.sparkSession.sparkContext.broadcast((slots, listed, magnitudes)))
 
     def magnitude(self, keys: np.ndarray) -> np.ndarray:
         """The binary logarithm of each frequent key's count, and 0 for the other keys."""
-        return self.magnitudes.value[(keys & np.uint64(2**_SLOT_BITS - 1)).view(np.int64)]
+        (slots, listed, magnitudes), keys = self.listing.value, keys.view(np.int64)
+        likely, found = np.flatnonzero(slots[keys & (len(slots) - 1)]), np.zeros(len(keys), np.int8)
+        places = np.minimum(np.searchsorted(listed, keys[likely]), len(listed) - 1)
+        found[likely] = magnitudes[places] * (listed[places] == keys[likely])
+        return found

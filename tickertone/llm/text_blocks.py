@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +147,17 @@ def small_batches(
             yield batch[rows]
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The batches of each run of rows that agree in an integer column, one run after another."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for cuts in [np.flatnonzero(run_starts(batch[column].to_numpy())).tolist()]
+        for start, end in pairwise([*cuts, len(batch)])
+    )
+    return (run for _, run in groupby(pieces, lambda piece: piece[column][0].as_py()))
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """Texts as Python strings. Bytes that are not valid UTF-8 become U+FFFD."""
     try:

@@ -11,7 +11,6 @@ reaches its range once for each block, and its other copies travel without their
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.text_blocks import run_starts, scrambled, small_batches
+from tickertone.llm.text_blocks import runs_of, scrambled, small_batches
 from tickertone.operators.numbering import number_rows
 from tickertone.workspace import checkpoint_measuring
 
@@ -192,14 +191,7 @@ def _settle_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows.append(pa.concat_arrays([piece["row"]]))
             yield piece
 
-    for _, pieces in groupby(_cut_at_ranges(batches), lambda piece: piece["range"][0].as_py()):
+    for pieces in runs_of(batches, "range"):
         rows: list[pa.Array] = []
         for is_duplicate, row in zip(_judged(noting_rows(pieces)), rows):
             yield pa.record_batch({"row": row, "is_duplicate": is_duplicate})
-
-
-def _cut_at_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cuts = np.flatnonzero(run_starts(batch["range"].to_numpy())).tolist()
-        for start, end in pairwise([*cuts, len(batch)]):
-            yield batch[start:end]
