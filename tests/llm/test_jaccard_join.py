@@ -60,6 +60,22 @@ def test_every_link_is_listed_also_with_rounded_frequencies(spark, drifting_text
     assert_rows(links, [(*pair, similarity) for pair, similarity in expected.items()])
 
 
+def test_few_texts_of_one_template_have_their_sets_fetched(spark, monkeypatch):
+    def counting(batches):
+        return overlaps(n_fetched.add(len(batch)) or batch for batch in batches)
+
+    overlaps, n_fetched = jaccard_join._overlaps, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(jaccard_join, "_overlaps", counting)
+    random = Random(3)
+    paragraphs = [" ".join(prose(random, 60)) for _ in range(30)]
+    texts = {n: "\n".join(random.sample(paragraphs, 10)) for n in range(300)}
+    texts |= {-n: f"{texts[n]} and more" for n in range(1, 6)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
+    groups = near_duplicate_groups(documents).drop("class_id")
+    assert_rows(groups, brute_force.near_duplicate_groups(texts))
+    assert 5 <= n_fetched.value < 0.001 * len(texts) ** 2 / 2
+
+
 @pytest.mark.parametrize("percent", [30, 50, 80, 95, 100])
 @pytest.mark.parametrize("n_tokens", [4, 12, 40, 150])
 def test_similar_sets_share_a_signature_with_room_for_each_other(percent, n_tokens):

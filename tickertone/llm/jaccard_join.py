@@ -4,7 +4,8 @@
    have no partner. The others list their shingles from the rarest to the commonest.
 2. Documents with equal sets form a class, which only its smallest id represents.
 3. Representatives are indexed by `prefix_signatures`.
-4. Candidates from the index are verified on their whole sets.
+4. Candidates from the index are tested on bitmaps of fixed width, which bound their difference.
+5. Only those that are left have their whole sets fetched and compared.
 
 `near_duplicate_groups` never lists the pairs within a group. It verifies each posting against one
 central document of its signature, and then only those pairs that this has not yet connected.
@@ -50,6 +51,10 @@ _BASE = 0xD1342543DE82EF95
 _BYTES_PER_WORD = 6
 _TOKENS_AT_A_TIME = 2**18
 
+# Each shingle flips one of 2,048 bits, so two bitmaps differ in no more places than their sets do
+# (Sandes et al., 2020). That tells apart unlike texts of up to some 4,000 words.
+_BITMAP_LONGS = 32
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, scheme: PrefixScheme = PrefixScheme()
@@ -144,14 +149,27 @@ class _Index:
         fitting = pairs.where("n_shingles <= other.room AND other.n_shingles <= room")
         ends = F.col("doc_id"), F.col("other.doc_id")
         candidates = fitting.select(F.least(*ends), F.greatest(*ends)).toDF("node", "neighbour")
-        sets = self.sets.select("doc_id", "n_shingles", "tokens")
-        left = lookup(candidates.distinct(), sets.toDF("node", "n_left", "left"), ["node"])
-        both = lookup(left, sets.toDF("neighbour", "n_right", "right"), ["neighbour"])
+        both = self._with_ends(self._close_in_bitmaps(candidates.distinct()), F.col("tokens"))
         sizes = both.mapInArrow(_overlaps, "node LONG, neighbour LONG, n_both LONG, n_either LONG")
         linked = sizes.where(100 * F.col("n_both") >= self.percent * F.col("n_either"))
         similarity = F.col("n_both") / F.col("n_either")
         return linked.select("node", "neighbour", similarity.alias("similarity"))
 
+    def _close_in_bitmaps(self, candidates: DataFrame) -> DataFrame:
+        """The pairs that may link. A shingle that occurs nowhere else is a difference as well."""
+        n_unique = (F.col("n_shingles") - F.length("classes")).alias("n_unique")
+        flips = (f"bit_count(left.bitmap[{i}] ^ right.bitmap[{i}])" for i in range(_BITMAP_LONGS))
+        n_differing = F.expr(" + ".join(["left.n_unique", "right.n_unique", *flips]))
+        allowed = (100 - self.percent) * (F.col("n_left") + F.col("n_right"))
+        sketched = self._with_ends(candidates, F.struct("bitmap", n_unique))
+        close = sketched.where((100 + self.percent) * n_differing <= allowed)
+        return close.select("node", "neighbour")
+
+    def _with_ends(self, pairs: DataFrame, content: Column) -> DataFrame:
+        sets = self.sets.select("doc_id", "n_shingles", content)
+        left = lookup(pairs, sets.toDF("node", "n_left", "left"), ["node"])
+        return lookup(left, sets.toDF("neighbour", "n_right", "right"), ["neighbour"])
+
 
 def _posting(*more: str) -> Column:
     return F.struct("doc_id", "n_shingles", "room", *more)
@@ -215,9 +233,8 @@ def _ordered_sets(corpus: Corpus, width: int, scheme: PrefixScheme) -> DataFrame
         .regroup(_SHINGLE, by_document, n_shingles)
         .map(partial(_as_sets, scheme=scheme))
     )
-    return sets.to_frame(
-        "doc_id LONG, n_shingles LONG, commonness FLOAT, tokens BINARY, classes BINARY"
-    )
+    listed = "tokens BINARY, classes BINARY, bitmap ARRAY<LONG>"
+    return sets.to_frame(f"doc_id LONG, n_shingles LONG, commonness FLOAT, {listed}")
 
 
 def _shingles(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -277,10 +294,20 @@ def _as_sets(shingles: np.ndarray, scheme: PrefixScheme) -> pa.RecordBatch:
             "commonness": (weights / np.maximum(sizes, 1)).astype(np.float32),
             "tokens": per_set(listed["key"]),
             "classes": per_set(scheme.classes(listed["frequency"])),
+            "bitmap": _bitmaps(listed["key"], n_listed),
         }
     )
 
 
+def _bitmaps(tokens: np.ndarray, n_listed: np.ndarray) -> pa.Array:
+    """The bitmap of each set's listed tokens; empty for a set that lists none."""
+    ends = np.cumsum(np.append(0, n_listed > 0), dtype=np.int32) * _BITMAP_LONGS
+    bits, longs = (tokens >> 32) % (64 * _BITMAP_LONGS), np.zeros(ends[-1], np.uint64)
+    places = np.repeat(ends[:-1], n_listed) + (bits // 64).astype(np.int32)
+    np.bitwise_xor.at(longs, places, np.uint64(1) << bits % 64)
+    return pa.ListArray.from_arrays(ends, longs.view(np.int64))
+
+
 def _postings(batches: Iterable[pa.RecordBatch], scheme: PrefixScheme) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_listed = pc.binary_length(batch["classes"]).to_numpy()
