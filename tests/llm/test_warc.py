@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, rows_of
-from tickertone.llm import page_archive, queries, warc_source
+from tickertone.llm import queries, warc_source
 from tickertone.llm.page_archive import archive_pages, describe_pages, restore_pages
 from tickertone.llm.warc_records import gzip_member, read_records
 from tickertone.llm.warc_source import PUSHDOWN_SETTING, read_warc, write_warc
+from tickertone.operators import joins
 from tickertone.session import overriding, run_together
 
 # The last two columns have the names of columns that the operator makes itself.
@@ -79,7 +80,7 @@ def read_all(source):
 def test_odd_pages_come_back_and_equal_payloads_are_stored_once(
     spark, tmp_path, monkeypatch, max_broadcast_bytes
 ):
-    monkeypatch.setattr(page_archive, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     shared, short, long = "é" * 50, "x" * 99, "😀\0\r\n\r\nWARC/1.1\r\n" * 200_000
     htmls = [shared, shared, short, short, None, "", long, long, shared + " ", *[shared] * 200]
     pages = [(n - 1, f"http://a/{n}", html) for n, html in enumerate(htmls)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.warc_source import read_warc, write_warc
-from tickertone.operators.joins import lookup, narrow_to
+from tickertone.operators.joins import lookup, lookup_measured, narrow_to
 from tickertone.workspace import checkpoint, checkpoint_measuring
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -18,9 +18,6 @@ RESPONSE, REVISIT = "response", "revisit"
 # A shorter payload takes less room than the headers that would refer to it.
 MIN_SHARED_BYTES = 100
 
-# The most that is sent to every executor about the responses that others refer to.
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 _BYTES_PER_ORIGINAL = 200
 _DIGEST_LABEL = "sha256:"
 _PAGE_ID = "Page-Id"
@@ -80,9 +77,7 @@ def _with_originals(rows: DataFrame, min_shared_bytes: int) -> DataFrame:
     originals, size = checkpoint_measuring(
         shared.drop("last"), n_bytes=F.sum(F.octet_length("original.url") + _BYTES_PER_ORIGINAL)
     )
-    if (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(originals), "digest", "left")
-    return lookup(rows, originals, ["digest"])
+    return lookup_measured(rows, originals, ["digest"], size["n_bytes"] or 0)
 
 
 def _as_records(rows: DataFrame, date: Column) -> DataFrame:

@@ -24,6 +24,7 @@ from tickertone.llm.vector_codes import LARGEST_LONG, compress_vectors
 from tickertone.llm.warc_source import PUSHDOWN_SETTING
 from tickertone.operators.joins import with_group_totals
 from tickertone.session import overriding
+from tickertone.sources.files import Folder
 from tickertone.workspace import output_folder
 
 CONTEXT_TOKENS = 2048
@@ -125,6 +126,7 @@ def best_fit_packing(
 def warc_round_trip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Archive all pages as WARC with each payload once, and describe the records read back."""
     archive = output_folder(spark, output)
+    Folder(spark, archive).require_absent()
     archive_pages(read(spark, data_dir, "pages"), archive)
     with overriding(spark, {PUSHDOWN_SETTING: "true"}):
         return describe_pages(spark, archive)
