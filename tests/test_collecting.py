@@ -177,6 +177,17 @@ def test_fetched_pages_are_the_recorded_answers(spark, data_dir):
     assert_rows(queries.fetch_pages(spark, data_dir), expected)
 
 
+def test_archives_and_articles_are_fetched_at_rates_of_their_own(spark, awkward_dir, tmp_path):
+    rates = {"archives_per_second": 20.0, "articles_per_second": 2.0}
+    fetched = queries.fetch_pages(spark, awkward_dir, **rates, output=str(tmp_path))
+    of_one_host = fetched.where("url LIKE 'https://a.example/%'")
+    landed = of_one_host.join(read_table(spark, str(tmp_path), "page_store"), "fetch_id")
+    moments = landed.selectExpr("kind", "double(fetched_at)").collect()
+    for kind, rate in zip(("archive", "article"), rates.values()):
+        own = [moment for of, moment in moments if of == kind]
+        assert 0.9 <= (max(own) - min(own)) * rate / (len(own) - 1) < 5
+
+
 def refreshed_articles(data_dir):
     def articles(crawls):
         found = {(day, url): by_hand.Page(crawls.html(url)) for _, day, _, url in crawls.links}
@@ -268,3 +279,10 @@ def test_commands_start_in_an_empty_folder_and_take_up_a_failed_search(spark, tm
     saved = str(tmp_path / "saved")
     cli.main(["start_crawl", folder, "--site", site, *days, "--answers", answers, "--save", saved])
     assert_rows(spark.read.parquet(saved), [(date(2012, 1, 1), site + "/markets/up", "Up", "Up")])
+
+    pages = [(site + day, b'<a href="/markets/up"><a href="/markets/down">')]
+    pages += [(site + "/markets/down", b'<div class="artSyn">Synopsis loss')]
+    later = [(url, 200, None, body) for url, body in pages]
+    later = write_tables(tmp_path / "later", model_weights=awkward.WEIGHTS, web_answers=later)
+    added = scheduled.refresh_news(spark, folder, run_name="next", answers=later)
+    assert_rows(added.select("href", "label"), [(site + "/markets/down", "negative")])

@@ -138,7 +138,8 @@ def test_one_large_file_is_read_by_many_tasks_wherever_it_is_cut(spark, tmp_path
 
 @pytest.mark.parametrize("ending", ["", "\n", '\n,,,"never\n\nclosed\\"\n'])
 def test_an_export_cut_every_few_bytes_has_the_same_records(spark, tmp_path, ending):
-    lines = ["\n" * 6, '"D\nt",href,Synopsis,News', ',5" wide,"\\\n,\\"\n","\\\\"', "", 'one,"\n","\n"']
+    lines = ["\n" * 6, '"D\nt",href,Synopsis,News', ',5" wide,"\\\n,\\"\n","\\\\"']
+    lines += ["", 'one,"\n","\n"']
     (tmp_path / "a.csv").write_text("\n".join(lines) + ending)
     whole, cut = (corpus_csv.read_export(spark, str(tmp_path), size) for size in (1_000, 5))
     assert_rows(cut, rows_of(whole))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however later steps use it.
@@ -36,7 +38,9 @@ def at_offset(column: str, offset: int) -> Column:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of an input that is small but costly per row.
 
-    An input that has enough partitions already is left as it is, so a large one is not shuffled.
+    One that is large enough for Spark to cut it that finely is left as it is, and not shuffled.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores, *keys)
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = int(str(n_bytes)) < n_cores * _LEAST_SPLIT_BYTES
+    return rows.repartition(n_cores, *keys) if is_small else rows

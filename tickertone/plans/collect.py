@@ -55,11 +55,8 @@ def land_responses(
 
     passes = [f"{name}-1"]
     if not responses.has_batch(passes[0]):
-        stored = keep_ids(responses.read(), runs, "run_id")
-        stops = resume_points(runs, stored).join(runs, "run_id")
-        stops, found = checkpoint_measuring(stops.drop("n_posts_done"), n=F.count("*"))
-        waiting = stops.withColumnsRenamed({"next_page_no": "page_no", "resume_token": "token"})
-        superseded = lookup(stored, stops, ["run_id"], "inner").where("page_no >= next_page_no")
+        waiting, superseded = _first_requests(runs, keep_ids(responses.read(), runs, "run_id"))
+        waiting, found = checkpoint_measuring(waiting, n=F.count("*"))
         responses.append(answers_to(waiting, found["n"]), passes[0], retracting=superseded)
     while responses.has_batch(batch := f"{name}-{len(passes) + 1}"):
         passes.append(batch)
@@ -77,6 +74,16 @@ def land_responses(
         sent = checkpoint(sent.join(waiting, "run_id", "left_semi").union(landed.select(*_CURSOR)))
 
 
+def _first_requests(runs: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each unfinished run with its next `page_no` and `token`, and the rows from that page on."""
+    if stored.isEmpty():
+        return runs.withColumns({"page_no": F.expr("1L"), "token": F.expr("string(NULL)")}), None
+    stops = checkpoint(resume_points(runs, stored).drop("n_posts_done"))
+    waiting = stops.withColumnsRenamed({"next_page_no": "page_no", "resume_token": "token"})
+    superseded = lookup(stored, stops, ["run_id"], "inner").where("page_no >= next_page_no")
+    return waiting.join(runs, "run_id"), superseded
+
+
 def _before_any_repeat(answers: DataFrame, sent: DataFrame) -> DataFrame:
     """Cut off a run where its task followed a cursor of an earlier pass."""
     repeats = answers.join(sent, _CURSOR, "left_semi")
