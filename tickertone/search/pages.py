@@ -143,7 +143,6 @@ class DecodedPages:
     rows: DataFrame
     n_pages: int
     n_failed: int
-    n_posts: int
     author_bytes: int
 
     @classmethod
@@ -155,7 +154,6 @@ class DecodedPages:
             drop_copies(pages),
             n_pages=F.count("*"),
             n_failed=F.count("failure"),
-            n_posts=F.sum(F.array_size("posts")),
             author_bytes=F.sum(names + F.array_size("authors").cast("long") * _BYTES_PER_ENTRY),
         )
         return cls(rows, **{name: count or 0 for name, count in counts.items()})

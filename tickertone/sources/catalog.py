@@ -1,8 +1,8 @@
 """Post tables in the session's catalog, which anyone can query in SQL by name.
 
 Every attempt to append writes a partition of its own, and an empty file then records that it has
-finished. The catalog is made to list exactly the finished ones. So a stopped append leaves nothing
-in the table, and a catalog that lives only as long as its session is filled again on opening.
+finished. Opening a table makes the catalog list exactly the finished ones. That takes out what a
+stopped append may have left, and refills a catalog that lives only as long as its session.
 """
 
 import re

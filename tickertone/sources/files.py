@@ -18,7 +18,7 @@ class Folder:
     """A folder on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path, self._jvm = path.rstrip("/"), spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -52,14 +52,17 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern such as `batch=*/day=*`."""
-        entries = self._system.globStatus(self._to_path(self.child(pattern))) or []
-        return [entry.getPath().toString() for entry in entries]
+        if not (entries := self._system.globStatus(self._to_path(self.child(pattern)))):
+            return []
+        # Joined in the JVM, as a call for each of many thousand entries would take seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+        return listed.mkString("\0").split("\0")
 
     def sizes(self, pattern: str = "") -> dict[str, int]:
         """The bytes in or under each path that matches the pattern; by default, this one."""
-        entries = self._system.globStatus(self._to_path(self.child(pattern))) or []
-        paths = [entry.getPath() for entry in entries]
-        return {path.toString(): self._system.getContentSummary(path).getLength() for path in paths}
+        paths = self.matching(pattern)
+        return {at: self._system.getContentSummary(self._to_path(at)).getLength() for at in paths}
 
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
@@ -124,7 +127,7 @@ def writing(spark: SparkSession, file_bytes: int | None = None) -> AbstractConte
     if file_bytes:
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(file_bytes)
         # Merging the tasks of different folders would save no file.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128k"
     return overriding(spark, settings)
 
 
