@@ -154,6 +154,7 @@ def test_held_out_documents_and_disguised_insults_are_classified_well(spark, lar
     toxic = labelled_sentences(texts).where("label = 1").collect()
     assert is_flagged(model, [row.sentence for row in toxic]).mean() > 0.9
     cues = [cue for cue, _ in Counter(row.cue for row in toxic).most_common(20)]
+    assert is_flagged(model, ["the of and " * 300 + cue for cue in cues[:10]]).all()
     for form in ("you are {}{}", "you are {} {}", "you are {}x{}", "you-are-{}{}-today"):
         disguised = [form.format(cue[:at], cue[at:]) for cue in cues for at in range(1, len(cue))]
         assert is_flagged(model, disguised).mean() > 0.9

@@ -3,8 +3,8 @@
 The index is sharded by document, as search engines shard theirs: each task inverts its own texts,
 so building it needs no shuffle, and the list of a very frequent term is spread over all shards.
 
-A search starts from the list of each phrase's rarest term, moved back by that term's offset. Only in
-those documents does it look up the next rarest term and intersect the two. The few places that
+A search starts from the list of each phrase's rarest term, moved back by that term's offset. Only
+in those documents does it look up the next rarest term and intersect the two. The few places that
 are left are checked against their texts. So a search reads the postings twice: once for the
 frequencies of its terms, and once for the lists of the rare ones.
 

@@ -4,8 +4,8 @@ The machine gives a margin to every window of a text, across spaces and punctuat
 on labelled sentences, of which each toxic one is stood for by its most telling word.
 
 A text's score is a logistic function of its highest margins and its length, fitted to the labels.
-If clean texts never hold an insult, one is enough in a text of any length. If they hold look-alikes
-by chance, as long ones are likelier to, a long text needs more than a short one.
+An insult that clean texts never hold gets a high margin, and is enough even in a long text. Of a
+word that they do hold by chance, a long text needs more than a short one.
 """
 
 import math
@@ -88,7 +88,7 @@ class ToxicityModel:
         return replace(self, calibration=tuple(calibration.tolist()))
 
     def evidence(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text, the highest margins of windows that do not overlap, cut to [-1, 1], then
+        """For each text, the highest margins of windows that do not overlap, cut to [-1, 2], then
         the logarithm of its number of windows, and 1.
         """
         found = np.tile([-1.0] * _N_PEAKS + [0.0, 1.0], (len(texts), 1))
@@ -99,7 +99,7 @@ class ToxicityModel:
             left = np.flatnonzero(margins > -1)
             for peak in range(_N_PEAKS):
                 best = windows.best(margins, left)
-                own[windows.owners[best], peak] = np.minimum(margins[best], 1)
+                own[windows.owners[best], peak] = np.minimum(margins[best], 2)
                 left = windows.clear_of(best, left)
             own[:, _N_PEAKS] = np.log1p(np.bincount(windows.owners, minlength=len(own)))
         return found
