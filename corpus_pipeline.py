@@ -30,7 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that occurred before, and recount `n_chars`. Null texts stay null."""
+    """Cut the passages that occurred before, and recount `n_chars`.
+
+    A document with nothing left is dropped. Texts that were null or empty stay as they are.
+    """
     rewritten = without_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return rewritten

@@ -49,10 +49,13 @@ def test_what_stays_of_a_text_keeps_its_white_space(spark):
             (5, "", [0], [3]),
         ],
     )
+    kept = substring_dedup.without_repeated_passages(frame(spark, texts | {6: ""}), window=3)
+    assert_rows(kept.select("doc_id"), zip([1, 2, 3, 4, 6]))
 
 
 def test_results_hold_across_several_shuffles_and_split_anchors(spark, monkeypatch):
     monkeypatch.setattr(records, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(records, "MAX_TASKS", 2)
     random = Random(5)
     ids = random.sample(range(1000), 80)
     texts = {i: "".join(random.choices("ab \0", k=random.randrange(300))) for i in ids}
@@ -69,6 +72,16 @@ def test_results_hold_across_several_shuffles_and_split_anchors(spark, monkeypat
     assert_rows(by_words.selectExpr("doc_id", "n_removed", "size(spans)"), expected)
 
 
+@pytest.mark.parametrize(("room", "least_listed"), [(100, 4), (40, 32), (10, 64)])
+def test_too_many_frequent_keys_make_no_rare_one_frequent(spark, monkeypatch, room, least_listed):
+    monkeypatch.setattr(records, "MAX_FREQUENT_KEYS", room)
+    # All keys share one slot, and key number n occurs n times.
+    keys, counts = np.arange(64, dtype=np.uint64) << 58, np.arange(64)
+    blocks = records.Records(spark.range(1, numPartitions=1), lambda _: [np.repeat(keys, counts)])
+    found = records.FrequentKeys.among(blocks, 4).magnitude(keys)
+    assert found.tolist() == [n.bit_length() - 1 if n >= least_listed else 0 for n in range(64)]
+
+
 def test_a_hot_passage_leaves_a_task_once():
     text = " ".join(prose(Random(1), 50))
     block = text_block(pa.record_batch({"doc_id": range(500), "text": [text] * 500}))

@@ -31,7 +31,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, on_each_corpu
         firsts = [i for i, _, first in brute_force.near_duplicate_groups(good) if i == first]
         assert distinct == {i: good[i] for i in firsts}
         digests = {i: brute_force.sha256(" ".join(brute_force.words(t))) for i, t in cut.items()}
-        assert digests == {row[0]: row[3] for row in brute_force.substring_dedup(distinct)}
+        cuts = brute_force.substring_dedup(distinct)
+        assert digests == {i: digest for i, n, n_cut, digest, _ in cuts if not 0 < n == n_cut}
         items = [(row["item_id"], row["text"]) for row in stored_rows(folder, "benchmark")]
         verdicts = brute_force.contamination(cut, items)
         assert clean == {i: cut[i] for i, *_, is_contaminated in verdicts if not is_contaminated}

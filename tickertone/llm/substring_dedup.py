@@ -55,9 +55,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
 def without_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents with all their columns, and `text` as `remove_repeated_passages` leaves it.
 
-    A document that repeats an earlier one whole stays, with an empty text.
+    A document that loses all its words is dropped. One that had none stays.
     """
-    return _rewritten(Corpus.of(documents), window).select("row.*")
+    rewritten = _rewritten(Corpus.of(documents), window)
+    is_emptied = F.get("spans", 0)["start"].eqNullSafe(0) & (F.col("row.text") == "")
+    return rewritten.where(~is_emptied).select("row.*")
 
 
 def repeated_spans(corpus: Corpus, window: int = WINDOW_WORDS) -> DataFrame:
