@@ -66,7 +66,7 @@ def test_scores_are_those_of_an_explicit_kernel_sum(spark):
         peaks = []
         for _ in range(3):
             best = max(left, key=left.get, default=range(0))
-            peaks.append(np.clip(left.get(best, -1), -1, 1))
+            peaks.append(np.clip(left.get(best, -1), -1, 2))
             left = {span: margin for span, margin in left.items() if not {*span} & {*best}}
         return 1 / (1 + np.exp(-np.dot(calibration, [*peaks, np.log1p(len(spans)), 1])))
 
