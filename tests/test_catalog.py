@@ -1,15 +1,19 @@
 """Post tables that are queried by name. All posts are made up for the tests."""
 
+import shutil
 import uuid
 from datetime import date
+from functools import partial
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, scanned, utc
 from tickertone import schemas
-from tickertone.plans import queries, sql
+from tickertone.plans import queries, scheduled, sql
+from tickertone.plans.store import PostStore
 from tickertone.sources.catalog import CatalogTable
-from tickertone.sources.files import Folder
+from tickertone.sources.files import Folder, local_path
+from tickertone.sources.partitioned import Contents, FileSizes
 
 
 @pytest.fixture
@@ -19,7 +23,7 @@ def namespace():
 
 @pytest.fixture
 def opened(spark, namespace, tmp_path):
-    return lambda: CatalogTable(spark, namespace, "posts", schemas.RAW_POSTS, f"{tmp_path}/it's")
+    return partial(CatalogTable, spark, namespace, "posts", schemas.RAW_POSTS, f"{tmp_path}/it's")
 
 
 @pytest.fixture
@@ -59,6 +63,50 @@ def test_columns_are_declared_and_the_lookback_opens_only_its_days(spark, opened
     assert_rows(recent.select("id"), [(-2,)])
 
 
+def test_many_appends_leave_few_files_and_partitions(spark, opened, posts):
+    table, rows = opened(FileSizes(compact_every=2)), rows_of(posts)
+    first, *_ = [table.append(posts, str(no)) for no in range(5)]
+    by_name = f"SELECT * EXCEPT (append_id, created_date) FROM {table.name}"
+    n_days = 3
+    assert scanned(spark.sql(by_name))["numFiles"] == 2 * n_days
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 2 * n_days
+    assert scanned(table.read(after=date(2024, 1, 29)))["numFiles"] == 2
+    assert_rows(first, rows)
+
+    for path in table.superseded():
+        shutil.rmtree(local_path(path))
+    spark.sql(f"DROP TABLE {table.name}")
+    assert_rows(opened().append(posts, "0"), rows)
+    assert opened().largest_id() == -2
+    assert_rows(spark.sql(by_name), rows * 5)
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Folder, "write_bytes"), (Contents, "take_in")])
+def test_a_stopped_compaction_changes_no_row(opened, posts, monkeypatch, owner, step):
+    def stop_after(*arguments):
+        last_step(*arguments)
+        raise InterruptedError
+
+    table, rows, last_step = opened(), rows_of(posts) * 2, getattr(owner, step)
+    for added, batch in ((posts, "a"), (posts.limit(0), "none"), (posts, "b")):
+        table.append(added, batch)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stop_after)
+        table.compact()
+    assert_rows(table.read(), rows)
+    opened().compact()
+    assert_rows(table.read(), rows)
+    assert scanned(table.read())["numFiles"] == 3
+
+
+def test_the_scheduled_compaction_takes_a_namespace(spark, namespace, posts, tmp_path):
+    raw = PostStore(spark, str(tmp_path), namespace=namespace).raw
+    raw.append(posts, "a")
+    replaced = scheduled.compact(spark, str(tmp_path), namespace=namespace)
+    assert_rows(replaced.select("table_name"), [(raw.name,)])
+    assert_rows(raw.read(), rows_of(posts))
+
+
 def test_a_table_that_someone_else_has_made_is_left_alone(spark, opened, namespace, posts):
     spark.sql(f"CREATE NAMESPACE {namespace}")
     posts.write.partitionBy("lang").saveAsTable(f"{namespace}.posts")

@@ -52,6 +52,12 @@ def _copied_store(spark: SparkSession, data_dir: str, output: str | None) -> Pos
     return PostStore(spark, output_folder(spark, output), *bases)
 
 
+def _named_store(spark: SparkSession, namespace: str | None, output: str | None) -> PostStore:
+    folder = output_folder(spark, output)
+    namespace = namespace or f"posts_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    return PostStore(spark, folder, namespace=namespace)
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -131,9 +137,7 @@ def daily_run_named_tables(
 
     Without a `namespace`, one is named after `output`.
     """
-    folder = output_folder(spark, output)
-    namespace = namespace or f"posts_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-    store = PostStore(spark, folder, namespace=namespace)
+    store = _named_store(spark, namespace, output)
     upkeep.fill_store(store, *_tables(spark, data_dir, "raw_tweets", "polar_tweets"))
     runs, responses = _tables(spark, data_dir, "search_runs", "search_responses")
     daily.run_day(runs, responses, store, choice.for_posts(spark, data_dir, model_folder), run_date)
@@ -300,6 +304,18 @@ def backfill_raw_posts(
     return store.raw.read()
 
 
+def backfill_named_posts(
+    spark: SparkSession, data_dir: str, *, namespace: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Ingest all searches, a date at a time, into a catalog table, and merge its files by day.
+
+    Without a `namespace`, one is named after `output`.
+    """
+    store = _named_store(spark, namespace, output)
+    daily.backfill_days(*_tables(spark, data_dir, "search_runs", "search_responses"), store)
+    return store.raw.read()
+
+
 def load_posts_database(
     spark: SparkSession,
     data_dir: str,

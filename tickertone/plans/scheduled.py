@@ -193,11 +193,12 @@ def refresh_news(
     ).rows.where("is_new")
 
 
-def compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:
     """Merge the small files of the post, page and score tables, and list the paths they replace.
 
-    Files that a table started with are laid out like the rest. Nothing is removed: a listed path
-    may go once no running query or stream has yet to read it.
+    Files that a table started with are laid out like the rest, and the post tables of a
+    `namespace` are merged as well. Nothing is removed: a listed path may go once no running query
+    or stream has yet to read it.
     """
     store, superseded = PostStore(spark, data_dir), []
     tables = {
@@ -210,6 +211,11 @@ def compact(spark: SparkSession, data_dir: str) -> DataFrame:
         if Folder(spark, table_path(data_dir, name)).matching("*"):
             opened().compact(with_loose_files=True)
             superseded += [(name, path) for path in opened().superseded()]
+    if namespace:
+        named = PostStore(spark, data_dir, namespace=namespace)
+        for table in (named.raw, named.labelled):
+            table.compact()
+            superseded += [(table.name, path) for path in table.superseded()]
     return spark.createDataFrame(superseded, "table_name STRING, superseded STRING")
 
 

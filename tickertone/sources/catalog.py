@@ -3,6 +3,9 @@
 Every attempt to append writes a partition of its own, and an empty file then records that it has
 finished. Opening a table makes the catalog list exactly the finished ones. That takes out what a
 stopped append may have left, and refills a catalog that lives only as long as its session.
+
+Appends are merged by day as they pile up, so neither files nor partitions grow with their number.
+The merged folders are published first, and then take the place of the appends in the catalog.
 """
 
 import re
@@ -17,14 +20,26 @@ from pyspark.sql.types import StructField, StructType
 from tickertone.functions.times import utc_midnight
 from tickertone.operators.columns import conformed
 from tickertone.schemas import MAX_LENGTHS
-from tickertone.sources.files import FILE_BYTES, Folder, bloom_filter_on, writing
-from tickertone.sources.partitioned import DAY, by_day
+from tickertone.sources.files import Folder, bloom_filter_on, writing
+from tickertone.sources.partitioned import (
+    DAY,
+    Contents,
+    FileSizes,
+    by_day,
+    scan,
+    under_each,
+    write_by_day,
+)
 from tickertone.sources.tables import checked_batch_name
 from tickertone.workspace import measured
 
 _ATTEMPT = "append_id"
 _FINISHED = "_finished"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_DAYS = f"{DAY}=*"
+
+# A column of merged files that the catalog does not declare: the attempt that stored the row.
+_ORIGIN = "appended_in"
 
 
 class CatalogTable:
@@ -40,8 +55,9 @@ class CatalogTable:
         name: str,
         schema: str,
         location: str | None = None,
+        sizes: FileSizes = FileSizes(),
     ):
-        self.spark, self.name = spark, f"{namespace}.{name}"
+        self.spark, self.name, self._sizes = spark, f"{namespace}.{name}", sizes
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"Not a plain namespace and table name: {self.name!r}")
         self.schema = StructType.fromDDL(schema)
@@ -63,20 +79,50 @@ class CatalogTable:
             attempt = uuid.uuid4().hex
             marked = conformed(rows, self.schema).withColumn(_ATTEMPT, F.lit(attempt))
             rows, written = measured(by_day(marked), largest=F.max("id"))
-            with writing(self.spark, FILE_BYTES):
+            with writing(self.spark, self._sizes.file_bytes):
                 rows.write.insertInto(self.name)
             self.folder.touch(f"{_FINISHED}/{attempt}@{batch}@{written.get.get('largest')}")
             self._list_finished()
+            if len(self._unmerged(self._contents())) >= self._sizes.compact_every:
+                self.compact()
         return self.read_batch(batch)
 
+    def compact(self) -> None:
+        """Merge the new appends by day. No file is removed, and batch names stay known.
+
+        The catalog is changed by two statements, between which another session of the same
+        metastore misses the merged rows. If the job stops there, opening the table lists them.
+        """
+        contents = self._contents()
+        if not (entries := self._unmerged(contents)):
+            return
+        is_new = F.col(_ATTEMPT).isin([entry.partition("=")[2] for entry in entries])
+        rows = self._rows(is_new, F.col(_ATTEMPT).alias(_ORIGIN))
+
+        def write(again: list[str], path: str) -> None:
+            write_by_day(by_day(rows.union(self._scan_merged(again))), path, self._sizes.file_bytes)
+
+        self._list_finished()
+        contents.take_in(entries, _DAYS, self._sizes.file_bytes, write)
+        self._list_finished()
+
+    def superseded(self) -> list[str]:
+        """The paths that compactions have replaced, and that only running queries still need."""
+        return self._contents().superseded(_DAYS)
+
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name was appended in full."""
         return checked_batch_name(batch) in {name for _, name, _ in self._finished()}
 
     def read_batch(self, *batches: str) -> DataFrame:
-        """The rows that these batches added."""
+        """The rows that these batches added, from the merged files if their own are gone."""
         attempts = [attempt for attempt, name, _ in self._finished() if name in batches]
-        return self._rows(F.col(_ATTEMPT).isin(attempts))
+        kept = [attempt for attempt in attempts if self.folder.has(_entry(attempt))]
+        rows = scan(self.spark, self.schema, [self.folder.child(_entry(each)) for each in kept])
+        if gone := sorted({*attempts} - {*kept}):
+            merged = self._scan_merged(self._contents().merged_folders())
+            rows = rows.union(merged.where(F.col(_ORIGIN).isin(gone)).drop(_ORIGIN))
+        return rows
 
     def largest_id(self) -> int:
         """The largest stored id; 0 for an empty table."""
@@ -88,9 +134,12 @@ class CatalogTable:
             return self._rows(F.lit(True))
         return self._rows((F.col(DAY) >= after) & (F.col("created_at") > utc_midnight(after)))
 
-    def _rows(self, condition: Column) -> DataFrame:
+    def _rows(self, condition: Column, *more: Column) -> DataFrame:
         columns = [F.col(f.name).cast(f.dataType).alias(f.name, metadata={}) for f in self.schema]
-        return self.spark.table(self.name).where(condition).select(*columns)
+        return self.spark.table(self.name).where(condition).select(*columns, *more)
+
+    def _scan_merged(self, folders: list[str]) -> DataFrame:
+        return scan(self.spark, StructType([*self.schema]).add(_ORIGIN, "string"), folders)
 
     def _create(self) -> None:
         self.folder.create()
@@ -109,14 +158,26 @@ class CatalogTable:
             raise ValueError(f"{self.name} exists, but is not a table that these jobs have made")
 
     def _list_finished(self) -> None:
-        """Add to the catalog the partitions of finished attempts, and drop those of all others."""
-        finished = {f"{_ATTEMPT}={attempt}" for attempt, _, _ in self._finished()}
-        listed = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        if stray := [_spec(at) for at in listed if at.partition("/")[0] not in finished]:
+        """Add to the catalog the partitions that hold each stored row once, and drop all others."""
+        live = self._live_partitions()
+        listed = {_spec(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        if stray := listed - live.keys():
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(stray)}")
-        unlisted = finished - {at.partition("/")[0] for at in listed}
-        if days := [_spec(at) for own in unlisted for at in self.folder.matching(f"{own}/{DAY}=*")]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(days)}")
+        if unlisted := [f"{spec} LOCATION {_quoted(live[spec])}" for spec in live.keys() - listed]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(unlisted)}")
+
+    def _live_partitions(self) -> dict[str, str]:
+        """The folder of each day of the unmerged appends and of the compactions in use."""
+        contents = self._contents()
+        entries = self._unmerged(contents)
+        appended = self.folder.matching(under_each(entries, _DAYS)) if entries else []
+        return {_spec(path): path for path in appended + contents.merged_folders()}
+
+    def _unmerged(self, contents: Contents) -> list[str]:
+        return sorted({_entry(attempt) for attempt, *_ in self._finished()} - {*contents.absorbed})
+
+    def _contents(self) -> Contents:
+        return Contents.of(self.spark, self.folder.path)
 
     def _finished(self) -> list[list[str]]:
         """The attempt, batch name and largest id of every finished append."""
@@ -129,8 +190,13 @@ def _declared_type(field: StructField) -> str:
     return field.dataType.simpleString()
 
 
+def _entry(attempt: str) -> str:
+    return f"{_ATTEMPT}={attempt}"
+
+
 def _spec(path: str) -> str:
-    attempt, day = (folder.partition("=")[2] for folder in path.split("/")[-2:])
+    """The partition for a day's folder. That of a compaction is named after the compaction."""
+    attempt, day = (folder.rpartition("=")[2] for folder in path.split("/")[-2:])
     day = "NULL" if day == _NO_DAY else _quoted(day)
     return f"PARTITION ({_ATTEMPT} = {_quoted(attempt)}, {DAY} = {day})"
 

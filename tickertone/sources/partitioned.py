@@ -44,6 +44,11 @@ def scan(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) ->
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+def under_each(entries: Sequence[str], pattern: str) -> str:
+    """One pattern that applies the given one inside each of these entries of a folder."""
+    return f"{{{','.join(entries)}}}/{pattern}"
+
+
 @dataclass(frozen=True)
 class Contents:
     """Where the rows of a table lie at one moment.
@@ -91,11 +96,7 @@ class Contents:
 
     def in_batches(self, pattern: str) -> list[str]:
         """What matches the pattern in the `batches`. Those that were taken in are not listed."""
-        return self.folder.matching(self.of_batches(pattern)) if self.batches else []
-
-    def of_batches(self, pattern: str) -> str:
-        """The pattern, applied to each of the `batches`."""
-        return f"{{{','.join(self.batches)}}}/{pattern}"
+        return self.folder.matching(under_each(self.batches, pattern)) if self.batches else []
 
     def merged_folders(self, is_wanted: Callable[[str], bool] = bool) -> list[str]:
         """The compacted folders of the wanted partitions."""
@@ -110,6 +111,47 @@ class Contents:
         """What one compaction wrote of one partition."""
         return self.folder.child(f"{_GENERATION}{generation}/{partition}")
 
+    def take_in(
+        self,
+        entries: list[str],
+        pattern: str,
+        file_bytes: int,
+        write_merged: Callable[[list[str], str], None],
+    ) -> None:
+        """Publish a compaction that replaces the entries, whose partitions match the pattern.
+
+        `write_merged` is given the earlier compacted folders to merge along, and the path to fill.
+        Such a folder is chosen only while it is small, or not much larger than what is new. So a
+        late row never has a whole day written again, and both a row's rewrites and a partition's
+        folders grow with the logarithm of its size.
+        """
+        merged, again = {name: [*pieces] for name, pieces in self.merged.items()}, []
+        appended = [entry for entry in entries if "=" in entry]
+        incoming = self.folder.sizes(under_each(appended, pattern)) if appended else {}
+        for partition, n_bytes in _by_partition(incoming).items():
+            pieces = merged.get(partition, [])
+            while pieces and pieces[-1][1] <= max(2 * n_bytes, file_bytes // 2):
+                generation, size = pieces.pop()
+                again.append(self.merged_folder(partition, generation))
+                n_bytes += size
+
+        def write(path: str) -> None:
+            write_merged(again, path)
+            own = posixpath.basename(path)
+            for partition, n_bytes in _by_partition(self.folder.sizes(f"{own}/{pattern}")).items():
+                merged.setdefault(partition, []).append([self.generation + 1, n_bytes])
+            note = {"absorbed": self.absorbed + entries, "merged": merged}
+            self.folder.write_bytes(f"{own}/{_NOTE}", json.dumps(note).encode())
+
+        self.folder.publish(f"{_GENERATION}{self.generation + 1}", write)
+
+    def superseded(self, pattern: str) -> list[str]:
+        """The entries and compacted partitions that are still there, though replaced."""
+        written = self.folder.matching(f"{_GENERATION}*/{pattern}")
+        folders = {self.folder.child("/".join(path.split("/")[-2:])) for path in written}
+        entries = {*map(posixpath.basename, self.folder.matching("*"))} & {*self.absorbed}
+        return sorted({*map(self.folder.child, entries), *folders} - {*self.merged_folders()})
+
     def _entries(self, pattern: str) -> list[str]:
         return sorted({*map(posixpath.basename, self.folder.matching(pattern))} - {*self.absorbed})
 
@@ -155,44 +197,22 @@ class PartitionedTable(AppendTable):
         return stored
 
     def compact(self, with_loose_files: bool = False) -> None:
-        """Merge the new batches, and if asked the files that the table started with.
-
-        What a partition has from earlier compactions is merged along only while it is small, or
-        not much larger than what is new. So a late row never has a whole day written again, and
-        both a row's rewrites and a partition's folders grow with the logarithm of its size.
-        """
-        contents, pattern = self._contents(), f"{self._partition}=*"
+        """Merge the new batches, and if asked the files that the table started with."""
+        contents = self._contents()
         entries = contents.batches + (contents.loose if with_loose_files else [])
         if not entries:
             return
-        merged, again = {name: [*pieces] for name, pieces in contents.merged.items()}, []
-        incoming = self.folder.sizes(contents.of_batches(pattern)) if contents.batches else {}
-        for partition, n_bytes in _by_partition(incoming).items():
-            pieces = merged.get(partition, [])
-            while pieces and pieces[-1][1] <= max(2 * n_bytes, self._sizes.file_bytes // 2):
-                generation, size = pieces.pop()
-                again.append(contents.merged_folder(partition, generation))
-                n_bytes += size
         batch = F.regexp_extract("_metadata.file_path", ".*/batch=([^/]+)/", 1)
         rows = self._scan(*map(self.folder.child, entries)).withColumn("batch", batch)
 
-        def write(path: str) -> None:
+        def write(again: list[str], path: str) -> None:
             self._write(rows.union(self._scan_merged(again)), None, path)
-            written = Folder(self.spark, path)
-            for partition, n_bytes in _by_partition(written.sizes(pattern)).items():
-                merged.setdefault(partition, []).append([contents.generation + 1, n_bytes])
-            note = {"absorbed": contents.absorbed + entries, "merged": merged}
-            written.write_bytes(_NOTE, json.dumps(note).encode())
 
-        self.folder.publish(f"{_GENERATION}{contents.generation + 1}", write)
+        contents.take_in(entries, f"{self._partition}=*", self._sizes.file_bytes, write)
 
     def superseded(self) -> list[str]:
         """The paths that only streams and plain Parquet readers still need."""
-        contents = self._contents()
-        written = self.folder.matching(f"{_GENERATION}*/{self._partition}=*")
-        folders = {self.folder.child("/".join(path.split("/")[-2:])) for path in written}
-        entries = {*map(posixpath.basename, self.folder.matching("*"))} & {*contents.absorbed}
-        return sorted({*map(self.folder.child, entries), *folders} - {*contents.merged_folders()})
+        return self._contents().superseded(f"{self._partition}=*")
 
     def _contents(self) -> Contents:
         return Contents.of(self.spark, self.folder.path)
