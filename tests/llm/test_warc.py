@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_rows, rows_of
 from tickertone.llm import queries, warc_source
 from tickertone.llm.page_archive import archive_pages, describe_pages, restore_pages
+from tickertone.llm.warc_index import index_warc
 from tickertone.llm.warc_records import gzip_member, read_records
 from tickertone.llm.warc_source import PUSHDOWN_SETTING, read_warc, write_warc
 from tickertone.operators import joins
@@ -65,8 +66,10 @@ def crawl():
 PAYLOADS = [b"software: none", b"<p>a", b"chunk", b"packed", b"neither"]
 
 
-def reader(path, *conditions, columns="record_type STRING, payload BINARY", task_bytes=2**20):
-    made = warc_source.FilteringReader(str(path), StructType.fromDDL(columns), task_bytes, 1)
+def reader(
+    path, *conditions, columns="record_type STRING, payload BINARY", task_bytes=2**20, index=None
+):
+    made = warc_source.FilteringReader(str(path), StructType.fromDDL(columns), task_bytes, 1, index)
     assert not made.pushFilters(list(conditions))
     return made
 
@@ -190,6 +193,49 @@ def test_a_large_file_is_split_and_spans_of_other_types_are_left_out(spark, tmp_
     assert len(narrow.partitions()) <= 2 and len(read_all(narrow)) == 10
 
 
+def misleading_crawl():
+    """Payloads that are archives, whole or deliberately corrupted, so that guesses go wrong."""
+    inner = b"".join(crawl())
+    endless = b"WARC/1.0\r\nContent-Length: " + b"9" * 30 + b"\r\n\r\n"
+    blocks = [inner, inner[:-30], ENCODINGS["members"](crawl()), endless * 20, b"", b"x" * 3000]
+    return [*crawl(), *[record("resource", block) for block in blocks], record("metadata", b"end")]
+
+
+@pytest.mark.parametrize("range_bytes", [450, 1700])
+def test_an_index_splits_the_files_of_other_writers(spark, tmp_path, range_bytes):
+    folder, index = tmp_path / "crawl", str(tmp_path / "index.json")
+    folder.mkdir()
+    uncompressed = {"stored": lambda records: b"".join(gzip.compress(each, 0) for each in records)}
+    for name, encode in (ENCODINGS | uncompressed).items():
+        (folder / f"{name}.warc").write_bytes(encode(misleading_crawl()))
+    (folder / "empty.warc").touch()
+    index_warc(spark, str(folder), index, range_bytes)
+
+    split = read_warc(spark, str(folder), "true", ["record_type", "payload"], 4000, index)
+    assert_rows(split, read_all(reader(folder)))
+    for name in ("plain.warc", "stored.warc"):
+        assert len(reader(folder / name, task_bytes=1, index=index).partitions()) > 3
+        narrow = reader(folder / name, ds.EqualTo(("record_type",), "metadata"), index=index)
+        (task,) = narrow.partitions()
+        assert len(task.spans) == 1 and task.spans[0].start > 0
+        assert read_all(narrow) == [("metadata", b"end")]
+
+    with (folder / "plain.warc").open("ab") as grown:
+        grown.write(record("metadata", b"later"))
+    assert read_all(reader(folder, index=index)) == read_all(reader(folder))
+
+
+def test_indexing_names_a_damaged_file_and_takes_an_empty_folder(spark, tmp_path):
+    index_warc(spark, str(tmp_path), index := str(tmp_path / "index.json"))
+    assert read_all(reader(tmp_path, index=index)) == []
+    with pytest.raises(FileExistsError):
+        index_warc(spark, str(tmp_path), index)
+    # Deliberately corrupted in the middle, where a range's guess would pass over it.
+    (tmp_path / "broken.warc").write_bytes(b"".join([*crawl(), b"junk", *crawl()]))
+    with pytest.raises(ValueError, match="broken.warc is damaged"):
+        index_warc(spark, str(tmp_path), str(tmp_path / "other.json"), 500)
+
+
 def test_only_the_attempts_that_succeeded_are_published(tmp_path):
     writer = warc_source.WarcWriter(str(tmp_path), 2**20, 2**20)
     batch = pa.record_batch({"record": crawl()[:1]})

@@ -99,6 +99,8 @@ def read_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Reco
             yield from _Member(file).records()
         else:
             yield (record := _opened(file, file.readline(_HEAD_BYTES), offset))
+            if file.tell() + record.n_unread > end:
+                raise ValueError(f"The record at byte {offset} is cut off")
             file.seek(record.n_unread, io.SEEK_CUR)
     if offset > end:
         raise ValueError("The last record is cut off")

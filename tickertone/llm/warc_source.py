@@ -2,7 +2,8 @@
 
 A scan is planned as spans of files. Files written here come with a list of their spans and of the
 record types in each, so they are split among tasks, and spans without a wanted type are never
-opened. Any other file is one span. Conditions on headers are tested before a payload is touched.
+opened. Any other file is one span, unless `warc_index` has made such a list for it. Conditions on
+headers are tested before a payload is touched.
 
 Files are opened through Arrow, so a path may be local or a URI of HDFS or an object store.
 Writing needs folders that can be renamed.
@@ -20,7 +21,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
@@ -101,12 +102,14 @@ def read_warc(
     where: Column | str = "true",
     columns: Sequence[str] = COLUMNS,
     task_bytes: int = 2 * SPAN_BYTES,
+    index: str | None = None,
 ) -> DataFrame:
     """The records of a file, or of all `.warc` and `.warc.gz` files under a folder.
 
     `where` may use any of the `columns`. If the session has `PUSHDOWN_SETTING` on, and keeps it
     on, its tests of header columns run inside the reader. Without `payload` among the columns, no
-    payload is ever decoded.
+    payload is ever decoded. An `index` from `index_warc` splits the large files of other writers;
+    a file that it lacks, or that has grown since, is read by one task.
 
     A missing or unreadable header is null, a record of any length is read whole, and a folder
     without archives gives no rows. A damaged file fails the scan, which names it.
@@ -115,6 +118,7 @@ def read_warc(
     reader = spark.read.format(WarcSource.name()).options(
         pushdown=spark.conf.get(PUSHDOWN_SETTING).lower(),
         task_bytes=task_bytes,
+        index=index or "",
         min_tasks=spark.sparkContext.defaultParallelism,
     )
     # Spark keeps one reader for a loaded table, with whichever filters were pushed last, and then
@@ -156,7 +160,8 @@ class WarcSource(ds.DataSource):
     def reader(self, schema: StructType) -> "WarcReader":
         kind = FilteringReader if self.options.get("pushdown") == "true" else WarcReader
         task_bytes = int(self.options.get("task_bytes", 2 * SPAN_BYTES))
-        return kind(self.options["path"], schema, task_bytes, int(self.options.get("min_tasks", 1)))
+        min_tasks = int(self.options.get("min_tasks", 1))
+        return kind(self.options["path"], schema, task_bytes, min_tasks, self.options.get("index"))
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -186,14 +191,21 @@ class Spans(ds.InputPartition, ds.WriterCommitMessage):
 class WarcReader(ds.DataSourceReader):
     """Reads the columns of its schema, from the records that meet its `conditions`."""
 
-    def __init__(self, path: str, schema: StructType, task_bytes: int, min_tasks: int):
-        self._path, self._schema = path, to_arrow_schema(schema)
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        task_bytes: int,
+        min_tasks: int,
+        index: str | None = None,
+    ):
+        self._path, self._index, self._schema = path, index, to_arrow_schema(schema)
         self._task_bytes, self._min_tasks = task_bytes, min_tasks
         self.conditions: list[tuple[str, ds.Filter]] = []
 
     def partitions(self) -> list[Spans]:
         """Deal the spans that may hold wanted records into tasks of about equal size."""
-        spans = list(filter(self._may_match, _listed_spans(*_file_system(self._path))))
+        spans = list(filter(self._may_match, listed_spans(self._path, self._index)))
         share = sum(span.end - span.start for span in spans) // self._min_tasks
         limit = min(self._task_bytes, max(share, _LEAST_TASK_BYTES))
         tasks, filled = [Spans()], 0
@@ -206,7 +218,7 @@ class WarcReader(ds.DataSourceReader):
         return tasks
 
     def read(self, partition: Spans) -> Iterator[pa.RecordBatch]:
-        files, _ = _file_system(self._path)
+        files, _ = file_system(self._path)
         rows, filled = [], 0
         for span in partition.spans:
             for row, n_bytes in self._rows(files, span):
@@ -293,7 +305,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
             span.record_types.append(kind)
 
     def _pending(self) -> tuple[FileSystem, str]:
-        files, root = _file_system(self._path)
+        files, root = file_system(self._path)
         files.create_dir(pending := f"{root}/_pending-{self._name}")
         return files, pending
 
@@ -308,35 +320,43 @@ def _truth(condition: ds.Filter, value: Any) -> bool | None:
     return None if value is None else _COMPARISONS[type(condition)](value, condition.value)
 
 
-def _listed_spans(files: FileSystem, root: str) -> list[Span]:
+def listed_spans(path: str, index: str | None = None) -> list[Span]:
+    """The spans of all archives under a path, as their own lists or the index cut them."""
+
     def is_visible(found: FileInfo) -> bool:
         return not any(name.startswith(("_", ".")) for name in found.path[len(root) :].split("/"))
 
+    def is_archive(found: FileInfo) -> bool:
+        return found.path == root or found.path.endswith((".warc", ".warc.gz"))
+
+    files, root = file_system(path)
     top = files.get_file_info(root)
-    if top.type == FileType.File:
-        return [Span(root, 0, top.size)]
-    listing = files.get_file_info(FileSelector(root, recursive=True))
+    listing = [top] if top.is_file else files.get_file_info(FileSelector(root, recursive=True))
     spans = {
         found.path: [Span(found.path, 0, found.size)]
         for found in listing
-        if found.is_file and found.path.endswith((".warc", ".warc.gz")) and is_visible(found)
+        if found.is_file and is_archive(found) and is_visible(found)
     }
+    noted = _noted_spans(*file_system(index)) if index else {}
     for found in listing:
         if found.base_name == _SPAN_LIST:
-            spans |= {file: own for file, own in _noted_spans(files, found.path) if file in spans}
+            noted |= _noted_spans(files, found.path, posixpath.dirname(found.path))
+    for file in spans.keys() & noted.keys():
+        if noted[file][-1].end >= spans[file][-1].end:
+            spans[file] = noted[file]
     return [span for file in sorted(spans) for span in spans[file]]
 
 
-def _noted_spans(files: FileSystem, span_list: str) -> Iterable[tuple[str, list[Span]]]:
+def _noted_spans(files: FileSystem, span_list: str, folder: str = "") -> dict[str, list[Span]]:
     by_file: dict[str, list[Span]] = {}
     with files.open_input_stream(span_list) as listing:
         for noted in json.loads(listing.read()):
-            file = posixpath.join(posixpath.dirname(span_list), noted["file"])
+            file = posixpath.join(folder, noted["file"])
             by_file.setdefault(file, []).append(Span(**noted | {"file": file}))
-    return by_file.items()
+    return by_file
 
 
-def _file_system(path: str) -> tuple[FileSystem, str]:
+def file_system(path: str) -> tuple[FileSystem, str]:
     if local := local_path(path):
         return LocalFileSystem(), str(local.absolute())
     return FileSystem.from_uri(path.replace("s3a://", "s3://", 1).rstrip("/"))
