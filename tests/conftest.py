@@ -6,6 +6,7 @@ import pytest
 
 from tests import awkward
 from tests.support import write_tables
+from tickertone.models import pretrained
 from tickertone.session import overriding, start_session
 
 
@@ -54,6 +55,25 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def n_texts_scored(tmp_path, monkeypatch):
+    """Tells how many texts the pretrained models of this test have been sent so far."""
+    classifier, calls = pretrained.WindowedClassifier, tmp_path / "calls"
+
+    def counting(*arguments):
+        classify = classifier(*arguments)
+
+        def counted(texts):
+            with calls.open("a") as log:
+                log.write("." * len(texts))
+            return classify(texts)
+
+        return counted
+
+    monkeypatch.setattr(pretrained, "WindowedClassifier", counting)
+    return lambda: len(calls.read_text())
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small data spread over many tasks, as large data would be."""

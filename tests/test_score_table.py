@@ -1,36 +1,30 @@
 """Scores are kept across runs and apart by model. The posts and weights are made up."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from tickertone.defaults import RUN_DATE
 from tickertone.functions.text import mask
-from tickertone.models import pretrained
+from tickertone.models import choice
 from tickertone.models.export import export_model
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.score_table import RememberingModel, ScoreTable
 from tickertone.models.token_weights import POST_LABELS, TokenModel, news_model, post_model
+from tickertone.news import queries as news
 from tickertone.plans import daily, sql
 from tickertone.plans.store import PostStore
 from tickertone.plans.text_scores import score_all
+from tickertone.reports import queries as reports
+from tickertone.reports import sql as reports_sql
+from tickertone.search import queries as search
+from tickertone.session import run_together
 from tickertone.sources.datasets import read_table, table_path
 
 
-def test_two_daily_runs_send_a_network_each_text_once(spark, awkward_dir, tmp_path, monkeypatch):
-    classifier = pretrained.WindowedClassifier
-
-    def counting(*arguments):
-        classify = classifier(*arguments)
-
-        def counted(texts):
-            with open(tmp_path / "calls", "a") as calls:
-                calls.write("." * len(texts))
-            return classify(texts)
-
-        return counted
-
-    monkeypatch.setattr(pretrained, "WindowedClassifier", counting)
+def test_two_daily_runs_send_a_network_each_text_once(spark, awkward_dir, tmp_path, n_texts_scored):
     weights = post_model(spark, awkward_dir)
     network = PretrainedModel(spark, export_model(weights), masks_text=True, max_tokens=10_000)
     bases = [table_path(awkward_dir, name) for name in ("raw_tweets", "polar_tweets")]
@@ -45,10 +39,35 @@ def test_two_daily_runs_send_a_network_each_text_once(spark, awkward_dir, tmp_pa
     assert_matches_sql(first, awkward_dir, sql.DAILY_LABELS)
     assert weights.with_label(second, "tweet", "own").where("NOT own <=> polarity").isEmpty()
     texts = first.union(second).select(mask(F.col("tweet"))).dropna()
-    assert len((tmp_path / "calls").read_text()) == texts.distinct().count() < texts.count() / 1.5
+    assert n_texts_scored() == texts.distinct().count() < texts.count() / 1.5
     assert_rows(table.read().select("scored_in").distinct(), [(1,), (2,)])
 
 
+def test_reports_give_the_same_rows_through_a_network(spark, awkward_dir, monkeypatch):
+    def check(report, model_folder):
+        found = report(spark, awkward_dir, model_folder=model_folder)
+        assert_rows(found, rows_of(report(spark, awkward_dir)))
+
+    # The stored model reads a text in one piece, so the network's window has to hold every text.
+    monkeypatch.setattr(choice, "PretrainedModel", partial(PretrainedModel, max_tokens=10_000))
+    social, finance = (export_model(load(spark, awkward_dir)) for load in (post_model, news_model))
+    on_posts = reports.stored_label_agreement, search.annotation_sentiment
+    on_news = reports.synopsis_body_agreement, reports.ticker_news_reaction, news.article_revisions
+    checks = [partial(check, report, social) for report in on_posts]
+    run_together(spark, *checks, *[partial(check, report, finance) for report in on_news])
+
+
+def test_a_report_reuses_the_scores_of_another(spark, awkward_dir, tmp_path, n_texts_scored):
+    folder = export_model(news_model(spark, awkward_dir))
+    shared = {"model_folder": folder, "scores": str(tmp_path / "scores")}
+    beside = reports.posts_versus_news_daily(spark, awkward_dir, **shared)
+    assert_matches_sql(beside, awkward_dir, reports_sql.POSTS_BESIDE_NEWS)
+    measured = reports.evaluate_news_model(spark, awkward_dir, **shared)
+    assert_matches_sql(measured, awkward_dir, reports_sql.PRECISION_AND_RECALL)
+    bodies = read_table(spark, awkward_dir, "news_corpus").select("news").dropna()
+    assert n_texts_scored() == bodies.distinct().count()
+
+
 def test_a_further_run_scores_nothing_unless_the_model_has_changed(spark, awkward_dir, tmp_path):
     texts = [read_table(spark, awkward_dir, name) for name in ("raw_tweets", "news_corpus")]
     social, finance = post_model(spark, awkward_dir), news_model(spark, awkward_dir)

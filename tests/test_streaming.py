@@ -2,14 +2,19 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, utc, write_tables
+from tickertone.functions.text import mask
+from tickertone.models.export import export_model
+from tickertone.models.token_weights import news_model, post_model
 from tickertone.plans.sql import PAGE_VERDICTS
 from tickertone.plans.store import PostStore
 from tickertone.sources.datasets import read_table
@@ -90,11 +95,23 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_dir,
     assert_matches_sql(running.result(), awkward_dir, sql.INFLUENTIAL_LIST)
 
 
-def test_newest_article_versions(run_in_deliveries, awkward_dir):
+def test_a_stream_sends_a_network_each_text_once(
+    spark, run_in_deliveries, awkward_dir, n_texts_scored
+):
+    folder = export_model(post_model(spark, awkward_dir))
+    labelled = run_in_deliveries(partial(queries.stream_label_posts, model_folder=folder))
+    assert_matches_sql(labelled, awkward_dir, sql.EVERY_ROW_LABELLED)
+    assert n_texts_scored() == labelled.select(mask(F.col("tweet"))).dropna().distinct().count()
+
+
+@pytest.mark.parametrize("is_pretrained", [False, True])
+def test_newest_article_versions(spark, run_in_deliveries, awkward_dir, is_pretrained):
+    folder = export_model(news_model(spark, awkward_dir)) if is_pretrained else None
+    stream = partial(queries.stream_news_articles, model_folder=folder)
     model = by_hand.Model(awkward_dir, "finance", by_hand.NEWS_LABELS)
     newest = {version[0]: version for version in by_hand.Crawls(awkward_dir).versions()}
     expected = [(*version, model.label(version[3])) for version in newest.values()]
-    assert_rows(run_in_deliveries(queries.stream_news_articles), expected)
+    assert_rows(run_in_deliveries(stream), expected)
 
 
 def test_failed_pages_are_quarantined_once(spark, run_in_deliveries, awkward_dir, tmp_path):

@@ -9,6 +9,7 @@ from tickertone.models.base import SentimentModel
 from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.score_table import RememberingModel, ScoreTable
 from tickertone.models.token_weights import news_model, post_model
+from tickertone.workspace import output_folder
 
 
 def for_posts(
@@ -28,5 +29,27 @@ def for_news(
     return _remembering(spark, model, scores)
 
 
+def once_for_posts(
+    spark: SparkSession, data_dir: str, model_folder: str | None, scores: str | None
+) -> SentimentModel:
+    """`for_posts`, for a step that may meet a text many times or in one large task.
+
+    A pretrained model always gets a table of scores, by default a new one in the shared folder.
+    It then scores each distinct text once, in tasks that are sized for its cost.
+    """
+    return for_posts(spark, data_dir, model_folder, _always_kept(spark, model_folder, scores))
+
+
+def once_for_news(
+    spark: SparkSession, data_dir: str, model_folder: str | None, scores: str | None
+) -> SentimentModel:
+    """`for_news`, with a table of scores as in `once_for_posts`."""
+    return for_news(spark, data_dir, model_folder, _always_kept(spark, model_folder, scores))
+
+
+def _always_kept(spark: SparkSession, model_folder: str | None, scores: str | None) -> str | None:
+    return output_folder(spark, scores) if model_folder else scores
+
+
 def _remembering(spark: SparkSession, model: SentimentModel, scores: str | None) -> SentimentModel:
     return RememberingModel(model, ScoreTable(spark, scores)) if scores else model

@@ -43,9 +43,16 @@ def extract_article_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.block_rows(_pages(spark, data_dir))
 
 
-def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """Articles whose text changed between fetches, with their sentiment before and after."""
-    return articles.revisions(_pages(spark, data_dir), news_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return articles.revisions(_pages(spark, data_dir), model)
 
 
 def score_news(
@@ -61,9 +68,16 @@ def score_news(
     return scoring.with_scores(model.balanced(bodies, "article_id"), model)
 
 
-def rank_news_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_news_classes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """The sentiment classes of every article, from most to least probable."""
-    return scoring.class_ranking(_corpus(spark, data_dir), news_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return scoring.class_ranking(_corpus(spark, data_dir), model)
 
 
 def score_news_pretrained(

@@ -1,9 +1,12 @@
-"""Named reports over a data folder."""
+"""Named reports over a data folder.
+
+Those that score texts take a pretrained `model_folder` in place of the stored model, and a table of
+`scores` that they share with each other and with the labelling jobs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.models.base import SentimentModel
-from tickertone.models.token_weights import news_model, post_model
+from tickertone.models import choice
 from tickertone.reports import audits, authors, estimates, press, terms, tickers, trends
 from tickertone.sources.datasets import read_table
 
@@ -16,8 +19,8 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "polar_tweets")
 
 
-def _corpus_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SentimentModel]:
-    return read_table(spark, data_dir, "news_corpus"), news_model(spark, data_dir)
+def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "news_corpus")
 
 
 def daily_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,29 +58,64 @@ def cashtag_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.daily_by_cashtag(_labelled(spark, data_dir))
 
 
-def ticker_news_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_news_reaction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """The sentiment of posts about a ticker just before and after the news names it."""
-    return tickers.news_reaction(_labelled(spark, data_dir), *_corpus_and_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return tickers.news_reaction(_labelled(spark, data_dir), _corpus(spark, data_dir), model)
 
 
-def news_sentiment_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_sentiment_by_section(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """Monthly news sentiment for each markets section."""
-    return press.monthly_by_section(*_corpus_and_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return press.monthly_by_section(_corpus(spark, data_dir), model)
 
 
-def posts_versus_news_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_versus_news_daily(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """Each day's post sentiment beside its news sentiment."""
-    return press.beside_posts(_labelled(spark, data_dir), *_corpus_and_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return press.beside_posts(_labelled(spark, data_dir), _corpus(spark, data_dir), model)
 
 
-def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_lead_lag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """Whether posts lead or follow the news, by their correlation at shifts of up to a week."""
-    return press.lead_lag(_labelled(spark, data_dir), *_corpus_and_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return press.lead_lag(_labelled(spark, data_dir), _corpus(spark, data_dir), model)
 
 
-def shared_article_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_article_reactions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """The tone of each article that posts link to, beside the sentiment of those posts."""
-    return press.shared_articles(_labelled(spark, data_dir), *_corpus_and_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return press.shared_articles(_labelled(spark, data_dir), _corpus(spark, data_dir), model)
 
 
 def distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,20 +133,41 @@ def label_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_coverage(_raw(spark, data_dir), _labelled(spark, data_dir))
 
 
-def stored_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_label_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """How the current model's labels differ from the stored ones."""
-    return audits.stored_against_model(_labelled(spark, data_dir), post_model(spark, data_dir))
+    model = choice.once_for_posts(spark, data_dir, model_folder, scores)
+    return audits.stored_against_model(_labelled(spark, data_dir), model)
 
 
-def synopsis_body_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def synopsis_body_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """How often scoring only the synopsis gives the label of the article's body."""
-    return audits.synopsis_against_body(*_corpus_and_model(spark, data_dir))
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    return audits.synopsis_against_body(_corpus(spark, data_dir), model)
 
 
-def evaluate_news_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_news_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """The news model's precision and recall against readers' judgements."""
-    corpus, model = _corpus_and_model(spark, data_dir)
-    return audits.precision_and_recall(corpus, read_table(spark, data_dir, "news_labels"), model)
+    model = choice.once_for_news(spark, data_dir, model_folder, scores)
+    judgements = read_table(spark, data_dir, "news_labels")
+    return audits.precision_and_recall(_corpus(spark, data_dir), judgements, model)
 
 
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.models.token_weights import post_model
+from tickertone.models import choice
 from tickertone.search import authors, cursors, posts, runs, sightings
 from tickertone.search.pages import DecodedPages, decode_pages, drop_copies
 from tickertone.sources.datasets import read_table
@@ -79,6 +79,13 @@ def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.like_growth(_responses(spark, data_dir))
 
 
-def annotation_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotation_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """The sentiment of each topic that the search service attaches to posts."""
-    return sightings.topic_sentiment(_responses(spark, data_dir), post_model(spark, data_dir))
+    model = choice.once_for_posts(spark, data_dir, model_folder, scores)
+    return sightings.topic_sentiment(_responses(spark, data_dir), model)

@@ -89,7 +89,8 @@ def keep_articles(
 
     def changes(batch: DataFrame) -> DataFrame:
         rows = batch.withColumn("has_text", F.col("news").isNotNull())
-        newest = last_per_key(rows, ["url"], ["fetch_id", "has_text"]).where("has_text")
+        # A model may read its rows several times, and each would parse the pages again.
+        newest = checkpoint(last_per_key(rows, ["url"], ["fetch_id", "has_text"]).where("has_text"))
         return model.with_label(newest, "news", "label").withColumn("action", F.lit(UPDATED))
 
     # The stream's state holds only each address's highest fetch id. A batch gets that beside its

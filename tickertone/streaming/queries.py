@@ -3,17 +3,24 @@
 Each works off the files that have landed and returns its table, which is kept under `output`.
 Called again with the same `output`, it goes on with the files that have landed since. Given
 an interval in `every`, such as "5 minutes", it keeps looking for files until it is stopped.
+
+Those that label take a pretrained `model_folder`. It is sent only the texts that the table `scores`
+lacks, by default one that the stream keeps beside its progress, so a replayed batch scores nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.models.token_weights import news_model, post_model
+from tickertone.models import choice
 from tickertone.sources.datasets import stream_table
 from tickertone.streaming import counts, landing, sessions, watchlists
 from tickertone.streaming.runner import trigger_for
 from tickertone.workspace import output_folder
 
 
+def _scores(folder: str, model_folder: str | None, chosen: str | None) -> str | None:
+    return chosen or model_folder and f"{folder}/_model/text_scores"
+
+
 def stream_ingest_posts(
     spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -24,20 +31,32 @@ def stream_ingest_posts(
 
 
 def stream_label_posts(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Label each raw row exactly once as it is stored."""
-    stored, model = stream_table(spark, data_dir, "raw_tweets"), post_model(spark, data_dir)
-    folder = output_folder(spark, output)
+    stored, folder = stream_table(spark, data_dir, "raw_tweets"), output_folder(spark, output)
+    model = choice.for_posts(spark, data_dir, model_folder, _scores(folder, model_folder, scores))
     return landing.label_posts(stored, model, folder, trigger=trigger_for(every)).finish()
 
 
 def stream_news_articles(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the newest good version of each article, cleaned and labelled, as pages land."""
-    pages, model = stream_table(spark, data_dir, "page_store"), news_model(spark, data_dir)
-    folder = output_folder(spark, output)
+    pages, folder = stream_table(spark, data_dir, "page_store"), output_folder(spark, output)
+    model = choice.for_news(spark, data_dir, model_folder, _scores(folder, model_folder, scores))
     return landing.keep_articles(pages, model, folder, trigger=trigger_for(every)).finish()
 
 
