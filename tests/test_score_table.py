@@ -1,11 +1,13 @@
 """Scores are kept across runs and apart by model. The posts and weights are made up."""
 
+import inspect
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of
+from tickertone.cli import commands
 from tickertone.defaults import RUN_DATE
 from tickertone.functions.text import mask
 from tickertone.models import choice
@@ -14,9 +16,10 @@ from tickertone.models.pretrained import PretrainedModel
 from tickertone.models.score_table import RememberingModel, ScoreTable
 from tickertone.models.token_weights import POST_LABELS, TokenModel, news_model, post_model
 from tickertone.news import queries as news
-from tickertone.plans import daily, sql
+from tickertone.plans import daily, scheduled, sql
 from tickertone.plans.store import PostStore
 from tickertone.plans.text_scores import score_all
+from tickertone.posts.queries import influential_sentiment_digest, rescore_labelled_posts
 from tickertone.reports import queries as reports
 from tickertone.reports import sql as reports_sql
 from tickertone.search import queries as search
@@ -52,6 +55,7 @@ def test_reports_give_the_same_rows_through_a_network(spark, awkward_dir, monkey
     monkeypatch.setattr(choice, "PretrainedModel", partial(PretrainedModel, max_tokens=10_000))
     social, finance = (export_model(load(spark, awkward_dir)) for load in (post_model, news_model))
     on_posts = reports.stored_label_agreement, search.annotation_sentiment
+    on_posts += influential_sentiment_digest, rescore_labelled_posts
     on_news = reports.synopsis_body_agreement, reports.ticker_news_reaction, news.article_revisions
     checks = [partial(check, report, social) for report in on_posts]
     run_together(spark, *checks, *[partial(check, report, finance) for report in on_news])
@@ -68,6 +72,13 @@ def test_a_report_reuses_the_scores_of_another(spark, awkward_dir, tmp_path, n_t
     assert n_texts_scored() == bodies.distinct().count()
 
 
+def test_every_query_that_takes_a_model_takes_a_table_of_scores():
+    for name, command in commands().items():
+        options = inspect.signature(command).parameters
+        if "model_folder" in options and command.__module__ != scheduled.__name__:
+            assert "scores" in options, name
+
+
 def test_a_further_run_scores_nothing_unless_the_model_has_changed(spark, awkward_dir, tmp_path):
     texts = [read_table(spark, awkward_dir, name) for name in ("raw_tweets", "news_corpus")]
     social, finance = post_model(spark, awkward_dir), news_model(spark, awkward_dir)

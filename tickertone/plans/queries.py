@@ -110,6 +110,7 @@ def daily_run_database(
     url: str | None = None,
     run_date: date = RUN_DATE,
     model_folder: str | None = None,
+    scores: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Load both post tables into a database, run the daily job there, and read the labels back.
@@ -120,7 +121,8 @@ def daily_run_database(
     store = PostStore(spark, folder, database=url or embedded_database(spark, f"{folder}/database"))
     upkeep.fill_store(store, *_tables(spark, data_dir, "raw_tweets", "polar_tweets"))
     runs, responses = _tables(spark, data_dir, "search_runs", "search_responses")
-    daily.run_day(runs, responses, store, choice.for_posts(spark, data_dir, model_folder), run_date)
+    model = choice.for_posts(spark, data_dir, model_folder, scores)
+    daily.run_day(runs, responses, store, model, run_date)
     return store.labelled.read()
 
 
@@ -131,6 +133,7 @@ def daily_run_named_tables(
     namespace: str | None = None,
     run_date: date = RUN_DATE,
     model_folder: str | None = None,
+    scores: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Load both post tables into the catalog, run the daily job there, and read them by name.
@@ -140,7 +143,8 @@ def daily_run_named_tables(
     store = _named_store(spark, namespace, output)
     upkeep.fill_store(store, *_tables(spark, data_dir, "raw_tweets", "polar_tweets"))
     runs, responses = _tables(spark, data_dir, "search_runs", "search_responses")
-    daily.run_day(runs, responses, store, choice.for_posts(spark, data_dir, model_folder), run_date)
+    model = choice.for_posts(spark, data_dir, model_folder, scores)
+    daily.run_day(runs, responses, store, model, run_date)
     post, rest = "id, tweet_id, created_at, tweet", "retweet_cnt, like_cnt, username, verified"
     return spark.sql(
         f"""SELECT 'raw_tweets' AS table_name, {post}, lang, string(NULL) AS polarity, {rest}
@@ -156,6 +160,7 @@ def search_and_label_posts(
     *,
     run_date: date = RUN_DATE,
     model_folder: str | None = None,
+    scores: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Run a day's searches anew on the recorded answers, and return the new labelled table."""
@@ -164,7 +169,7 @@ def search_and_label_posts(
         runs.where(utc_day(F.col("run_at")) == run_date),
         RecordedSearch(answers),
         _empty_store(spark, output),
-        choice.for_posts(spark, data_dir, model_folder),
+        choice.for_posts(spark, data_dir, model_folder, scores),
         run_date,
         run_date.isoformat(),
         _RECORDED_PAGES_PER_LANDING,
@@ -385,6 +390,7 @@ def refresh_scored_news(
     archives_per_second: float = math.inf,
     articles_per_second: float = math.inf,
     model_folder: str | None = None,
+    scores: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Revisit the archives on the recorded answers, and add their new articles to a scored corpus.
@@ -397,7 +403,7 @@ def refresh_scored_news(
         PageStore(spark, folder, table_path(data_dir, "page_store")),
         refresh.scored_corpus(spark, folder),
         *_recorded_sites(spark, data_dir, archives_per_second, articles_per_second),
-        choice.for_news(spark, data_dir, model_folder),
+        choice.for_news(spark, data_dir, model_folder, scores),
         run_name,
         _RECORDED_PAGES_PER_LANDING,
     ).rows

@@ -32,18 +32,27 @@ def engaged_labelled_posts(spark: SparkSession, data_dir: str, *, min_likes: int
 
 
 def rescore_labelled_posts(
-    spark: SparkSession, data_dir: str, *, model_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
 ) -> DataFrame:
     """The model's probability of each class for every labelled row."""
-    model = choice.for_posts(spark, data_dir, model_folder)
-    labelled = read_table(spark, data_dir, "polar_tweets")
-    return stored.post_probabilities(model.balanced(labelled, "id"), model)
+    model = choice.once_for_posts(spark, data_dir, model_folder, scores)
+    return stored.post_probabilities(read_table(spark, data_dir, "polar_tweets"), model)
 
 
-def score_map(spark: SparkSession, data_dir: str, *, model_folder: str | None = None) -> DataFrame:
+def score_map(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_folder: str | None = None,
+    scores: str | None = None,
+) -> DataFrame:
     """Every stored post's labels and probabilities as a JSON object, in order of rank."""
-    model = choice.for_posts(spark, data_dir, model_folder)
-    return stored.ranked_scores(model.balanced(_raw(spark, data_dir), "id"), model)
+    model = choice.once_for_posts(spark, data_dir, model_folder, scores)
+    return stored.ranked_scores(_raw(spark, data_dir), model)
 
 
 def lookup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +127,12 @@ def influential_sentiment_digest(
     lang: str = scans.Search.lang,
     target: int = scans.Selection.target,
     model_folder: str | None = None,
+    scores: str | None = None,
 ) -> DataFrame:
     """Each scan's influential posts about the index, with their polarity."""
     return scans.sentiment_digest(
         _scraped(spark, data_dir),
-        choice.for_posts(spark, data_dir, model_folder),
+        choice.once_for_posts(spark, data_dir, model_folder, scores),
         scans.Search(phrase, lang),
         scans.Selection(target, most_liked_first=True),
     )
