@@ -6,12 +6,16 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, rows_of, scanned, utc
 from tickertone import schemas
 from tickertone.plans import queries, scheduled, sql
 from tickertone.plans.store import PostStore
+from tickertone.reports.queries import label_coverage_audit
+from tickertone.reports.sql import LABEL_COVERAGE
 from tickertone.sources.catalog import CatalogTable
+from tickertone.sources.datasets import read_table
 from tickertone.sources.files import Folder, local_path
 from tickertone.sources.partitioned import Contents, FileSizes
 
@@ -107,6 +111,22 @@ def test_the_scheduled_compaction_takes_a_namespace(spark, namespace, posts, tmp
     assert_rows(raw.read(), rows_of(posts))
 
 
+def test_reports_find_the_posts_of_a_folders_only_namespace(
+    spark, namespace, awkward_dir, tmp_path
+):
+    store = PostStore(spark, str(tmp_path), namespace=namespace)
+    # The catalog refuses overlong values in these two columns, which the report does not read.
+    short = {"lang": F.lit("en"), "username": F.lit("someone")}
+    for table, name in ((store.raw, "raw_tweets"), (store.labelled, "polar_tweets")):
+        table.append(read_table(spark, awkward_dir, name).withColumns(short), "all")
+    store.labelled.compact()
+    assert_matches_sql(label_coverage_audit(spark, store.folder), awkward_dir, LABEL_COVERAGE)
+
+    assert PostStore(spark, store.folder, namespace=f"{namespace}_too").raw.read().isEmpty()
+    with pytest.raises(ValueError, match="Several namespaces hold raw_tweets"):
+        label_coverage_audit(spark, store.folder)
+
+
 def test_a_table_that_someone_else_has_made_is_left_alone(spark, opened, namespace, posts):
     spark.sql(f"CREATE NAMESPACE {namespace}")
     posts.write.partitionBy("lang").saveAsTable(f"{namespace}.posts")

@@ -83,7 +83,7 @@ class CatalogTable:
                 rows.write.insertInto(self.name)
             self.folder.touch(f"{_FINISHED}/{attempt}@{batch}@{written.get.get('largest')}")
             self._list_finished()
-            if len(self._unmerged(self._contents())) >= self._sizes.compact_every:
+            if len(_unmerged(self._contents())) >= self._sizes.compact_every:
                 self.compact()
         return self.read_batch(batch)
 
@@ -94,7 +94,7 @@ class CatalogTable:
         metastore misses the merged rows. If the job stops there, opening the table lists them.
         """
         contents = self._contents()
-        if not (entries := self._unmerged(contents)):
+        if not (entries := _unmerged(contents)):
             return
         is_new = F.col(_ATTEMPT).isin([entry.partition("=")[2] for entry in entries])
         rows = self._rows(is_new, F.col(_ATTEMPT).alias(_ORIGIN))
@@ -112,11 +112,11 @@ class CatalogTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name was appended in full."""
-        return checked_batch_name(batch) in {name for _, name, _ in self._finished()}
+        return checked_batch_name(batch) in {name for _, name, _ in _finished(self.folder)}
 
     def read_batch(self, *batches: str) -> DataFrame:
         """The rows that these batches added, from the merged files if their own are gone."""
-        attempts = [attempt for attempt, name, _ in self._finished() if name in batches]
+        attempts = [attempt for attempt, name, _ in _finished(self.folder) if name in batches]
         kept = [attempt for attempt in attempts if self.folder.has(_entry(attempt))]
         rows = scan(self.spark, self.schema, [self.folder.child(_entry(each)) for each in kept])
         if gone := sorted({*attempts} - {*kept}):
@@ -126,7 +126,8 @@ class CatalogTable:
 
     def largest_id(self) -> int:
         """The largest stored id; 0 for an empty table."""
-        return max((int(mark) for *_, mark in self._finished() if mark != str(None)), default=0)
+        marks = [mark for *_, mark in _finished(self.folder) if mark != str(None)]
+        return max(map(int, marks), default=0)
 
     def read(self, after: date | None = None) -> DataFrame:
         """All rows, or those created strictly after a day's start, from those days' folders."""
@@ -159,29 +160,33 @@ class CatalogTable:
 
     def _list_finished(self) -> None:
         """Add to the catalog the partitions that hold each stored row once, and drop all others."""
-        live = self._live_partitions()
+        live = {_spec(path): path for path in live_folders(self.spark, self.folder.path)}
         listed = {_spec(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         if stray := listed - live.keys():
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(stray)}")
         if unlisted := [f"{spec} LOCATION {_quoted(live[spec])}" for spec in live.keys() - listed]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(unlisted)}")
 
-    def _live_partitions(self) -> dict[str, str]:
-        """The folder of each day of the unmerged appends and of the compactions in use."""
-        contents = self._contents()
-        entries = self._unmerged(contents)
-        appended = self.folder.matching(under_each(entries, _DAYS)) if entries else []
-        return {_spec(path): path for path in appended + contents.merged_folders()}
-
-    def _unmerged(self, contents: Contents) -> list[str]:
-        return sorted({_entry(attempt) for attempt, *_ in self._finished()} - {*contents.absorbed})
-
     def _contents(self) -> Contents:
         return Contents.of(self.spark, self.folder.path)
 
-    def _finished(self) -> list[list[str]]:
-        """The attempt, batch name and largest id of every finished append."""
-        return [at.rpartition("/")[2].split("@") for at in self.folder.matching(f"{_FINISHED}/*")]
+
+def live_folders(spark: SparkSession, path: str) -> list[str]:
+    """The days' folders that hold each row of a catalog table once, found without the catalog."""
+    contents = Contents.of(spark, path)
+    entries = _unmerged(contents)
+    appended = contents.folder.matching(under_each(entries, _DAYS)) if entries else []
+    return appended + contents.merged_folders()
+
+
+def _unmerged(contents: Contents) -> list[str]:
+    entries = {_entry(attempt) for attempt, *_ in _finished(contents.folder)}
+    return sorted(entries - {*contents.absorbed})
+
+
+def _finished(folder: Folder) -> list[list[str]]:
+    """The attempt, batch name and largest id of every finished append."""
+    return [at.rpartition("/")[2].split("@") for at in folder.matching(f"{_FINISHED}/*")]
 
 
 def _declared_type(field: StructField) -> str:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone import schemas
+from tickertone.sources.catalog import live_folders
+from tickertone.sources.files import Folder
 from tickertone.sources.partitioned import Contents, scan
 from tickertone.sources.tables import without_retracted
 
@@ -10,6 +12,7 @@ from tickertone.sources.tables import without_retracted
 BYTES_PER_BATCH = 64 * 2**30
 
 _COMPACTED_TABLES = ("raw_tweets", "polar_tweets", "page_store")
+_NAMESPACES = "catalog"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,16 +20,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def namespace_path(data_dir: str, namespace: str) -> str:
+    """Where the jobs of a data folder create a namespace."""
+    return f"{data_dir}/{_NAMESPACES}/{namespace}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table, read with its declared schema. Superseded search responses are left out."""
+    """A whole table, read with its declared schema. Superseded search responses are left out.
+
+    A post table that the folder has only in a namespace is read from there.
+    """
     path = table_path(data_dir, name)
-    paths = Contents.of(spark, path).paths() if name in _COMPACTED_TABLES else [path]
+    paths = _live_paths(spark, data_dir, name) if name in _COMPACTED_TABLES else [path]
     rows = scan(spark, schemas.TABLES[name], paths)
     if name == "search_responses":
         return without_retracted(rows, [path], schemas.RESPONSE_IDENTITY)
     return rows
 
 
+def _live_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    contents = Contents.of(spark, table_path(data_dir, name))
+    if contents.folder.exists():
+        return contents.paths()
+    named = Folder(spark, data_dir).matching(f"{_NAMESPACES}/*/{name}")
+    if len(named) > 1:
+        raise ValueError(f"Several namespaces hold {name}: {', '.join(named)}")
+    return live_folders(spark, named[0]) if named else contents.paths()
+
+
 def read_responses(spark: SparkSession, data_dir: str, landed: str | None = None) -> DataFrame:
     """The stored search responses, or those that a collector left as JSON lines under `landed`."""
     if landed is None:
