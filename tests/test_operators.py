@@ -68,6 +68,39 @@ def test_lookup_lets_spark_split_a_hot_key(spark, how):
         assert "skew=true" in final_plan(by_key)
 
 
+@pytest.mark.parametrize(
+    ("join", "kept"),
+    [
+        (lambda rows, ids: joins.lookup_measured(rows, ids, ["key"], 800, "inner"), range(100)),
+        (lambda rows, ids: joins.lookup_measured(rows, ids, ["key"], 800), range(200)),
+        (lambda rows, ids: joins.keep_counted_ids(rows, ids, "key", 100), range(100)),
+        (lambda rows, ids: joins.drop_ids(rows, ids, "key", 100), range(100, 200)),
+    ],
+    ids=["inner", "left", "left_semi", "left_anti"],
+)
+def test_a_measured_size_outweighs_a_small_estimate(spark, monkeypatch, join, kept):
+    def exploded(n_rows):
+        return spark.range(1).select(F.explode(F.sequence("id", F.lit(n_rows - 1))).alias("key"))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 799)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 99)
+    joined = join(exploded(200), exploded(100))
+    assert "Broadcast" not in final_plan(joined)
+    assert_rows(joined, [(key,) for key in kept])
+
+
+def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark):
+    tiny_thresholds = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows, n_bytes = hot_rows(spark), joins.MAX_BROADCAST_BYTES + 1
+    joined = joins.lookup_measured(rows, rows.groupBy("key").count(), ["key"], n_bytes)
+    with overriding(spark, tiny_thresholds):
+        assert "skew=true" in final_plan(joined)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (2, False)])
 def test_ids_are_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)

@@ -120,6 +120,30 @@ def test_an_ingest_checkpoints_post_text_once(spark, awkward_dir, job, monkeypat
     assert columns.count("posts") + columns.count("tweet") == 1
 
 
+@pytest.mark.parametrize(
+    "job", [plans.ingest_posts, plans.ingest_new_posts, plans.ingest_first_pages]
+)
+def test_a_large_ingest_broadcasts_neither_posts_nor_authors(spark, awkward_dir, job, monkeypatch):
+    expected = rows_of(job(spark, awkward_dir))
+    lookup, joined = joins.lookup, []
+
+    def watched(*arguments):
+        joined.append(rows := lookup(*arguments))
+        return rows
+
+    monkeypatch.setattr(joins, "lookup", watched)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_rows(job(spark, awkward_dir), expected)
+    assert expected and joined
+    for rows in joined:
+        assert not re.search(r"BroadcastHashJoin \[_key_hash", final_plan(rows))
+
+
+@pytest.mark.parametrize("query", [search.engaged_search_posts, search.validate_posts])
+def test_unmeasured_authors_are_not_broadcast(spark, awkward_dir, query):
+    assert not re.search(r"BroadcastHashJoin .*auth_id", final_plan(query(spark, awkward_dir)))
+
+
 @pytest.mark.parametrize("max_broadcast_ids", [joins.MAX_BROADCAST_IDS, 0])
 def test_a_short_crawl_parses_only_its_own_pages(spark, monkeypatch, max_broadcast_ids):
     def counting(parse, counter):

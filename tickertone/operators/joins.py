@@ -31,13 +31,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_shuffled(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` that broadcasts neither side, however small Spark takes it to be.
+
+    Spark estimates rows that were exploded from lists as if each list gave one row. Left to
+    itself, it would gather millions of them in one process to send them to every executor.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def lookup_measured(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], n_bytes: float, how: str = "left"
 ) -> DataFrame:
     """`lookup` in a table of at most `n_bytes`. If that is little, the rows are not shuffled."""
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how)
+    return lookup_shuffled(rows, table, keys, how)
 
 
 def keep_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
@@ -74,7 +85,7 @@ def _filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, n_ids: int, how: s
     ids = ids.select(key).where(F.col(key).isNotNull())
     if n_ids <= MAX_BROADCAST_IDS:
         return rows.join(F.broadcast(ids), key, how)
-    return lookup(rows, ids.distinct(), [key], how)
+    return lookup_shuffled(rows, ids.distinct(), [key], how)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.engagement import is_engaged
 from tickertone.functions.numbers import parse_count, parse_id
 from tickertone.functions.times import parse_instant
-from tickertone.operators.joins import lookup, lookup_measured
+from tickertone.operators.joins import lookup_measured, lookup_shuffled
 from tickertone.schemas import MAX_LENGTHS
 from tickertone.search.authors import RUN_AUTHOR, author_details, author_entries, first_authors
 from tickertone.search.pages import PAGE_KEY, DecodedPages
@@ -79,7 +79,7 @@ def engaged_with_each_run_author(posts: DataFrame, pages: DataFrame, min_likes:
     Adaptive execution cannot see that growth coming, so the posts are first dealt out evenly.
     """
     listings = author_entries(pages).groupBy(*RUN_AUTHOR, "username", "verified").count()
-    engaged = lookup(posts, listings, RUN_AUTHOR).where(is_engaged(min_likes))
+    engaged = lookup_shuffled(posts, listings, RUN_AUTHOR).where(is_engaged(min_likes))
     copies = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))
     unwanted = ["auth_id", "page_no", "pos", "fetched_at", "count", "copy"]
     n_tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -114,5 +114,5 @@ def field_problems(pages: DataFrame) -> DataFrame:
 
     named = entries.select(*POST_PLACE, post["author_id"].alias("auth_id")).dropna()
     listed = author_entries(pages).select(*RUN_AUTHOR).distinct()
-    unlisted = lookup(named, listed, RUN_AUTHOR, "left_anti")
+    unlisted = lookup_shuffled(named, listed, RUN_AUTHOR, "left_anti")
     return in_post.union(unlisted.select(*POST_PLACE, F.lit("author_id"), F.lit("unlisted")))
