@@ -4,7 +4,7 @@ from random import Random
 
 from tests.llm import brute_force
 from tests.llm.corpora import texts_of
-from tests.support import assert_rows, scanned, stored_rows
+from tests.support import assert_rows, final_plan, rows_of, scanned, stored_rows
 from tickertone.llm import positional_index, queries
 from tickertone.operators import joins
 from tickertone.workspace import Scratch, checkpoint
@@ -47,3 +47,33 @@ def test_lengths_are_read_without_the_other_postings(spark):
         lengths = positional_index.PositionalIndex(postings, documents).lengths()
         assert scanned(lengths)["numOutputRows"] < postings.count() / 10
         assert_rows(lengths, [(doc_id, 3000) for doc_id in range(100)])
+
+
+def test_a_task_does_not_gather_its_postings(spark):
+    documents = spark.range(100).selectExpr("id doc_id", "repeat('a b ', id) text")
+    plan = final_plan(positional_index.postings(documents))
+    assert not any(step in plan for step in ("Sort", "Aggregate", "Exchange"))
+
+
+def test_postings_of_odd_texts_and_of_null_and_repeated_ids(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    cases = [
+        (1, None, []),
+        (2, "", []),
+        (3, " _-\n", []),
+        (4, "".join(map(chr, range(129))), ["0123456789", letters, letters, "\x80"]),
+        (5, "ÉtÉ, B2B\u00a0x 😀", ["ÉtÉ", "b2b\u00a0x", "😀"]),
+        (5, "Up up", ["up", "up"]),
+        (None, "down", ["down"]),
+    ]
+    documents = spark.createDataFrame([case[:2] for case in cases], "doc_id LONG, text STRING")
+    listed = [
+        (word, doc_id, position)
+        for doc_id, _, found in cases
+        for position, word in enumerate([*found, None])
+    ]
+    expected = spark.createDataFrame(listed, "word STRING, doc_id LONG, position INT").selectExpr(
+        "if(word IS NULL, NULL, xxhash64(word))", "doc_id", "position"
+    )
+    assert_rows(positional_index.postings(documents), rows_of(expected))
+    assert positional_index.postings(documents.limit(0)).isEmpty()

benchmark_decontamination: write postings without sorting them

Symptom: Building the positional index spilled more to disk than the corpus holds, and each task's memory grew with its share of the texts.
Evidence: On 0.51 GB, all 748 MB of spill came from the per-task sort by term, which held up to 302 MB a task. The searches still read over 99% of the postings.
Fix: Postings are written as they are found, one text at a time. The end-of-text marks, which the sort kept together, come from a counting scan with a cheaper spelling of the same term pattern.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1151 -> 607 s, shuffle 0.08 -> 0.08 GB, spill 1.11 -> 0.00 GB, read 1.78 -> 3.24 GB, longest task 74 -> 25 s, peak JVM execution memory of a task 604 -> 105 MB; at 6 GB of input CPU 8008 -> 2822 s, shuffle 0.88 -> 0.88 GB, spill 12.55 -> 0.00 GB, read 17.41 -> 32.53 GB, longest task 177 -> 42 s, peak JVM execution memory of a task 1040 -> 232 MB; with hot keys, at 0.6 GB of input CPU 591 -> 407 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.93 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 470 -> 105 MB.

@@ -1,6 +1,6 @@
 """A positional inverted index kept as a table, with phrase and proximity search.
 
-The index is sharded by document, as search engines shard theirs: each task inverts its own texts,
+The index is sharded by document, as search engines shard theirs: each task indexes its own texts,
 so building it needs no shuffle, and the list of a very frequent term is spread over all shards.
 
 A search starts from the list of each phrase's rarest term, moved back by that term's offset. Only
@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import ascii_lower
-from tickertone.llm.corpus import words
+from tickertone.llm.corpus import text_or_empty, words
 from tickertone.operators.columns import with_column_once
 from tickertone.operators.joins import keep_ids, lookup
 from tickertone.workspace import checkpoint
 
-# Digits, small ASCII letters and everything outside ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, ASCII letters and everything outside ASCII. The separators are listed one by one, since
+# Java tests such a list in a single step, but ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+TERM = f"[^{_SEPARATORS}]+"
 
 
 def terms(text: Column) -> Column:
@@ -35,15 +37,18 @@ def terms(text: Column) -> Column:
 
 
 def postings(texts: DataFrame) -> DataFrame:
-    """(term, doc_id, position) for every term of (doc_id, text), sorted by term in each shard.
+    """(term, doc_id, position) for every term of (doc_id, text).
 
-    A posting without a term marks the end of each text. These come first in their shard, so the
-    lengths are read without the rest.
+    They are given as they are found, so a task holds the terms of one text at a time. Sorting them
+    would spare a search of many phrases no reading, as its hashed terms lie all over a shard.
+
+    A posting without a term marks the end of each text. These are counted in shards of their own,
+    so the lengths are read without the rest.
     """
-    ended = F.array_append(terms(F.col("text")), F.lit(None).cast("string"))
-    listed = texts.select("doc_id", F.posexplode(ended).alias("position", "word"))
-    term = F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term")
-    return listed.select(term, "doc_id", "position").sortWithinPartitions("term")
+    listed = texts.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "word"))
+    found = listed.select(F.xxhash64("word").alias("term"), "doc_id", "position")
+    ends = texts.select("doc_id", F.size(words(text_or_empty(), TERM)).alias("position"))
+    return found.unionByName(ends, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
