@@ -107,3 +107,20 @@ def scanned(result: DataFrame) -> Counter[str]:
         for name in ("numFiles", "filesSize", "numOutputRows") * metrics.contains("numFiles"):
             totals[name] += metrics.apply(name).value()
     return totals
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """What the shuffles of a result that has been computed wrote."""
+
+    def written(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        inputs = step.children()
+        below = sum(written(inputs.apply(index)) for index in range(inputs.size()))
+        if step.nodeName() == "Exchange":
+            return below + step.metrics().apply("shuffleBytesWritten").value()
+        return below
+
+    return written(result._jdf.queryExecution().executedPlan())

@@ -6,7 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, final_plan, rows_of, utc
+from tests.support import assert_rows, final_plan, rows_of, shuffled_bytes, utc
 from tickertone import schemas
 from tickertone.defaults import RUN_DATE
 from tickertone.functions import markup
@@ -20,6 +20,7 @@ from tickertone.posts.stored import lookback_day
 from tickertone.reports import queries as reports
 from tickertone.reports.trends import daily_counts
 from tickertone.search import queries as search
+from tickertone.search.pages import DecodedPages
 from tickertone.session import overriding
 from tickertone.sources.datasets import read_table, table_path
 from tickertone.sources.partitioned import PostTable
@@ -139,6 +140,22 @@ def test_a_large_ingest_broadcasts_neither_posts_nor_authors(spark, awkward_dir,
         assert not re.search(r"BroadcastHashJoin \[_key_hash", final_plan(rows))
 
 
+def test_pages_that_landed_once_are_not_shuffled(spark, tmp_path, monkeypatch):
+    # Made-up pages with texts that do not compress. Five of them landed twice.
+    text = "concat_ws(' ', transform(sequence(1, 20), n -> sha2(concat(id % 1000, '-', n), 512)))"
+    body = f"to_json(named_struct('data', array(named_struct('text', {text}))))"
+    spark.range(1005).selectExpr(
+        "id % 1000 AS run_id", "1L AS page_no", "200 AS status", f"{body} AS body"
+    ).write.parquet(table_path(str(tmp_path), "search_responses"))
+
+    frame, computed = type(spark.range(0)), []
+    cut = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: computed.append(rows) or cut(rows))
+    assert DecodedPages.of(read_table(spark, str(tmp_path), "search_responses")).n_pages == 1000
+    text_bytes = 1000 * 20 * 128
+    assert 0 < sum(map(shuffled_bytes, computed)) < text_bytes / 10
+
+
 @pytest.mark.parametrize("query", [search.engaged_search_posts, search.validate_posts])
 def test_unmeasured_authors_are_not_broadcast(spark, awkward_dir, query):
     assert not re.search(r"BroadcastHashJoin .*auth_id", final_plan(query(spark, awkward_dir)))

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from tests.support import assert_rows, utc, write_tables
+from tests.support import assert_rows, rows_of, utc, write_tables
+from tickertone import schemas
 from tickertone.plans import queries as plans
+from tickertone.search import pages
 from tickertone.search import queries as search
 
 NOON = utc("2024-01-30 12:00")
@@ -71,3 +73,28 @@ def test_a_signed_id_is_a_sighting_but_not_a_valid_id(spark, tmp_path):
     assert_rows(merged.select("tweet_id", "like_cnt", "action"), [(-5, 10, "inserted")])
     problems = search.validate_posts(spark, data_dir).where("field = 'id'")
     assert_rows(problems.select("problem"), [("unreadable",)] * 2)
+
+
+@pytest.mark.parametrize("n_slots", [1, 7, 1_000_000])
+def test_copies_count_once_whichever_pages_share_a_slot(spark, monkeypatch, n_slots):
+    monkeypatch.setattr(pages, "_PAGE_SLOTS", n_slots)
+    good = '{"data":[{"id":"1"},{"id":"1","text":null}]}'
+    landings = [
+        (1, 1, good, 1),
+        (1, 2, good, 300),
+        (2, 1, None, 2),
+        (2, 2, "{", 1),
+        (3, None, good, 2),
+        (4, None, good, 1),
+        (None, 3, good, 1),
+        (None, None, "{}", 3),
+    ]
+    rows = [(*key, NOON, None, 200, body) for *key, body, n in landings for _ in range(n)]
+    responses = spark.createDataFrame(rows, schemas.SEARCH_RESPONSES)
+    decoded = pages.DecodedPages.of(responses)
+
+    columns = [*pages.PAGE_KEY, "n_landed", "failure", "error_body", "posts.id"]
+    expected = pages.drop_copies(pages.decode_pages(responses)).select(*columns)
+    assert_rows(decoded.rows.select(*columns), rows_of(expected))
+    assert (decoded.n_pages, decoded.n_failed) == (len(landings), 2)
+    assert pages.DecodedPages.of(responses.limit(0)).n_pages == 0

@@ -35,12 +35,15 @@ def at_offset(column: str, offset: int) -> Column:
     return F.max(F.when(F.col("offset") == offset, F.col(column)))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, by_file: bool = False) -> DataFrame:
     """Give every core a share of an input that is small but costly per row.
 
     One that is large enough for Spark to cut it that finely is left as it is, and not shuffled.
+    With `by_file`, so is one that has a file for every core.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if by_file and len(rows.inputFiles()) >= n_cores:
+        return rows
     n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     is_small = int(str(n_bytes)) < n_cores * _LEAST_SPLIT_BYTES
     return rows.repartition(n_cores, *keys) if is_small else rows

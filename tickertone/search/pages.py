@@ -36,6 +36,9 @@ _STRICT_JSON = {
 
 _BYTES_PER_ENTRY = 100
 
+# Pages are hashed to this many slots. A list of slots is thus small however many pages there are.
+_PAGE_SLOTS = 1_000_000
+
 # A key that no body can know, so none can close the envelope around it and forge its end.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
@@ -133,6 +136,18 @@ def drop_copies(pages: DataFrame) -> DataFrame:
     return pages.groupBy(*PAGE_KEY).agg(*others, F.count("*").alias("n_landed"))
 
 
+def split_by_copies(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Responses that are sure to have no copy, and the rest. Only their keys are shuffled.
+
+    The rest are those in a slot with a page that landed twice, so all its copies are among them.
+    """
+    slot = F.pmod(F.xxhash64(*PAGE_KEY), _PAGE_SLOTS)
+    repeated = responses.groupBy(*PAGE_KEY).count().where(F.col("count") > 1)
+    slots = F.broadcast(repeated.select(slot.alias("_slot")).distinct())
+    in_slots = slot == F.col("_slot")
+    return responses.join(slots, in_slots, "anti"), responses.join(slots, in_slots, "semi")
+
+
 @dataclass(frozen=True)
 class DecodedPages:
     """Distinct pages, decoded once and checkpointed, for jobs that read them several times.
@@ -147,11 +162,14 @@ class DecodedPages:
 
     @classmethod
     def of(cls, responses: DataFrame) -> Self:
-        """Decode the responses now."""
-        pages = decode_pages(spread(responses, *PAGE_KEY)).drop("request_token", "next_token")
+        """Decode the responses now. Only pages that may have copies are shuffled to drop them."""
+        single, doubtful = (
+            decode_pages(spread(part, *PAGE_KEY, by_file=True)).drop("request_token", "next_token")
+            for part in split_by_copies(responses)
+        )
         names = F.octet_length(F.concat_ws("", "authors.id", "authors.username"))
         rows, counts = checkpoint_measuring(
-            drop_copies(pages),
+            single.withColumn("n_landed", F.lit(1)).unionByName(drop_copies(doubtful)),
             n_pages=F.count("*"),
             n_failed=F.count("failure"),
             author_bytes=F.sum(names + F.array_size("authors").cast("long") * _BYTES_PER_ENTRY),
