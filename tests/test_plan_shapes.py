@@ -13,6 +13,7 @@ from tickertone.functions import markup
 from tickertone.news import crawl
 from tickertone.news import queries as news
 from tickertone.operators import joins, pagerank
+from tickertone.plans import ingest
 from tickertone.plans import queries as plans
 from tickertone.posts import queries as posts
 from tickertone.posts import scans
@@ -156,6 +157,19 @@ def test_pages_that_landed_once_are_not_shuffled(spark, tmp_path, monkeypatch):
     assert 0 < sum(map(shuffled_bytes, computed)) < text_bytes / 10
 
 
+def test_numbering_new_posts_does_not_choose_them_again(spark, awkward_dir, monkeypatch):
+    number, sampled = ingest.number_rows_measuring, []
+
+    def watched(rows, *arguments, **measures):
+        sampled.append(rows)
+        return number(rows, *arguments, **measures)
+
+    monkeypatch.setattr(ingest, "number_rows_measuring", watched)
+    assert not plans.ingest_new_posts(spark, awkward_dir).isEmpty()
+    (rows,) = sampled
+    assert not re.search("Join|Exchange", final_plan(rows))
+
+
 @pytest.mark.parametrize("query", [search.engaged_search_posts, search.validate_posts])
 def test_unmeasured_authors_are_not_broadcast(spark, awkward_dir, query):
     assert not re.search(r"BroadcastHashJoin .*auth_id", final_plan(query(spark, awkward_dir)))

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, rows_of, utc, write_tables
 from tickertone import schemas
 from tickertone.plans import queries as plans
+from tickertone.plans.store import PostStore
 from tickertone.search import pages
 from tickertone.search import queries as search
 
@@ -98,3 +99,30 @@ def test_copies_count_once_whichever_pages_share_a_slot(spark, monkeypatch, n_sl
     assert_rows(decoded.rows.select(*columns), rows_of(expected))
     assert (decoded.n_pages, decoded.n_failed) == (len(landings), 2)
     assert pages.DecodedPages.of(responses.limit(0)).n_pages == 0
+
+
+def test_new_posts_among_stored_repeated_and_missing_ids(spark, tmp_path):
+    too_long = "x" * 16
+    found = [
+        {"id": "1", "text": "stored"},
+        {"id": "1", "lang": too_long},
+        {"id": "2", "lang": too_long},
+        {"id": "3"},
+        {"id": "2", "text": "first that fits"},
+        {"id": "2", "text": "later"},
+        {"text": "no id"},
+        None,
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        search_responses=[(1, 1, NOON, None, 200, json.dumps({"data": found}))] * 2,
+        raw_tweets=[(n, tweet_id, *[None] * 7) for n, tweet_id in enumerate([1, 1, None], 1)],
+    )
+    store = PostStore(spark, str(tmp_path / "output"))
+    added = plans.ingest_new_posts(spark, data_dir, output=store.folder)
+    assert_rows(added.select("id", "tweet_id", "tweet"), [(4, 3, None), (5, 2, "first that fits")])
+    assert plans.ingest_new_posts(spark, data_dir, output=store.folder).isEmpty()
+    assert_rows(
+        store.rejected_posts.read().select("pos", "problem"),
+        [(1, "lang_too_long"), (2, "lang_too_long"), (6, "no_id"), (7, "no_id")],
+    )
